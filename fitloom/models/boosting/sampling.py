@@ -1,0 +1,38 @@
+"""Row and column samples that are functions of seed and round, so any task can draw them again."""
+
+import numpy as np
+
+from fitloom.models.boosting.matrix import LOTS
+
+_FULL_CIRCLE = 2**64
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+
+def draw_key(*numbers: int) -> np.uint64:
+    """A well-mixed key for one draw, such as that of a seed and a round."""
+    return np.random.SeedSequence(numbers).generate_state(1, np.uint64)[0]
+
+
+def _scramble(values: np.ndarray, key: np.ndarray | np.uint64) -> np.ndarray:
+    bits = values.astype(np.uint64) * _GOLDEN + key
+    bits = (bits ^ (bits >> 30)) * _MIX_1
+    bits = (bits ^ (bits >> 27)) * _MIX_2
+    return bits ^ (bits >> 31)
+
+
+def sampled_rows(cells: np.ndarray, lots: np.ndarray, key: np.uint64, share: float) -> np.ndarray:
+    """Draw each row with probability ``share``.
+
+    The lots of equal rows sit evenly on a randomly turned circle, of which one arc is taken. A
+    hot group thus contributes just its share rather than all or none of its rows.
+    """
+    if share >= 1:
+        return np.ones(len(cells), bool)
+    return _scramble(cells, key) + lots.astype(np.uint64) * (_FULL_CIRCLE // LOTS) < int(share * _FULL_CIRCLE)
+
+
+def sampled_columns(feature: np.ndarray, level: np.ndarray, key: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Draw each numeric column and each single indicator with probability ``share``. Arguments broadcast."""
+    return (_scramble(level, _scramble(feature, key)) >> 11) < share * 2**53
