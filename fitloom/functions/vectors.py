@@ -1,24 +1,37 @@
 """Arithmetic on short arrays of scores and coordinates."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence, data_type: str) -> Column:
+def constant(values: Iterable, data_type: str) -> Column:
     """A typed, possibly nested or empty array literal, handed to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 
 
+def bin_of(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the ascending cuts are at most the value, by binary search; null for null and NaN."""
+    table = constant([None, *cuts], "array<double>")
+    steps = constant([2**power for power in reversed(range(len(cuts).bit_length()))], "array<int>")
+
+    def advance(found: Column, step: Column) -> Column:
+        further = found + step
+        return F.when(F.get(table, further) <= value, further).otherwise(found)
+
+    return F.aggregate(steps, F.when(value <= math.inf, 0), advance)
+
+
 def euclidean_norm(*coordinates: Column) -> Column:
     return F.sqrt(sum(coordinate * coordinate for coordinate in coordinates))
 
 
 def is_finite_vector(vector: Column, size: int) -> Column:
     """Whether the array has exactly ``size`` elements and none is null, NaN or infinite."""
-    return F.coalesce((F.size(vector) == size) & F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))
+    return F.coalesce((F.size(vector) == size) & F.forall(vector, lambda x: F.abs(x) < math.inf), F.lit(False))
 
 
 def top_label(scores: Column, labels: Sequence[str]) -> Column:

@@ -39,7 +39,7 @@ class Blocks:
     """One block of column arrays per non-empty partition. Use it as a context manager."""
 
     def __init__(self, rdd: RDD, owned: bool = True):
-        self._rdd = rdd
+        self._rdd, self._partitions = rdd, rdd.getNumPartitions()
         self._cached = [rdd] if owned else []
         self._updates = 0
 
@@ -75,7 +75,7 @@ class Blocks:
             return merge([summary for _, summary in sorted(indexed, key=itemgetter(0))])
 
         summaries = self._rdd.mapPartitionsWithIndex(summarize_partition)
-        partitions = self._rdd.getNumPartitions()
+        partitions = self._partitions
         while partitions > MERGE_FAN_IN:
             partitions = math.ceil(partitions / MERGE_FAN_IN)
             adjacent = summaries.groupBy(lambda pair, run=MERGE_FAN_IN: pair[0] // run, partitions)

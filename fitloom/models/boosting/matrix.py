@@ -1,18 +1,17 @@
 """Preparing training rows once for all the passes of one or many fits."""
 
-import math
 from dataclasses import dataclass, field
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import bin_of
 from fitloom.models.blocks import Blocks, block_count
-from fitloom.models.boosting.objectives import Objective, SquaredError
+from fitloom.models.boosting.objectives import Objective
 from fitloom.models.boosting.trees import MISSING_CODE
-from fitloom.operators.binning import binned, quantile_cuts
-from fitloom.workspace import concurrently, materialize
+from fitloom.operators.binning import quantile_cuts
+from fitloom.workspace import materialize_and_measure
 
 MAX_BINS = 256
 
@@ -76,19 +75,19 @@ class TrainingMatrix:
         fold: str | None = None,
     ):
         self.spark, self.features = rows.sparkSession, features
-        rows = materialize(
-            rows.where(F.col(label).isNotNull()).select(
-                *features.names,
-                F.col(label).alias("_label"),
-                (F.col(fold) if fold else F.lit(1)).cast("tinyint").alias("_fold"),
-                F.pmod(F.xxhash64(row_id), F.lit(LOTS)).cast("tinyint").alias("_lot"),
-            )
+        labelled = rows.where(F.col(label).isNotNull()).select(
+            *features.names,
+            F.col(label).cast("double").alias("_label"),
+            (F.col(fold) if fold else F.lit(1)).cast("tinyint").alias("_fold"),
+            F.pmod(F.xxhash64(row_id), F.lit(LOTS)).cast("tinyint").alias("_lot"),
         )
-        self.cuts, (count, self.base_score, scale) = concurrently(
-            self.spark,
-            lambda: quantile_cuts(rows, features.numeric, MAX_BINS),
-            lambda: _label_profile(rows, objective),
+        rows, (count, mean, spread) = materialize_and_measure(
+            labelled, F.count("*"), F.avg("_label"), F.stddev_pop("_label")
         )
+        if count == 0:
+            raise ValueError("There are no labelled rows to train on.")
+        self.cuts = quantile_cuts(rows, features.numeric, MAX_BINS)
+        self.base_score, scale = objective.start(mean, spread)
         grid = 2.0 ** -max(MIN_GRID_BITS, EXACT_SUM_BITS - count.bit_length())
         narrow = {name: levels + 1 for name, levels in features.indicators.items() if levels <= MAX_BINS}
         self.layout = Layout(
@@ -98,15 +97,15 @@ class TrainingMatrix:
             target_grid=grid * scale,
             weight_grid=grid,
         )
-        merged = materialize(self._merge_equal_rows(binned(rows, self.cuts)))
-        content = F.xxhash64("_cell", "_fold", "_lot", "_count", F.col("_target0").cast("float"))
-        size, self.fingerprint = merged.agg(F.count("*"), F.bit_xor(content)).collect()[0]
+        merged = self._merge_equal_rows(rows)
+        content = F.bit_xor(F.xxhash64(*(name for name in merged.columns if name != "_squares")))
+        merged, (size, self.fingerprint) = materialize_and_measure(merged, F.count("*"), content)
         self.blocks = Blocks.of(self._partitioned(merged, block_count(self.spark, size)))
         self.blocks.aggregate(len, sum)
 
     def _merge_equal_rows(self, rows: DataFrame) -> DataFrame:
         def code(name: str) -> Column:
-            number = F.col(name) + 1 if name in self.cuts else F.col(name)
+            number = bin_of(F.col(name), self.cuts[name]) + 1 if name in self.cuts else F.col(name)
             kind = "bigint" if name in self.layout.wide else "smallint"
             return F.coalesce(number, F.lit(MISSING_CODE)).cast(kind).alias(name)
 
@@ -136,14 +135,3 @@ class TrainingMatrix:
 
     def __exit__(self, *details) -> None:
         self.blocks.__exit__(*details)
-
-
-def _label_profile(rows: DataFrame, objective: Objective) -> tuple[int, float, float]:
-    """The number of rows, the margin that boosting starts from, and a power of two as large as the errors."""
-    label = F.col("_label").cast("double")
-    count, mean, spread = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).collect()[0]
-    if count == 0:
-        raise ValueError("There are no labelled rows to train on.")
-    if not isinstance(objective, SquaredError):
-        return count, 0.0, 1.0
-    return count, float(np.float32(mean)), 2.0 ** math.ceil(math.log2(spread or 1.0))

@@ -1,9 +1,11 @@
 """Losses. Margins and targets are arrays with one row per output and one column per training row.
 
 A training row may stand for many equal ones: ``count`` is their number, ``targets`` the sums of
-their labels, and ``squares`` the sum of their squared labels.
+their labels, and ``squares`` the sum of their squared labels. ``start`` turns the labels' mean and
+standard deviation into the margin before the first tree, and a power of two as large as its errors.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,11 @@ class SquaredError:
     outputs = 1
 
     def targets(self, label: Column) -> list[Column]:
-        return [label.cast("double")]
+        return [label]
+
+    def start(self, mean: float, spread: float) -> tuple[float, float]:
+        scale = 2.0 ** math.ceil(math.log2(spread or 1.0))
+        return mean - math.remainder(mean, scale * 2**-20), scale
 
     def mean(self, margins: np.ndarray) -> np.ndarray:
         return margins
@@ -32,14 +38,24 @@ class SquaredError:
         return max(mean_loss, 0.0) ** 0.5
 
 
+class _Classification:
+    """Starts from equal odds, and reports the log loss as its error."""
+
+    def start(self, mean: float, spread: float) -> tuple[float, float]:
+        return 0.0, 1.0
+
+    def error(self, mean_loss: float) -> float:
+        return mean_loss
+
+
 @dataclass(frozen=True)
-class Logistic:
-    """Classification on a boolean label; the reported error is the log loss."""
+class Logistic(_Classification):
+    """Classification on a boolean label."""
 
     outputs = 1
 
     def targets(self, label: Column) -> list[Column]:
-        return [label.cast("double")]
+        return [label]
 
     def mean(self, margins: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(margins / 2)
@@ -50,13 +66,10 @@ class Logistic:
     def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
         return (count * np.logaddexp(0, margins) - targets * margins)[0]
 
-    def error(self, mean_loss: float) -> float:
-        return mean_loss
-
 
 @dataclass(frozen=True)
-class Softmax:
-    """Classification on a class number from 1, with one tree per class and round; reports the log loss."""
+class Softmax(_Classification):
+    """Classification on a class number from 1, with one tree per class and round."""
 
     outputs: int
 
@@ -74,9 +87,6 @@ class Softmax:
     def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
         return count * np.logaddexp.reduce(margins) - (targets * margins).sum(axis=0)
 
-    def error(self, mean_loss: float) -> float:
-        return mean_loss
-
 
 Objective = SquaredError | Logistic | Softmax
 OBJECTIVES = {objective.__name__: objective for objective in (SquaredError, Logistic, Softmax)}

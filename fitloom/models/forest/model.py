@@ -14,7 +14,7 @@ from fitloom.models.forest.subtrees import LEAF, SUBTREE_SCHEMA, Subtree, featur
 from fitloom.models.forest.trunk import TrunkLevel, descend_trunk, grow_trunk
 from fitloom.operators.cogroup import cogroup_in_parts, spread
 from fitloom.operators.lookup import lookup
-from fitloom.workspace import materialize, ship_package
+from fitloom.workspace import materialize, materialize_and_measure, ship_package
 
 # Sampled rows with equal features are merged if that leaves less than this share of them.
 WORTH_MERGING = 0.8
@@ -35,8 +35,9 @@ class Forest:
         """Grow the forest on the rows that have a label."""
         ship_package(rows.sparkSession)
         labelled = rows.where(F.col(spec.label).isNotNull()).select(spec.row_id, spec.label, *spec.features)
-        training = materialize(spread(labelled, spec.row_id))
-        count, distinct = training.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*spec.features))).collect()[0]
+        training, (count, distinct) = materialize_and_measure(
+            spread(labelled, spec.row_id), F.count("*"), F.approx_count_distinct(F.xxhash64(*spec.features))
+        )
         if count == 0:
             raise ValueError("There are no labelled rows to train on.")
         trunk, remaining = grow_trunk(_samples(training, spec, merge=distinct < WORTH_MERGING * count), spec)
@@ -79,10 +80,11 @@ class Forest:
         """Add the share of trees that vote true; null where a feature is null. Equal rows are scored once."""
         features = self.spec.features
         distinct = spread(rows.select(*features).dropna().distinct(), *features)
-        distinct = materialize(distinct.withColumn("_case", F.monotonically_increasing_id()))
-        votes = self.votes(self.spec.per_tree(distinct), ["_case"], distinct.count())
+        numbered = distinct.withColumn("_case", F.monotonically_increasing_id())
+        cases, (count,) = materialize_and_measure(numbered, F.count("*"))
+        votes = self.votes(self.spec.per_tree(cases), ["_case"], count)
         shares = votes.groupBy("_case").agg((F.count_if("vote") / self.spec.trees).alias(name))
-        return lookup(rows, distinct.join(shares, "_case").drop("_case"), features)
+        return lookup(rows, cases.join(shares, "_case").drop("_case"), features)
 
 
 def _samples(training: DataFrame, spec: ForestSpec, merge: bool) -> DataFrame:

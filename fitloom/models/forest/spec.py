@@ -38,8 +38,10 @@ class ForestSpec:
     def unordered_numbers(self) -> list[int]:
         return [self.features.index(name) for name in self.unordered]
 
-    def feature_value(self, number: Column) -> Column:
-        return F.array(*(F.col(name).cast("double") for name in self.features))[number]
+    def feature_value(self, number: str) -> Column:
+        """The value of the feature that the column ``number`` selects, counting from 0."""
+        cases = " ".join(f"when {index} then double(`{name}`)" for index, name in enumerate(self.features))
+        return F.expr(f"case {number} {cases} end")
 
     def per_tree(self, rows: DataFrame) -> DataFrame:
         """Every row once for each ``tree``, counted from 1."""
@@ -47,11 +49,9 @@ class ForestSpec:
 
     def times_drawn(self) -> Column:
         """How often a row is in its tree's bootstrap sample: a Poisson(1) number fixed by a hash."""
-        draw = F.xxhash64(F.lit(self.seed), self.row_id, "tree")
-        times = F.when(draw < _POISSON_LIMITS[0], 0)
-        for count, limit in enumerate(_POISSON_LIMITS[1:], 1):
-            times = times.when(draw < limit, count)
-        return times.otherwise(len(_POISSON_LIMITS))
+        draw = f"xxhash64({self.seed}, `{self.row_id}`, tree)"
+        cases = " ".join(f"when {draw} < {limit} then {times}" for times, limit in enumerate(_POISSON_LIMITS))
+        return F.expr(f"case {cases} else {len(_POISSON_LIMITS)} end")
 
 
 def gini_decrease(left_positives, left_weight, positives, weight):

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.models.forest.spec import NODE, ForestSpec, gini_decrease
-from fitloom.operators.lookup import Lookup, lookup
+from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_running_totals
 from fitloom.workspace import materialize
 
@@ -35,7 +35,7 @@ class TrunkLevel:
             )
         )
         left = self.left_levels.part(lambda levels: levels.selectExpr(*NODE, "value as _value", "true as _is_left"))
-        at_split = splits.attach(rows, NODE).withColumn("_value", spec.feature_value(F.col("_feature")))
+        at_split = splits.attach(rows, NODE).withColumn("_value", spec.feature_value("_feature"))
         if drop_leaves:
             at_split = at_split.where("_is_leaf is not true")
         turn = F.expr("case when _feature is null then '' when _is_left or _value <= _split_point then 'L' else 'R' end")
@@ -59,15 +59,15 @@ def grow_trunk(samples: DataFrame, spec: ForestSpec) -> tuple[list[TrunkLevel],
     large = Lookup(_with_tried_features(roots, spec), is_small=True)
     samples, trunk = samples.withColumn("path", F.lit("")), []
     while True:
-        trunk.append(_split(samples, large, spec))
-        samples = _cut_lineage_if_due(trunk[-1].descend(samples, spec, drop_leaves=True), len(trunk))
-        children = trunk[-1].nodes.table.selectExpr(
+        level, largest_child = _split(samples, large, spec)
+        trunk.append(level)
+        samples = _cut_lineage_if_due(level.descend(samples, spec, drop_leaves=True), len(trunk))
+        if largest_child <= spec.task_rows:
+            return trunk, samples
+        children = level.nodes.table.selectExpr(
             "tree", "stack(2, path || 'L', left_rows, path || 'R', rows - left_rows) as (path, rows)"
         )
-        children = children.where(F.col("rows") > spec.task_rows).select(*NODE)
-        if children.isEmpty():
-            return trunk, samples
-        large = Lookup.of(_with_tried_features(children, spec))
+        large = Lookup.of(_with_tried_features(children.where(f"rows > {spec.task_rows}").select(*NODE), spec))
 
 
 def _cut_lineage_if_due(rows: DataFrame, depth: int) -> DataFrame:
@@ -75,41 +75,38 @@ def _cut_lineage_if_due(rows: DataFrame, depth: int) -> DataFrame:
 
 
 def _with_tried_features(nodes: DataFrame, spec: ForestSpec) -> DataFrame:
-    def draw(number: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(spec.seed), *NODE, number), number.alias("number"))
+    draws = f"transform(sequence(0, {len(spec.features) - 1}), n -> (xxhash64({spec.seed}, tree, path, n), n as number))"
+    return nodes.selectExpr("*", f"slice(sort_array({draws}).number, 1, {spec.features_per_split}) as _tried")
 
-    shuffled = F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(len(spec.features) - 1)), draw))
-    return nodes.withColumn("_tried", F.slice(shuffled["number"], 1, spec.features_per_split))
 
-
-def _split(samples: DataFrame, large: Lookup, spec: ForestSpec) -> TrunkLevel:
-    """Find the exact best split of each large node.
+def _split(samples: DataFrame, large: Lookup, spec: ForestSpec) -> tuple[TrunkLevel, int]:
+    """Find the exact best split of each large node; also returns the rows of the largest child.
 
     With two classes, the best subset of unordered levels is a prefix of the levels sorted by their
     share of positives (Breiman et al., 1984), so both kinds of feature need only running totals.
     """
     is_unordered = F.col("feature").isin(spec.unordered_numbers)
-    per_value = materialize(
+    per_value = (
         large.attach(samples, NODE)
         .withColumn("feature", F.explode("_tried"))
-        .groupBy(*NODE, "feature", spec.feature_value(F.col("feature")).alias("value"))
-        .agg(F.sum("weight").alias("weight"), F.sum("positives").alias("positives"), F.count("*").alias("rows"))
-        .withColumn("place", F.when(is_unordered, F.col("positives") / F.col("weight")).otherwise(F.col("value")))
+        .groupBy(*NODE, "feature", spec.feature_value("feature").alias("value"))
+        .agg(*map(F.expr, ("sum(weight) as weight", "sum(positives) as positives", "count(*) as rows")))
+        .withColumn("place", F.when(is_unordered, F.expr("positives / weight")).otherwise(F.col("value")))
+    )
+    running = with_running_totals(per_value, ["place", "value"], _SUMS, by=[*NODE, "feature"])
+    gain = gini_decrease(*map(F.col, ("positives_so_far", "weight_so_far", "positives_total", "weight_total")))
+    may_split = F.expr(
+        f"rows_so_far < rows_total and weight_total > {spec.node_size} and positives_total not in (0, weight_total)"
     )
-    tried = [*NODE, "feature"]
-    running = with_running_totals(per_value, ["place", "value"], {f"left_{name}": name for name in _SUMS}, tried)
-    totals = per_value.groupBy(*tried).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    gain = gini_decrease(*map(F.col, ("left_positives", "left_weight", "positives", "weight")))
-    may_split = F.expr(f"left_rows < rows and weight > {spec.node_size} and positives not in (0, weight)")
-    best = F.max(F.when(may_split, F.struct(gain.alias("gain"), "feature", "place", "value", "left_rows")))
-    nodes = Lookup.of(
-        lookup(running.drop(*_SUMS), totals, tried)
-        .groupBy(*NODE, *_SUMS)
-        .agg(best.alias("best"))
+    split = F.struct(gain.alias("gain"), "feature", "place", "value", F.expr("rows_so_far as left_rows"))
+    nodes, (largest_child,) = Lookup.measured(
+        running.groupBy(*NODE, *(F.expr(f"{name}_total as {name}") for name in _SUMS))
+        .agg(F.max(F.when(may_split, split)).alias("best"))
         .select(*NODE, *_SUMS, "best.*")
-        .withColumn("split_point", F.when(~is_unordered, F.col("value")))
+        .withColumn("split_point", F.when(~is_unordered, F.col("value"))),
+        F.expr("max(greatest(left_rows, rows - left_rows))"),
     )
     last_left = nodes.part(lambda table: table.selectExpr(*NODE, "feature as chosen", "(place, value) as last_left"))
-    left_levels = last_left.attach(per_value.where(is_unordered), NODE)
+    left_levels = last_left.attach(running.where(is_unordered), NODE)
     left_levels = left_levels.where("feature = chosen and (place, value) <= last_left").select(*NODE, "value")
-    return TrunkLevel(nodes, Lookup.of(left_levels))
+    return TrunkLevel(nodes, Lookup.of(left_levels)), largest_child or 0

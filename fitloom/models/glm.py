@@ -22,7 +22,7 @@ from fitloom.models.blocks import Block, Blocks, add_up, block_count
 from fitloom.operators.folds import NO_FOLD
 from fitloom.operators.levels import sorted_levels
 from fitloom.operators.lookup import Lookup
-from fitloom.workspace import concurrently, materialize, small_frame
+from fitloom.workspace import materialize_and_measure, small_frame
 
 MAX_PASSES = 80
 STEP_TOLERANCE = 1e-10
@@ -129,12 +129,13 @@ def fit_logistic(
     spark = rows.sparkSession
     fold = F.lit(1) if list(held_out) == [NO_FOLD] else F.col("fold")
     keys = [F.col(name).cast("double").alias(f"x{index}") for index, name in enumerate(numbers)]
-    cells = materialize(
+    cells, (size,) = materialize_and_measure(
         rows.dropna(subset=[label, factor, *numbers])
         .groupBy(F.col(factor).alias("level"), fold.alias("fold"), *keys)
-        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
+        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")),
+        F.count("*"),
     )
-    levels, size = concurrently(spark, partial(sorted_levels, cells, "level"), cells.count)
+    levels = sorted_levels(cells, "level")
     if not levels:
         raise NoUniqueOptimum("There are no complete rows to fit.")
     coded = cells.withColumn("level", ordinal_code(F.col("level"), levels) - 1)

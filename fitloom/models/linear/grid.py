@@ -23,7 +23,7 @@ from fitloom.models.linear.newton import NewtonProblem
 from fitloom.operators.folds import NO_FOLD
 from fitloom.operators.levels import sorted_levels
 from fitloom.operators.metrics import mean_fold_accuracy
-from fitloom.workspace import concurrently, materialize
+from fitloom.workspace import materialize_and_measure
 
 MAX_PASSES = 500
 MIN_BLOCK_ROWS = 500
@@ -80,8 +80,9 @@ class LinearGrid:
         """Fit on null-free rows; with ``folds``, also once without each value of their ``fold`` column."""
         fold = F.col("fold") if folds else F.lit(1)
         numbers = [F.col(name).cast("double").alias(f"x{index}") for index, name in enumerate(features)]
-        merged = materialize(rows.groupBy(*numbers, F.col(label).alias("label"), fold.alias("fold")).count())
-        classes, size = concurrently(rows.sparkSession, partial(sorted_levels, merged, "label"), merged.count)
+        merged = rows.groupBy(*numbers, F.col(label).alias("label"), fold.alias("fold")).count()
+        merged, (size,) = materialize_and_measure(merged, F.count("*"))
+        classes = sorted_levels(merged, "label")
         if not classes:
             raise ValueError("There are no labelled rows to train on.")
         coded = merged.withColumn("label", ordinal_code(F.col("label"), classes) - 1)

@@ -19,7 +19,7 @@ from fitloom.functions.vectors import constant
 from fitloom.models.neighbours.cells import BoxCells, VoronoiCells
 from fitloom.models.neighbours.tiles import grouped, point_matrix, search_tile
 from fitloom.operators.cogroup import cogroup_in_parts
-from fitloom.workspace import concurrently, materialize, ship_package
+from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
 TILE_ROWS = 100_000
 SAMPLE_ROWS_PER_CELL = 24
@@ -45,8 +45,7 @@ class NeighbourSearch:
     ):
         spark, self.k = references.sparkSession, k
         ship_package(spark)
-        references = materialize(_first_copies(references, k))
-        count = references.count()
+        references, (count,) = materialize_and_measure(_first_copies(references, k), F.count("*"))
         if count == 0:
             raise ValueError("There are no references to search.")
         cell_count = min(max(math.ceil(count / cells.ROWS_PER_CELL), cells.MIN_CELLS), cells.MAX_CELLS)
@@ -57,19 +56,18 @@ class NeighbourSearch:
         def home_cell(points: pa.Array) -> pa.Array:
             return pa.array(fitted.home(point_matrix(points)), pa.int32())
 
-        def locate(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-            located = materialize(rows.withColumn("cell", home_cell("point")))
-            return located, dict(located.groupBy("cell").count().collect())
+        def locate(rows: DataFrame) -> tuple[DataFrame, list]:
+            return materialize_and_measure(rows.withColumn("cell", home_cell("point")), F.count("*"))
 
         distinct = queries.groupBy("point", "fold").agg(F.min("id").alias("query"))
-        (references, sizes), (queries, query_counts) = concurrently(
+        (references, _), (queries, (self._query_count,)) = concurrently(
             spark, partial(locate, references), partial(locate, distinct)
         )
-        tiles = [max(1, math.ceil(sizes.get(cell, 0) / tile_rows)) for cell in range(max(sizes) + 1)]
+        sizes = dict(references.groupBy("cell").count().collect()) if count > tile_rows else {}
+        tiles = [math.ceil(sizes.get(cell, 1) / tile_rows) for cell in range(max(sizes, default=0) + 1)]
         self._tiles_in_cell = F.coalesce(F.get(constant(tiles, "array<int>"), "cell"), F.lit(1))
         self._references = references.withColumn("tile", F.pmod(F.hash("id"), self._tiles_in_cell))
         self._queries = queries.withColumn("tile", F.pmod(F.hash("query"), self._tiles_in_cell))
-        self._query_count = sum(query_counts.values())
 
     def exact(self) -> DataFrame:
         return self._look_further(self._at_home(self._queries), self._cells_in_reach())

@@ -1,15 +1,12 @@
 """Cutting numeric columns into ordered bins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.levels import melt
-from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_running_totals
-from fitloom.workspace import materialize
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, list[float]]:
@@ -22,19 +19,17 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[
     cuts = {column: [] for column in columns}
     if not columns:
         return cuts
-    values = melt(df.select(*(F.col(column).cast("double") for column in columns)), columns, value="value")
-    distinct = materialize(
-        values.dropna()
+    numbers = df.select(*(F.col(column).cast("double") for column in columns))
+    distinct = (
+        melt(numbers, columns, value="value")
+        .dropna()
         .groupBy("feature", F.col("value").cast("float").alias("rounded"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(*map(F.expr, ("count(*) as rows", "1L as kinds", "min(value) as low", "max(value) as high")))
     )
-    per_column = distinct.groupBy("feature").agg(F.sum("rows").alias("all_rows"), F.count("*").alias("values"))
-    running = with_running_totals(distinct, ["rounded"], {"rows_so_far": "rows"}, by=["feature"])
-    quantile = F.floor((F.col("rows_so_far") - F.col("rows") / 2) / F.col("all_rows") * max_bins)
+    bin_key = f"if(kinds_total <= {max_bins}, kinds_so_far, floor((rows_so_far - rows / 2) / rows_total * {max_bins}))"
     bins = (
-        Lookup(per_column, is_small=True)
-        .attach(running, ["feature"])
-        .groupBy("feature", F.when(F.col("values") <= max_bins, F.col("low")).otherwise(quantile))
+        with_running_totals(distinct, ["rounded"], ["rows", "kinds"], by=["feature"])
+        .groupBy("feature", F.expr(bin_key))
         .agg(F.min("low"), F.max("high"))
     )
     ordered = sorted(bins.collect())
@@ -42,19 +37,3 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[
         if column == next_column:
             cuts[column].append(high / 2 + next_low / 2)
     return cuts
-
-
-def with_bin(df: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add the number of cuts that are at most the value, found by binary search; null stays null."""
-    if not cuts:
-        return df.withColumn(name, F.when(F.col(column).isNotNull(), 0))
-    splits = [float("-inf"), *cuts, float("inf")]
-    binned = Bucketizer(splits=splits, inputCol=column, outputCol="_bin").transform(df)
-    return binned.withColumn(name, F.col("_bin").cast("int")).drop("_bin")
-
-
-def binned(df: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each column named in ``cuts`` by its bin."""
-    for column, points in cuts.items():
-        df = with_bin(df, column, points, column)
-    return df

@@ -1,7 +1,8 @@
 """Counting, numbering and basketing the levels of categorical features. Null is a level too."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,18 +55,20 @@ class LevelDictionary:
         others = [column for column in df.columns if column not in features]
         by_level = melt(df, features, others).groupBy("feature", "level")
         block = ordinal_code(F.col("feature"), features)
-        numbered = with_position(
-            by_level.agg(F.count("*").alias("samples"), *statistics), [block, "level"], "column_index"
-        )
-        sizes = _block_sizes(numbered, features)
-        earlier = [sum(list(sizes.values())[:index]) for index in range(len(features))]
-        level_index = F.col("column_index") - F.element_at(constant(earlier, "array<bigint>"), block)
-        return cls(Lookup.of(numbered.withColumn("level_index", level_index)), sizes)
+        counts = by_level.agg(F.count("*").alias("samples"), *statistics)
+        return cls._of_columns(with_position(counts, [block, "level"], "column_index"), features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> "LevelDictionary":
-        levels = Lookup.of(spark.read.parquet(path))
-        return cls(levels, _block_sizes(levels.table, features))
+        return cls._of_columns(spark.read.parquet(path), features)
+
+    @classmethod
+    def _of_columns(cls, columns: DataFrame, features: Sequence[str]) -> "LevelDictionary":
+        levels, sizes = Lookup.measured(columns, *(F.count_if(F.col("feature") == name) for name in features))
+        earlier = constant(accumulate(sizes, initial=0), "array<bigint>")
+        level_index = F.col("column_index") - F.element_at(earlier, ordinal_code(F.col("feature"), features))
+        numbered = replace(levels, table=levels.table.withColumn("level_index", level_index))
+        return cls(numbered, dict(zip(features, sizes)))
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
@@ -91,11 +94,6 @@ class LevelDictionary:
         return self.levels.part(lambda table: table.select(*keys, "level", *statistics)).attach(df, keys)
 
 
-def _block_sizes(levels: DataFrame, features: Sequence[str]) -> dict[str, int]:
-    counts = dict(levels.groupBy("feature").count().collect())
-    return {feature: counts.get(feature, 0) for feature in features}
-
-
 @dataclass(frozen=True)
 class RareLevelBasket:
     """A map that keeps common levels of a text feature and pools rare and unseen ones.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize_and_measure
 
 BROADCAST_SETTING = "spark.fitloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -30,11 +30,15 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        table = materialize(table)
-        row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
-        size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        return cls.measured(table)[0]
+
+    @classmethod
+    def measured(cls, table: DataFrame, *aggregates: Column) -> tuple["Lookup", list]:
+        """Compute the table; also returns any aggregates over its rows, which cost no further scan."""
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        table, (size, *measures) = materialize_and_measure(table, F.expr(f"sum({row_bytes})"), *aggregates)
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(table, size <= limit)
+        return cls(table, (size or 0) <= limit), measures
 
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup of some rows and columns of this table; it may be small although this one is not."""
@@ -55,7 +59,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
@@ -74,17 +78,17 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     )
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """A generous estimate of the memory that a value takes in a broadcast hash table."""
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for a generous estimate of the memory that a value takes in a broadcast hash table."""
     match data_type:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            content = f"octet_length({value})"
         case StructType():
-            content = sum(_bytes(value[field.name], field.dataType) for field in data_type)
+            content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
         case ArrayType(elementType=NumericType()):
-            content = F.array_size(value).cast("long") * 8
+            content = f"8L * array_size({value})"
         case ArrayType(elementType=element):
-            content = F.aggregate(value, F.lit(0).cast("long"), lambda size, x: size + _bytes(x, element))
+            content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_bytes('item', element)})"
         case _:
-            return F.lit(FIELD_BYTES)
-    return F.coalesce(content.cast("long"), F.lit(0)) + FIELD_BYTES
+            return f"{FIELD_BYTES}L"
+    return f"coalesce({content}, 0L) + {FIELD_BYTES}L"

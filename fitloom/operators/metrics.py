@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.lookup import lookup
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize_and_measure
 
 
 def hit_ratio(outcome: Column) -> Column:
@@ -31,9 +31,9 @@ def rmse(prediction: Column, truth: Column) -> Column:
 
 def with_share(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``share``: a row's count divided by the total of its group, or of all rows."""
-    counts = materialize(counts)
+    counts, (total,) = materialize_and_measure(counts, F.sum(count))
     if not by:
-        return counts.withColumn("share", F.col(count) / counts.agg(F.sum(count)).scalar())
+        return counts.withColumn("share", F.col(count) / F.lit(total))
     totals = counts.groupBy(*by).agg(F.sum(count).alias("_total"))
     return lookup(counts, totals, by).withColumn("share", F.col(count) / F.col("_total")).drop("_total")
 

@@ -1,35 +1,44 @@
 """Row numbers and running totals over orders too long for one task.
 
 A window without partitions, or over a hot group, sorts everything in a single task. Here the
-rows are range-partitioned into slices instead, and each slice is told what precedes it. Only one
-summary row per slice is collected.
+rows are range-partitioned into slices instead, and each slice is told what lies outside it. Only
+a summary row or two per slice is collected.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import constant
 from fitloom.operators.lookup import Lookup, lookup
-from fitloom.workspace import materialize, small_frame
+from fitloom.workspace import materialize_and_measure, small_frame
 
 Order = Sequence[Column | str]
 
 
+def _freeze_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice``, and the number of slices.
+
+    Range boundaries come from a sample; the checkpoint makes all later steps see the same ones.
+    """
+    sliced, (last,) = materialize_and_measure(ranged.withColumn("_slice", F.spark_partition_id()), F.max("_slice"))
+    return sliced, (last or 0) + 1
+
+
 def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps.
 
     End ``order`` with a unique key: it settles ties, and lets a long run of ties span many slices.
     """
-    sliced = materialize(
-        df.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min(name)).collect())
-    shifts, position = [0] * (slices[-1][0] + 1 if slices else 0), 1
-    for index, size, first_id in slices:
-        shifts[index] = position - first_id
-        position += size
+    sliced, slices = _freeze_slices(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    shifts, position = [1] * slices, 1
+    if slices > 1:
+        for index, size, first_id in sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min(name)).collect()):
+            shifts[index] = position - first_id
+            position += size
     shift = F.get(constant(shifts, "array<bigint>"), "_slice")
     return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
 
@@ -41,32 +50,36 @@ def with_position_in_group(df: DataFrame, by: Sequence[str], order: Order, name:
     return lookup(numbered, starts, by).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
-def with_running_totals(
-    df: DataFrame, order: Order, totals: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of each non-null column up to and including the row, within its group.
+def with_running_totals(df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add sums of null-free columns within groups: ``<column>_so_far``, up to the row, and ``<column>_total``.
 
-    ``totals`` maps new names to the summed columns. ``order`` must be unique within a group.
+    ``order`` must be unique within a group.
     """
-    sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    carries = Lookup(_carried_over(sliced, totals, by), is_small=True)
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.sum(column).over(so_far) + F.coalesce(name, F.lit(0)) for name, column in totals.items()
-    }
-    return carries.attach(sliced, ["_slice", *by]).withColumns(running).drop("_slice")
-
-
-def _carried_over(sliced: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """One row per slice: the totals so far of the only group that can run into it from earlier ones."""
-    sums = sliced.groupBy("_slice", *by).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    last_groups = sums.groupBy("_slice").agg(F.max(F.struct(*by, *totals)).alias("last"))
-    last_groups = last_groups.select("_slice", "last.*")
-    carries, open_group, carried = [], None, []
-    for index, *values in sorted(last_groups.collect(), key=lambda row: row["_slice"]):
-        if open_group is not None:
-            carries.append((index, *open_group, *carried))
-        group, own = values[: len(by)], values[len(by) :]
-        carried = [a + b for a, b in zip(carried, own)] if group == open_group else own
-        open_group = group
-    return small_frame(sliced.sparkSession, carries, last_groups.schema)
+    sliced, slices = _freeze_slices(df.repartitionByRange(*by, *order))
+    piece = Window.partitionBy("_slice", *by).orderBy(*order)
+    frame_ends = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
+    frames = {suffix: piece.rowsBetween(Window.unboundedPreceding, end) for suffix, end in frame_ends.items()}
+    sums = {f"{column}_{suffix}": F.sum(column).over(frame) for suffix, frame in frames.items() for column in columns}
+    if slices > 1:
+        elsewhere = _sums_in_other_slices(sliced, columns, by).toDF("_slice", *by, *sums)
+        sliced = Lookup(elsewhere, is_small=True).attach(sliced, ["_slice", *by])
+        sums = {name: own + F.coalesce(name, F.lit(0)) for name, own in sums.items()}
+    return sliced.withColumns(sums).drop("_slice")
+
+
+def _sums_in_other_slices(sliced: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each slice's first and last group, the only ones to run on: sums in earlier and in all other slices."""
+    sums = sliced.groupBy("_slice", *by).agg(*(F.sum(column).alias(column) for column in columns))
+    piece = F.struct(*by, *columns)
+    pieces = defaultdict(dict)
+    for index, *ends in sorted(sums.groupBy("_slice").agg(F.min(piece), F.max(piece)).collect()):
+        for end in ends:
+            pieces[end[: len(by)]][index] = end[len(by) :]
+
+    rows = []
+    for group, own_sums in pieces.items():
+        running = list(accumulate(own_sums.values(), lambda left, right: [a + b for a, b in zip(left, right)]))
+        for (index, own), so_far in zip(own_sums.items(), running):
+            rows.append((index, *group, *(a - b for whole in (so_far, running[-1]) for a, b in zip(whole, own))))
+    schema = sums.select("*", *(F.col(column).alias(f"_other_{column}") for column in columns)).schema
+    return small_frame(sliced.sparkSession, rows, schema)

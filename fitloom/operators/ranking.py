@@ -11,8 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import constant
-from fitloom.operators.binning import with_bin
+from fitloom.functions.vectors import bin_of, constant
 from fitloom.operators.ordering import with_position, with_running_totals
 from fitloom.workspace import materialize
 
@@ -40,12 +39,10 @@ def top_ranked(df: DataFrame, score: str, row_id: str, name: str, count: int) ->
 def gains_table(df: DataFrame, score: str, row_id: str, outcome: str, parts: int) -> DataFrame:
     """Cut the ranking into equal parts: ``part``, ``samples``, ``hits`` and the hits ``captured`` so far."""
     ranked = with_rank(df.where(F.col(outcome).isNotNull()).select(score, row_id, outcome), score, row_id, "rank")
-    rows, hits = ranked.agg(F.count("*"), F.count_if(outcome)).collect()[0]
-    per_part = ranked.groupBy(F.expr(f"int(1 + {parts} * (rank - 1) div {max(rows, 1)})").alias("part")).agg(
-        F.count("*").alias("samples"), F.count_if(outcome).alias("hits")
-    )
-    running = with_running_totals(per_part, ["part"], {"captured": "hits"})
-    return running.withColumn("captured", F.try_divide("captured", F.lit(hits)))
+    part = F.expr(f"int(1 + {parts} * (rank - 1) div {max(ranked.count(), 1)}) as part")
+    per_part = ranked.groupBy(part).agg(F.count("*").alias("samples"), F.count_if(outcome).alias("hits"))
+    running = with_running_totals(per_part, ["part"], ["hits"])
+    return running.selectExpr(*per_part.columns, "try_divide(hits_so_far, hits_total) as captured")
 
 
 def _outcomes_per_score(df: DataFrame, score: str, outcome: str, by: Sequence[str]) -> DataFrame:
@@ -58,14 +55,13 @@ def _outcomes_per_score(df: DataFrame, score: str, outcome: str, by: Sequence[st
 
 def roc_curve(df: DataFrame, score: str, outcome: str) -> DataFrame:
     """One point per distinct score: the counts and rates of outcomes among rows scoring at least that."""
-    per_score = materialize(_outcomes_per_score(df, score, outcome, ()))
-    positives, negatives = per_score.agg(F.sum("positives"), F.sum("negatives")).collect()[0]
-    totals = {"true_positives": "positives", "false_positives": "negatives"}
-    return with_running_totals(per_score, [F.desc(score)], totals).select(
-        F.col(score).alias("threshold"),
-        *totals,
-        F.try_divide("true_positives", F.lit(positives)).alias("tpr"),
-        F.try_divide("false_positives", F.lit(negatives)).alias("fpr"),
+    per_score = _outcomes_per_score(df, score, outcome, ())
+    return with_running_totals(per_score, [F.desc(score)], ["positives", "negatives"]).selectExpr(
+        f"`{score}` as threshold",
+        "positives_so_far as true_positives",
+        "negatives_so_far as false_positives",
+        "try_divide(positives_so_far, positives_total) as tpr",
+        "try_divide(negatives_so_far, negatives_total) as fpr",
     )
 
 
@@ -83,7 +79,7 @@ def exact_auc(df: DataFrame, score: str, outcome: str, by: Sequence[str] = ()) -
     """
     per_score = _outcomes_per_score(df, score, outcome, by)
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")]
-    running = with_running_totals(per_score, [score], {"negatives_so_far": "negatives"}, by)
+    running = with_running_totals(per_score, [score], ["negatives"], by)
     return running.groupBy(*by).agg(*counts, _area_under_curve())
 
 
@@ -129,4 +125,4 @@ def with_approximate_share_above(df: DataFrame, score: str, name: str) -> DataFr
     cuts = sorted(points)
     at_most = accumulate((points[cut] for cut in cuts), initial=0)
     shares = constant([1 - count / SKETCH_POINTS for count in at_most], "array<double>")
-    return with_bin(df, score, cuts, name).withColumn(name, F.get(shares, name))
+    return df.withColumn(name, F.get(shares, bin_of(F.col(score), cuts)))

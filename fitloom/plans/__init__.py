@@ -1,5 +1,5 @@
-"""Batch jobs, grouped by the data they read.
+"""Batch jobs, grouped by the data they read. Each module lists its own in ``JOBS``.
 
-Every job is a function of ``(spark, source)`` that returns its main result. Jobs that store
-tables also take ``output``, a folder; without it they write below the shared folder.
+A job is a function of ``(spark, source)`` that returns its main result. Jobs that store tables
+also take ``output``, a folder; without it they write below the shared folder.
 """

@@ -88,12 +88,12 @@ def nearest_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def grid(spark: SparkSession, source: Source) -> DataFrame:
+def knn_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-validate k from 1 to 30 and mark the best."""
     return TunedKnn.fit(dealt_throws(spark, source)).grid(spark)
 
 
-def classify(spark: SparkSession, source: Source) -> DataFrame:
+def classify_by_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """Tune k by cross-validation, then name the thrower of each test dart."""
     test = throws_to_predict(spark, source)
     knn = TunedKnn.fit(dealt_throws(spark, source), test)
@@ -102,7 +102,7 @@ def classify(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def meta_features(spark: SparkSession, source: Source) -> DataFrame:
+def knn_meta_features(spark: SparkSession, source: Source) -> DataFrame:
     """Attach the best k's out-of-fold prediction to each training throw, one-hot encoded for stacking."""
     training = dealt_throws(spark, source)
     knn = TunedKnn.fit(training)
@@ -126,3 +126,6 @@ def classify_approximately(spark: SparkSession, source: Source) -> DataFrame:
     winner = tally(F.col("neighbours"), MAX_K)["winners"][MAX_K - 1]
     predictions = search.exact_where(is_close).select(*QUERY, F.col("neighbours.label")[winner].alias("prediction"))
     return lookup(queries, predictions, QUERY).select("throw_id", "competitor", "prediction")
+
+
+JOBS = (nearest_neighbours, knn_grid, classify_by_neighbours, knn_meta_features, classify_approximately)

@@ -64,12 +64,14 @@ class TunedLinear:
 
 
 def svm_grid(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Cross-validate 35 support vector settings and mark the best. Writes its ``out_of_fold_predictions``."""
+    """Cross-validate 35 support vector settings and mark the best.
+
+    Writes ``grid`` and the best setting's ``out_of_fold_predictions``.
+    """
     training = dealt_throws(spark, source)
     svm = TunedLinear.fit(training, FEATURES, SVM_TYPES, SVM_COSTS)
     predictions = training.select("throw_id", "fold", "competitor", svm.predict().alias("prediction"))
-    Outputs(spark, output).write("out_of_fold_predictions", predictions)
-    return svm.grid(spark, "svm_type")
+    return Outputs(spark, output).write_all(grid=svm.grid(spark, "svm_type"), out_of_fold_predictions=predictions)[0]
 
 
 def svm_weights(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,3 +101,6 @@ def logistic_weights(spark: SparkSession, source: Source) -> DataFrame:
         )
     ]
     return small_frame(spark, rows, f"setting int, competitor string, penalty string, cost double, {WEIGHT_SCHEMA}")
+
+
+JOBS = (svm_weights, svm_grid, logistic_weights)

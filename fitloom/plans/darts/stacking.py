@@ -67,3 +67,6 @@ def stacked_ensemble(spark: SparkSession, source: Source, output: str | None = N
 def meta_learner_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-validate 18 logistic settings on the features plus both base models' out-of-fold predictions."""
     return Stack(shuffled_throws(spark, source)).ensemble.grid(spark, "logistic_type")
+
+
+JOBS = (stacked_ensemble, meta_learner_grid)

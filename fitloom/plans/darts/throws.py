@@ -40,3 +40,6 @@ def shuffled_throws(spark: SparkSession, source: Source) -> DataFrame:
 def stratified_folds(spark: SparkSession, source: Source) -> DataFrame:
     """Assign the training throws at random to five folds that each keep the competitors' proportions."""
     return shuffled_throws(spark, source).select("throw_id", "competitor", "fold")
+
+
+JOBS = (stratified_folds,)

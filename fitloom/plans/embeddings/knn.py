@@ -29,7 +29,7 @@ def _usable_vectors(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def classify(spark: SparkSession, source: str) -> DataFrame:
+def classify_by_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """Predict each vector's label by the vote of its 30 nearest vectors in the other folds."""
     vectors = _usable_vectors(spark, source)
     found = NeighbourSearch(vectors, vectors, VOTERS, VoronoiCells).exact()
@@ -53,3 +53,6 @@ def approximate_neighbours(spark: SparkSession, source: str) -> DataFrame:
         "near.label as neighbour_label",
         "sqrt(near.squared_distance) as distance",
     )
+
+
+JOBS = (classify_by_neighbours, approximate_neighbours)

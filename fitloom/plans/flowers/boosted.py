@@ -50,3 +50,6 @@ def species_confusion(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the predictions with the true species of the test flowers, as a confusion matrix."""
     scored = _scored_test_flowers(spark, source, _fit(spark, source))
     return confusion_matrix(scored.where(F.col("species").isin(*SPECIES)), "species", "prediction", "flowers")
+
+
+JOBS = (predict_species, measurement_importance, species_confusion)

@@ -38,3 +38,6 @@ def pair_counts(spark: SparkSession, source: Source) -> DataFrame:
     ]
     plotted = training_flowers(spark, source).select(F.inline(F.array(*points))).dropna(subset=["x_value", "y_value"])
     return plotted.groupBy(*plotted.columns).agg(F.count("*").alias("samples"))
+
+
+JOBS = (class_distribution, pair_counts)

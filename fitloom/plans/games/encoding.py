@@ -22,3 +22,6 @@ def level_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """Encode games as numbers, giving test opponents the training codes and flagging incomplete rows."""
     games, _ = encoded_games(spark, source)
     return games.withColumn("won", F.col("won").cast("int")).withColumnRenamed("opponent", "opponent_code")
+
+
+JOBS = (level_alignment,)

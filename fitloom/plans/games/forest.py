@@ -93,3 +93,6 @@ def second_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Deliver the forest's second tree as a table of nodes. No tree depends on later ones, so they are not grown."""
     games, opponents = encoded_games(spark, source)
     return _tree_nodes(Forest.fit(games.where(IS_TRAINING), replace(SPEC, trees=INSPECTED_TREE)), opponents)
+
+
+JOBS = (predict_winners, oob_confusion, feature_importance, second_tree)

@@ -70,3 +70,6 @@ def error_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .select("country_id", "samples", F.explode("q").alias("percent", "squared_error"))
         .select("country_id", "percent", "samples", "squared_error")
     )
+
+
+JOBS = (level_mean_rmse, error_ranking, error_quantiles)

@@ -36,13 +36,13 @@ def out_of_fold_encoding(spark: SparkSession, source: Source) -> DataFrame:
 def holdout_encoding(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give each test row the training counts and mean incomes of its places.
 
-    Writes the lookup tables ``country_means``, ``region_means`` and ``city_means``.
+    Writes ``encoded`` and the lookup tables ``country_means``, ``region_means`` and ``city_means``.
     """
     rows = people(spark, source)
     encoder = TargetEncoder.fit(rows.where(IS_TRAIN), PLACES, "income")
-    Outputs(spark, output).write_all(**{f"{place}_means": encoder.lookup_table(place) for place in PLACES})
-    encoded = encoder.encode(rows.where(IS_TEST))
-    return encoded.select("person_id", F.col("income").alias("income_truth"), *TARGET_FEATURES)
+    encoded = encoder.encode(rows.where(IS_TEST)).selectExpr("person_id", "income as income_truth", *TARGET_FEATURES)
+    lookup_tables = {f"{place}_means": encoder.lookup_table(place) for place in PLACES}
+    return Outputs(spark, output).write_all(encoded=encoded, **lookup_tables)[0]
 
 
 def level_statistics(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,19 +54,26 @@ def level_statistics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def one_hot_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Lay out both splits as sparse indicator matrices over one column space. Writes ``column_names``."""
+    """Lay out both splits as sparse indicator matrices over one column space.
+
+    Writes ``matrix`` and ``column_names``.
+    """
     rows = people(spark, source).drop("income")
     dictionary, numbered = concurrently(
         spark,
         lambda: LevelDictionary.fit(rows, PLACES),
         lambda: with_position_in_group(rows, ["split"], ["person_id"], "row_index"),
     )
-    name = indicator_name(F.col("feature"), F.col("level")).alias("column_name")
-    Outputs(spark, output).write("column_names", dictionary.table.select("column_index", name))
-    return dictionary.encode(numbered, "column_index").select(
+    matrix = dictionary.encode(numbered, "column_index").select(
         "person_id",
         "split",
         "row_index",
         *(F.col(place).alias(f"{place}_column") for place in PLACES),
         F.lit(dictionary.width).cast("bigint").alias("width"),
     )
+    name = indicator_name(F.col("feature"), F.col("level")).alias("column_name")
+    names = dictionary.table.select("column_index", name)
+    return Outputs(spark, output).write_all(matrix=matrix, column_names=names)[0]
+
+
+JOBS = (random_folds, out_of_fold_encoding, holdout_encoding, level_statistics, one_hot_matrix)

@@ -46,3 +46,6 @@ def hierarchy_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("samples"))
     )
     return with_share(pairs, "samples", ["level", "child_id"]).where("share < 1")
+
+
+JOBS = (level_coverage, hierarchy_conflicts)

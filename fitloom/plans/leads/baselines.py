@@ -29,8 +29,8 @@ CALL_LIST_LENGTH = 100
 def _scored_test_leads(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """Test leads with a ``score``: the training hit ratio of their segment, or the overall one if it has none."""
     labelled = distinct_leads(spark, source, *SEGMENT, "sale").where(f"{IS_TRAIN} and sale is not null")
-    segments = Lookup.of(labelled.groupBy(*SEGMENT).agg(F.count_if("sale").alias("sales"), F.count("*").alias("calls")))
-    overall = segments.table.agg(F.sum("sales") / F.sum("calls")).collect()[0][0]
+    counts = labelled.groupBy(*SEGMENT).agg(F.count_if("sale").alias("sales"), F.count("*").alias("calls"))
+    segments, (overall,) = Lookup.measured(counts, F.sum("sales") / F.sum("calls"))
     test = segments.attach(distinct_leads(spark, source, *SEGMENT, *columns).where(IS_TEST), SEGMENT)
     return test.withColumn("score", F.coalesce(F.col("sales") / F.col("calls"), F.lit(overall)))
 
@@ -86,3 +86,14 @@ def auc_by_area_code(spark: SparkSession, source: Source) -> DataFrame:
 def approximate_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Tell each test lead roughly which share of the test leads has more likes."""
     return with_approximate_share_above(_likes_as_score(spark, source), "score", "share_above")
+
+
+JOBS = (
+    score_ranking,
+    top_prospects,
+    decile_hit_ratio,
+    likes_roc_curve,
+    feature_auc,
+    auc_by_area_code,
+    approximate_rank,
+)

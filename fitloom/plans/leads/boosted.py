@@ -104,3 +104,6 @@ def saved_model_scoring(spark: SparkSession, source: str, output: str | None = N
     updates = LEAD_UPDATES.read(spark, source).select("update_id", "lead_id", *map(lead_column, FEATURES)).distinct()
     scored = loaded.with_probability(fitted.with_probability(updates, "prob_fitted"), "prob_sale")
     return outputs.write("scores", scored.drop(*FEATURES))
+
+
+JOBS = (rank_leads, feature_importance, auc_by_round, saved_model_scoring)

@@ -35,3 +35,6 @@ def compare_models(spark: SparkSession, source: Source) -> DataFrame:
         for name, scored in zip(models, concurrently(spark, *models.values()))
     ]
     return exact_auc(reduce(DataFrame.unionByName, scores), "score", "sale", ["model"])
+
+
+JOBS = (compare_models,)

@@ -54,3 +54,6 @@ def round_trip(spark: SparkSession, source: Source, output: str | None = None) -
     export.write_next(lambda path: concurrently(spark, *(partial(write_split, path, s) for s in (TRAIN, TEST))))
     current = export.latest()
     return LEADS.read(spark, CsvFiles(f"{current}/{TRAIN}", f"{current}/{TEST}", multi_line=True))
+
+
+JOBS = (load_lines, rejected_lines, column_types, round_trip)

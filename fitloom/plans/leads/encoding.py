@@ -48,11 +48,14 @@ def dense_features(spark: SparkSession, source: Source, *extra_columns: str) ->
 
 
 def rare_type_basket(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Basket rare and unseen business types with one map learned on train. Writes ``type_categories``."""
+    """Basket rare and unseen business types with one map learned on train.
+
+    Writes ``leads`` and the map, ``type_categories``.
+    """
     leads = distinct_leads(spark, source, "type_of_business")
     basket = fit_type_basket(leads)
-    basket.save(Outputs(spark, output).path("type_categories"))
-    return basket.apply(leads, "type_category")
+    basketed = basket.apply(leads, "type_category")
+    return Outputs(spark, output).write_all(leads=basketed, type_categories=basket.categories.table)[0]
 
 
 def forest_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -103,3 +106,6 @@ def area_code_dummies(spark: SparkSession, source: Source, output: str | None =
     wide = ["lead_id", *dummy_columns(F.col("area_code"), codes, AREA_CODE_PREFIX)]
     Outputs(spark, output).write_all(train=leads.where(IS_TRAIN).select(wide), test=leads.where(IS_TEST).select(wide))
     return leads.withColumn("dummies", one_hot(F.col("area_code"), codes))
+
+
+JOBS = (rare_type_basket, forest_features, category_dictionaries, sparse_matrix, area_code_dummies)

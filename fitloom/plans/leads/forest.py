@@ -40,3 +40,6 @@ def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the six features by their mean impurity decrease in the forest."""
     forest, _ = fit(spark, source)
     return gini_importance(forest).orderBy("gini_decrease", ascending=False)
+
+
+JOBS = (rank_leads, feature_importance)

@@ -67,3 +67,6 @@ def cross_validation(spark: SparkSession, source: Source) -> DataFrame:
     return exact_auc(scored, "prob_sale", "sale", ["fold"]).selectExpr(
         "fold", "positives + negatives as samples", "positives as sales", "auc"
     )
+
+
+JOBS = (rank_leads, coefficients, fit_summary, cross_validation)

@@ -71,3 +71,6 @@ def website_extensions(spark: SparkSession, source: Source) -> DataFrame:
     """Classify each website both by the loose match that the models use and by its host's real ending."""
     leads = distinct_leads(spark, source, "extension", "strict_extension")
     return leads.select("lead_id", F.col("extension").alias("loose_extension"), "strict_extension")
+
+
+JOBS = (missing_profile, overall_hit_ratio, hit_ratio_by_level, level_union, website_extensions)

@@ -40,3 +40,6 @@ def upsert_updates(spark: SparkSession, source: str, output: str | None = None)
     merged = merge_updates(stored, LEAD_UPDATES.read(spark, source))
     version = versions.write_next(lambda folder: merged.write.parquet(LEADS.path(folder)))
     return spark.read.schema(merged.schema).parquet(LEADS.path(version)).drop("changed_at")
+
+
+JOBS = (upsert_updates,)

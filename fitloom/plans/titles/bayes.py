@@ -38,7 +38,10 @@ def model_table(spark: SparkSession, source: Source, output: str | None = None)
 
 
 def cross_validated_confusion(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Cross-validate the classifier and show which categories it confuses. Reports ``accuracy``."""
+    """Cross-validate the classifier and show which categories it confuses.
+
+    Writes ``confusion`` and the overall ``accuracy``.
+    """
     labelled = documents(spark, source).where("category is not null").withColumn("fold", modulo_fold(F.col("title_id")))
     scorer = held_out_scorer(labelled, FOLD_COUNT, {"posteriors": LAPLACE_SMOOTHING})
     predicted = scorer.posteriors(labelled, F.col("fold")).withColumn("predicted", scorer.winner(F.col("posteriors")))
@@ -46,5 +49,9 @@ def cross_validated_confusion(spark: SparkSession, source: Source, output: str |
     accuracy = confusion.selectExpr(
         "sum(titles) as titles", "sum(if(category = predicted, titles, 0)) / sum(titles) as accuracy"
     )
-    Outputs(spark, output).report(accuracy=accuracy)
-    return confusion
+    outputs = Outputs(spark, output)
+    outputs.report(accuracy=accuracy)
+    return outputs.write("confusion", confusion)
+
+
+JOBS = (category_posteriors, model_table, cross_validated_confusion)

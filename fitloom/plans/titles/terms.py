@@ -49,10 +49,14 @@ def presence_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Turn titles into sparse present-or-absent vectors over one vocabulary, split by whether they have a label."""
     titles = documents(spark, source)
     present = titles.select("title_id", "category", F.explode_outer(F.array_distinct("terms")).alias("term"))
-    numbers = Lookup.of(with_position(present.select("term").dropna().distinct(), ["term"], "term_index"))
+    numbered = with_position(present.select("term").dropna().distinct(), ["term"], "term_index")
+    numbers, (width,) = Lookup.measured(numbered, F.count("*"))
     indexes = F.sort_array(F.collect_list(F.col("term_index").cast("int")))
     return (
         numbers.attach(present, ["term"])
         .groupBy("title_id", F.when(F.col("category").isNull(), TEST).otherwise(TRAIN).alias("split"), "category")
-        .agg(indexes.alias("term_indexes"), F.lit(numbers.table.count()).cast("int").alias("width"))
+        .agg(indexes.alias("term_indexes"), F.lit(width).cast("int").alias("width"))
     )
+
+
+JOBS = (term_counts, vocabulary, presence_vectors)

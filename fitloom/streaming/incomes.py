@@ -19,3 +19,6 @@ def level_means(spark: SparkSession, source: str, output: str | None = None) ->
         .agg(F.count("*").alias("samples"), F.avg("income").alias("avg_income"))
     )
     return keep_table_current(means, Outputs(spark, output), "level_means", ["level", "level_id"])
+
+
+JOBS = (level_means,)

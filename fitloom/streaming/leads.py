@@ -72,3 +72,6 @@ def daily_hit_ratio(spark: SparkSession, source: str, output: str | None = None)
         )
     )
     return keep_table_current(totals, Outputs(spark, output), "daily_hit_ratio", ["change_date"])
+
+
+JOBS = (score_updates, encode_updates, daily_hit_ratio)

@@ -25,3 +25,6 @@ def classify_arrivals(spark: SparkSession, source: str, output: str | None = Non
 
     unlabelled = as_documents(read_feed(spark, JOB_TITLES, source)).where("category is null").drop("category")
     return append_to_table(unlabelled, outputs, "predictions", classify)
+
+
+JOBS = (classify_arrivals,)

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, with aggregates over all rows that are taken on the way rather than in another scan."""
+    observation, names = Observation(), [f"measure_{index}" for index in range(len(aggregates))]
+    stored = materialize(df.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))
+    return stored, list(map(observation.get.get, names))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks. A package that runs from an archive is shipped already."""
     package = resources.files(__package__)
