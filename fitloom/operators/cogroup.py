@@ -48,5 +48,6 @@ def cogroup_in_parts(
             return arrow_schema.empty_table()
         return apply(some_rows, whole_side).cast(arrow_schema)
 
-    grouped_rows, grouped_side = (spread(df, *keys).groupBy(*keys) for df in (rows, side))
+    # Spark cannot tell apart columns that both inputs inherit from one table, unless they are named anew.
+    grouped_rows, grouped_side = (spread(df.toDF(*df.columns), *keys).groupBy(*keys) for df in (rows, side))
     return grouped_rows.cogroup(grouped_side).applyInArrow(apply_to_part, schema)

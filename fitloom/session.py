@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Shortens the hand-over to Python workers, which iterative fits pay on every pass.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording a Python call site for every column expression costs more than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A model job compiles more stages than the default of 100, and many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Feeds remember every delivery id, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

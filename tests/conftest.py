@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from fitloom.operators.lookup import BROADCAST_SETTING
 from fitloom.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import Runs
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +17,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -55,3 +55,9 @@ def pool() -> Iterator[ThreadPoolExecutor]:
     executor = ThreadPoolExecutor(4)
     yield executor
     executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def runs(request, pool, spark, data, tmp_path_factory) -> Runs:
+    """The jobs that a test module lists in ``JOBS``, started on the sample data."""
+    return Runs(request.module.JOBS, pool, spark, data, tmp_path_factory.mktemp("outputs"))

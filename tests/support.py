@@ -1,14 +1,16 @@
 """Helpers for reading tables and comparing results."""
 
+import inspect
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Executor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read(folder: str | Path, table: str) -> pd.DataFrame:
@@ -25,6 +27,24 @@ def run(job: Callable[..., DataFrame], *arguments) -> pd.DataFrame:
     return fetch(job(*(str(argument) if isinstance(argument, Path) else argument for argument in arguments)))
 
 
+class Runs:
+    """Jobs running in the background. ``runs[job]`` waits for a result, ``runs.stored`` for a written table."""
+
+    def __init__(self, jobs: Iterable[Callable], pool: Executor, spark: SparkSession, source: str, folder: Path):
+        self._outputs = {job: folder / f"{job.__module__}.{job.__name__}" for job in jobs}
+        self._results = {}
+        for job, output in self._outputs.items():
+            arguments = (spark, source, output)[: len(inspect.signature(job).parameters)]
+            self._results[job] = pool.submit(run, job, *arguments)
+
+    def __getitem__(self, job: Callable) -> pd.DataFrame:
+        return self._results[job].result()
+
+    def stored(self, job: Callable, table: str) -> pd.DataFrame:
+        self._results[job].result()
+        return read(self._outputs[job], table)
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -50,6 +70,12 @@ def pairwise_auc(scores: pd.Series, outcomes: pd.Series) -> float:
     return ((positives > negatives) + (positives == negatives) / 2).mean()
 
 
+def assert_shares_sum_to_one(importance: pd.DataFrame) -> None:
+    for name in ("gain", "cover", "frequency"):
+        assert (importance[name] > 0).all()
+        assert math.isclose(importance[name].sum(), 1)
+
+
 def _kind(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
