@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import constant
+from fitloom.functions.vectors import constant, top_label
 from fitloom.operators.levels import MAX_LISTED_LEVELS
 from fitloom.operators.lookup import Lookup
 from fitloom.workspace import collect_at_most, small_frame
@@ -31,9 +31,7 @@ class BernoulliBayes:
         """Count documents with ``terms`` and a ``category``; those without one only add to the vocabulary."""
         per_category = documents.where("category is not null").groupBy("category").count()
         sizes = dict(sorted(collect_at_most(per_category, MAX_LISTED_LEVELS, "categories")))
-        if not sizes:
-            raise ValueError("There are no labelled documents to train on.")
-        holders = F.array(*(F.count_if(F.col("category") == category) for category in sizes))
+        holders = F.array(*(F.count_if(F.col("category") == category) for category in sizes)).cast("array<bigint>")
         return cls(sizes, _term_rows(documents).dropna(subset="term").groupBy("term").agg(holders.alias("holders")))
 
     def save(self, path: str) -> None:
@@ -69,8 +67,6 @@ def held_out_scorer(documents: DataFrame, folds: int, smoothings: Mapping[str, f
     """One model per ``fold`` of the labelled documents, each fitted on the others, from one count table."""
     counts = collect_at_most(documents.groupBy("fold", "category").count(), folds * MAX_LISTED_LEVELS, "categories")
     categories = sorted({row.category for row in counts})
-    if not categories:
-        raise ValueError("There are no labelled documents to train on.")
     per_cell = _term_rows(documents).dropna(subset="term").groupBy("term", "fold", "category").count()
     terms = per_cell.groupBy("term").agg(F.collect_list(F.struct("fold", "category", "count")).alias("cells"))
 
@@ -134,7 +130,7 @@ class BayesScorer:
         weighted = self._log_odds.attach(_term_rows(documents), ["term"]).withColumn("_first", first_slot)
         gains = F.expr(f"array({', '.join(f'coalesce(sum(log_odds[_first + {slot}]), 0)' for slot in range(slots))})")
         empty_scores = F.slice(constant(self._empty_scores, "array<double>"), first_slot + 1, slots)
-        scored = weighted.groupBy(*keys).agg(gains.alias("_gains"))
+        scored = weighted.groupBy(*keys).agg(gains.cast("array<double>").alias("_gains"))
         scored = scored.withColumn("_scores", F.zip_with(empty_scores, "_gains", lambda empty, gain: empty + gain))
         for index, name in enumerate(self.names):
             scored = _softmax(scored.withColumn(name, F.slice("_scores", index * size + 1, size)), name)
@@ -143,7 +139,7 @@ class BayesScorer:
     def winner(self, posteriors: Column) -> Column:
         """The likeliest category; the first in code point order on ties."""
         is_top = F.transform(posteriors, lambda p: p >= F.array_max(posteriors) * (1 - TIE_TOLERANCE))
-        return F.element_at(constant(self.categories, "array<string>"), F.array_position(is_top, True).cast("int"))
+        return top_label(is_top, self.categories)
 
 
 def _term_rows(documents: DataFrame) -> DataFrame:

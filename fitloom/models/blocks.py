@@ -23,7 +23,7 @@ from fitloom.workspace import shared_folder, ship_package
 Block = dict[str, np.ndarray]
 Summary = TypeVar("Summary")
 
-MIN_BLOCK_ROWS = 16_000
+MIN_BLOCK_ROWS = 32_000
 MAX_BLOCK_ROWS = 500_000
 MERGE_FAN_IN = 64
 UPDATES_PER_CHECKPOINT = 5
@@ -44,11 +44,11 @@ class Blocks:
         self._updates = 0
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Blocks":
+    def of(cls, df: DataFrame, prepare: Callable[[Block], Block] = dict) -> "Blocks":
         """Cache null-free numeric columns, partitioned by the caller with the help of ``block_count``."""
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
-        rdd = df.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        rdd = df.mapInArrow(_pack, "block binary").rdd.map(lambda row: prepare(pickle.loads(row.block)))
         rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         return cls(rdd)
 

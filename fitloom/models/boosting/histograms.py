@@ -1,7 +1,6 @@
 """One pass over the training blocks: gradient sums for the open nodes of all trees being grown."""
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +8,8 @@ import numpy as np
 from fitloom.models.blocks import Block, add_up
 from fitloom.models.boosting.candidates import CANDIDATE, Candidates, starts_run
 from fitloom.models.boosting.matrix import Layout
-from fitloom.models.boosting.sampling import sampled_columns, sampled_rows
+from fitloom.models.boosting.objectives import Objective
+from fitloom.models.boosting.sampling import sampled_columns, sampled_lots
 from fitloom.models.boosting.trees import MISSING_CODE, Router
 
 
@@ -53,9 +53,9 @@ class Histograms(NamedTuple):
         return cls(*add_up([(part.totals, part.dense, part.losses) for part in parts]), wide)
 
 
-def with_margins(layout: Layout, fits: Sequence[int], finished: Sequence[FinishedTree], block: Block) -> Block:
+def with_margins(layout: Layout, fits: Iterable[int], finished: Sequence[FinishedTree], block: Block) -> Block:
     """The block with up-to-date margins of the given fits, and of no others."""
-    size = len(block["_count"])
+    size = len(block["_cell"])
     cached = block.get("_margins", {})
     margins = {fit: np.zeros((layout.objective.outputs, size)) + cached.get(fit, 0.0) for fit in fits}
     for tree in finished:
@@ -66,29 +66,25 @@ def with_margins(layout: Layout, fits: Sequence[int], finished: Sequence[Finishe
 
 def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[FinishedTree], block: Block) -> Histograms:
     """The histograms of one block."""
-    objective, count = layout.objective, block["_count"]
+    objective, cells, labels = layout.objective, len(block["_cell"]), _Labels(block)
     margins = with_margins(layout, {tree.fit for tree in trees}, finished, block)["_margins"]
-    targets = np.stack([block[f"_target{output}"] for output in range(objective.outputs)])
     is_original = block["_copy"] == 0
     level_runs = _LevelRuns(block) if layout.wide else None
-    sample = cache(lambda key, share: sampled_rows(block["_cell"], block["_lot"], key, share))
 
     totals, dense, candidates = [], [], []
     losses = np.zeros((len(trees), 2, 2))
     nodes_before = 0
     for index, tree in enumerate(trees):
+        count, *targets = labels.sampled(tree)
         mean = _on_grid(objective.mean(margins[tree.fit])[tree.output], layout.target_grid)
         gradient = count * mean - targets[tree.output]
         weight = count * _on_grid(objective.curvature(mean), layout.weight_grid)
-        is_fitted = block["_fold"] != tree.held_out
 
-        # Slots from 1 are the open nodes; slot 0 takes the rows that do not count.
-        leaves = tree.router.leaves(block, len(count))
-        takes_part = is_fitted & sample(tree.row_key, tree.row_share) & (leaves >= tree.first_open)
-        slots = (leaves - tree.first_open + 1) * takes_part
+        # Slots from 1 are the open nodes; slot 0 takes the cells that do not count.
         nodes = len(tree.router.values) - tree.first_open
+        slots = np.maximum(tree.router.leaves(block, cells).astype(np.intp) - (tree.first_open - 1), 0)
+        original_slots = slots * is_original
 
-        original_slots = (slots * is_original).astype(np.intp)
         totals.append(_sums(original_slots, nodes + 1, gradient, weight)[:, 1:])
         dense.append([])
         for feature, codes in layout.dense.items():
@@ -102,8 +98,7 @@ def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[Fini
                 entries = entries[sampled_columns(feature, entries["level"], tree.column_key, tree.column_share)]
             candidates.append(entries)
         if tree.wants_loss:
-            loss = objective.loss(margins[tree.fit], count, targets, block["_squares"])
-            losses[index] = _sums(~is_fitted, 2, loss * is_original, count * is_original).T
+            losses[index] = labels.losses(objective, margins[tree.fit], tree.held_out)
         nodes_before += nodes
 
     return Histograms(
@@ -114,6 +109,36 @@ def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[Fini
     )
 
 
+class _Labels:
+    """Sums a block's lots into (count, targets...) per cell. Fits that draw the same sample share that work."""
+
+    def __init__(self, block: Block):
+        self.block, self._by_sample = block, {}
+        self.folds, self.cells = len(block["_squares_by_fold"]), len(block["_cell"])
+
+    def _by_fold(self, key: np.uint64, share: float) -> np.ndarray:
+        if (key, share) not in self._by_sample:
+            block = self.block
+            is_drawn = sampled_lots(block["_cell"], block["_lot_cell"], block["_lot_number"], key, share)
+            places = block["_lot_fold"] * np.intp(self.cells) + block["_lot_cell"]
+            sums = _sums(places, self.folds * self.cells, *(block["_lot_sums"] * is_drawn))
+            self._by_sample[key, share] = sums.reshape(-1, self.folds, self.cells)
+        return self._by_sample[key, share]
+
+    def sampled(self, tree: OpenTree) -> np.ndarray:
+        """The sums over the rows that the tree is grown on."""
+        return (np.arange(self.folds) != tree.held_out) @ self._by_fold(tree.row_key, tree.row_share)
+
+    def losses(self, objective: Objective, margins: np.ndarray, held_out: int) -> list[tuple[float, float]]:
+        """The (loss, rows) of all fitted rows and of all held-out rows."""
+        is_held_out, is_original, results = np.arange(self.folds) == held_out, self.block["_copy"] == 0, []
+        for folds in (~is_held_out, is_held_out):
+            sums = folds @ self._by_fold(np.uint64(0), 1.0) * is_original
+            squares = folds @ self.block["_squares_by_fold"]
+            results.append((objective.loss(margins, sums[0], sums[1:], squares), sums[0].sum()))
+        return results
+
+
 def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     return np.rint(values * (1 / grid)) * grid
 

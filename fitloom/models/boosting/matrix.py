@@ -1,13 +1,16 @@
 """Preparing training rows once for all the passes of one or many fits."""
 
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import bin_of
-from fitloom.models.blocks import Blocks, block_count
+from fitloom.models.blocks import Block, Blocks, block_count
+from fitloom.models.boosting.candidates import starts_run
 from fitloom.models.boosting.objectives import Objective
 from fitloom.models.boosting.trees import MISSING_CODE
 from fitloom.operators.binning import quantile_cuts
@@ -100,7 +103,8 @@ class TrainingMatrix:
         merged = self._merge_equal_rows(rows)
         content = F.bit_xor(F.xxhash64(*(name for name in merged.columns if name != "_squares")))
         merged, (size, self.fingerprint) = materialize_and_measure(merged, F.count("*"), content)
-        self.blocks = Blocks.of(self._partitioned(merged, block_count(self.spark, size)))
+        partitioned = self._partitioned(merged, block_count(self.spark, size))
+        self.blocks = Blocks.of(partitioned, partial(_by_cell, self.layout))
         self.blocks.aggregate(len, sum)
 
     def _merge_equal_rows(self, rows: DataFrame) -> DataFrame:
@@ -123,15 +127,34 @@ class TrainingMatrix:
 
     def _partitioned(self, merged: DataFrame, blocks: int) -> DataFrame:
         """One copy of the rows per wide feature, sorted by its level. A hot level spans several blocks."""
-        wide = self.layout.wide
-        if not wide:
-            return merged.withColumn("_copy", F.lit(0).cast("tinyint")).repartition(blocks, "_cell", "_lot")
-        order = ["_copy", "_level", "_cell", "_fold", "_lot"]
-        copies = merged.select("*", F.posexplode(F.array(*wide)).alias("_copy", "_level"))
-        return copies.repartitionByRange(blocks * len(wide), *order).sortWithinPartitions(*order)
+        wide, order = self.layout.wide, ["_copy", "_level", "_cell"]
+        if wide:
+            copies = merged.select("*", F.posexplode(F.array(*wide)).alias("_copy", "_level"))
+            copies = copies.repartitionByRange(blocks * len(wide), *order)
+        else:
+            copies = merged.selectExpr("*", "0 as _copy", "0 as _level").repartition(blocks, "_cell")
+        return copies.sortWithinPartitions(*order, "_fold", "_lot")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *details) -> None:
         self.blocks.__exit__(*details)
+
+
+def _by_cell(layout: Layout, rows: Block) -> Block:
+    """Keep each distinct row of codes, a cell, once: routing and histograms need nothing finer.
+
+    The ``_lot`` arrays run over the merged rows, and name each one's cell, fold and number.
+    """
+    per_cell = ["_copy", "_level", "_cell", *layout.dense, *layout.wide]
+    is_first = starts_run(*(rows[name] for name in per_cell))
+    targets = [rows[f"_target{output}"] for output in range(layout.objective.outputs)]
+    return {
+        **{name: rows[name][is_first] for name in per_cell},
+        "_lot_cell": np.cumsum(is_first, dtype=np.int32) - 1,
+        "_lot_fold": rows["_fold"],
+        "_lot_number": rows["_lot"],
+        "_lot_sums": np.stack([rows["_count"], *targets]),
+        "_squares_by_fold": np.bincount(rows["_fold"], rows["_squares"] * (rows["_copy"] == 0)),
+    }

@@ -1,8 +1,8 @@
-"""Losses. Margins and targets are arrays with one row per output and one column per training row.
+"""Losses. Margins and targets are arrays with one row per output and one column per group of equal rows.
 
-A training row may stand for many equal ones: ``count`` is their number, ``targets`` the sums of
-their labels, and ``squares`` the sum of their squared labels. ``start`` turns the labels' mean and
-standard deviation into the margin before the first tree, and a power of two as large as its errors.
+``count`` is the size of each group and ``targets`` the sums of its labels; ``squares`` is the sum of
+all squared labels. ``start`` turns the labels' mean and standard deviation into the margin before
+the first tree, and a power of two as large as its errors.
 """
 
 import math
@@ -31,8 +31,8 @@ class SquaredError:
     def curvature(self, mean: np.ndarray) -> np.ndarray:
         return np.ones(1)
 
-    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return squares + (margins * (count * margins - 2 * targets))[0]
+    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: float) -> float:
+        return squares + (margins * (count * margins - 2 * targets)).sum()
 
     def error(self, mean_loss: float) -> float:
         return max(mean_loss, 0.0) ** 0.5
@@ -63,8 +63,8 @@ class Logistic(_Classification):
     def curvature(self, mean: np.ndarray) -> np.ndarray:
         return mean * (1 - mean)
 
-    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return (count * np.logaddexp(0, margins) - targets * margins)[0]
+    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: float) -> float:
+        return (count * np.logaddexp(0, margins) - targets * margins).sum()
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ class Softmax(_Classification):
         """Twice the Hessian's diagonal, which bounds it when all classes step at once."""
         return 2 * mean * (1 - mean)
 
-    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return count * np.logaddexp.reduce(margins) - (targets * margins).sum(axis=0)
+    def loss(self, margins: np.ndarray, count: np.ndarray, targets: np.ndarray, squares: float) -> float:
+        return count @ np.logaddexp.reduce(margins) - (targets * margins).sum()
 
 
 Objective = SquaredError | Logistic | Softmax

@@ -22,15 +22,16 @@ def _scramble(values: np.ndarray, key: np.ndarray | np.uint64) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
-def sampled_rows(cells: np.ndarray, lots: np.ndarray, key: np.uint64, share: float) -> np.ndarray:
-    """Draw each row with probability ``share``.
+def sampled_lots(cells: np.ndarray, owners: np.ndarray, lots: np.ndarray, key: np.uint64, share: float) -> np.ndarray:
+    """Draw each lot, and so each row, with probability ``share``. ``owners`` index the hashes of the ``cells``.
 
-    The lots of equal rows sit evenly on a randomly turned circle, of which one arc is taken. A
-    hot group thus contributes just its share rather than all or none of its rows.
+    The lots of a cell sit evenly on a randomly turned circle, of which one arc is taken. A hot
+    group of equal rows thus contributes just its share rather than all or none of them.
     """
     if share >= 1:
-        return np.ones(len(cells), bool)
-    return _scramble(cells, key) + lots.astype(np.uint64) * (_FULL_CIRCLE // LOTS) < int(share * _FULL_CIRCLE)
+        return np.ones(len(lots), bool)
+    places = _scramble(cells, key).take(owners) + lots.astype(np.uint64) * (_FULL_CIRCLE // LOTS)
+    return places < int(share * _FULL_CIRCLE)
 
 
 def sampled_columns(feature: np.ndarray, level: np.ndarray, key: np.ndarray, share: np.ndarray) -> np.ndarray:

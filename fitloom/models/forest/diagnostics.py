@@ -13,9 +13,9 @@ from fitloom.functions.vectors import constant
 from fitloom.models.forest.model import Forest
 from fitloom.models.forest.spec import ForestSpec
 from fitloom.models.forest.subtrees import LEAF, LEVEL_BITS, Subtree, feature_matrix
-from fitloom.operators.cogroup import TASK_ROWS
 from fitloom.operators.lookup import lookup
 from fitloom.operators.ordering import with_position
+from fitloom.operators.salting import task_rows
 from fitloom.workspace import materialize
 
 _UNSHUFFLED = -1
@@ -101,7 +101,7 @@ def _shuffled_variants(forest: Forest) -> DataFrame:
     """
     spec = forest.spec
     draw = F.xxhash64(F.lit("ring"), F.lit(spec.seed), spec.row_id, "tree")
-    rings = math.ceil(forest.training_rows / TASK_ROWS)
+    rings = math.ceil(forest.training_rows / task_rows(forest.training.sparkSession))
     ring = Window.partitionBy("tree", F.pmod(draw, F.lit(rings))).orderBy(draw, spec.row_id)
     own = F.struct(*spec.features)
     rows = _out_of_bag(forest).withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))

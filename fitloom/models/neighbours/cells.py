@@ -14,45 +14,60 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class BoxCells:
-    """The leaves of a balanced k-d tree, for few dimensions. Node i has the children 2i and 2i + 1."""
+    """The leaves of a k-d tree, for few dimensions.
+
+    The upper levels split at sample medians; node i has the children 2i and 2i + 1. Where more cells
+    are wanted than a bounded sample can place, the boxes are by then small enough to be about evenly
+    filled, and ``halvings`` further levels simply cut them in the middle.
+    """
 
     axes: np.ndarray
     planes: np.ndarray
+    boxes: np.ndarray
+    halvings: int
 
-    ROWS_PER_CELL = 20_000
-    MIN_CELLS, MAX_CELLS = 8, 2**16
+    ROWS_PER_CELL = 5_000
+    MIN_CELLS, MAX_SAMPLED_CELLS = 16, 2**16
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int) -> "BoxCells":
-        leaves = 2 ** math.ceil(math.log2(cells))
+        leaves = 2 ** math.ceil(math.log2(min(cells, cls.MAX_SAMPLED_CELLS)))
         axes, planes, members = np.zeros(leaves, int), np.full(leaves, np.inf), {1: sample}
         for node in range(1, leaves):
             points = members.pop(node)
             if len(points):
-                axes[node] = np.ptp(np.quantile(points, [0.1, 0.9], axis=0, method="nearest"), axis=0).argmax()
-                planes[node] = np.quantile(points[:, axes[node]], 0.5, method="higher")
+                low, median, high = np.sort(points, axis=0)[np.array([1, 5, 9]) * len(points) // 10]
+                axes[node] = (high - low).argmax()
+                planes[node] = median[axes[node]]
             is_right = points[:, axes[node]] >= planes[node]
             members[2 * node], members[2 * node + 1] = points[~is_right], points[is_right]
-        return cls(axes, planes)
-
-    @property
-    def _depth(self) -> int:
-        return len(self.axes).bit_length() - 1
+        filled = (points if len(points) else sample[:1] for points in members.values())
+        boxes = np.array([(points.min(axis=0), points.max(axis=0)) for points in filled])
+        return cls(axes, planes, boxes, max(0, math.ceil(math.log2(cells / leaves))))
 
     def home(self, points: np.ndarray) -> np.ndarray:
-        nodes = np.ones(len(points), int)
-        for _ in range(self._depth):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] >= self.planes[nodes])
-        return nodes - len(self.axes)
+        return self.within(points, np.full(len(points), -1.0))[1]
 
     def within(self, points: np.ndarray, squared_radii: np.ndarray) -> Pairs:
-        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
-        for _ in range(self._depth):
-            offset = points[rows, self.axes[nodes]] - self.planes[nodes]
+        def turns(rows: np.ndarray, axes: np.ndarray, planes: np.ndarray) -> Pairs:
+            """Which of the rows go on to the left (0) and which to the right (1); a ball may do both."""
+            offset = points[rows, axes] - planes
             crosses = offset * offset <= squared_radii[rows]
-            parent, turn = np.nonzero(np.column_stack([crosses | (offset < 0), crosses | (offset >= 0)]))
+            return np.nonzero(np.column_stack([crosses | (offset < 0), crosses | (offset >= 0)]))
+
+        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
+        for _ in range(len(self.axes).bit_length() - 1):
+            parent, turn = turns(rows, self.axes[nodes], self.planes[nodes])
             rows, nodes = rows[parent], 2 * nodes[parent] + turn
-        return rows, nodes - len(self.axes)
+        cells = nodes - len(self.axes)
+        boxes = self.boxes[cells]
+        for _ in range(self.halvings):
+            axes = (boxes[:, 1] - boxes[:, 0]).argmax(axis=1)
+            planes = (boxes[np.arange(len(rows)), :, axes] / 2).sum(axis=1)
+            parent, turn = turns(rows, axes, planes)
+            rows, cells, boxes = rows[parent], 2 * cells[parent] + turn, boxes[parent]
+            boxes[np.arange(len(rows)), 1 - turn, axes[parent]] = planes[parent]
+        return rows, cells
 
 
 @dataclass(frozen=True)
@@ -62,14 +77,14 @@ class VoronoiCells:
     centres: np.ndarray
 
     ROWS_PER_CELL = 4_000
-    MIN_CELLS, MAX_CELLS = 16, 2**12
+    MIN_CELLS, MAX_SAMPLED_CELLS = 16, 2**14
     LLOYD_ROUNDS = 5
     ROUNDING_MARGIN = 1e-9
-    CHUNK_ROWS = 1024
+    CHUNK_ROWS = 256
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int) -> "VoronoiCells":
-        fitted = cls(sample[:cells])
+        fitted = cls(sample[: min(cells, cls.MAX_SAMPLED_CELLS)])
         for _ in range(cls.LLOYD_ROUNDS):
             _, homes, sizes = np.unique(fitted.home(sample), return_inverse=True, return_counts=True)
             fitted = cls(np.column_stack([np.bincount(homes, column) / sizes for column in sample.T]))

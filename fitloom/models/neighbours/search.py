@@ -19,6 +19,7 @@ from fitloom.functions.vectors import constant
 from fitloom.models.neighbours.cells import BoxCells, VoronoiCells
 from fitloom.models.neighbours.tiles import grouped, point_matrix, search_tile
 from fitloom.operators.cogroup import cogroup_in_parts
+from fitloom.operators.lookup import Lookup
 from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
 TILE_ROWS = 100_000
@@ -46,15 +47,12 @@ class NeighbourSearch:
         spark, self.k = references.sparkSession, k
         ship_package(spark)
         references, (count,) = materialize_and_measure(_first_copies(references, k), F.count("*"))
-        if count == 0:
-            raise ValueError("There are no references to search.")
-        cell_count = min(max(math.ceil(count / cells.ROWS_PER_CELL), cells.MIN_CELLS), cells.MAX_CELLS)
-        sample = _sample(references, "id", count, cell_count * SAMPLE_ROWS_PER_CELL).toArrow().sort_by("_draw")
-        self.cells = fitted = cells.fit(point_matrix(sample["point"]), cell_count)
+        self.cells = fitted = _fit_cells(cells, references, count)
 
         @F.arrow_udf("int")
         def home_cell(points: pa.Array) -> pa.Array:
-            return pa.array(fitted.home(point_matrix(points)), pa.int32())
+            with np.errstate(over="ignore"):
+                return pa.array(fitted.home(point_matrix(points)), pa.int32())
 
         def locate(rows: DataFrame) -> tuple[DataFrame, list]:
             return materialize_and_measure(rows.withColumn("cell", home_cell("point")), F.count("*"))
@@ -63,11 +61,10 @@ class NeighbourSearch:
         (references, _), (queries, (self._query_count,)) = concurrently(
             spark, partial(locate, references), partial(locate, distinct)
         )
-        sizes = dict(references.groupBy("cell").count().collect()) if count > tile_rows else {}
-        tiles = [math.ceil(sizes.get(cell, 1) / tile_rows) for cell in range(max(sizes, default=0) + 1)]
-        self._tiles_in_cell = F.coalesce(F.get(constant(tiles, "array<int>"), "cell"), F.lit(1))
-        self._references = references.withColumn("tile", F.pmod(F.hash("id"), self._tiles_in_cell))
-        self._queries = queries.withColumn("tile", F.pmod(F.hash("query"), self._tiles_in_cell))
+        tiles = references.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) as tiles"))
+        self._crowded_cells = Lookup.of(tiles.where("tiles > 1")) if count > tile_rows else None
+        self._references = self._with_tile(references, "pmod(hash(id), tiles)")
+        self._queries = self._with_tile(queries, "pmod(hash(query), tiles)")
 
     def exact(self) -> DataFrame:
         return self._look_further(self._at_home(self._queries), self._cells_in_reach())
@@ -81,8 +78,11 @@ class NeighbourSearch:
     def with_recall(self, recall: float) -> DataFrame:
         """Visit only each query's closest Voronoi cells: as many as find this share of the true neighbours.
 
-        That number is measured on a sample of queries that are searched exactly.
+        That number is measured on a sample of queries that are searched exactly. Box cells are always
+        searched exactly, which costs them little more.
         """
+        if not isinstance(self.cells, VoronoiCells):
+            return self.exact()
         cells, at_home = self.cells, self._at_home(self._queries)
         trial = _sample(at_home, "query", self._query_count, CALIBRATION_QUERIES)
         truth = self._look_further(materialize(trial), self._cells_in_reach()).select("point", "neighbours.cell")
@@ -101,6 +101,13 @@ class NeighbourSearch:
         has_none = F.size("neighbours") == 0
         return self._look_further(at_home, F.when(has_none, self._cells_in_reach()).otherwise(closest_cells("point")))
 
+    def _with_tile(self, rows: DataFrame, tile: str) -> DataFrame:
+        """Add ``tile``, given as SQL over the number of ``tiles`` in the row's cell."""
+        if self._crowded_cells is None:
+            return rows.withColumn("tile", F.lit(0))
+        counted = self._crowded_cells.attach(rows, ["cell"]).fillna({"tiles": 1})
+        return counted.withColumn("tile", F.expr(tile)).drop("tiles")
+
     def _search(self, visits: DataFrame) -> DataFrame:
         fields = self._references.selectExpr("0D as squared_distance", "id", "label", "cell").schema.toNullable()
         schema = visits.select("query").schema.add("neighbours", ArrayType(fields))
@@ -127,13 +134,9 @@ class NeighbourSearch:
 
     def _look_further(self, at_home: DataFrame, cells: Column) -> DataFrame:
         """Search all other tiles of the given cells, and merge what they offer into the neighbours."""
-        visits = (
-            at_home.withColumn("home", F.struct("cell", "tile"))
-            .select("query", "point", "fold", "squared_radius", "home", F.explode_outer(cells).alias("cell"))
-            .where("cell is not null")
-            .withColumn("tile", F.explode(F.sequence(F.lit(0), self._tiles_in_cell - 1)))
-            .where("(cell, tile) != home")
-        )
+        home = F.struct("cell", "tile").alias("home")
+        reached = at_home.select("query", "point", "fold", "squared_radius", home, F.explode(cells).alias("cell"))
+        visits = self._with_tile(reached, "explode(sequence(0, tiles - 1))").where("(cell, tile) != home").drop("home")
         offers = self._search(visits).select("query", F.inline("neighbours"))
         place = F.row_number().over(Window.partitionBy("query").orderBy("squared_distance", "id"))
         closer = (
@@ -157,6 +160,14 @@ def _first_copies(references: DataFrame, k: int) -> DataFrame:
     return references.select("id", "point", "fold", "label", copy.alias("copy")).where(f"copy <= {k}").drop("copy")
 
 
+def _fit_cells(kind: type[BoxCells | VoronoiCells], references: DataFrame, count: int) -> BoxCells | VoronoiCells:
+    if count == 0:
+        return BoxCells.fit(np.zeros((1, 1)), cells=1)
+    wanted = max(math.ceil(count / kind.ROWS_PER_CELL), kind.MIN_CELLS)
+    sample = _sample(references, "id", count, min(wanted, kind.MAX_SAMPLED_CELLS) * SAMPLE_ROWS_PER_CELL)
+    return kind.fit(point_matrix(sample.toArrow().sort_by("_draw")["point"]), wanted)
+
+
 def _sample(df: DataFrame, row_id: str, count: int, size: int) -> DataFrame:
     """At most ``size`` of the ``count`` rows: those with the smallest hash, ``_draw``, of their id."""
     drawn = df.withColumn("_draw", F.xxhash64(row_id) / 2.0**64 + 0.5)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.operators.lookup import Lookup
+from fitloom.operators.salting import salt_crowded_keys, task_rows
 from fitloom.workspace import ship_package
 
-TASK_ROWS = 200_000
-
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ahead of much work per byte, where Spark would coalesce partitions by size."""
@@ -30,18 +28,13 @@ def cogroup_in_parts(
     """Call ``apply`` with some of a key's ``rows`` and all of its ``side``, until all rows are covered.
 
     Keys that only one input has are skipped. The caller keeps ``side`` small per key. ``rows`` may
-    crowd on one key: they are counted, and a crowded key is dealt into parts of about ``TASK_ROWS``
-    that each get a copy of its side. A known bound, ``rows_per_key``, can make the count unnecessary.
+    crowd on one key: they are counted, and a crowded key is dealt into task-sized parts that each
+    get a copy of its side. A known bound, ``rows_per_key``, can make the count unnecessary.
     """
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
-    if rows_per_key is None or rows_per_key > TASK_ROWS:
-        parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("_parts"))
-        crowded = Lookup.of(parts.where("_parts > 1"))
-        count = F.coalesce("_parts", F.lit(1))
-        rows = crowded.attach(rows, keys).withColumn("_part", F.pmod(F.hash("*"), count))
-        side = crowded.attach(side, keys).withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
-        keys = [*keys, "_part"]
+    if rows_per_key is None or rows_per_key > task_rows(rows.sparkSession):
+        rows, side, keys = salt_crowded_keys(rows, side, keys)
 
     def apply_to_part(some_rows: pa.Table, whole_side: pa.Table) -> pa.Table:
         if not len(some_rows) or not len(whole_side):

@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from fitloom.operators.salting import salt_crowded_keys
 from fitloom.workspace import materialize_and_measure
 
 BROADCAST_SETTING = "spark.fitloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 FIELD_BYTES = 16
 
-# Keys that hold this share of the rows are spread over many tasks; at most 1 / share keys can.
-HOT_KEY_SHARE = 0.001
-MAX_SALTS = 1024
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -48,8 +45,8 @@ class Lookup:
         """Add the table's other columns to every row; they are null where the table lacks the key."""
         if self.is_small:
             return _left_join(rows, F.broadcast(self.table), keys)
-        rows, table = _salt_hot_keys(rows, self.table, keys)
-        return _left_join(rows, table.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        rows, table, salted_keys = salt_crowded_keys(rows, self.table, keys)
+        return _left_join(rows, table.hint("merge"), salted_keys).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,21 +60,6 @@ def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key to salts and copy its table row to all of them.
-
-    The salt is a hash of the row rather than a random number, so a retried task deals alike.
-    """
-    key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).collect()[0][0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
-    )
-
-
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for a generous estimate of the memory that a value takes in a broadcast hash table."""
     match data_type:

@@ -34,7 +34,8 @@ def append_to_table(
     stream: DataFrame, outputs: Outputs, name: str, transform: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Append ``transform`` of each micro-batch to a table, and return the whole table."""
-    return _run(stream, outputs, name, "append", lambda batch, _: transform(batch))
+    _run(stream, outputs.path(name), "append", lambda batch, _: transform(batch))
+    return read_appended(outputs.spark, outputs.path(name))
 
 
 def keep_table_current(totals: DataFrame, outputs: Outputs, name: str, keys: Sequence[str]) -> DataFrame:
@@ -42,26 +43,39 @@ def keep_table_current(totals: DataFrame, outputs: Outputs, name: str, keys: Seq
 
     A batch writes only the keys that it touched, so its cost does not grow with the table.
     """
-    values = [column for column in totals.columns if column not in keys]
-    changes = _run(totals, outputs, name, "update", lambda batch, number: batch.withColumn("batch", F.lit(number)))
+    _run(totals, outputs.path(name), "update", lambda batch, number: batch.selectExpr("*", f"{number}L as batch"))
+    return read_current(outputs.spark, outputs.path(name), keys)
+
+
+def read_appended(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the complete batches in a stream's table."""
+    return spark.read.parquet(*Commits(spark, folder).paths())
+
+
+def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table that ``keep_table_current`` maintains."""
+    changes = read_appended(spark, folder)
+    values = [column for column in changes.columns if column not in (*keys, "batch")]
     return changes.groupBy(*keys).agg(*(F.max_by(column, "batch").alias(column) for column in values))
 
 
-def _run(
-    stream: DataFrame, outputs: Outputs, name: str, mode: str, transform: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    spark, batches = outputs.spark, Commits(outputs.spark, outputs.path(name))
+def _run(stream: DataFrame, folder: str, mode: str, transform: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Store the batches under numbers from 1. A feed without files leaves an empty batch 0, to give the schema."""
+    batches = Commits(stream.sparkSession, folder)
 
     def store(batch: DataFrame, number: int) -> None:
+        batches.write_once(number, lambda path: transform(batch, number).write.parquet(path))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state when it is computed. That must happen once, even if the
         # transformation reads the batch several times or an earlier attempt has stored it already.
-        batch.persist().write.format("noop").mode("append").save()
         try:
-            batches.write_once(number, lambda path: transform(batch, number).write.parquet(path))
+            batch.persist().write.format("noop").mode("append").save()
+            store(batch, batch_id + 1)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    writer.option("checkpointLocation", outputs.path(f"{name}_checkpoint")).start().awaitTermination()
-    paths = batches.paths()
-    return spark.read.parquet(*paths) if paths else transform(small_frame(spark, [], stream.schema), 0)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{folder}_checkpoint").start().awaitTermination()
+    if batches.latest() is None:
+        store(small_frame(stream.sparkSession, [], stream.schema), 0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fitloom.operators.lookup import BROADCAST_SETTING
+from fitloom.operators.salting import TASK_ROWS_SETTING
 from fitloom.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import Runs
@@ -28,9 +29,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large: nothing is broadcast and no partitions are coalesced."""
+    """A session that treats small tables as large: it salts and shuffles, and coalesces no partitions."""
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set(TASK_ROWS_SETTING, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -25,7 +25,7 @@ def _crash_at_second_batch(monkeypatch, after_commit: bool) -> None:
     create = files.create
 
     def create_or_crash(spark, path: str, content: bytes = b"") -> None:
-        if "/000000000001-" not in path:
+        if "/000000000002-" not in path:
             return create(spark, path, content)
         monkeypatch.setattr(files, "create", create)
         if after_commit:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.models.neighbours import BoxCells, NeighbourSearch, VoronoiCells, tally
-from fitloom.operators import cogroup
+from fitloom.operators.salting import TASK_ROWS_SETTING
 
 SCHEMA = "id bigint, point array<double>, fold int, label int"
 
@@ -60,7 +60,10 @@ def _true_neighbours(table: pd.DataFrame, k: int):
     ],
 )
 def test_exact_search_finds_the_true_neighbours(spark, monkeypatch, table, cells, tile_rows):
-    monkeypatch.setattr(cogroup, "TASK_ROWS", 2 * tile_rows)
+    # Four of the 16 box cells come from the sample and the rest from halving, as on very large tables.
+    monkeypatch.setattr(BoxCells, "MAX_SAMPLED_CELLS", 4)
+    spark = spark.newSession()
+    spark.conf.set(TASK_ROWS_SETTING, str(2 * tile_rows))
     rows, nearest = spark.createDataFrame(table, SCHEMA), _true_neighbours(table, 7)
     found = NeighbourSearch(rows, rows, 7, cells, tile_rows).exact().collect()
     assert len(found) == len({(tuple(row.point), row.fold) for row in table.itertuples()})
@@ -77,10 +80,17 @@ def test_approximate_search_reaches_about_the_wanted_recall(spark):
     assert 0.77 < recall < 0.95
 
 
-def test_searching_no_references_fails(spark):
-    rows = spark.createDataFrame([], SCHEMA)
-    with pytest.raises(ValueError, match="no references"):
-        NeighbourSearch(rows, rows, 3)
+def test_without_references_a_query_has_no_neighbours(spark):
+    rows = spark.createDataFrame([(1, [0.0, 1.0, 2.0], 1, 0)], SCHEMA)
+    assert NeighbourSearch(rows, rows.limit(0), 3, VoronoiCells).with_recall(0.9).first().neighbours == []
+
+
+def test_a_small_ball_touches_few_cells_however_many_there_are(monkeypatch):
+    monkeypatch.setattr(BoxCells, "MAX_SAMPLED_CELLS", 64)
+    points = np.random.default_rng(4).normal(size=(100_000, 2))
+    cells = BoxCells.fit(points[:1500], 1024)
+    assert np.bincount(cells.home(points)).max() < 8 * len(points) / 1024
+    assert len(cells.within(points, np.full(len(points), 0.005**2))[0]) < 1.5 * len(points)
 
 
 def test_most_votes_win_and_ties_go_to_the_nearest_voter(spark):

@@ -2,8 +2,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.operators import cogroup
+from fitloom.operators.cogroup import cogroup_in_parts
 from fitloom.operators.lookup import BROADCAST_SETTING, Lookup, lookup
+from fitloom.operators.salting import TASK_ROWS_SETTING
 
 
 def _rows_with_hot_key(spark):
@@ -40,15 +41,16 @@ def test_part_of_a_large_table_is_measured_anew(spark):
     assert whole.part(lambda table: table.where("id < 5")).is_small
 
 
-def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark, monkeypatch):
-    monkeypatch.setattr(cogroup, "TASK_ROWS", 1000)
+def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark):
+    spark = spark.newSession()
+    spark.conf.set(TASK_ROWS_SETTING, "1000")
     side = spark.createDataFrame([(7, 1), (7, 2), (18, 3), (5, 4)], "key bigint, value int")
 
     def sizes(rows: pa.Table, whole_side: pa.Table) -> pa.Table:
         return pa.table({"key": rows["key"][:1], "rows": [len(rows)], "side": [len(whole_side)]})
 
     schema = StructType.fromDDL("key bigint, rows bigint, side bigint")
-    calls = cogroup.cogroup_in_parts(_rows_with_hot_key(spark), side, ["key"], sizes, schema).collect()
+    calls = cogroup_in_parts(_rows_with_hot_key(spark), side, ["key"], sizes, schema).collect()
     hot = [call for call in calls if call.key == 7]
     assert sum(call.rows for call in hot) == 4800
     assert all(call.rows < 1100 and call.side == 2 for call in hot)
