@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--test", help="likewise for the test rows")
     run.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted CSV fields")
     run.add_argument("--output", help="a folder for the job's tables; without it, the first rows are shown")
+    run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -55,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
-    spark, job = build_session(), jobs[options.job]
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    job = jobs[options.job]
     source = options.data or CsvFiles(options.train, options.test, options.multi_line)
     stores_tables = "output" in inspect.signature(job).parameters
     result = job(spark, source, options.output) if stores_tables else job(spark, source)

@@ -4,13 +4,15 @@ Unlike in Spark ML's estimator, the priors are not smoothed.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import constant, top_label
+from fitloom.operators.folds import NO_FOLD
 from fitloom.operators.levels import MAX_LISTED_LEVELS
 from fitloom.operators.lookup import Lookup
 from fitloom.workspace import collect_at_most, small_frame
@@ -18,123 +20,114 @@ from fitloom.workspace import collect_at_most, small_frame
 # Posteriors within this relative distance of each other differ only by rounding, and tie.
 TIE_TOLERANCE = 1e-10
 
+COUNT_SCHEMA = "fold int, category string, documents bigint"
+
 
 @dataclass(frozen=True)
 class BernoulliBayes:
-    """Documents per category, in code point order, and for each ``term`` the ``holders`` in each category."""
+    """Counts of documents per fold and category: of all of them, and of those that hold each ``term``.
+
+    The model that lacks a fold follows from the other folds' counts, so one scan fits them all.
+    """
 
-    sizes: dict[str, int]
+    sizes: list[Row]
     terms: DataFrame
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> "BernoulliBayes":
+    def fit(cls, documents: DataFrame, by_fold: bool = False) -> "BernoulliBayes":
         """Count documents with ``terms`` and a ``category``; those without one only add to the vocabulary."""
-        per_category = documents.where("category is not null").groupBy("category").count()
-        sizes = dict(sorted(collect_at_most(per_category, MAX_LISTED_LEVELS, "categories")))
-        holders = F.array(*(F.count_if(F.col("category") == category) for category in sizes)).cast("array<bigint>")
-        return cls(sizes, _term_rows(documents).dropna(subset="term").groupBy("term").agg(holders.alias("holders")))
+        documents = documents if by_fold else documents.withColumn("fold", F.lit(1))
+        count = F.count("*").alias("documents")
+        sizes = documents.where("category is not null").groupBy("fold", "category").agg(count)
+        terms = (
+            _term_rows(documents)
+            .where("term is not null")
+            .groupBy("term", "fold", "category")
+            .agg(count)
+            .groupBy("term")
+            .agg(F.collect_list(F.struct(*sizes.columns)).alias("counts"))
+        )
+        return cls(collect_at_most(sizes, MAX_LISTED_LEVELS, "pairs of fold and category"), terms)
 
     def save(self, path: str) -> None:
-        small_frame(self.terms.sparkSession, self.sizes.items(), "category string, documents bigint").write.parquet(
-            f"{path}/categories"
-        )
+        small_frame(self.terms.sparkSession, self.sizes, COUNT_SCHEMA).write.parquet(f"{path}/categories")
         self.terms.write.parquet(f"{path}/terms")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BernoulliBayes":
-        sizes = dict(sorted(spark.read.parquet(f"{path}/categories").collect()))
-        return cls(sizes, spark.read.parquet(f"{path}/terms"))
+        return cls(spark.read.parquet(f"{path}/categories").collect(), spark.read.parquet(f"{path}/terms"))
+
+    @property
+    def categories(self) -> list[str]:
+        return sorted({row.category for row in self.sizes})
+
+    def documents(self, held_out: int = NO_FOLD) -> list[int]:
+        """The training documents of each category."""
+        totals = Counter()
+        for fold, category, documents in self.sizes:
+            totals[category] += documents if fold != held_out else 0
+        return [totals[category] for category in self.categories]
+
+    def holders(self, held_out: int = NO_FOLD) -> Column:
+        """For a row of ``terms``: the training documents of each category that hold the term."""
+
+        def in_category(category: Column) -> Column:
+            own = F.filter("counts", lambda count: (count["fold"] != held_out) & (count["category"] == category))
+            return F.aggregate(own["documents"], F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+        return F.transform(constant(self.categories, "array<string>"), in_category)
 
     def table(self, smoothings: Mapping[str, float]) -> DataFrame:
         """Per ``category`` and ``term``: ``documents``, ``holders``, ``prior`` and a probability per smoothing."""
-        pairs = self.terms.select("term", F.posexplode("holders").alias("index", "holders"))
-        documents = constant(self.sizes.values(), "array<bigint>")[F.col("index")]
+        pairs = self.terms.select("term", F.posexplode(self.holders()).alias("index", "holders"))
+        documents = F.get(constant(self.documents(), "array<bigint>"), "index")
         return pairs.select(
-            constant(self.sizes, "array<string>")[F.col("index")].alias("category"),
+            F.get(constant(self.categories, "array<string>"), "index").alias("category"),
             "term",
             documents.alias("documents"),
             "holders",
-            (documents / sum(self.sizes.values())).alias("prior"),
+            (documents / sum(self.documents())).alias("prior"),
             *(((F.col("holders") + s) / (documents + 2 * s)).alias(name) for name, s in smoothings.items()),
         )
 
-    def scorer(self, smoothings: Mapping[str, float]) -> "BayesScorer":
-        sizes = list(self.sizes.values())
-        return BayesScorer(list(self.sizes), self.terms, [(F.col("holders"), sizes)], smoothings)
-
-
-def held_out_scorer(documents: DataFrame, folds: int, smoothings: Mapping[str, float]) -> "BayesScorer":
-    """One model per ``fold`` of the labelled documents, each fitted on the others, from one count table."""
-    counts = collect_at_most(documents.groupBy("fold", "category").count(), folds * MAX_LISTED_LEVELS, "categories")
-    categories = sorted({row.category for row in counts})
-    per_cell = _term_rows(documents).dropna(subset="term").groupBy("term", "fold", "category").count()
-    terms = per_cell.groupBy("term").agg(F.collect_list(F.struct("fold", "category", "count")).alias("cells"))
-
-    def without(fold: int) -> tuple[Column, list[int]]:
-        def holders(category: Column) -> Column:
-            cells = F.filter("cells", lambda cell: (cell["fold"] != fold) & (cell["category"] == category))
-            return F.aggregate(cells["count"], F.lit(0).cast("bigint"), lambda total, count: total + count)
-
-        sizes = [sum(n for f, c, n in counts if f != fold and c == category) for category in categories]
-        return F.transform(constant(categories, "array<string>"), holders), sizes
-
-    return BayesScorer(categories, terms, [without(fold) for fold in range(1, folds + 1)], smoothings)
-
 
 class BayesScorer:
-    """Turns the counts of one or several models, given as (holders column, category sizes), into posteriors.
+    """Posteriors under named smoothings; with ``folds``, each document's model lacks its own ``fold``.
 
     A log score starts from that of a document without any term and gains a log odds for each term
     present. The work therefore follows the length of the documents, not the size of the vocabulary.
+    Scores are kept in arrays with one slot per held-out fold, smoothing and category.
     """
 
-    def __init__(
-        self,
-        categories: list[str],
-        terms: DataFrame,
-        models: list[tuple[Column, list[int]]],
-        smoothings: Mapping[str, float],
-    ):
-        self.categories, self.names = categories, list(smoothings)
-
-        def per_slot(value: Callable[[Column, Column], Column]) -> Column:
-            """``value`` of the smoothed holders and non-holders, for every model, smoothing and category."""
-
-            def for_model(holders: Column, sizes: list[int], s: float) -> Column:
-                return F.zip_with(holders, constant(sizes, "array<bigint>"), lambda n, size: value(n + s, size - n + s))
-
-            return F.concat(*(for_model(*model, s) for model in models for s in smoothings.values()))
-
-        weights = Lookup.of(
-            terms.select(
-                "term",
-                per_slot(lambda with_term, without: F.log(with_term / without)).alias("log_odds"),
-                per_slot(lambda with_term, without: -F.log1p(with_term / without)).alias("log_absent"),
-            )
-        )
-        self._log_odds = weights.part(lambda table: table.drop("log_absent"))
-        all_absent = dict(weights.table.select(F.posexplode("log_absent")).groupBy("pos").sum("col").collect())
-        priors = [size / max(sum(sizes), 1) for _, sizes in models for _ in smoothings for size in sizes]
-        self._empty_scores = [
-            math.log(prior) + all_absent.get(slot, 0) if prior else -math.inf for slot, prior in enumerate(priors)
-        ]
-
-    def posteriors(self, documents: DataFrame, model: Column | None = None) -> DataFrame:
-        """Replace ``terms`` by one array of posteriors per smoothing. The other columns must identify a document.
-
-        ``model`` selects, counting from 1, the model that scores a document.
-        """
-        keys, size = [name for name in documents.columns if name != "terms"], len(self.categories)
-        slots = size * len(self.names)
-        first_slot = F.lit(0) if model is None else (model - 1) * slots
-        weighted = self._log_odds.attach(_term_rows(documents), ["term"]).withColumn("_first", first_slot)
-        gains = F.expr(f"array({', '.join(f'coalesce(sum(log_odds[_first + {slot}]), 0)' for slot in range(slots))})")
-        empty_scores = F.slice(constant(self._empty_scores, "array<double>"), first_slot + 1, slots)
-        scored = weighted.groupBy(*keys).agg(gains.cast("array<double>").alias("_gains"))
-        scored = scored.withColumn("_scores", F.zip_with(empty_scores, "_gains", lambda empty, gain: empty + gain))
-        for index, name in enumerate(self.names):
+    def __init__(self, model: BernoulliBayes, smoothings: Mapping[str, float], folds: int = 0):
+        self.categories, self._names = model.categories, list(smoothings)
+        self._slots_per_fold = len(self.categories) * len(smoothings)
+        self._first_slot = f"(fold - 1) * {self._slots_per_fold}" if folds else "0"
+        variants = [(fold, s) for fold in range(1, folds + 1) or [NO_FOLD] for s in smoothings.values()]
+
+        def log_odds(fold: int, s: float) -> Column:
+            documents = constant(model.documents(fold), "array<bigint>")
+            return F.zip_with(model.holders(fold), documents, lambda held, size: F.log((held + s) / (size - held + s)))
+
+        all_log_odds = F.concat(*(log_odds(*variant) for variant in variants))
+        self._log_odds = Lookup.of(model.terms.select("term", all_log_odds.alias("log_odds")))
+        per_slot = self._log_odds.table.selectExpr("posexplode(log_odds) as (slot, log_odds)").groupBy("slot")
+        log_all_absent = dict(per_slot.agg(F.expr("-sum(log1p(exp(log_odds)))")).collect())
+        log_priors = [prior for fold, _ in variants for prior in _log_shares(model.documents(fold))]
+        self._empty_scores = [prior + log_all_absent.get(slot, 0) for slot, prior in enumerate(log_priors)]
+
+    def posteriors(self, documents: DataFrame) -> DataFrame:
+        """Replace ``terms`` by one array of posteriors per smoothing. The other columns must identify a document."""
+        keys, size = documents.drop("terms").columns, len(self.categories)
+        sums = [f"coalesce(sum(log_odds[{self._first_slot} + {slot}]), 0)" for slot in range(self._slots_per_fold)]
+        gains = F.expr(f"cast(array({', '.join(sums)}) as array<double>) as _gains")
+        scored = self._log_odds.attach(_term_rows(documents), ["term"]).groupBy(*keys).agg(gains)
+        empty_scores = constant(self._empty_scores, "array<double>")
+        scores = F.transform("_gains", lambda gain, slot: gain + empty_scores[F.expr(self._first_slot) + slot])
+        scored = scored.withColumn("_scores", scores)
+        for index, name in enumerate(self._names):
             scored = _softmax(scored.withColumn(name, F.slice("_scores", index * size + 1, size)), name)
-        return scored.select(*keys, *self.names)
+        return scored.select(*keys, *self._names)
 
     def winner(self, posteriors: Column) -> Column:
         """The likeliest category; the first in code point order on ties."""
@@ -147,6 +140,11 @@ def _term_rows(documents: DataFrame) -> DataFrame:
     return documents.withColumn("term", F.explode_outer(F.array_distinct("terms"))).drop("terms")
 
 
+def _log_shares(counts: list[int]) -> list[float]:
+    total = sum(counts)
+    return [math.log(count / total) if count else -math.inf for count in counts]
+
+
 def _softmax(df: DataFrame, name: str) -> DataFrame:
     """Scale by the largest score first, so that even the scores of very long documents sum to 1."""
     df = df.withColumn(name, F.transform(name, lambda score: F.exp(score - F.array_max(name))))

@@ -65,7 +65,7 @@ class TrainingMatrix:
 
     Merging shrinks hot groups to a few rows, and often the whole table to a size that no longer
     grows. Blocks are sorted by the levels of wide features, so that nearly every such level is
-    complete within one block and can be judged there, without a shuffle in any pass.
+    complete within one block and can be weighed there, without a shuffle in any pass.
     """
 
     def __init__(

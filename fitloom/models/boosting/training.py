@@ -24,7 +24,7 @@ from fitloom.sources.outputs import Commits
 from fitloom.workspace import small_frame
 
 # Passes apply the newest trees on the fly; the cached margins catch up after this many rounds.
-ROUNDS_PER_MARGIN_UPDATE = 8
+ROUNDS_PER_MARGIN_UPDATE = 5
 
 CURVE_SCHEMA = (
     "round_no int, train_{0}_mean double, train_{0}_std double, "

@@ -59,20 +59,13 @@ class Node:
 Tree = list[Node]
 
 
-class Rule(NamedTuple):
-    """At ``node``, codes from ``low`` to ``high`` go to ``yes_child``."""
-
-    node: int
-    feature: str
-    low: int
-    high: int
-    yes_child: int
-
-
 class Router(NamedTuple):
-    """A tree restated over codes, as tasks apply it."""
+    """A tree restated over codes, as tasks apply it.
+
+    A rule (node, feature, low, high, yes child) sends the codes from low to high to the yes child.
+    """
 
-    rules: list[Rule]
+    rules: list[tuple[int, str, int, int, int]]
     values: np.ndarray
 
     @classmethod
@@ -86,16 +79,16 @@ class Router(NamedTuple):
                 high = bisect_left(cuts[split.feature], split.split_point) + 1
             else:
                 low = high = split.level_index
-            rules.append(Rule(index, split.feature, low, high, node.yes_child))
+            rules.append((index, split.feature, low, high, node.yes_child))
         return cls(rules, np.array([node.value for node in tree]))
 
     def leaves(self, codes: Mapping[str, np.ndarray], size: int) -> np.ndarray:
         """The id of the node where each row ends."""
         nodes = np.zeros(size, np.min_scalar_type(len(self.values)))
-        for rule in self.rules:
-            code = codes[rule.feature]
-            is_no = (code < rule.low) | (code > rule.high)
-            nodes += (nodes == rule.node) * (is_no + nodes.dtype.type(rule.yes_child - rule.node))
+        for node, feature, low, high, yes_child in self.rules:
+            code = codes[feature]
+            is_no = code != low if low == high else (code < low) | (code > high)
+            nodes += (nodes == node) * (is_no + nodes.dtype.type(yes_child - node))
         return nodes
 
     def output(self, codes: Mapping[str, np.ndarray], size: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from fitloom.models.forest.model import Forest
 from fitloom.models.forest.spec import ForestSpec
 from fitloom.models.forest.subtrees import LEAF, LEVEL_BITS, Subtree, feature_matrix
 from fitloom.operators.lookup import lookup
+from fitloom.operators.metrics import hit_ratio
 from fitloom.operators.ordering import with_position
 from fitloom.operators.salting import task_rows
 from fitloom.workspace import materialize
@@ -41,12 +42,13 @@ def out_of_bag_confusion(forest: Forest) -> DataFrame:
 
     def cell(truth: bool, predicted: bool) -> Column:
         in_class = F.col(label) == truth
+        is_wrong = F.when(in_class, F.col("predicted") != truth)
         return F.struct(
             F.lit(truth).alias("truth"),
             F.lit(predicted).alias("predicted"),
             F.count_if(in_class & (F.col("predicted") == predicted)).alias("rows"),
             F.count_if(in_class).alias("class_rows"),
-            F.try_divide(F.count_if(in_class & (F.col("predicted") != truth)), F.count_if(in_class)).alias("class_error"),
+            hit_ratio(is_wrong).alias("class_error"),
         )
 
     cells = [cell(truth, predicted) for truth in (False, True) for predicted in (False, True)]

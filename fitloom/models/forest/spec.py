@@ -34,6 +34,10 @@ class ForestSpec:
     seed: int = 0
     task_rows: int = 500_000
 
+    def __post_init__(self):
+        if self.trees < 1 or not 1 <= self.features_per_split <= len(self.features):
+            raise ValueError("A forest needs a tree, and from one to all of its features to try per split.")
+
     @property
     def unordered_numbers(self) -> list[int]:
         return [self.features.index(name) for name in self.unordered]

@@ -68,81 +68,96 @@ def feature_matrix(rows: pa.Table, spec: ForestSpec) -> np.ndarray:
 def grow_subtree(spec: ForestSpec, sample: pa.Table) -> pa.Table:
     """Grow one node's sampled rows out, a whole level at a time. The order of the rows does not matter."""
     tree, path = (sample[name][0].as_py() for name in NODE)
-    random = np.random.default_rng([spec.seed, tree, *path.encode()])
-    search = _SplitSearch(spec, feature_matrix(sample, spec), sample["weight"].to_numpy(), sample["positives"].to_numpy())
-    rows = np.arange(len(sample))
-    nodes, width, first_id, levels = np.zeros_like(rows), 1, 0, []
-    while width:
-        level, rows, nodes = search.split_level(rows, nodes, width, random)
-        levels.append(
-            level._replace(
-                left_child=level.left_child + first_id + width, left_levels=level.left_levels + (first_id << LEVEL_BITS)
-            )
-        )
-        first_id, width = first_id + width, 2 * int(np.count_nonzero(level.feature != LEAF))
+    grower = _Grower(spec, sample, np.random.default_rng([spec.seed, tree, *path.encode()]))
+    levels = []
+    while grower.width:
+        levels.append(grower.split_level())
     arrays = {name: np.concatenate(parts) for name, parts in zip(Subtree._fields, zip(*levels))}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
     return pa.table({"tree": pa.array([tree], pa.int32()), "path": [path], **lists})
 
 
-class _SplitSearch:
-    """The search of ``trunk`` on arrays: sums per tried feature and value, then running totals."""
+class _Cuts(NamedTuple):
+    """One entry per node, feature tried there, and value, in the order in which values go left.
 
-    def __init__(self, spec: ForestSpec, values: np.ndarray, weight: np.ndarray, positives: np.ndarray):
-        self.spec, self.weight, self.positives = spec, weight, positives
-        self.distinct, self.ranks = np.unique(values, return_inverse=True)
-        self.is_unordered = np.isin(spec.features, spec.unordered)
+    ``of_rows`` has each row's entry under each of its node's tried features.
+    """
+
+    node: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+    left_positives: np.ndarray
+    left_weight: np.ndarray
+    of_rows: np.ndarray
 
-    def split_level(
-        self, rows: np.ndarray, nodes: np.ndarray, width: int, random: np.random.Generator
-    ) -> tuple[Subtree, np.ndarray, np.ndarray]:
-        """Split ``width`` nodes; also returns the rows that go on, and their nodes on the next level."""
-        tries, span = self.spec.features_per_split, len(self.distinct)
-        weight, positives = (np.bincount(nodes, column[rows], width) for column in (self.weight, self.positives))
-        level = Subtree(
-            feature=np.full(width, LEAF, np.int32),
-            split_point=np.full(width, np.nan),
-            left_child=np.zeros(width, np.int32),
-            vote=2 * positives + random.choice([-0.5, 0.5], width) > weight,
-            gain=np.zeros(width),
-            left_levels=np.zeros(0, np.int64),
-        )
-        goes_on = ((weight > self.spec.node_size) & (positives > 0) & (positives < weight))[nodes]
-        rows, nodes = rows[goes_on], nodes[goes_on]
-        if not len(rows):
-            return level, rows, nodes
-
-        # A trial is one feature tried at one node; a group is one value within a trial.
-        tried = random.random((width, len(self.spec.features))).argsort(axis=1)[:, :tries].ravel()
-        row_trials = nodes * tries + np.arange(tries)[:, None]
-        groups, row_groups = np.unique(row_trials * span + self.ranks[tried[row_trials], rows], return_inverse=True)
-        trial, rank = np.divmod(groups, span)
-        sums = [np.bincount(row_groups.ravel(), np.tile(column[rows], tries)) for column in (self.positives, self.weight)]
-        node, is_unordered = trial // tries, self.is_unordered[tried[trial]]
-        order = np.argsort(2 * trial + is_unordered * sums[0] / sums[1], kind="stable")
-        value = self.distinct[rank[order]]
-        left_positives, left_weight = (_running_totals(column[order], trial) for column in sums)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.fmax(gini_decrease(left_positives, left_weight, positives[node], weight[node]), -1)
-
-        np.maximum.at(level.gain, node, gain)
-        winners = np.flatnonzero(gain == level.gain[node])
-        split_nodes, firsts = np.unique(node[winners], return_index=True)
-        best = winners[firsts]
-        level.feature[split_nodes] = tried[trial[best]]
-        level.split_point[split_nodes] = np.where(is_unordered[best], np.nan, _between(value[best], value[best + 1]))
-        level.left_child[split_nodes] = 2 * np.arange(len(best))
-
-        last_left = np.full(width, -1)
-        last_left[split_nodes] = best
-        is_left = (np.arange(len(trial)) <= last_left[node]) & (trial == trial[last_left[node]])
-        listed = is_left & is_unordered
-        level = level._replace(left_levels=np.sort((node[listed] << LEVEL_BITS) + value[listed].astype(np.int64)))
-        group_is_left = np.empty_like(is_left)
-        group_is_left[order] = is_left
-        children = level.left_child[nodes].astype(np.int64) + ~group_is_left[row_groups].any(axis=0)
-        goes_on = last_left[nodes] >= 0
-        return level, rows[goes_on], children[goes_on]
+
+class _Grower:
+    """The search of ``trunk`` on arrays. ``rows`` stand at ``nodes``, counted within the current level."""
+
+    def __init__(self, spec: ForestSpec, sample: pa.Table, random: np.random.Generator):
+        self.spec, self.random = spec, random
+        self.sums = [sample["positives"].to_numpy(), sample["weight"].to_numpy()]
+        self.values, self.ranks = np.unique(feature_matrix(sample, spec), return_inverse=True)
+        self.is_unordered = np.isin(spec.features, spec.unordered)
+        self.rows, self.nodes = np.arange(len(sample)), np.zeros(len(sample), np.int64)
+        self.first_id, self.width = 0, 1
+
+    def split_level(self) -> Subtree:
+        """Split the current level's nodes, and move on to their children."""
+        positives, weight = (np.bincount(self.nodes, column[self.rows], self.width) for column in self.sums)
+        self._keep_rows(((weight > self.spec.node_size) & (positives > 0) & (positives < weight))[self.nodes])
+        cuts = self._cuts()
+        gain, best = _best_cuts(cuts, positives, weight)
+        is_split = best >= 0
+        chosen = best[is_split]
+
+        feature, split_point = np.full(self.width, LEAF, np.int32), np.full(self.width, np.nan)
+        feature[is_split] = cuts.feature[chosen]
+        middle = _between(cuts.value[chosen], cuts.value[chosen + 1])
+        split_point[is_split] = np.where(self.is_unordered[cuts.feature[chosen]], np.nan, middle)
+        goes_left = (cuts.feature == feature[cuts.node]) & (np.arange(len(cuts.node)) <= best[cuts.node])
+        listed = goes_left & self.is_unordered[cuts.feature]
+        left_levels = ((self.first_id + cuts.node[listed]) << LEVEL_BITS) + cuts.value[listed].astype(np.int64)
+        vote = 2 * positives + self.random.choice([-0.5, 0.5], self.width) > weight
+
+        left_child = 2 * (np.cumsum(is_split) - 1)
+        goes_on = is_split[self.nodes]
+        self.nodes = left_child[self.nodes] + ~goes_left[cuts.of_rows].any(axis=0)
+        self._keep_rows(goes_on)
+        self.first_id, self.width = self.first_id + self.width, 2 * len(chosen)
+        child_ids = (self.first_id + left_child).astype(np.int32)
+        return Subtree(feature, split_point, child_ids, vote, gain, np.sort(left_levels))
+
+    def _keep_rows(self, is_kept: np.ndarray) -> None:
+        self.rows, self.nodes = self.rows[is_kept], self.nodes[is_kept]
+
+    def _cuts(self) -> _Cuts:
+        """Sum the rows per trial, which is one feature tried at one node, and value."""
+        tries, span = self.spec.features_per_split, len(self.values)
+        tried = self.random.random((self.width, len(self.spec.features))).argsort(axis=1)[:, :tries].ravel()
+        row_trials = self.nodes * tries + np.arange(tries)[:, None]
+        keys, entries = np.unique(row_trials * span + self.ranks[tried[row_trials], self.rows], return_inverse=True)
+        trial, rank = np.divmod(keys, span)
+        positives, weight = (np.bincount(entries.ravel(), np.tile(column[self.rows], tries)) for column in self.sums)
+
+        # Numbers are in order already; levels go left in the order of their share of positives.
+        order = np.argsort(2 * trial + self.is_unordered[tried[trial]] * positives / weight, kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        running = (_running_totals(column[order], trial) for column in (positives, weight))
+        return _Cuts(trial // tries, tried[trial], self.values[rank[order]], *running, places[entries])
+
+
+def _best_cuts(cuts: _Cuts, positives: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's highest gain and the first cut that has it; -1 if no cut leaves rows on the right."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = gini_decrease(cuts.left_positives, cuts.left_weight, positives[cuts.node], weight[cuts.node])
+    highest, best = np.zeros(len(weight)), np.full(len(weight), -1)
+    np.fmax.at(highest, cuts.node, gains)
+    winners = np.flatnonzero(gains == highest[cuts.node])
+    nodes, firsts = np.unique(cuts.node[winners], return_index=True)
+    best[nodes] = winners[firsts]
+    return highest, best
 
 
 def _running_totals(values: np.ndarray, runs: np.ndarray) -> np.ndarray:

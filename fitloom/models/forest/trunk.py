@@ -38,7 +38,7 @@ class TrunkLevel:
         at_split = splits.attach(rows, NODE).withColumn("_value", spec.feature_value("_feature"))
         if drop_leaves:
             at_split = at_split.where("_is_leaf is not true")
-        turn = F.expr("case when _feature is null then '' when _is_left or _value <= _split_point then 'L' else 'R' end")
+        turn = F.expr("if(_feature is null, '', if(_is_left or _value <= _split_point, 'L', 'R'))")
         return left.attach(at_split, [*NODE, "_value"]).withColumn("path", F.concat("path", turn)).select(rows.columns)
 
 
@@ -75,7 +75,8 @@ def _cut_lineage_if_due(rows: DataFrame, depth: int) -> DataFrame:
 
 
 def _with_tried_features(nodes: DataFrame, spec: ForestSpec) -> DataFrame:
-    draws = f"transform(sequence(0, {len(spec.features) - 1}), n -> (xxhash64({spec.seed}, tree, path, n), n as number))"
+    numbers = f"sequence(0, {len(spec.features) - 1})"
+    draws = f"transform({numbers}, n -> (xxhash64({spec.seed}, tree, path, n), n as number))"
     return nodes.selectExpr("*", f"slice(sort_array({draws}).number, 1, {spec.features_per_split}) as _tried")
 
 

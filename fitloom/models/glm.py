@@ -59,7 +59,9 @@ class LogisticModel:
         return cls(**json.loads(spark.read.text(path).first().value))
 
 
-def with_probability_by_fold(models: Mapping[int, LogisticModel], rows: DataFrame, fold: Column, name: str) -> DataFrame:
+def with_probability_by_fold(
+    models: Mapping[int, LogisticModel], rows: DataFrame, fold: Column, name: str
+) -> DataFrame:
     """Score each row with the model that its fold selects."""
     any_model = next(iter(models.values()))
     entries = [(number, *entry) for number, model in models.items() for entry in model.intercepts.items()]
@@ -161,6 +163,11 @@ def _sum_all(searches: list["_NewtonSearch"], block: Block) -> list[_Sums]:
     return [search.sums(block) for search in searches]
 
 
+def _identifies_slopes(within_levels: np.ndarray, overall: np.ndarray) -> bool:
+    scale = np.sqrt(np.outer(overall.diagonal(), overall.diagonal()))
+    return scale.all() and (np.linalg.eigvalsh(within_levels / scale) >= MIN_INFORMATION_SHARE).all()
+
+
 class _NewtonSearch:
     """The state of one fit. ``sums`` runs in tasks; everything else works on their merged results."""
 
@@ -170,6 +177,7 @@ class _NewtonSearch:
             raise NoUniqueOptimum("No level has both outcomes.")
         self.intercepts, self.slopes = np.zeros(outcomes.shape[1]), np.zeros(slope_count)
         self.deviance, self.is_done = math.inf, False
+        self._step = self._level_weight = self._level_means = self._slope_covariance = None
 
     def sums(self, block: Block) -> _Sums:
         used = (block["fold"] != self.held_out) & self.is_fitted[block["level"]]
@@ -187,6 +195,7 @@ class _NewtonSearch:
         return _Sums(by_level(weight), by_level(residual), (design[1:] * weight) @ design[1:].T, deviance)
 
     def advance(self, sums: _Sums) -> None:
+        """Take a Newton step, or take back half of the last one if it raised the deviance."""
         if not sums.deviance <= self.deviance * (1 + STEP_TOLERANCE):
             self._move(*(-part / 2 for part in self._step))
             self._step = [part / 2 for part in self._step]
@@ -195,8 +204,7 @@ class _NewtonSearch:
         information, score = sums.information_by_level[:, self.is_fitted], sums.score_by_level[:, self.is_fitted]
         self._level_weight, self._level_means = information[0], information[1:] / information[0]
         within_levels = sums.slope_information - self._level_means @ information[1:].T
-        scale = np.sqrt(np.diag(sums.slope_information))
-        if not scale.all() or (np.linalg.eigvalsh(within_levels / np.outer(scale, scale)) < MIN_INFORMATION_SHARE).any():
+        if not _identifies_slopes(within_levels, sums.slope_information):
             raise NoUniqueOptimum("The features are collinear or separate the outcomes.")
         self._slope_covariance = np.linalg.inv(within_levels)
         slope_step = self._slope_covariance @ (score[1:].sum(axis=1) - self._level_means @ score[0])

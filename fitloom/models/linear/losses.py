@@ -10,6 +10,9 @@ import numpy as np
 
 SMOOTHED, TRUE, GAP = range(3)
 
+# Newton steps for the inner minimum of the smoothed maximum; they converge quadratically.
+SMOOTHING_STEPS = 4
+
 HINGE, SQUARED_HINGE, LOGISTIC, CRAMMER_SINGER = "hinge", "squared_hinge", "logistic", "crammer_singer"
 
 
@@ -65,12 +68,9 @@ def crammer_singer(weights: np.ndarray, width: np.ndarray, label: int, x: np.nda
     per_class = weights.reshape(vectors, -1, size).transpose(1, 0, 2)
     classes = len(per_class)
     shortfall = (per_class - per_class[label]) @ x.T + (np.arange(classes) != label)[:, None, None]
-    worst = shortfall.max(axis=0)
-    share = np.exp(np.maximum((shortfall - worst) / width[:, None], -100))
-    total = share.sum(axis=0)
-    share /= total
-    value = worst @ count
-    values = (value + width * (np.log(total) @ count), value, value - (share * shortfall).sum(axis=0) @ count)
+    smoothed, share, sway = _smooth_maximum(shortfall, width[:, None])
+    value = shortfall.max(axis=0) @ count
+    values = (smoothed @ count, value, value - (share * shortfall).sum(axis=0) @ count)
 
     gradient = share @ (x * count[:, None])
     gradient[label] -= count @ x
@@ -78,7 +78,7 @@ def crammer_singer(weights: np.ndarray, width: np.ndarray, label: int, x: np.nda
     hessian = np.zeros((vectors, classes, size, classes, size))
     for a in range(classes):
         for b in range(a):
-            coupling = ((share[a] * share[b]) @ products / width[:, None]).reshape(vectors, size, size)
+            coupling = ((sway[a] * sway[b]) @ products).reshape(vectors, size, size)
             hessian[:, a, :, b] = hessian[:, b, :, a] = -coupling
             hessian[:, a, :, a] += coupling
             hessian[:, b, :, b] += coupling
@@ -89,5 +89,23 @@ def crammer_singer(weights: np.ndarray, width: np.ndarray, label: int, x: np.nda
     )
 
 
+def _smooth_maximum(scores: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The minimum over t of t + sum(width**2 / (t - score)), along the first axis.
+
+    Also returns its gradient, and factors whose products are the negated mixed second derivatives.
+    Unlike a softmax it stays curved far from a kink, which keeps Newton steps from overshooting.
+    """
+    highest = scores.max(axis=0)
+    behind, above = (highest - scores) / width, np.ones_like(highest)
+    for _ in range(SMOOTHING_STEPS):
+        closeness = 1 / (above + behind)
+        share = closeness * closeness
+        total, bend = share.sum(axis=0), share * closeness
+        total_bend = bend.sum(axis=0)
+        smoothed = highest + width * (above + closeness.sum(axis=0))
+        above += total * (np.sqrt(total) - 1) / total_bend
+    return smoothed, share / total, bend * np.sqrt(2 / (width * total_bend))
+
+
 def _outer_products(x: np.ndarray, count: np.ndarray) -> np.ndarray:
     return ((x * count[:, None])[:, :, None] * x[:, None, :]).reshape(len(x), -1)

@@ -7,13 +7,15 @@ import numpy as np
 from fitloom.models.linear.losses import GAP, SMOOTHED, TRUE
 
 # A fit ends when a Newton step promises less than this share of the objective ...
-STEP_TOLERANCE = 1e-7
+STEP_TOLERANCE = 1e-11
 # ... and the smoothing of a kinked loss can cost no more than this share.
 SMOOTHING_TOLERANCE = 1e-3
 
 FIRST_WIDTH, WIDTH_FACTOR = 0.5, 0.3
 SUFFICIENT_DECREASE = 1e-3
-RIDGE = 1e-11
+
+# Raising the Hessian's diagonal by this share keeps it invertible when features are collinear.
+RIDGE = 1e-13
 
 
 class NewtonProblem:
@@ -36,7 +38,7 @@ class NewtonProblem:
         penalty = self._penalty(self.trial)
         excess = penalty + values[SMOOTHED] - self._to_beat
         if excess > -SUFFICIENT_DECREASE * self._promised:
-            self._step_back(excess)
+            self._step_back(excess, gradient)
             return
         self.weights, self.objective = self.trial, float(penalty + values[TRUE])
         self._to_beat = penalty + values[SMOOTHED]
@@ -49,17 +51,20 @@ class NewtonProblem:
         elif self._promised <= gap / 2:
             self.width, self._to_beat = self.width * WIDTH_FACTOR, math.inf
 
-    def _step_back(self, excess: float) -> None:
-        """Shorten a failed step to the minimum of the parabola through what is known along it."""
-        share = min(max(self._promised / (2 * (excess + self._promised)), 0.1), 0.5)
+    def _step_back(self, excess: float, gradient: np.ndarray) -> None:
+        """Shorten a failed step to where the tangents at its two ends meet: at the kink that it ran over, if any."""
+        pull = np.sign(self.trial) if self.is_l1 else self.trial
+        rise = (gradient + pull) @ (self.trial - self.weights)
+        share = np.clip((rise - excess) / (rise + self._promised), 1e-6, 0.5) if rise > 0 else 0.5
         self.trial = self.weights + share * (self.trial - self.weights)
         self._promised *= share
+        self.is_done = self._promised < math.ulp(self._to_beat)
 
     def _newton_target(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        identity = np.eye(len(gradient))
+        hessian = hessian + np.diag(RIDGE * (1 + hessian.diagonal()))
         if self.is_l1:
-            return _lasso_step(hessian + RIDGE * (1 + hessian.trace()) * identity, gradient, self.weights)
-        return self.weights - np.linalg.solve(hessian + identity, gradient + self.weights)
+            return _lasso_step(hessian, gradient, self.weights)
+        return self.weights - np.linalg.solve(hessian + np.eye(len(gradient)), gradient + self.weights)
 
 
 def _lasso_step(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -99,7 +99,8 @@ class VoronoiCells:
         return [slice(start, start + self.CHUNK_ROWS) for start in range(0, len(points), self.CHUNK_ROWS)]
 
     def home(self, points: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._squared_distances(points[rows])[0].argmin(axis=1) for rows in self._chunks(points)])
+        nearest = [self._squared_distances(points[rows])[0].argmin(axis=1) for rows in self._chunks(points)]
+        return np.concatenate(nearest)
 
     def closest(self, points: np.ndarray, count: int) -> np.ndarray:
         """For each point, the ``count`` cells with the nearest centres, nearest first."""

@@ -1,6 +1,6 @@
 """The k-nearest-neighbour join.
 
-References are partitioned into cells, and crowded cells into tiles of bounded size. A query first
+Examples are partitioned into cells, and crowded cells into tiles of bounded size. A query first
 searches one tile of its own cell, which bounds the distance of its k-th neighbour. It then visits
 only those other tiles that lie within that distance; in few dimensions most queries visit none.
 """
@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from fitloom.functions.vectors import constant
 from fitloom.models.neighbours.cells import BoxCells, VoronoiCells
 from fitloom.models.neighbours.tiles import grouped, point_matrix, search_tile
 from fitloom.operators.cogroup import cogroup_in_parts
@@ -28,10 +27,10 @@ CALIBRATION_QUERIES = 200
 
 
 class NeighbourSearch:
-    """Finds the ``k`` nearest references of other folds by Euclidean distance, ties by smaller id.
+    """Finds the ``k`` nearest examples of other folds by Euclidean distance, ties by smaller id.
 
-    Queries and references have ``id``, ``point`` (equally long arrays of finite doubles) and
-    ``fold``; references also have a ``label``. Equal queries are answered once: results have one
+    Queries and examples have ``id``, ``point`` (equally long arrays of finite doubles) and
+    ``fold``; examples also have a ``label``. Equal queries are answered once: results have one
     row per distinct ``point`` and ``fold``, with ``neighbours``, a list of (``squared_distance``,
     ``id``, ``label``, ``cell``) from the nearest on.
     """
@@ -39,15 +38,15 @@ class NeighbourSearch:
     def __init__(
         self,
         queries: DataFrame,
-        references: DataFrame,
+        examples: DataFrame,
         k: int,
         cells: type[BoxCells | VoronoiCells] = BoxCells,
         tile_rows: int = TILE_ROWS,
     ):
-        spark, self.k = references.sparkSession, k
+        spark, self.k = examples.sparkSession, k
         ship_package(spark)
-        references, (count,) = materialize_and_measure(_first_copies(references, k), F.count("*"))
-        self.cells = fitted = _fit_cells(cells, references, count)
+        examples, (count,) = materialize_and_measure(_first_copies(examples, k), F.count("*"))
+        self.cells = fitted = _fit_cells(cells, examples, count)
 
         @F.arrow_udf("int")
         def home_cell(points: pa.Array) -> pa.Array:
@@ -58,12 +57,12 @@ class NeighbourSearch:
             return materialize_and_measure(rows.withColumn("cell", home_cell("point")), F.count("*"))
 
         distinct = queries.groupBy("point", "fold").agg(F.min("id").alias("query"))
-        (references, _), (queries, (self._query_count,)) = concurrently(
-            spark, partial(locate, references), partial(locate, distinct)
+        (examples, _), (queries, (self._query_count,)) = concurrently(
+            spark, partial(locate, examples), partial(locate, distinct)
         )
-        tiles = references.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) as tiles"))
+        tiles = examples.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) as tiles"))
         self._crowded_cells = Lookup.of(tiles.where("tiles > 1")) if count > tile_rows else None
-        self._references = self._with_tile(references, "pmod(hash(id), tiles)")
+        self._examples = self._with_tile(examples, "pmod(hash(id), tiles)")
         self._queries = self._with_tile(queries, "pmod(hash(query), tiles)")
 
     def exact(self) -> DataFrame:
@@ -109,10 +108,10 @@ class NeighbourSearch:
         return counted.withColumn("tile", F.expr(tile)).drop("tiles")
 
     def _search(self, visits: DataFrame) -> DataFrame:
-        fields = self._references.selectExpr("0D as squared_distance", "id", "label", "cell").schema.toNullable()
+        fields = self._examples.selectExpr("0D as squared_distance", "id", "label", "cell").schema.toNullable()
         schema = visits.select("query").schema.add("neighbours", ArrayType(fields))
         search = partial(search_tile, self.k)
-        return cogroup_in_parts(visits, self._references, ["cell", "tile"], search, schema, self._query_count)
+        return cogroup_in_parts(visits, self._examples, ["cell", "tile"], search, schema, self._query_count)
 
     def _at_home(self, queries: DataFrame) -> DataFrame:
         """The queries with their ``neighbours`` in their own tile and the ``squared_radius`` that these leave."""
@@ -151,20 +150,20 @@ class NeighbourSearch:
         )
 
 
-def _first_copies(references: DataFrame, k: int) -> DataFrame:
-    """Of the references at one point and in one fold, only the k smallest ids can ever be neighbours.
+def _first_copies(examples: DataFrame, k: int) -> DataFrame:
+    """Of the examples at one point and in one fold, only the k smallest ids can ever be neighbours.
 
     Spark applies the limit before the shuffle too, so a hot point never gathers in one task.
     """
     copy = F.row_number().over(Window.partitionBy("point", "fold").orderBy("id"))
-    return references.select("id", "point", "fold", "label", copy.alias("copy")).where(f"copy <= {k}").drop("copy")
+    return examples.select("id", "point", "fold", "label", copy.alias("copy")).where(f"copy <= {k}").drop("copy")
 
 
-def _fit_cells(kind: type[BoxCells | VoronoiCells], references: DataFrame, count: int) -> BoxCells | VoronoiCells:
+def _fit_cells(kind: type[BoxCells | VoronoiCells], examples: DataFrame, count: int) -> BoxCells | VoronoiCells:
     if count == 0:
         return BoxCells.fit(np.zeros((1, 1)), cells=1)
     wanted = max(math.ceil(count / kind.ROWS_PER_CELL), kind.MIN_CELLS)
-    sample = _sample(references, "id", count, min(wanted, kind.MAX_SAMPLED_CELLS) * SAMPLE_ROWS_PER_CELL)
+    sample = _sample(examples, "id", count, min(wanted, kind.MAX_SAMPLED_CELLS) * SAMPLE_ROWS_PER_CELL)
     return kind.fit(point_matrix(sample.toArrow().sort_by("_draw")["point"]), wanted)
 
 

@@ -1,4 +1,4 @@
-"""The exact search that a task runs between some queries and one bounded tile of references."""
+"""The exact search that a task runs between some queries and one bounded tile of examples."""
 
 from collections.abc import Iterator
 
@@ -19,22 +19,22 @@ def grouped(owners: np.ndarray, values: pa.Array | np.ndarray, size: int) -> pa.
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(size + 1)), values)
 
 
-def search_tile(k: int, queries: pa.Table, references: pa.Table) -> pa.Table:
-    """Each query's ``k`` nearest references of other folds within its ``squared_radius``; ties by id."""
-    references = references.sort_by("id")
-    points, reference_points = point_matrix(queries["point"]), point_matrix(references["point"])
-    folds, reference_folds = queries["fold"].to_numpy(), references["fold"].to_numpy()
+def search_tile(k: int, queries: pa.Table, examples: pa.Table) -> pa.Table:
+    """Each query's ``k`` nearest examples of other folds within its ``squared_radius``; ties by id."""
+    examples = examples.sort_by("id")
+    points, example_points = point_matrix(queries["point"]), point_matrix(examples["point"])
+    folds, example_folds = queries["fold"].to_numpy(), examples["fold"].to_numpy()
     radii = queries["squared_radius"].to_numpy()
     found = []
     with np.errstate(over="ignore", invalid="ignore"):
         for fold in np.unique(folds):
-            asking, eligible = np.flatnonzero(folds == fold), np.flatnonzero(reference_folds != fold)
-            for some, near in _narrow_down(points, radii, reference_points, asking, eligible, k):
-                query, reference, squared = _nearest(points[some], radii[some], reference_points[near], k)
-                found.append((some[query], near[reference], squared))
-    query, reference, squared = map(np.concatenate, zip(*found))
+            asking, eligible = np.flatnonzero(folds == fold), np.flatnonzero(example_folds != fold)
+            for some, near in _narrow_down(points, radii, example_points, asking, eligible, k):
+                query, example, squared = _nearest(points[some], radii[some], example_points[near], k)
+                found.append((some[query], near[example], squared))
+    query, example, squared = map(np.concatenate, zip(*found))
     order = np.argsort(query, kind="stable")
-    chosen = references.select(["id", "label", "cell"]).take(reference[order])
+    chosen = examples.select(["id", "label", "cell"]).take(example[order])
     neighbours = chosen.add_column(0, "squared_distance", pa.array(squared[order])).to_struct_array()
     return queries.select(["query"]).append_column(
         "neighbours", grouped(query[order], neighbours.combine_chunks(), len(queries))
@@ -42,12 +42,12 @@ def search_tile(k: int, queries: pa.Table, references: pa.Table) -> pa.Table:
 
 
 def _narrow_down(
-    points: np.ndarray, radii: np.ndarray, references: np.ndarray, some: np.ndarray, near: np.ndarray, k: int
+    points: np.ndarray, radii: np.ndarray, examples: np.ndarray, some: np.ndarray, near: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Halve the queries again and again, keeping only the references that can matter to each half."""
+    """Halve the queries again and again, keeping only the examples that can matter to each half."""
     low, high = points[some].min(axis=0), points[some].max(axis=0)
     if len(near) > k:
-        below, above = low - references[near], references[near] - high
+        below, above = low - examples[near], examples[near] - high
         at_least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=1)
         at_most = (np.minimum(below, above) ** 2).sum(axis=1)
         reach = min(np.partition(at_most, k - 1)[k - 1], radii[some].max())
@@ -56,21 +56,21 @@ def _narrow_down(
         yield some, near
         return
     for half in np.array_split(some[np.argsort(points[some, (high - low).argmax()])], 2):
-        yield from _narrow_down(points, radii, references, half, near, k)
+        yield from _narrow_down(points, radii, examples, half, near, k)
 
 
-def _nearest(points: np.ndarray, radii: np.ndarray, references: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _nearest(points: np.ndarray, radii: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Shortlist by a matrix product, then settle the order by distances summed term by term."""
-    shortlisted = np.ones((len(points), len(references)), bool)
-    if len(references) > k:
-        shifted, shifted_references = points - points[0], references - points[0]
-        norms = (shifted**2).sum(axis=1)[:, None] + (shifted_references**2).sum(axis=1)
-        rough = norms - 2 * shifted @ shifted_references.T
+    shortlisted = np.ones((len(points), len(examples)), bool)
+    if len(examples) > k:
+        shifted, shifted_examples = points - points[0], examples - points[0]
+        norms = (shifted**2).sum(axis=1)[:, None] + (shifted_examples**2).sum(axis=1)
+        rough = norms - 2 * shifted @ shifted_examples.T
         reach = np.fmin(np.partition(rough, k - 1, axis=1)[:, k - 1], radii)
         shortlisted = ~(rough > (reach + ROUNDING_MARGIN * norms.max(axis=1))[:, None])
-    query, reference = np.nonzero(shortlisted)
-    squared = np.cumsum((points[query] - references[reference]) ** 2, axis=1)[:, -1]
+    query, example = np.nonzero(shortlisted)
+    squared = np.cumsum((points[query] - examples[example]) ** 2, axis=1)[:, -1]
     order = np.lexsort((squared, query))
     rank = np.arange(len(query)) - np.searchsorted(query, query)
     order = order[(rank < k) & (squared[order] <= radii[query])]
-    return query[order], reference[order], squared[order]
+    return query[order], example[order], squared[order]

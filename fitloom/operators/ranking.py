@@ -1,4 +1,4 @@
-"""Ranking scored rows and judging the ranking against a boolean outcome.
+"""Ranking scored rows and measuring the ranking against a boolean outcome.
 
 A higher score always stands for a likelier true outcome. The evaluations ignore rows that lack
 a score or an outcome.

@@ -27,7 +27,7 @@ def salt_crowded_keys(rows: DataFrame, side: DataFrame, keys: Sequence[str]) ->
     any key is crowded. The salt is a hash of the row, so a retried task deals alike.
     """
     limit = task_rows(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(side.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(side.dtypes)[key]) for key in keys))
     parts = rows.groupBy(key_hash.alias("_key")).agg(F.expr(f"int(ceil(count(*) / {limit})) as _parts"))
     most_crowded = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_SALTED_KEYS)
     crowded, (count,) = materialize_and_measure(most_crowded, F.count("*"))

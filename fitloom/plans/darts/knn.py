@@ -29,8 +29,8 @@ def _as_points(throws: DataFrame) -> DataFrame:
 
 def _search_for_test_throws(spark: SparkSession, source: Source) -> tuple[DataFrame, NeighbourSearch]:
     queries = _as_points(throws_to_predict(spark, source))
-    references = _as_points(training_throws(spark, source)).withColumn("fold", F.lit(NO_FOLD + 1))
-    return queries, NeighbourSearch(queries, references, MAX_K)
+    examples = _as_points(training_throws(spark, source)).withColumn("fold", F.lit(NO_FOLD + 1))
+    return queries, NeighbourSearch(queries, examples, MAX_K)
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,14 @@ class TunedKnn:
         return first_best(self.scores) + 1
 
     def grid(self, spark: SparkSession) -> DataFrame:
-        rows = [(k, hits, float(score), k == self.best_k) for k, (hits, score) in enumerate(zip(self.hits, self.scores), 1)]
+        rows = [(k, self.hits[k - 1], float(self.scores[k - 1]), k == self.best_k) for k in range(1, MAX_K + 1)]
         return small_frame(spark, rows, "k int, hits bigint, score double, is_best boolean")
 
     def with_prediction(self, throws: DataFrame, name: str) -> DataFrame:
         """Add the winner at the best k, among the voters of other folds, and its ``votes``."""
         index = self.best_k - 1
-        result = self.ballots.part(
-            lambda table: table.selectExpr(*QUERY, f"get(voters, winners[{index}]) as {name}", f"votes[{index}] as votes")
-        )
+        at_best_k = (f"get(voters, winners[{index}]) as {name}", f"votes[{index}] as votes")
+        result = self.ballots.part(lambda table: table.selectExpr(*QUERY, *at_best_k))
         return result.attach(_as_points(throws), QUERY).select(*throws.columns, name, "votes")
 
 

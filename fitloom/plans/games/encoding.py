@@ -8,19 +8,23 @@ from fitloom.sources.tables import GAMES, IS_TRAIN, Source
 
 FLAGS = ("at_home", "expert1_pred_win", "expert2_pred_win")
 FEATURES = ("opponent", "opp_rank", *FLAGS)
+IS_COMPLETE = " and ".join(f"{name} is not null" for name in FEATURES)
 
 
-def encoded_games(spark: SparkSession, source: Source) -> tuple[DataFrame, LevelDictionary]:
-    """All games with numeric features and ``complete``, true if none is null, and the opponents' codes."""
+def encoded_games(spark: SparkSession, source: Source, gives_levels: str) -> tuple[DataFrame, LevelDictionary]:
+    """All games as numbers, and the codes of the opponents in the games that meet the condition ``gives_levels``.
+
+    Other opponents become null. ``complete`` says that no feature is null after that.
+    """
     games = GAMES.read(spark, source)
-    opponents = LevelDictionary.fit(games.where(f"{IS_TRAIN} and opponent is not null"), ["opponent"])
+    opponents = LevelDictionary.fit(games.where(gives_levels), ["opponent"])
     numeric = opponents.encode(games).withColumns({name: F.col(name).cast("int") for name in FEATURES})
-    return numeric.withColumn("complete", F.expr(" and ".join(f"{name} is not null" for name in FEATURES))), opponents
+    return numeric.withColumn("complete", F.expr(IS_COMPLETE)), opponents
 
 
 def level_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """Encode games as numbers, giving test opponents the training codes and flagging incomplete rows."""
-    games, _ = encoded_games(spark, source)
+    games, _ = encoded_games(spark, source, f"{IS_TRAIN} and opponent is not null")
     return games.withColumn("won", F.col("won").cast("int")).withColumnRenamed("opponent", "opponent_code")
 
 

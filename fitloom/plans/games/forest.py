@@ -14,7 +14,7 @@ from fitloom.models.forest import (
     tree_table,
 )
 from fitloom.operators.levels import LevelDictionary
-from fitloom.plans.games.encoding import FEATURES, encoded_games
+from fitloom.plans.games.encoding import FEATURES, IS_COMPLETE, encoded_games
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import IS_TEST, IS_TRAIN, Source
 from fitloom.workspace import concurrently
@@ -22,7 +22,7 @@ from fitloom.workspace import concurrently
 SPEC = ForestSpec("game_id", "won", FEATURES, unordered=("opponent",), trees=101, features_per_split=2, seed=2016)
 IMPORTANCE_SPEC = replace(SPEC, features_per_split=3)
 INSPECTED_TREE = 2
-IS_TRAINING = f"{IS_TRAIN} and complete and won is not null"
+IS_TRAINING = f"{IS_TRAIN} and {IS_COMPLETE} and won is not null"
 
 
 def _predictions(forest: Forest, games: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def predict_winners(spark: SparkSession, source: Source, output: str | None = No
     Writes ``predictions``, ``out_of_bag_confusion``, ``tree_nodes`` and, from a second forest, ``importance``.
     """
     outputs = Outputs(spark, output)
-    games, opponents = encoded_games(spark, source)
+    games, opponents = encoded_games(spark, source, IS_TRAINING)
 
     def predict_and_inspect() -> DataFrame:
         forest = Forest.fit(games.where(IS_TRAINING), SPEC)
@@ -79,19 +79,19 @@ def predict_winners(spark: SparkSession, source: Source, output: str | None = No
 
 def oob_confusion(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the forest's error without a test set, as a confusion matrix of out-of-bag votes."""
-    games, _ = encoded_games(spark, source)
+    games, _ = encoded_games(spark, source, IS_TRAINING)
     return _confusion(Forest.fit(games.where(IS_TRAINING), SPEC))
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the features by permutation importance and impurity decrease, trying three per split."""
-    games, _ = encoded_games(spark, source)
+    games, _ = encoded_games(spark, source, IS_TRAINING)
     return _importance(games)
 
 
 def second_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Deliver the forest's second tree as a table of nodes. No tree depends on later ones, so they are not grown."""
-    games, opponents = encoded_games(spark, source)
+    games, opponents = encoded_games(spark, source, IS_TRAINING)
     return _tree_nodes(Forest.fit(games.where(IS_TRAINING), replace(SPEC, trees=INSPECTED_TREE)), opponents)
 
 

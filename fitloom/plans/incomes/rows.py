@@ -1,4 +1,4 @@
-"""The surveyed people as all income jobs see them."""
+"""The people as all income jobs see them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -46,9 +46,10 @@ def _features_as_scores(leads: DataFrame, features: Sequence[str], group: str) -
 
 def score_ranking(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give every test lead its exact rank under the segment score. Writes ``ranking`` in rank order."""
-    scored = _scored_test_leads(spark, source, "company_name", "sale").select("lead_id", "company_name", "score", "sale")
+    shown = ["company_name", "score", "sale"]
+    scored = _scored_test_leads(spark, source, "company_name", "sale").select("lead_id", *shown)
     ranked = with_rank(scored, "score", "lead_id", "sale_rank")
-    return Outputs(spark, output).write("ranking", ranked.select("lead_id", "sale_rank", *scored.columns[1:]))
+    return Outputs(spark, output).write("ranking", ranked.select("lead_id", "sale_rank", *shown))
 
 
 def top_prospects(spark: SparkSession, source: Source) -> DataFrame:

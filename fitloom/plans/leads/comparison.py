@@ -15,7 +15,7 @@ from fitloom.workspace import concurrently
 def compare_models(spark: SparkSession, source: Source) -> DataFrame:
     """Fit the logistic, forest and boosted models on the same leads and compare their test AUC.
 
-    All are judged on the same labelled test leads: one that a model cannot score counts as ranked last.
+    All are measured on the same labelled test leads: one that a model cannot score counts as ranked last.
     """
 
     def by_forest() -> DataFrame:

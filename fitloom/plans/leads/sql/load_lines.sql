@@ -16,7 +16,7 @@ records AS (
     FROM split_lines JOIN headers USING (file_name)
     WHERE line_no > 1
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN line_text = '' THEN 'blank'
@@ -32,5 +32,5 @@ judged AS (
 SELECT line_id, file_name, cells[1]::BIGINT AS lead_id, cells[2] AS company_name, cells[3] AS type_of_business,
     cells[4]::INT AS facebook_likes, cells[5]::INT AS twitter_followers, cells[6] AS website,
     cells[7] AS phone_number, cells[8] AS contact, cells[9] = 'TRUE' AS sale
-FROM judged
+FROM checked
 WHERE reason IS NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import constant
-from fitloom.models.bayes import BernoulliBayes, held_out_scorer
+from fitloom.models.bayes import BayesScorer, BernoulliBayes
 from fitloom.operators.folds import FOLD_COUNT, modulo_fold
 from fitloom.operators.metrics import confusion_matrix
 from fitloom.plans.titles.terms import documents
@@ -21,7 +21,7 @@ def category_posteriors(spark: SparkSession, source: Source, output: str | None
     """
     titles = documents(spark, source)
     smoothings = {"posterior_near_zero": NEAR_ZERO_SMOOTHING, "posterior_one": LAPLACE_SMOOTHING}
-    scorer = BernoulliBayes.fit(titles).scorer(smoothings)
+    scorer = BayesScorer(BernoulliBayes.fit(titles), smoothings)
     scored = scorer.posteriors(titles.where("category is null").drop("category"))
     scored = scored.withColumn("category", constant(scorer.categories, "array<string>"))
     posteriors = scored.select("title_id", F.inline(F.arrays_zip("category", *smoothings)))
@@ -43,8 +43,8 @@ def cross_validated_confusion(spark: SparkSession, source: Source, output: str |
     Writes ``confusion`` and the overall ``accuracy``.
     """
     labelled = documents(spark, source).where("category is not null").withColumn("fold", modulo_fold(F.col("title_id")))
-    scorer = held_out_scorer(labelled, FOLD_COUNT, {"posteriors": LAPLACE_SMOOTHING})
-    predicted = scorer.posteriors(labelled, F.col("fold")).withColumn("predicted", scorer.winner(F.col("posteriors")))
+    scorer = BayesScorer(BernoulliBayes.fit(labelled, by_fold=True), {"posteriors": LAPLACE_SMOOTHING}, FOLD_COUNT)
+    predicted = scorer.posteriors(labelled).withColumn("predicted", scorer.winner(F.col("posteriors")))
     confusion = confusion_matrix(predicted, "category", "predicted", "titles")
     accuracy = confusion.selectExpr(
         "sum(titles) as titles", "sum(if(category = predicted, titles, 0)) / sum(titles) as accuracy"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.bayes import BernoulliBayes
+from fitloom.models.bayes import BayesScorer, BernoulliBayes
 from fitloom.plans.titles.bayes import LAPLACE_SMOOTHING
 from fitloom.plans.titles.terms import as_documents, documents
 from fitloom.sources.outputs import Outputs
@@ -15,7 +15,7 @@ def classify_arrivals(spark: SparkSession, source: str, output: str | None = Non
     """Classify unlabelled titles with a naive Bayes ``model`` saved beforehand. Appends to ``predictions``."""
     outputs, labelled = Outputs(spark, output), documents(spark, source).where("category is not null")
     saved = saved_once(outputs, "model", lambda path: BernoulliBayes.fit(labelled).save(path))
-    scorer = BernoulliBayes.load(spark, saved).scorer({"posteriors": LAPLACE_SMOOTHING})
+    scorer = BayesScorer(BernoulliBayes.load(spark, saved), {"posteriors": LAPLACE_SMOOTHING})
 
     def classify(batch: DataFrame) -> DataFrame:
         posteriors = F.col("posteriors")

@@ -61,7 +61,8 @@ def test_games_are_scored_unless_a_feature_is_missing_or_unseen(runs, games, tra
 def test_out_of_bag_accuracy_is_good_but_not_too_good(runs, training_games):
     confusion, base_rate = runs[forest.oob_confusion], training_games.won.value_counts(normalize=True).max()
     assert confusion.games.sum() == len(training_games)
-    assert base_rate + 0.1 <= confusion.games[confusion.won == confusion.predicted_win].sum() / len(training_games) < 0.8
+    hits = confusion.games[confusion.won == confusion.predicted_win].sum()
+    assert base_rate + 0.1 <= hits / len(training_games) < 0.8
     assert confusion.equals(runs.stored(forest.predict_winners, "out_of_bag_confusion"))
 
 

@@ -53,7 +53,8 @@ def test_test_labels_never_affect_scores(runs, spark, data, tmp_path):
     table = pq.read_table(f"{data}/leads.parquet")
     flipped = pc.xor(table["sale"], pc.equal(table["split"], "test"))
     pq.write_table(table.drop_columns("sale").append_column("sale", flipped)[::-1], tmp_path / "leads.parquet")
-    first, second = (result.sort_values("sale_rank") for result in (runs[boosted.rank_leads], run(boosted.rank_leads, spark, tmp_path)))
+    first = runs[boosted.rank_leads].sort_values("sale_rank")
+    second = run(boosted.rank_leads, spark, tmp_path).sort_values("sale_rank")
     assert first[["lead_id", "prob_sale"]].values.tolist() == second[["lead_id", "prob_sale"]].values.tolist()
 
 

@@ -45,7 +45,9 @@ def _crash_at_second_batch(monkeypatch, after_commit: bool) -> None:
         (titles.classify_arrivals, "job_titles", True),
     ],
 )
-def test_a_restart_neither_loses_nor_repeats_rows(one_file_per_batch, odd_data, tmp_path, monkeypatch, job, feed, after_commit):
+def test_a_restart_neither_loses_nor_repeats_rows(
+    one_file_per_batch, odd_data, tmp_path, monkeypatch, job, feed, after_commit
+):
     spark, tables, folder = one_file_per_batch, odd_tables(), tmp_path / f"{feed}.parquet"
     arguments = (spark, str(tmp_path), str(tmp_path / "output"))
     definition = sql_definition(job)

@@ -78,7 +78,8 @@ def _plain_tree(splits, gradient, weight, reaches, params: BoostingParams, depth
         return shrunk(members @ gradient) ** 2 / np.maximum(members @ weight + params.l2_penalty, 1e-300)
 
     yes, no = splits & reaches, ~splits & reaches
-    gains = (score(yes) + score(no) - score(reaches)) * (np.minimum(yes @ weight, no @ weight) >= params.min_child_weight)
+    is_allowed = np.minimum(yes @ weight, no @ weight) >= params.min_child_weight
+    gains = (score(yes) + score(no) - score(reaches)) * is_allowed
     if depth == params.max_depth or gains.max() <= params.min_gain + 1e-9:
         return reaches * -params.learning_rate * shrunk(reaches @ gradient) / (reaches @ weight + params.l2_penalty)
     return sum(_plain_tree(splits, gradient, weight, side[gains.argmax()], params, depth + 1) for side in (yes, no))
@@ -173,6 +174,18 @@ def test_a_fit_resumes_after_a_crash_without_refitting_saved_rounds(spark, rows,
         fit_resumably(matrix, replace(SAMPLED, seed=6), folder, save_every=4)
 
 
+def test_losing_all_cached_blocks_during_a_fit_changes_nothing(spark, rows, matrix, monkeypatch):
+    def drop_cached_blocks() -> None:
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+
+    expected = fit_boosted(matrix, SAMPLED)
+    monkeypatch.setattr(training, "ROUNDS_PER_MARGIN_UPDATE", 1)
+    fit = Fit(matrix, SAMPLED)
+    boost(fit, after_round=drop_cached_blocks)
+    assert fit.trees == expected.trees
+
+
 def test_a_loaded_model_scores_exactly_like_the_saved_one(spark, rows, matrix, tmp_path):
     model = fit_boosted(matrix, PARAMS)
     model.save(spark, str(tmp_path / "model"))

@@ -26,9 +26,8 @@ SPEC = ForestSpec("id", "label", FEATURES, unordered=("colour",), trees=3, featu
 def _rows(size: int) -> pd.DataFrame:
     """A third of the rows have equal features, with either label."""
     draw = np.random.default_rng(size)
-    table = pd.DataFrame(
-        {"colour": draw.integers(0, 6, size), "size": draw.normal(size=size).round(1), "noise": draw.integers(-1, 3, size)}
-    )
+    columns = (draw.integers(0, 6, size), draw.normal(size=size).round(1), draw.integers(-1, 3, size))
+    table = pd.DataFrame(dict(zip(FEATURES, columns)))
     table.loc[: size // 3] = (2, 0.5, 0)
     chance = 0.1 + 0.4 * table.colour.isin([0, 3, 4]) + 0.4 * (table["size"] > 0)
     return table.assign(id=np.arange(size), label=draw.random(size) < chance)
@@ -69,7 +68,7 @@ def _walk(nodes: pd.DataFrame, rows: pd.DataFrame, node_id: int = 1):
 
 
 def _votes(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    votes = [pd.Series(node.vote, some.index, bool) for node, some, goes_left in _walk(nodes, rows) if goes_left is None]
+    votes = [pd.Series(node.vote, some.index, bool) for node, some, _ in _walk(nodes, rows) if node.feature is None]
     return pd.concat(votes).sort_index().to_numpy()
 
 
@@ -130,7 +129,8 @@ def test_only_trees_that_lack_a_row_vote_on_it(forest, trees, rows, times_drawn)
 
 def test_shuffling_hurts_only_features_that_matter(spark):
     spec = replace(SPEC, trees=30, features_per_split=2, task_rows=10_000)
-    importance = fetch(permutation_importance(Forest.fit(spark.createDataFrame(_rows(3000)), spec))).set_index("feature")
+    forest = Forest.fit(spark.createDataFrame(_rows(3000)), spec)
+    importance = fetch(permutation_importance(forest)).set_index("feature")
     assert (importance.accuracy_decrease[["colour", "size"]] > 0.04).all()
     assert abs(importance.accuracy_decrease["noise"]) < 0.02
     assert (importance.scaled_decrease[["colour", "size"]] > 5).all()
@@ -138,6 +138,7 @@ def test_shuffling_hurts_only_features_that_matter(spark):
 
 @pytest.mark.parametrize(("label", "node_size"), [("true", 1), ("id > 2", 1000)])
 def test_a_root_that_is_pure_or_too_small_stays_a_leaf(spark_at_scale, label, node_size):
-    rows = spark_at_scale.range(40).selectExpr("id", "id % 3 as colour", "id as size", "0 as noise", f"{label} as label")
+    features = ("id % 3 as colour", "id as size", "0 as noise")
+    rows = spark_at_scale.range(40).selectExpr("id", *features, f"{label} as label")
     forest = Forest.fit(rows, replace(SPEC, node_size=node_size))
     assert forest.with_vote_share(rows, "share").select("share").distinct().collect() == [(1.0,)]

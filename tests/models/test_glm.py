@@ -13,8 +13,8 @@ NUMBERS = ["x", "z"]
 @pytest.fixture(scope="module")
 def rows() -> pd.DataFrame:
     draw = np.random.default_rng(0)
-    table = pd.DataFrame({"level": draw.choice(list("abcd"), 600, p=[0.6, 0.2, 0.1, 0.1]), "x": draw.integers(1, 5, 600)})
-    table = table.assign(z=draw.normal(size=600), fold=np.arange(600) % 2 + 1)
+    table = pd.DataFrame({"level": draw.choice(list("abcd"), 600, p=[0.6, 0.2, 0.1, 0.1])})
+    table = table.assign(x=draw.integers(1, 5, 600), z=draw.normal(size=600), fold=np.arange(600) % 2 + 1)
     table["y"] = draw.logistic(size=600) < 0.5 * table.x - table.z + (table.level == "c") - 2
     table.loc[:5, ["level", "y"]] = ("always", True)
     table.loc[6:9, ["level", "y"]] = ("never", False)

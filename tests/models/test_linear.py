@@ -87,7 +87,8 @@ def test_weights_minimise_the_objective_of_the_other_folds(grid, rows, setting):
 def test_scores_are_the_mean_accuracy_of_out_of_fold_predictions(spark, grid, rows):
     setting = Setting("logistic", "l2", 1.0)
     scored = fetch(spark.createDataFrame(rows).withColumn("prediction", grid.predict(setting, F.col("fold"))))
-    assert float(grid.scores[setting]) == pytest.approx((scored.prediction == scored.label).groupby(scored.fold).mean().mean())
+    per_fold = (scored.prediction == scored.label).groupby(scored.fold).mean()
+    assert float(grid.scores[setting]) == pytest.approx(per_fold.mean())
 
 
 def test_a_strong_l1_penalty_gives_zeros_and_ties_go_to_the_first_class(spark, rows):

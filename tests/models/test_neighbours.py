@@ -80,7 +80,7 @@ def test_approximate_search_reaches_about_the_wanted_recall(spark):
     assert 0.77 < recall < 0.95
 
 
-def test_without_references_a_query_has_no_neighbours(spark):
+def test_without_examples_a_query_has_no_neighbours(spark):
     rows = spark.createDataFrame([(1, [0.0, 1.0, 2.0], 1, 0)], SCHEMA)
     assert NeighbourSearch(rows, rows.limit(0), 3, VoronoiCells).with_recall(0.9).first().neighbours == []
 
@@ -95,7 +95,8 @@ def test_a_small_ball_touches_few_cells_however_many_there_are(monkeypatch):
 
 def test_most_votes_win_and_ties_go_to_the_nearest_voter(spark):
     ballots = ["abbacc", "abcabc", "ccabab", "ab", "a", ""]
-    rows = spark.createDataFrame([([(label,) for label in text],) for text in ballots], "near array<struct<label string>>")
+    voters = [([(label,) for label in text],) for text in ballots]
+    rows = spark.createDataFrame(voters, "near array<struct<label string>>")
     for text, (result,) in zip(ballots, rows.select(tally(F.col("near"), 6)).collect()):
         for k in range(1, 7):
             label, votes = [*Counter(text[:k]).most_common(1), ("", 0)][0]

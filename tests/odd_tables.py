@@ -57,7 +57,11 @@ CSV_FILES = {
         "3,,,12.5,,,,,yes",
         "3,,,,,,,,true",
     ],
-    "b_test.csv": [",".join(f'"{name}"' for name in HEADER.split(",")), "4,TRUE,TRUE,1.5,,,3105550100,x", "5,1,,2,,,0,"],
+    "b_test.csv": [
+        ",".join(f'"{name}"' for name in HEADER.split(",")),
+        "4,TRUE,TRUE,1.5,,,3105550100,x",
+        "5,1,,2,,,0,",
+    ],
     "c_test.csv": [HEADER],
 }
 

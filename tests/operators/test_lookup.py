@@ -12,8 +12,9 @@ def _rows_with_hot_key(spark):
 
 
 def test_both_join_strategies_match_null_with_null_and_keep_all_rows(spark, spark_at_scale):
+    names = [(7, "hot"), (None, "null"), (18, "rare"), (5, "unused")]
     for session in (spark, spark_at_scale):
-        table = session.createDataFrame([(7, "hot"), (None, "null"), (18, "rare"), (5, "unused")], "key int, name string")
+        table = session.createDataFrame(names, "key int, name string")
         joined = lookup(_rows_with_hot_key(session), table, ["key"])
         assert joined.columns == ["id", "key", "name"]
         assert dict(joined.groupBy("name").count().collect()) == {"hot": 4800, "null": 600, "rare": 1, None: 599}

@@ -19,7 +19,8 @@ def csv_files(tmp_path):
 
 def test_na_and_empty_fields_are_null_whether_quoted_or_not(spark, csv_files):
     source = csv_files('"job_title","job_category"\n" a ""b"", c",care\nNA,\n"","NA"\n')
-    assert sorted(JOB_TITLES.read(spark, source).collect()) == [(1, ' a "b", c', "care"), (2, None, None), (3, None, None)]
+    titles = JOB_TITLES.read(spark, source)
+    assert sorted(titles.collect()) == [(1, ' a "b", c', "care"), (2, None, None), (3, None, None)]
 
 
 def test_a_test_file_may_lack_the_label(spark, csv_files):
@@ -36,7 +37,8 @@ def test_columns_are_matched_by_name_and_rows_are_numbered_across_file_splits(sp
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     lines = "".join(f"setosa,x,{number},2,3,4\n" for number in range(1, 201))
-    flowers = FLOWERS.read(session, csv_files(f"Species,Note,Sepal.Length,Sepal.Width,Petal.Length,Petal.Width\n{lines}"))
+    source = csv_files(f"Species,Note,Sepal.Length,Sepal.Width,Petal.Length,Petal.Width\n{lines}")
+    flowers = FLOWERS.read(session, source)
     assert sorted(flowers.collect()) == [(number, "train", number, 2, 3, 4, "setosa") for number in range(1, 201)]
 
 

@@ -12,11 +12,14 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_a_job_runs_from_a_csv_file_to_stored_posteriors(spark, tmp_path):
-    # Made-up titles. With smoothing 1, "night" scores 2/3 * 1/2 * 1/4 * 3/4 for care and 1/3 * 1/3 * 2/3 * 1/3 for food.
-    (tmp_path / "titles.csv").write_text("job_title,job_category\nnight nurse,care\nnurse,care\ncook,food\nNight,NA\n")
-    cli.main(["run", "titles.bayes.category_posteriors", "--train", f"{tmp_path}/titles.csv", "--output", f"{tmp_path}"])
+    # These titles are made up for the test.
+    titles = tmp_path / "titles.csv"
+    titles.write_text("job_title,job_category\nnight nurse,care\nnurse,care\ncook,food\nNight,NA\n")
+    cli.main(["run", "titles.bayes.category_posteriors", "--train", str(titles), "--output", str(tmp_path)])
     posteriors = read(tmp_path, "posteriors").set_index(["title_id", "category"])
-    care, food = 1 / 16, 2 / 81
+
+    # With smoothing 1: the prior, then "night" present, "nurse" absent and "cook" absent.
+    care, food = 2 / 3 * 1 / 2 * 1 / 4 * 3 / 4, 1 / 3 * 1 / 3 * 2 / 3 * 1 / 3
     assert tuple(posteriors.loc[4, "care"]) == pytest.approx((1, care / (care + food)))
 
 
