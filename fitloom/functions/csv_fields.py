@@ -18,6 +18,7 @@ _BOOLEANS = ("TRUE", "FALSE")
 
 # Column types from the narrowest to the widest.
 TYPE_LADDER = ("boolean", "int", "bigint", "double", "string")
+BOOLEAN, INT, BIGINT, DOUBLE, STRING = range(len(TYPE_LADDER))
 
 
 def has_valid_quoting(line: Column) -> Column:
@@ -40,15 +41,27 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(*_MISSING_FIELDS), unquote(field))
 
 
+def narrowest_type(value: Column) -> Column:
+    """The place in ``TYPE_LADDER`` of the first type that can hold a field value; null for null."""
+    number = value.try_cast("bigint")
+    by_size = F.when(number.between(-(2**31), 2**31 - 1), INT).when(number.isNotNull(), BIGINT).otherwise(DOUBLE)
+    return (
+        F.when(value.isin(*_BOOLEANS), BOOLEAN)
+        .when(value.rlike(_INTEGER), by_size)
+        .when(value.rlike(_DECIMAL), DOUBLE)
+        .when(value.isNotNull(), STRING)
+    )
+
+
+def common_type(narrowest: Column, widest: Column) -> Column:
+    """The name of the type that holds values at both places. Booleans mix with no numbers."""
+    place = F.when((narrowest == BOOLEAN) & (widest > BOOLEAN), STRING).otherwise(F.coalesce(widest, F.lit(BOOLEAN)))
+    return F.get(F.lit(list(TYPE_LADDER)), place)
+
+
 def fits(value: Column, type_name: str) -> Column:
     """Whether a field value can be stored as one of the types in ``TYPE_LADDER``. Null fits all."""
-    match type_name:
-        case "boolean":
-            return value.isNull() | value.isin(*_BOOLEANS)
-        case "int" | "bigint":
-            return value.isNull() | (value.rlike(_INTEGER) & value.try_cast(type_name).isNotNull())
-        case "double":
-            return value.isNull() | value.rlike(_DECIMAL)
-        case "string":
-            return F.lit(True)
-    raise ValueError(f"Cannot validate CSV fields of type {type_name}.")
+    place = TYPE_LADDER.index(type_name)
+    if place == STRING:
+        return F.lit(True)
+    return value.isNull() | narrowest_type(value).isin(*range(min(place, INT), place + 1))

@@ -182,7 +182,7 @@ def _tree_visits(forest: Forest, tree: int) -> DataFrame:
         F.lit(tree).alias("tree"), F.count("*").alias("rows"), F.count_if(spec.label).alias("positives")
     )
     schema = StructType.fromDDL("path string, place int, rows bigint, positives bigint")
-    visits = forest.in_subtrees(cases, count_visits, schema, forest.training_rows)
+    visits = forest.in_subtrees(materialize(cases), count_visits, schema, forest.training_rows)
 
     # Whatever reaches the root of a subtree has passed every trunk node on its path.
     depths = F.expr("sequence(if(place = 0, 0, length(path)), length(path))")

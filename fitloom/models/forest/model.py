@@ -36,16 +36,17 @@ class Forest:
         ship_package(rows.sparkSession)
         labelled = rows.where(F.col(spec.label).isNotNull()).select(spec.row_id, spec.label, *spec.features)
         training, (count, distinct) = materialize_and_measure(
-            spread(labelled, spec.row_id), F.count("*"), F.approx_count_distinct(F.xxhash64(*spec.features))
+            labelled, F.count("*"), F.approx_count_distinct(F.xxhash64(*spec.features))
         )
         if count == 0:
             raise ValueError("There are no labelled rows to train on.")
+        training = materialize(spread(training, [spec.row_id], count * spec.trees))
         trunk, remaining = grow_trunk(_samples(training, spec, merge=distinct < WORTH_MERGING * count), spec)
 
         def grow(sample: pa.Table) -> pa.Table:
             return grow_subtree(spec, sample)
 
-        grown = spread(remaining, *NODE).groupBy(*NODE).applyInArrow(grow, SUBTREE_SCHEMA)
+        grown = spread(remaining, NODE, count * spec.trees).groupBy(*NODE).applyInArrow(grow, SUBTREE_SCHEMA)
         subtrees = reduce(DataFrame.unionByName, map(_leaves_as_subtrees, trunk), grown)
         return cls(spec, trunk, materialize(subtrees), training, count)
 
@@ -54,7 +55,7 @@ class Forest:
         rows: DataFrame,
         apply: Callable[[pa.Table, Subtree], pa.Table],
         schema: StructType,
-        rows_per_tree: int | None = None,
+        rows_per_tree: int,
     ) -> DataFrame:
         """Lead rows through the trunk of their ``tree`` and call ``apply`` with the subtree they reach."""
         return cogroup_in_parts(
@@ -63,10 +64,11 @@ class Forest:
             NODE,
             lambda part, subtree: apply(part, Subtree.of(subtree)),
             schema,
-            rows_per_tree,
+            rows_per_key=rows_per_tree,
+            work_rows=rows_per_tree * self.spec.trees,
         )
 
-    def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int | None = None) -> DataFrame:
+    def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int) -> DataFrame:
         """The ``keep`` columns of rows that name a ``tree``, with that tree's ``vote``."""
         spec = self.spec
 
@@ -79,10 +81,9 @@ class Forest:
     def with_vote_share(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the share of trees that vote true; null where a feature is null. Equal rows are scored once."""
         features = self.spec.features
-        distinct = spread(rows.select(*features).dropna().distinct(), *features)
-        numbered = distinct.withColumn("_case", F.monotonically_increasing_id())
+        numbered = rows.select(*features).dropna().distinct().withColumn("_case", F.monotonically_increasing_id())
         cases, (count,) = materialize_and_measure(numbered, F.count("*"))
-        votes = self.votes(self.spec.per_tree(cases), ["_case"], count)
+        votes = self.votes(self.spec.per_tree(spread(cases, ["_case"], count * self.spec.trees)), ["_case"], count)
         shares = votes.groupBy("_case").agg((F.count_if("vote") / self.spec.trees).alias(name))
         return lookup(rows, cases.join(shares, "_case").drop("_case"), features)
 

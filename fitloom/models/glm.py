@@ -62,7 +62,7 @@ class LogisticModel:
 def with_probability_by_fold(
     models: Mapping[int, LogisticModel], rows: DataFrame, fold: Column, name: str
 ) -> DataFrame:
-    """Score each row with the model that its fold selects."""
+    """Score each row with the model that its fold selects. Fitting has bounded the levels, so they are broadcast."""
     any_model = next(iter(models.values()))
     entries = [(number, *entry) for number, model in models.items() for entry in model.intercepts.items()]
     intercepts = small_frame(rows.sparkSession, entries, f"_fold int, {any_model.factor} string, _intercept double")
@@ -239,6 +239,6 @@ class _NewtonSearch:
             numbers={name: term(self.slopes[i], 0, np.eye(len(numbers))[i]) for i, name in enumerate(numbers)},
             levels=contrasts,
             samples=int(totals.sum()),
-            null_deviance=float(-2 * totals @ np.log(totals / totals.sum())),
+            null_deviance=max(float(-2 * totals @ np.log(totals / totals.sum())), self.deviance),
             residual_deviance=self.deviance,
         )

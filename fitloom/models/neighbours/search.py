@@ -110,8 +110,8 @@ class NeighbourSearch:
     def _search(self, visits: DataFrame) -> DataFrame:
         fields = self._examples.selectExpr("0D as squared_distance", "id", "label", "cell").schema.toNullable()
         schema = visits.select("query").schema.add("neighbours", ArrayType(fields))
-        search = partial(search_tile, self.k)
-        return cogroup_in_parts(visits, self._examples, ["cell", "tile"], search, schema, self._query_count)
+        search, queries = partial(search_tile, self.k), self._query_count
+        return cogroup_in_parts(visits, self._examples, ["cell", "tile"], search, schema, queries, queries * self.k)
 
     def _at_home(self, queries: DataFrame) -> DataFrame:
         """The queries with their ``neighbours`` in their own tile and the ``squared_radius`` that these leave."""

@@ -1,5 +1,6 @@
 """Running an Arrow function on rows together with the bounded table part that their key selects."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -11,9 +12,14 @@ from fitloom.operators.salting import salt_crowded_keys, task_rows
 from fitloom.workspace import ship_package
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ahead of much work per byte, where Spark would coalesce partitions by size."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(df: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
+    """Hash-partition ahead of much work per byte, where Spark would coalesce partitions by size.
+
+    ``work_rows`` estimates the rows that the next step handles; every core gets work in any case.
+    """
+    spark = df.sparkSession
+    wanted = min(math.ceil(work_rows / task_rows(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def cogroup_in_parts(
@@ -22,17 +28,18 @@ def cogroup_in_parts(
     keys: Sequence[str],
     apply: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    rows_per_key: int | None = None,
+    rows_per_key: int,
+    work_rows: int,
 ) -> DataFrame:
     """Call ``apply`` with some of a key's ``rows`` and all of its ``side``, until all rows are covered.
 
     Keys that only one input has are skipped. The caller keeps ``side`` small per key. ``rows`` may
-    crowd on one key: they are counted, and a crowded key is dealt into task-sized parts that each
-    get a copy of its side. A known bound, ``rows_per_key``, can make the count unnecessary.
+    crowd on one key, up to ``rows_per_key``; if that is too many for a task they are counted, and a
+    crowded key is dealt into parts that each get a copy of its side. For ``work_rows`` see ``spread``.
     """
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
-    if rows_per_key is None or rows_per_key > task_rows(rows.sparkSession):
+    if rows_per_key > task_rows(rows.sparkSession):
         rows, side, keys = salt_crowded_keys(rows, side, keys)
 
     def apply_to_part(some_rows: pa.Table, whole_side: pa.Table) -> pa.Table:
@@ -41,5 +48,5 @@ def cogroup_in_parts(
         return apply(some_rows, whole_side).cast(arrow_schema)
 
     # Spark cannot tell apart columns that both inputs inherit from one table, unless they are named anew.
-    grouped_rows, grouped_side = (spread(df.toDF(*df.columns), *keys).groupBy(*keys) for df in (rows, side))
+    grouped_rows, grouped_side = (spread(df.toDF(*df.columns), keys, work_rows).groupBy(*keys) for df in (rows, side))
     return grouped_rows.cogroup(grouped_side).applyInArrow(apply_to_part, schema)

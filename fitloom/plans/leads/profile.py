@@ -7,7 +7,7 @@ from fitloom.functions.codes import level_or_missing
 from fitloom.operators.levels import melt
 from fitloom.operators.metrics import hit_ratio
 from fitloom.plans.leads.rows import distinct_leads
-from fitloom.sources.tables import IS_TEST, IS_TRAIN, Source
+from fitloom.sources.tables import IS_TEST, IS_TRAIN, LEADS, Source
 
 OPTIONAL_FEATURES = ("type_of_business", "facebook_likes", "twitter_followers", "website")
 
@@ -40,8 +40,8 @@ def hit_ratio_by_level(spark: SparkSession, source: Source) -> DataFrame:
 
 def missing_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Show how often each optional feature is missing, and the hit ratio with and without it."""
-    leads = distinct_leads(spark, source, *OPTIONAL_FEATURES, "sale")
-    flags = leads.withColumns({name: F.col(name).isNull() for name in OPTIONAL_FEATURES})
+    leads = LEADS.read(spark, source, ["lead_id", "split", "sale", *OPTIONAL_FEATURES])
+    flags = leads.withColumns({name: F.col(name).isNull() for name in OPTIONAL_FEATURES}).distinct()
     is_missing, sale = F.col("is_missing"), F.col("sale")
     return (
         melt(flags, OPTIONAL_FEATURES, ["split", "sale"], "is_missing")

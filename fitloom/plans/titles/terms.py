@@ -24,8 +24,15 @@ def documents(spark: SparkSession, source: Source) -> DataFrame:
 
 def term_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count how often each term occurs in each title."""
-    uses = documents(spark, source).select("title_id", F.explode("terms").alias("term"))
-    return uses.groupBy("title_id", "term").agg(F.count("*").alias("term_count"))
+    # A title's terms are all in one row, so counting runs in their sorted list needs no shuffle.
+    run_ends = "filter(transform(terms, (term, i) -> i + 1), n -> get(terms, n) is distinct from terms[n - 1])"
+    runs = "transform(ends, (n, i) -> (terms[n - 1] as term, n - coalesce(get(ends, i - 1), 0L) as term_count))"
+    return (
+        documents(spark, source)
+        .select("title_id", F.sort_array("terms").alias("terms"))
+        .withColumn("ends", F.expr(run_ends))
+        .select("title_id", F.inline(F.expr(runs)))
+    )
 
 
 def vocabulary(spark: SparkSession, source: Source) -> DataFrame:

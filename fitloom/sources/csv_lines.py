@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from fitloom.functions.csv_fields import TYPE_LADDER, field_value, fits, has_valid_quoting, split_fields, unquote
+from fitloom.functions.csv_fields import (
+    TYPE_LADDER,
+    common_type,
+    field_value,
+    fits,
+    has_valid_quoting,
+    narrowest_type,
+    split_fields,
+    unquote,
+)
 from fitloom.operators.lookup import lookup
 
 
@@ -27,7 +36,9 @@ def _split_records(lines: DataFrame) -> DataFrame:
         .when(~F.size("values").eqNullSafe(F.col("width")), "field_count")
     )
     records = lookup(lines.where("line_no > 1"), widths, ["file_name"])
-    return records.withColumn("values", F.transform(split_fields(text), field_value)).withColumn("reason", reason)
+    # Behind a generator a line is split once; a projection would be copied into every test of a later filter.
+    values = F.explode(F.array(F.transform(split_fields(text), field_value)))
+    return records.withColumn("values", values).withColumn("reason", reason)
 
 
 def validate_lines(
@@ -53,16 +64,15 @@ def validate_lines(
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its values in well-shaped lines."""
-    value = F.col("value")
-    narrowest = F.coalesce(*(F.when(F.bool_and(fits(value, name)), name) for name in TYPE_LADDER))
     per_field = (
         _split_records(lines)
         .select("file_name", F.posexplode(F.when(F.col("reason").isNull(), F.col("values"))).alias("index", "value"))
+        .withColumn("type", narrowest_type(F.col("value")))
         .groupBy("file_name", "index")
         .agg(
-            narrowest.alias("inferred_type"),
-            F.count(value).alias("filled"),
-            F.count_if(value.isNull()).alias("missing"),
+            common_type(F.min("type"), F.max("type")).alias("inferred_type"),
+            F.count("type").alias("filled"),
+            F.count_if(F.isnull("type")).alias("missing"),
         )
     )
     return (

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.sources.outputs import Commits, Outputs
-from fitloom.sources.tables import Table
+from fitloom.sources.tables import CsvFiles, Source, Table
 from fitloom.workspace import small_frame
 
 FILES_PER_BATCH_SETTING = "spark.fitloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "10000"
 
 
-def read_feed(spark: SparkSession, table: Table, source: str) -> DataFrame:
+def read_feed(spark: SparkSession, table: Table, source: Source) -> DataFrame:
     """Stream the table under its declared schema."""
+    if isinstance(source, CsvFiles):
+        raise ValueError("Feeds can only be read from a folder of Parquet tables.")
     # Spark only streams from folders and patterns; as a pattern, the path may also be a single file.
     pattern = f"{source}/{{{table.name}}}.parquet"
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH)

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and this package on the workers."""
 
 import io
+import posixpath
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,14 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fitloom-"))
+        named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+        if current and (not named or _lies_in(current, named)):
+            return current
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="fitloom-"))
         return context.getCheckpointDir()
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    """Whether a full URI is directly in a folder that may be given without scheme, or relatively."""
+    return posixpath.dirname(path).endswith(posixpath.normpath(urlparse(folder).path).strip("./"))
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

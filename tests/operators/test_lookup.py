@@ -51,7 +51,7 @@ def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark):
         return pa.table({"key": rows["key"][:1], "rows": [len(rows)], "side": [len(whole_side)]})
 
     schema = StructType.fromDDL("key bigint, rows bigint, side bigint")
-    calls = cogroup_in_parts(_rows_with_hot_key(spark), side, ["key"], sizes, schema).collect()
+    calls = cogroup_in_parts(_rows_with_hot_key(spark), side, ["key"], sizes, schema, 6000, 6000).collect()
     hot = [call for call in calls if call.key == 7]
     assert sum(call.rows for call in hot) == 4800
     assert all(call.rows < 1100 and call.side == 2 for call in hot)

@@ -1,9 +1,12 @@
-"""Reading the jobs' inputs from CSV. All rows here are made up for the tests."""
+"""Reading the jobs' inputs from CSV. The rows written out here are made up for the tests."""
 
 import pytest
 
+from fitloom.plans.leads import logistic
 from fitloom.plans.leads.rows import distinct_leads
-from fitloom.sources.tables import FLOWERS, GAMES, INCOMES, JOB_TITLES, CsvFiles
+from fitloom.sources.csv_files import write_csv
+from fitloom.sources.tables import DART_THROWS, FLOWERS, GAMES, INCOMES, JOB_TITLES, LEADS, CsvFiles
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -53,3 +56,23 @@ def test_a_value_of_the_wrong_type_is_an_error_rather_than_a_null(spark, csv_fil
     incomes = INCOMES.read(spark, csv_files("ID,CountryID,RegionID,CityID,Income\n1,1,1,1,plenty\n"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         incomes.collect()
+
+
+def _exported(rows, fields, folder) -> CsvFiles:
+    for split in ("train", "test"):
+        write_csv(rows.where(rows.split == split), f"{folder}/{split}", fields)
+    return CsvFiles(f"{folder}/train", f"{folder}/test")
+
+
+@pytest.mark.parametrize("table", [DART_THROWS, FLOWERS, GAMES, INCOMES], ids=lambda table: table.name)
+def test_a_table_reads_the_same_from_csv_as_from_parquet(spark, data, tmp_path, table):
+    rows, columns = table.read(spark, data), ["split", *table.csv_names.values()]
+    from_csv = table.read(spark, _exported(rows, table.csv_fields(), tmp_path))
+    assert from_csv.dtypes == rows.dtypes
+    assert_same_rows(from_csv.select(columns).toArrow(), rows.select(columns).toArrow())
+
+
+def test_the_logistic_job_needs_only_five_csv_columns(spark, data, tmp_path):
+    fields = {name: LEADS.csv_fields()[name] for name in ("LeadID", "CompanyName", "PhoneNumber", "Contact", "Sale")}
+    source = _exported(LEADS.read(spark, data), fields, tmp_path)
+    assert_same_rows(logistic.rank_leads(spark, source).toArrow(), logistic.rank_leads(spark, data).toArrow())

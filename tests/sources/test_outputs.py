@@ -1,6 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -33,14 +33,15 @@ def test_an_interrupted_version_stays_invisible(spark, tmp_path):
     assert versions.write_once(1, write_half).endswith(second)
 
 
-def _cluster_session(settings: dict) -> SimpleNamespace:
-    return SimpleNamespace(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+def _cluster_session(settings: dict, current: str | None = None) -> SimpleNamespace:
+    return SimpleNamespace(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: current))
 
 
-def test_the_shared_folder_comes_from_the_session():
-    session = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+@pytest.mark.parametrize(("current", "changes"), [(None, 1), ("file:/elsewhere/app", 1), ("hdfs://nn/shared/app", 0)])
+def test_the_shared_folder_comes_from_the_session(current, changes):
+    session = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}, current)
     shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * changes
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

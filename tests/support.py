@@ -83,7 +83,7 @@ def _kind(data_type: pa.DataType) -> str:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> tuple:
         doubles = [value for value in row if isinstance(value, float)]
-        return repr([value for value in row if not isinstance(value, float)]), doubles
+        return repr([... if isinstance(value, float) else value for value in row]), doubles
 
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=key)
 
