@@ -1,4 +1,5 @@
 -- Test rows in the order of the squared error of their place average.
+-- Errors that are equal but for rounding may swap ranks from one engine to another.
 WITH training AS (
     SELECT * FROM incomes WHERE split = 'train' AND income IS NOT NULL
 ),
