@@ -17,7 +17,7 @@ FIELD_BYTES = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with unique keys, and whether it was measured to be small.
+    """A computed table with unique keys, and whether it is small: as measured, or by construction.
 
     A small table is broadcast. A large one is joined by shuffle, with hot keys salted.
     """

@@ -63,6 +63,10 @@ class Commits:
         """All complete subfolders, oldest first."""
         return self._complete("*")
 
+    @staticmethod
+    def number(path: str) -> int:
+        return int(path.rpartition("/")[2].partition("-")[0])
+
     def latest(self) -> str | None:
         return max(self.paths(), default=None)
 
@@ -79,5 +83,4 @@ class Commits:
     def write_next(self, write: Callable[[str], object]) -> str:
         """Add a version that supersedes the latest one."""
         latest = self.latest()
-        number = int(latest.rpartition("/")[2].partition("-")[0]) + 1 if latest else 0
-        return self.write_once(number, write)
+        return self.write_once(self.number(latest) + 1 if latest else 0, write)

@@ -16,6 +16,9 @@ from fitloom.workspace import small_frame
 FILES_PER_BATCH_SETTING = "spark.fitloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "10000"
 
+# In a table of aggregates, the batches with a multiple of this number hold all keys. Readers rely on it.
+BATCHES_PER_SNAPSHOT = 32
+
 
 def read_feed(spark: SparkSession, table: Table, source: Source) -> DataFrame:
     """Stream the table under its declared schema."""
@@ -43,10 +46,18 @@ def append_to_table(
 def keep_table_current(totals: DataFrame, outputs: Outputs, name: str, keys: Sequence[str]) -> DataFrame:
     """Store the rows of a streaming aggregate as they change, and return the current row of each key.
 
-    A batch writes only the keys that it touched, so its cost does not grow with the table.
+    Most batches write only the keys that they touched, so their cost does not grow with the table.
+    Now and then one writes all keys, so the cost of reading does not grow with the feed's age.
     """
-    _run(totals, outputs.path(name), "update", lambda batch, number: batch.selectExpr("*", f"{number}L as batch"))
-    return read_current(outputs.spark, outputs.path(name), keys)
+    folder = outputs.path(name)
+
+    def rows_to_store(batch: DataFrame, number: int) -> DataFrame:
+        changes = batch.selectExpr("*", f"{number}L as batch")
+        earlier = [] if number % BATCHES_PER_SNAPSHOT else _since_last_snapshot(batch.sparkSession, folder)
+        return _newest(changes.unionByName(batch.sparkSession.read.parquet(*earlier)), keys) if earlier else changes
+
+    _run(totals, folder, "update", rows_to_store)
+    return read_current(outputs.spark, folder, keys)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +67,17 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key in a table that ``keep_table_current`` maintains."""
-    changes = read_appended(spark, folder)
-    values = [column for column in changes.columns if column not in (*keys, "batch")]
+    return _newest(spark.read.parquet(*_since_last_snapshot(spark, folder)), keys).drop("batch")
+
+
+def _since_last_snapshot(spark: SparkSession, folder: str) -> list[str]:
+    paths = {Commits.number(path): path for path in Commits(spark, folder).paths()}
+    start = max((number for number in paths if number % BATCHES_PER_SNAPSHOT == 0), default=0)
+    return [path for number, path in paths.items() if number >= start]
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [column for column in changes.columns if column not in keys]
     return changes.groupBy(*keys).agg(*(F.max_by(column, "batch").alias(column) for column in values))
 
 

@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from fitloom.definitions import sql_definition
 from fitloom.sources import files
-from fitloom.streaming import incomes, leads, titles
-from fitloom.streaming.feeds import FILES_PER_BATCH_SETTING
+from fitloom.sources.outputs import Commits
+from fitloom.streaming import feeds, incomes, leads, titles
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_sql
 
@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, run_sql
 @pytest.fixture
 def one_file_per_batch(spark):
     session = spark.newSession()
-    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    session.conf.set(feeds.FILES_PER_BATCH_SETTING, "1")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     return session
 
@@ -69,6 +69,17 @@ def test_a_restart_neither_loses_nor_repeats_rows(
     assert_same_rows(job(*arguments).toArrow(), expected)
 
 
+def test_readers_start_from_the_last_snapshot(one_file_per_batch, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_SNAPSHOT", 2)
+    rows, folder = odd_tables()["incomes"], tmp_path / "incomes.parquet"
+    folder.mkdir()
+    for start in range(0, 200, 40):
+        pq.write_table(rows[start : start + 40], folder / f"{start}.parquet")
+    result = incomes.level_means(one_file_per_batch, str(tmp_path))
+    assert {Commits.number(path.rpartition("/")[0]) for path in result.inputFiles()} == {4, 5}
+    assert_same_rows(result.toArrow(), run_sql(sql_definition(incomes.level_means), odd_data))
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "incomes.parquet").mkdir()
     result = incomes.level_means(spark, str(tmp_path))
