@@ -45,7 +45,7 @@ class Blocks:
 
     @classmethod
     def of(cls, df: DataFrame, prepare: Callable[[Block], Block] = dict) -> "Blocks":
-        """Cache null-free numeric columns, partitioned by the caller with the help of ``block_count``."""
+        """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``."""
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
         rdd = df.mapInArrow(_pack, "block binary").rdd.map(lambda row: prepare(pickle.loads(row.block)))

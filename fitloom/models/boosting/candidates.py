@@ -1,41 +1,91 @@
-"""Finding the best indicator among unboundedly many without collecting them.
+"""Finding the best split among unboundedly many values or indicators without collecting them.
 
-The gain of splitting on an indicator is a convex function of its summed gradient and weight. The
-best one is therefore a corner of the convex hull of those points, whatever the node's totals turn
-out to be, and tasks may drop all the others. Only the first and last level of a run of blocks can
-continue elsewhere; they are kept as partial sums.
+The gain of a split is a convex function of the summed gradient and weight on its yes side. Among
+splits that are certain to be allowed, the best is therefore a corner of the convex hull of those
+points, whatever lies in other blocks, and tasks may drop the rest. Splits that might yet fail
+``min_child_weight`` must not hide others, so they stay out of the hull.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-CANDIDATE = np.dtype([("node", "i8"), ("copy", "i8"), ("level", "i8"), ("gradient", "f8"), ("weight", "f8")])
+
+class Runs(NamedTuple):
+    """Sums over the rows of a node whose value lies from ``low`` to ``high``, in order of node and value."""
+
+    node: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    gradient: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def joined(cls, adjacent: list["Runs"]) -> "Runs":
+        """The runs of consecutive stretches of values. A value that several of them have becomes one run."""
+        runs = cls(*map(np.concatenate, zip(*adjacent)))
+        runs = runs.take(np.argsort(runs.node, kind="stable"))
+        is_start = starts_run(runs.node)
+        is_start[1:] |= runs.low[1:] != runs.high[:-1]
+        return runs.fused(is_start)
+
+    def take(self, positions: np.ndarray) -> "Runs":
+        return Runs(*(column[positions] for column in self))
+
+    def fused(self, is_start: np.ndarray) -> "Runs":
+        """Join each run that is no start to the one before it."""
+        starts, is_end = np.flatnonzero(is_start), np.roll(is_start, -1)
+        sums = (np.add.reduceat(column, starts) for column in (self.gradient, self.weight))
+        return Runs(self.node[starts], self.low[starts], self.high[is_end], *sums)
+
+    def running_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The (gradient, weight) of each run's node up to and including that run, and in all."""
+        sums = np.zeros((2, len(self.node) + 1))
+        np.cumsum([self.gradient, self.weight], axis=1, out=sums[:, 1:])
+        bounds = np.append(np.flatnonzero(starts_run(self.node)), len(self.node))
+        at_bounds, lengths = sums[:, bounds], np.diff(bounds)
+        return sums[:, 1:] - at_bounds[:, :-1].repeat(lengths, axis=1), np.diff(at_bounds).repeat(lengths, axis=1)
 
 
 class Candidates(NamedTuple):
-    """The indicators that may still win a node, and the (copy, level) at each end of the blocks seen."""
+    """One feature's runs in some adjacent blocks, and the ``min_child_weight`` of every open node."""
 
-    entries: np.ndarray
-    first: tuple[int, int]
-    last: tuple[int, int]
+    runs: Runs
+    is_numeric: bool
+    min_weights: np.ndarray
 
     def pruned(self) -> "Candidates":
-        is_partial = np.zeros(len(self.entries), bool)
-        for copy, level in (self.first, self.last):
-            is_partial |= (self.entries["copy"] == copy) & (self.entries["level"] == level)
-        kept = np.concatenate([np.flatnonzero(is_partial), _hull_corners(self.entries, ~is_partial)])
-        return self._replace(entries=self.entries[kept])
+        if not len(self.runs.node):
+            return self
+        prune = _possible_thresholds if self.is_numeric else _possible_indicators
+        return self._replace(runs=prune(self.runs, self.min_weights[self.runs.node]))
 
     @classmethod
     def merge(cls, adjacent: list["Candidates"]) -> "Candidates":
-        entries = np.concatenate([part.entries for part in adjacent])
-        entries = entries[np.lexsort((entries["node"], entries["level"], entries["copy"]))]
-        starts = np.flatnonzero(starts_run(entries["copy"], entries["level"], entries["node"]))
-        summed = entries[starts]
-        for name in ("gradient", "weight"):
-            summed[name] = np.add.reduceat(entries[name], starts)
-        return cls(summed, adjacent[0].first, adjacent[-1].last).pruned()
+        return adjacent[0]._replace(runs=Runs.joined([part.runs for part in adjacent])).pruned()
+
+
+def _possible_thresholds(runs: Runs, min_weight: np.ndarray) -> Runs:
+    """Fuse neighbouring runs unless the best cut may lie between them."""
+    (gradient, weight), (_, total_weight) = runs.running_sums()
+    may_end = np.minimum(weight, total_weight - weight) <= min_weight
+    may_end[_hull_corners(runs.node, weight, gradient, np.flatnonzero(~may_end))] = True
+    return runs.fused(np.roll(may_end, 1))
+
+
+def _possible_indicators(runs: Runs, min_weight: np.ndarray) -> Runs:
+    """Keep the outermost levels, which may go on in other blocks, and those complete ones that may win.
+
+    Of the levels that are heavy enough themselves, only the heaviest can leave too little for the no side.
+    """
+    is_kept = (runs.low == runs.low.min()) | (runs.low == runs.low.max())
+    node, x, y = runs.node, runs.weight, runs.gradient
+    order = np.flatnonzero(~is_kept & (x >= min_weight))
+    order = order[np.lexsort((y[order], x[order], node[order]))]
+    order = order[starts_run(node[order], x[order], y[order])]
+    is_heaviest = np.roll(starts_run(node[order]), -1)
+    is_kept[order[is_heaviest]] = is_kept[_hull_corners(node, x, y, order[~is_heaviest])] = True
+    return runs.take(is_kept)
 
 
 def starts_run(*columns: np.ndarray) -> np.ndarray:
@@ -45,20 +95,18 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def _hull_corners(entries: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Positions of the corners of each node's hull. Of equal points, the earliest entry stands for all."""
-    node, x, y = (np.ascontiguousarray(entries[name]) for name in ("node", "weight", "gradient"))
-    order = np.flatnonzero(among)
-    order = order[np.lexsort((y[order], x[order], node[order]))]
-    order = order[starts_run(node[order], x[order], y[order])]
-    corners = []
-    for side in (1, -1):
-        chain = order
-        while len(chain) > 2:
-            dx, dy = np.diff(x[chain]), np.diff(y[chain])
-            is_dent = (side * (dx[:-1] * dy[1:] - dy[:-1] * dx[1:]) <= 0) & (node[chain[:-2]] == node[chain[2:]])
-            if not is_dent.any():
-                break
-            chain = chain[np.concatenate([[True], ~is_dent, [True]])]
-        corners.append(chain)
-    return np.union1d(*corners)
+def _hull_corners(node: np.ndarray, x: np.ndarray, y: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The corners of each node's hull, among the distinct points that ``order`` lists by node, x and y.
+
+    The lower side is laid after the mirrored upper one, and all dents of both are removed at once until none is left.
+    """
+    chain = np.concatenate([2 * node[order], 2 * node[order] + 1])
+    points = np.concatenate([x[order] + 1j * y[order], x[order] - 1j * y[order]])
+    corners = np.concatenate([order, order])
+    while len(corners) > 2:
+        steps, stays = points[1:] - points[:-1], np.ones(len(corners), bool)
+        stays[1:-1] = ((steps[:-1].conj() * steps[1:]).imag > 0) | (chain[:-2] != chain[2:])
+        if len(kept := stays.nonzero()[0]) == len(corners):
+            break
+        chain, points, corners = chain[kept], points[kept], corners[kept]
+    return corners

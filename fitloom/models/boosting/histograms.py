@@ -6,11 +6,11 @@ from typing import NamedTuple
 import numpy as np
 
 from fitloom.models.blocks import Block, add_up
-from fitloom.models.boosting.candidates import CANDIDATE, Candidates, starts_run
-from fitloom.models.boosting.matrix import Layout
+from fitloom.models.boosting.candidates import Candidates, Runs
+from fitloom.models.boosting.matrix import GRID, Layout
 from fitloom.models.boosting.objectives import Objective
-from fitloom.models.boosting.sampling import sampled_columns, sampled_lots
-from fitloom.models.boosting.trees import MISSING_CODE, Router
+from fitloom.models.boosting.trees import Router
+from fitloom.models.draws import is_drawn, scramble
 
 
 class FinishedTree(NamedTuple):
@@ -33,8 +33,13 @@ class OpenTree(NamedTuple):
     row_share: float
     column_key: np.uint64
     column_share: float
+    min_child_weight: float
     wants_loss: bool
 
+    @property
+    def open_nodes(self) -> int:
+        return len(self.router.values) - self.first_open
+
 
 class Histograms(NamedTuple):
     """Sums over sampled rows. The first axis is (gradient, weight), the second all open nodes in order.
@@ -45,97 +50,118 @@ class Histograms(NamedTuple):
     totals: np.ndarray
     dense: list[np.ndarray]
     losses: np.ndarray
-    wide: Candidates | None
+    wide: list[Candidates]
 
     @classmethod
     def merge(cls, parts: list["Histograms"]) -> "Histograms":
-        wide = Candidates.merge([part.wide for part in parts]) if parts[0].wide else None
+        wide = [Candidates.merge(adjacent) for adjacent in zip(*(part.wide for part in parts))]
         return cls(*add_up([(part.totals, part.dense, part.losses) for part in parts]), wide)
 
+    def runs(self, layout: Layout) -> dict[int, Runs]:
+        """The candidates of every feature in one form, by feature number."""
+        found = {feature: candidates.runs for feature, candidates in zip(layout.wide, self.wide)}
+        for (feature, values), (gradient, weight) in zip(layout.dense.items(), self.dense):
+            node, code = np.nonzero(weight[:, : len(values)])
+            found[feature] = Runs(node, values[code], values[code], gradient[node, code], weight[node, code])
+        return dict(sorted(found.items()))
+
+
+def in_column_sample(layout: Layout, trees: Sequence[OpenTree], feature: int, runs: Runs) -> Runs:
+    """The runs that their trees may split on. A tree draws each numeric column, and each single indicator."""
+    if all(tree.column_share == 1 for tree in trees):
+        return runs
+    keys, shares = (_per_open_node(trees, name)[runs.node] for name in ("column_key", "column_share"))
+    column = np.zeros(1) if layout.is_numeric(feature) else runs.low
+    return runs.take(is_drawn(column, scramble(np.array([feature]), keys), shares))
+
+
+def _per_open_node(trees: Sequence[OpenTree], setting: str) -> np.ndarray:
+    return np.repeat([getattr(tree, setting) for tree in trees], [tree.open_nodes for tree in trees])
+
 
 def with_margins(layout: Layout, fits: Iterable[int], finished: Sequence[FinishedTree], block: Block) -> Block:
     """The block with up-to-date margins of the given fits, and of no others."""
-    size = len(block["_cell"])
-    cached = block.get("_margins", {})
-    margins = {fit: np.zeros((layout.objective.outputs, size)) + cached.get(fit, 0.0) for fit in fits}
+    values, cached = block["values"], block.get("margins", {})
+    margins = {fit: np.zeros((layout.objective.outputs, values.shape[1])) + cached.get(fit, 0.0) for fit in fits}
     for tree in finished:
         if tree.fit in margins:
-            margins[tree.fit][tree.output] += tree.router.output(block, size)
-    return {**block, "_margins": margins}
+            margins[tree.fit][tree.output] += tree.router.output(values)
+    return {**block, "margins": margins}
 
 
 def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[FinishedTree], block: Block) -> Histograms:
     """The histograms of one block."""
-    objective, cells, labels = layout.objective, len(block["_cell"]), _Labels(block)
-    margins = with_margins(layout, {tree.fit for tree in trees}, finished, block)["_margins"]
-    is_original = block["_copy"] == 0
-    level_runs = _LevelRuns(block) if layout.wide else None
+    objective, labels = layout.objective, _Labels(block)
+    margins = with_margins(layout, {tree.fit for tree in trees}, finished, block)["margins"]
+    original = slice(block["original_cells"])
 
-    totals, dense, candidates = [], [], []
+    totals, dense, wide = [], [], []
     losses = np.zeros((len(trees), 2, 2))
     nodes_before = 0
     for index, tree in enumerate(trees):
         count, *targets = labels.sampled(tree)
         mean = _on_grid(objective.mean(margins[tree.fit])[tree.output], layout.target_grid)
         gradient = count * mean - targets[tree.output]
-        weight = count * _on_grid(objective.curvature(mean), layout.weight_grid)
-
-        # Slots from 1 are the open nodes; slot 0 takes the cells that do not count.
-        nodes = len(tree.router.values) - tree.first_open
-        slots = np.maximum(tree.router.leaves(block, cells).astype(np.intp) - (tree.first_open - 1), 0)
-        original_slots = slots * is_original
-
-        totals.append(_sums(original_slots, nodes + 1, gradient, weight)[:, 1:])
-        dense.append([])
-        for feature, codes in layout.dense.items():
-            sums = _sums(original_slots * codes + block[feature], (nodes + 1) * codes, gradient, weight)
-            dense[-1].append(sums.reshape(2, nodes + 1, codes)[:, 1:])
-        if level_runs:
-            entries = level_runs.entries(slots, nodes, gradient, weight)
-            entries["node"] += nodes_before
-            if tree.column_share < 1:
-                feature = len(layout.dense) + entries["copy"]
-                entries = entries[sampled_columns(feature, entries["level"], tree.column_key, tree.column_share)]
-            candidates.append(entries)
+        weight = count * np.maximum(_on_grid(objective.curvature(mean), GRID), GRID)
+
+        # Slots from 1 are the open nodes; slot 0 takes the cells that have ended in a leaf.
+        slots = np.maximum(tree.router.leaves(block["values"]).astype(np.intp) - (tree.first_open - 1), 0)
+
+        def histogram(cells: slice, codes: np.ndarray | int, size: int) -> np.ndarray:
+            sums = _sums(slots[cells] * size + codes, (tree.open_nodes + 1) * size, gradient[cells], weight[cells])
+            return sums.reshape(2, tree.open_nodes + 1, size)[:, 1:]
+
+        def runs(cells: slice, codes: np.ndarray, values: np.ndarray) -> Runs:
+            keys, sums = _sparse_sums(slots[cells] * len(values) + codes, gradient[cells], weight[cells])
+            is_open = slice(keys.searchsorted(len(values)), None)
+            slot, code = np.divmod(keys[is_open], len(values))
+            return Runs(slot + (nodes_before - 1), values[code], values[code], *sums[:, is_open])
+
+        totals.append(histogram(original, 0, 1)[:, :, 0])
+        dense.append([histogram(original, block["codes"][n], len(listed) + 1) for n, listed in layout.dense.items()])
+        wide.append([runs(*copy) for copy in block["sorted_copies"]])
         if tree.wants_loss:
             losses[index] = labels.losses(objective, margins[tree.fit], tree.held_out)
-        nodes_before += nodes
+        nodes_before += tree.open_nodes
+
+    def candidates(feature: int, per_tree: Sequence[Runs]) -> Candidates:
+        drawn = in_column_sample(layout, trees, feature, Runs(*map(np.concatenate, zip(*per_tree))))
+        return Candidates(drawn, layout.is_numeric(feature), _per_open_node(trees, "min_child_weight")).pruned()
 
     return Histograms(
         np.concatenate(totals, axis=1),
         [np.concatenate(per_tree, axis=1) for per_tree in zip(*dense)],
         losses,
-        Candidates(np.concatenate(candidates), *level_runs.ends()).pruned() if level_runs else None,
+        list(map(candidates, layout.wide, zip(*wide))),
     )
 
 
 class _Labels:
-    """Sums a block's lots into (count, targets...) per cell. Fits that draw the same sample share that work."""
+    """Sums a block's rows into (count, targets...) per cell. Fits that draw the same sample share that work."""
 
     def __init__(self, block: Block):
         self.block, self._by_sample = block, {}
-        self.folds, self.cells = len(block["_squares_by_fold"]), len(block["_cell"])
+        self.folds = np.arange(len(block["squares_by_fold"]))
 
     def _by_fold(self, key: np.uint64, share: float) -> np.ndarray:
-        if (key, share) not in self._by_sample:
-            block = self.block
-            is_drawn = sampled_lots(block["_cell"], block["_lot_cell"], block["_lot_number"], key, share)
-            places = block["_lot_fold"] * np.intp(self.cells) + block["_lot_cell"]
-            sums = _sums(places, self.folds * self.cells, *(block["_lot_sums"] * is_drawn))
-            self._by_sample[key, share] = sums.reshape(-1, self.folds, self.cells)
-        return self._by_sample[key, share]
+        """The sums over all rows, less those over the few that the sample leaves out."""
+        block = self.block
+        if share < 1 and (key, share) not in self._by_sample:
+            whole, out = block["sums_by_fold"], np.flatnonzero(~is_drawn(block["row_hashes"], key, share))
+            left_out = _sums(block["row_places"][out], whole[0].size, None, *block["row_targets"][:, out])
+            self._by_sample[key, share] = whole - left_out.reshape(whole.shape)
+        return self._by_sample.get((key, share), block["sums_by_fold"])
 
     def sampled(self, tree: OpenTree) -> np.ndarray:
         """The sums over the rows that the tree is grown on."""
-        return (np.arange(self.folds) != tree.held_out) @ self._by_fold(tree.row_key, tree.row_share)
+        return (self.folds != tree.held_out) @ self._by_fold(tree.row_key, tree.row_share)
 
     def losses(self, objective: Objective, margins: np.ndarray, held_out: int) -> list[tuple[float, float]]:
         """The (loss, rows) of all fitted rows and of all held-out rows."""
-        is_held_out, is_original, results = np.arange(self.folds) == held_out, self.block["_copy"] == 0, []
-        for folds in (~is_held_out, is_held_out):
-            sums = folds @ self._by_fold(np.uint64(0), 1.0) * is_original
-            squares = folds @ self.block["_squares_by_fold"]
-            results.append((objective.loss(margins, sums[0], sums[1:], squares), sums[0].sum()))
+        original, results = slice(self.block["original_cells"]), []
+        for folds in (self.folds != held_out, self.folds == held_out):
+            sums, squares = folds @ self.block["sums_by_fold"][:, :, original], folds @ self.block["squares_by_fold"]
+            results.append((objective.loss(margins[:, original], sums[0], sums[1:], squares), sums[0].sum()))
         return results
 
 
@@ -143,30 +169,14 @@ def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     return np.rint(values * (1 / grid)) * grid
 
 
-def _sums(keys: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(keys, column, size) for column in columns])
-
+def _sums(keys: np.ndarray, size: int, *columns: np.ndarray | None) -> np.ndarray:
+    return np.array([np.bincount(keys, column, size) for column in columns], float)
 
-class _LevelRuns:
-    """The stretches of a sorted block that share a level of a wide feature."""
 
-    def __init__(self, block: Block):
-        is_start = starts_run(block["_copy"], block["_level"])
-        self.run_of_row = np.cumsum(is_start) - 1
-        self.copies, self.levels = block["_copy"][is_start], block["_level"][is_start]
-
-    def ends(self) -> list[tuple[int, int]]:
-        return [(self.copies[end], self.levels[end]) for end in (0, -1)]
-
-    def entries(self, slots: np.ndarray, nodes: int, gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The sums of every level in every open node where it occurs, in order of level."""
-        keys, size = self.run_of_row * (nodes + 1) + slots, len(self.levels) * (nodes + 1)
-        distinct, keys = np.unique(keys, return_inverse=True) if size > 4 * len(keys) else (np.arange(size), keys)
-        gradients, weights = _sums(keys, len(distinct), gradient, weight)
-        runs, slots = np.divmod(distinct, nodes + 1)
-        occurs = np.flatnonzero((slots > 0) & (weights > 0) & (self.levels[runs] != MISSING_CODE))
-        entries = np.empty(len(occurs), CANDIDATE)
-        entries["node"] = slots[occurs] - 1
-        entries["copy"], entries["level"] = self.copies[runs[occurs]], self.levels[runs[occurs]]
-        entries["gradient"], entries["weight"] = gradients[occurs], weights[occurs]
-        return entries
+def _sparse_sums(keys: np.ndarray, gradient: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys that have any weight, and their sums. Sorting pays only where keys are far apart."""
+    size = keys.max(initial=0) + 1
+    distinct, keys = np.unique(keys, return_inverse=True) if size > 16 * len(keys) else (np.arange(size), keys)
+    sums = _sums(keys, len(distinct), gradient, weight)
+    occurs = np.flatnonzero(sums[1] > 0)
+    return distinct[occurs], sums.take(occurs, axis=1)

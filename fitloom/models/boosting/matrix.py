@@ -5,27 +5,22 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import bin_of
 from fitloom.models.blocks import Block, Blocks, block_count
 from fitloom.models.boosting.candidates import starts_run
 from fitloom.models.boosting.objectives import Objective
-from fitloom.models.boosting.trees import MISSING_CODE
-from fitloom.operators.binning import quantile_cuts
+from fitloom.models.boosting.trees import as_values
 from fitloom.workspace import materialize_and_measure
 
-MAX_BINS = 256
+# Features with about this many values are summed into whole histograms, the others along a sorted
+# copy of the rows. Both ways try every value and give the same trees.
+DENSE_VALUES = 1024
 
-# Equal rows are merged into at most this many lots, and row sampling draws whole lots.
-LOTS = 20
-
-# Labels and predictions are rounded to a binary grid on which sums of doubles are exact. A model
-# then depends on neither partitioning nor task order. Past about a billion rows the grid would
-# get too coarse, so it stays at MIN_GRID_BITS and sums are rounded as usual.
-EXACT_SUM_BITS = 50
-MIN_GRID_BITS = 20
+# Gradients, relative to the spread of the labels, are multiples of this: finer than single precision.
+# Sums of up to a hundred million of them are exact, so models depend on neither partitioning nor task order.
+GRID = 2.0**-26
 
 
 @dataclass(frozen=True)
@@ -47,25 +42,26 @@ class Features:
 
 @dataclass(frozen=True)
 class Layout:
-    """What tasks need to know about the blocks.
+    """What tasks need to know about the blocks. Features go by their number, numeric ones first.
 
-    ``dense`` maps the features with few codes to their number; tasks return whole histograms of
-    them. ``wide`` names the one-hot blocks that have too many levels for that.
+    ``dense`` lists the values of the features that have few; ``wide`` are all others.
     """
 
     objective: Objective
-    dense: dict[str, int]
-    wide: tuple[str, ...]
+    numeric_features: int
+    dense: dict[int, np.ndarray]
+    wide: tuple[int, ...]
     target_grid: float
-    weight_grid: float
+
+    def is_numeric(self, feature: int) -> bool:
+        return feature < self.numeric_features
 
 
 class TrainingMatrix:
-    """Labelled rows, binned, merged where equal, and cached. Use it as a context manager.
+    """Labelled rows, cached in blocks. Use it as a context manager.
 
-    Merging shrinks hot groups to a few rows, and often the whole table to a size that no longer
-    grows. Blocks are sorted by the levels of wide features, so that nearly every such level is
-    complete within one block and can be weighed there, without a shuffle in any pass.
+    There is one copy of the rows per wide feature, sorted by it. Each block can thus weigh its own
+    stretch of values and report only possible winners, without a shuffle in any pass.
     """
 
     def __init__(
@@ -78,62 +74,48 @@ class TrainingMatrix:
         fold: str | None = None,
     ):
         self.spark, self.features = rows.sparkSession, features
+        columns = [f"x{number}" for number in range(len(features.names))]
         labelled = rows.where(F.col(label).isNotNull()).select(
-            *features.names,
-            F.col(label).cast("double").alias("_label"),
-            (F.col(fold) if fold else F.lit(1)).cast("tinyint").alias("_fold"),
-            F.pmod(F.xxhash64(row_id), F.lit(LOTS)).cast("tinyint").alias("_lot"),
+            *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(x) for name, x in zip(features.names, columns)),
+            F.col(label).cast("double").alias("label"),
+            (F.col(fold) if fold else F.lit(1)).cast("tinyint").alias("fold"),
+            F.xxhash64(row_id).alias("row_hash"),
         )
-        rows, (count, mean, spread) = materialize_and_measure(
-            labelled, F.count("*"), F.avg("_label"), F.stddev_pop("_label")
+        rows, (count, mean, spread, self.fingerprint, *value_counts) = materialize_and_measure(
+            labelled,
+            F.count("*"),
+            F.avg("label"),
+            F.stddev_pop("label"),
+            F.bit_xor(F.xxhash64("*")),
+            *map(F.approx_count_distinct, columns[: len(features.numeric)]),
         )
-        if count == 0:
+        if not count:
             raise ValueError("There are no labelled rows to train on.")
-        self.cuts = quantile_cuts(rows, features.numeric, MAX_BINS)
         self.base_score, scale = objective.start(mean, spread)
-        grid = 2.0 ** -max(MIN_GRID_BITS, EXACT_SUM_BITS - count.bit_length())
-        narrow = {name: levels + 1 for name, levels in features.indicators.items() if levels <= MAX_BINS}
-        self.layout = Layout(
-            objective,
-            dense={name: len(cuts) + 2 for name, cuts in self.cuts.items()} | narrow,
-            wide=tuple(name for name in features.indicators if name not in narrow),
-            target_grid=grid * scale,
-            weight_grid=grid,
-        )
-        merged = self._merge_equal_rows(rows)
-        content = F.bit_xor(F.xxhash64(*(name for name in merged.columns if name != "_squares")))
-        merged, (size, self.fingerprint) = materialize_and_measure(merged, F.count("*"), content)
-        partitioned = self._partitioned(merged, block_count(self.spark, size))
-        self.blocks = Blocks.of(partitioned, partial(_by_cell, self.layout))
+        dense = _listed_values(rows, [number for number, values in enumerate(value_counts) if values <= DENSE_VALUES])
+        for number, levels in enumerate(features.indicators.values(), len(features.numeric)):
+            if levels <= DENSE_VALUES:
+                dense[number] = np.arange(1.0, levels + 1)
+        wide = tuple(number for number in range(len(columns)) if number not in dense)
+        self.layout = Layout(objective, len(features.numeric), dense, wide, GRID * scale)
+        self.blocks = Blocks.of(self._sorted_copies(rows, columns, count), partial(_by_cell, self.layout))
         self.blocks.aggregate(len, sum)
 
-    def _merge_equal_rows(self, rows: DataFrame) -> DataFrame:
-        def code(name: str) -> Column:
-            number = bin_of(F.col(name), self.cuts[name]) + 1 if name in self.cuts else F.col(name)
-            kind = "bigint" if name in self.layout.wide else "smallint"
-            return F.coalesce(number, F.lit(MISSING_CODE)).cast(kind).alias(name)
-
-        grid = self.layout.target_grid
-        targets = [
-            F.rint((target - self.base_score) / grid) * grid
-            for target in self.layout.objective.targets(F.col("_label"))
-        ]
-        merged = rows.groupBy(*map(code, self.features.names), "_fold", "_lot").agg(
-            F.count("*").cast("double").alias("_count"),
-            F.sum(targets[0] * targets[0]).alias("_squares"),
-            *(F.sum(target).alias(f"_target{output}") for output, target in enumerate(targets)),
+    def _sorted_copies(self, rows: DataFrame, columns: list[str], count: int) -> DataFrame:
+        """Equal rows end up side by side, but a hot value or a hot group of equal rows spans several blocks."""
+        grid, targets = self.layout.target_grid, self.layout.objective.targets(F.col("label"))
+        sort_keys = [columns[number] for number in self.layout.wide] or [F.lit(0.0)]
+        copies = rows.select(
+            *columns,
+            "fold",
+            "row_hash",
+            *((F.rint((y - self.base_score) / grid) * grid).alias(f"y{output}") for output, y in enumerate(targets)),
+            F.xxhash64(*columns).alias("cell"),
+            F.posexplode(F.array(*sort_keys)).alias("copy", "key"),
         )
-        return merged.withColumn("_cell", F.xxhash64(*(F.col(name).cast("bigint") for name in self.features.names)))
-
-    def _partitioned(self, merged: DataFrame, blocks: int) -> DataFrame:
-        """One copy of the rows per wide feature, sorted by its level. A hot level spans several blocks."""
-        wide, order = self.layout.wide, ["_copy", "_level", "_cell"]
-        if wide:
-            copies = merged.select("*", F.posexplode(F.array(*wide)).alias("_copy", "_level"))
-            copies = copies.repartitionByRange(blocks * len(wide), *order)
-        else:
-            copies = merged.selectExpr("*", "0 as _copy", "0 as _level").repartition(blocks, "_cell")
-        return copies.sortWithinPartitions(*order, "_fold", "_lot")
+        order = ["copy", F.asc_nulls_last("key"), "cell", "row_hash"]
+        blocks = block_count(self.spark, count * len(sort_keys))
+        return copies.repartitionByRange(blocks, *order).sortWithinPartitions(*order).drop("key", "cell")
 
     def __enter__(self) -> Self:
         return self
@@ -142,19 +124,40 @@ class TrainingMatrix:
         self.blocks.__exit__(*details)
 
 
+def _listed_values(rows: DataFrame, features: list[int]) -> dict[int, np.ndarray]:
+    sets = rows.agg(*(F.collect_set(f"x{number}") for number in features)).first() if features else ()
+    return {number: np.unique(as_values(values)) for number, values in zip(features, sets)}
+
+
 def _by_cell(layout: Layout, rows: Block) -> Block:
-    """Keep each distinct row of codes, a cell, once: routing and histograms need nothing finer.
+    """Keep each distinct row of features, a cell, once: routing and histograms need nothing finer.
 
-    The ``_lot`` arrays run over the merged rows, and name each one's cell, fold and number.
+    The ``row`` arrays serve sampling: they hold each row's hash, targets and place in ``sums_by_fold``.
+    Only the first copy's cells, the original ones, count towards totals and dense histograms.
     """
-    per_cell = ["_copy", "_level", "_cell", *layout.dense, *layout.wide]
-    is_first = starts_run(*(rows[name] for name in per_cell))
-    targets = [rows[f"_target{output}"] for output in range(layout.objective.outputs)]
+    values = as_values([rows[f"x{number}"] for number in range(len(layout.dense) + len(layout.wide))])
+    targets = np.array([rows[f"y{output}"] for output in range(layout.objective.outputs)])
+    is_first = starts_run(rows["copy"], *values.view(np.int64))
+    values, copies = np.ascontiguousarray(values[:, is_first]), rows["copy"][is_first]
+    squares = np.bincount(rows["fold"], targets[0] ** 2 * (rows["copy"] == 0))
+    places = rows["fold"] * np.int64(len(copies)) + np.cumsum(is_first) - 1
+    sums = [np.bincount(places, column, len(squares) * len(copies)) for column in (None, *targets)]
+    originals = copies.searchsorted(1)
+
+    def sorted_copy(copy: int, feature: int) -> tuple[slice, np.ndarray, np.ndarray]:
+        """The copy's cells that have a value, the rank of each one's value, and the distinct values."""
+        distinct, codes = np.unique(values[feature, (copies == copy) & ~np.isnan(values[feature])], return_inverse=True)
+        first = copies.searchsorted(copy)
+        return slice(first, first + len(codes)), codes.astype(np.int32), distinct
+
     return {
-        **{name: rows[name][is_first] for name in per_cell},
-        "_lot_cell": np.cumsum(is_first, dtype=np.int32) - 1,
-        "_lot_fold": rows["_fold"],
-        "_lot_number": rows["_lot"],
-        "_lot_sums": np.stack([rows["_count"], *targets]),
-        "_squares_by_fold": np.bincount(rows["_fold"], rows["_squares"] * (rows["_copy"] == 0)),
+        "values": values,
+        "original_cells": originals,
+        "codes": {n: listed.searchsorted(values[n, :originals]).astype(np.int16) for n, listed in layout.dense.items()},
+        "sorted_copies": [sorted_copy(*pair) for pair in enumerate(layout.wide)],
+        "sums_by_fold": np.reshape(sums, (len(sums), len(squares), len(copies))),
+        "squares_by_fold": squares,
+        "row_hashes": rows["row_hash"].view(np.uint64),
+        "row_places": places.astype(np.int32),
+        "row_targets": targets,
     }

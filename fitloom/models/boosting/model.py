@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.models.boosting.matrix import Features
 from fitloom.models.boosting.objectives import OBJECTIVES, Objective
-from fitloom.models.boosting.trees import MISSING_CODE, Node, Router, Split, Tree
+from fitloom.models.boosting.trees import Node, Router, Split, Tree, as_values
 from fitloom.workspace import ship_package, small_frame
 
 NODE_SCHEMA = (
@@ -99,30 +99,17 @@ def _node_of(row: Row) -> Node:
 
 
 class _Scorer:
-    """A model as tasks apply it: numbers are binned by its own split points, then routed as in training."""
+    """A model as tasks apply it."""
 
     def __init__(self, model: BoostedModel):
-        splits = [node.split for tree in model.trees for node in tree if node.split]
-        self.cuts = {
-            name: sorted({split.split_point for split in splits if split.feature == name})
-            for name in model.features.numeric
-        }
-        self.routers = [Router.of(tree, self.cuts) for tree in model.trees]
-        self.names, self.objective, self.base_score = model.features.names, model.objective, model.base_score
-
-    def _codes(self, name: str, values: pa.Array) -> np.ndarray:
-        if name not in self.cuts:
-            return values.fill_null(MISSING_CODE).to_numpy()
-        numbers = values.to_numpy(zero_copy_only=False).astype(float)
-        bins = np.searchsorted(self.cuts[name], numbers, side="right") + 1
-        return np.where(np.isnan(numbers), MISSING_CODE, bins).astype(np.int16)
+        self.routers = [Router.of(tree, model.features.names) for tree in model.trees]
+        self.objective, self.base_score = model.objective, model.base_score
 
     def __call__(self, columns: Sequence[pa.Array]) -> np.ndarray:
-        size, outputs = len(columns[0]), self.objective.outputs
-        codes = {name: self._codes(name, values) for name, values in zip(self.names, columns)}
-        margins = np.full((outputs, size), self.base_score)
+        values = as_values([column.cast(pa.float64(), safe=False).fill_null(np.nan) for column in columns])
+        margins = np.full((self.objective.outputs, values.shape[1]), self.base_score)
         for index, router in enumerate(self.routers):
-            margins[index % outputs] += router.output(codes, size)
+            margins[index % len(margins)] += router.output(values)
         return self.objective.mean(margins).T
 
 

@@ -1,23 +1,16 @@
 """Choosing the best split of every open node from the merged histograms."""
 
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.models.boosting.candidates import starts_run
-from fitloom.models.boosting.histograms import Histograms
-from fitloom.models.boosting.matrix import Layout
-from fitloom.models.boosting.sampling import sampled_columns
-from fitloom.models.boosting.trees import BoostingParams, Node, Split
+from fitloom.models.boosting.candidates import Runs, starts_run
+from fitloom.models.boosting.trees import ABOVE_ALL, BoostingParams, Node, Split
 
 # Gains and weights this small, relative to their node's, are rounding error.
 NOISE = 1e-12
 
-# The split point that separates all numbers from the missing ones.
-ABOVE_ALL = sys.float_info.max
-
 
 class Choice(NamedTuple):
     """A split and the (gradient, weight) of its yes side."""
@@ -35,73 +28,58 @@ def leaf(sums: np.ndarray, params: BoostingParams) -> Node:
 
 
 class SplitSearch:
-    """Compares the splits of all open nodes at once. Ties go to the earlier feature, then the lower code."""
-
-    def __init__(self, sums: Histograms, params: Sequence[BoostingParams], column_keys: Sequence[np.uint64]):
-        self.sums = sums
-        self.column_keys = np.array(column_keys)
-        self.l1, self.l2, self.min_weight, self.min_gain, self.column_share = np.array(
-            [(p.l1_penalty, p.l2_penalty, p.min_child_weight, p.min_gain, p.column_share) for p in params]
-        ).T
-
-    def best(self, layout: Layout, cuts: Mapping[str, Sequence[float]]) -> dict[int, Choice]:
-        """The best split of each node that has an allowed one."""
-        offers = []
-        for number, (feature, histogram) in enumerate(zip(layout.dense, self.sums.dense)):
-            if feature in cuts:
-                offers += self._thresholds(number, feature, histogram, [*cuts[feature], ABOVE_ALL])
-            else:
-                offers += self._indicators(number, feature, histogram)
-        if layout.wide:
-            offers += self._wide_indicators(layout.wide)
-        best = {}
-        for node, choice in offers:
-            if node not in best or choice.split.gain > best[node].split.gain:
-                best[node] = choice
-        return best
-
-    def _thresholds(
-        self, number: int, feature: str, histogram: np.ndarray, points: list[float]
-    ) -> Iterator[tuple[int, Choice]]:
-        missing, below = histogram[:, :, :1], np.cumsum(histogram[:, :, 1:], axis=2)
-        yes_sums = np.concatenate([below, below + missing], axis=2)
-        for node, column, gain in self._best_columns(yes_sums, number, np.zeros(1)):
-            missing_is_yes, point = divmod(column, len(points))
-            split = Split(feature, gain, split_point=points[point], missing_is_yes=bool(missing_is_yes))
-            yield node, Choice(split, yes_sums[:, node, column])
-
-    def _indicators(self, number: int, feature: str, histogram: np.ndarray) -> Iterator[tuple[int, Choice]]:
-        levels = np.arange(histogram.shape[2])
-        yes_sums = histogram * (levels > 0)
-        for node, level, gain in self._best_columns(yes_sums, number, levels):
-            yield node, Choice(Split(feature, gain, level_index=level), yes_sums[:, node, level])
-
-    def _wide_indicators(self, features: Sequence[str]) -> Iterator[tuple[int, Choice]]:
-        entries = np.sort(self.sums.wide.entries, order=["copy", "level"])
-        yes_sums = np.stack([entries["gradient"], entries["weight"]])
-        gains = self._gains(yes_sums, entries["node"])
-        order = np.lexsort((-gains, entries["node"]))
-        for index in order[starts_run(entries["node"][order]) & (gains[order] > 0)]:
-            node, copy, level, _, _ = entries[index].item()
-            yield node, Choice(Split(features[copy], float(gains[index]), level_index=level), yes_sums[:, index])
-
-    def _best_columns(self, yes_sums: np.ndarray, number: int, levels: np.ndarray) -> list[tuple[int, int, float]]:
-        nodes = np.arange(yes_sums.shape[1])[:, None]
-        is_drawn = sampled_columns(np.array([number]), levels, self.column_keys[nodes], self.column_share[nodes])
-        gains = self._gains(yes_sums, nodes) * is_drawn
-        winners = zip(gains.argmax(axis=1).tolist(), gains.max(axis=1).tolist())
-        return [(node, column, gain) for node, (column, gain) in enumerate(winners) if gain > 0]
-
-    def _gains(self, yes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Compares the splits of all open nodes at once, and keeps the ``best`` allowed one of each.
+
+    Ties go to the feature offered first, then to sending missing numbers to the no side, then to the lower value.
+    """
+
+    def __init__(self, totals: np.ndarray, params: Sequence[BoostingParams]):
+        self.totals, self.best = totals, {}
+        self._best_gains = np.zeros(len(params))
+        self._limits = np.array([(p.l1_penalty, p.l2_penalty, p.min_child_weight, p.min_gain) for p in params]).T
+
+    def offer_thresholds(self, feature: str, runs: Runs) -> None:
+        """Try a cut halfway between each two values of a node, and one that sets its missing numbers apart."""
+        below, present = runs.running_sums()
+        missing = self.totals.take(runs.node, axis=1) - present
+        for missing_is_yes, yes_sums in enumerate([below, below + missing] if missing[1].any() else [below]):
+            for node, run, gain in self._improvements(runs.node, yes_sums):
+                split = Split(feature, gain, _point_above(runs, run), missing_is_yes=bool(missing_is_yes))
+                self.best[node] = Choice(split, yes_sums[:, run])
+
+    def offer_indicators(self, feature: str, runs: Runs) -> None:
+        yes_sums = np.stack([runs.gradient, runs.weight])
+        for node, run, gain in self._improvements(runs.node, yes_sums):
+            self.best[node] = Choice(Split(feature, gain, level_index=int(runs.low[run])), yes_sums[:, run])
+
+    def _improvements(self, nodes: np.ndarray, yes_sums: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The (node, run, gain) of each node's first best split, if that beats all earlier offers."""
+        gains = self._gains(nodes, yes_sums)
+        better = np.flatnonzero(gains > self._best_gains[nodes])
+        np.maximum.at(self._best_gains, nodes[better], gains[better])
+        winners = better[gains[better] == self._best_gains[nodes[better]]]
+        winners = winners[starts_run(nodes[winners])]
+        return zip(nodes[winners].tolist(), winners.tolist(), gains[winners].tolist())
+
+    def _gains(self, nodes: np.ndarray, yes: np.ndarray) -> np.ndarray:
         """The loss reduction of each split; 0 where the limits forbid it."""
+        total, (l1, l2, min_weight, min_gain) = self.totals.take(nodes, axis=1), self._limits.take(nodes, axis=1)
 
         def score(sums: np.ndarray) -> np.ndarray:
-            return np.maximum(np.abs(sums[0]) - self.l1[nodes], 0) ** 2 / (sums[1] + self.l2[nodes])
+            return np.maximum(np.abs(sums[0]) - l1, 0) ** 2 / (sums[1] + l2)
 
-        total = self.sums.totals[:, nodes]
         no = total - yes
         lighter = np.minimum(yes[1], no[1])
         with np.errstate(divide="ignore", invalid="ignore"):
-            gain = score(yes) + score(no) - score(total)
-            is_worthwhile = gain > self.min_gain[nodes] + NOISE * score(total)
-        return np.where(is_worthwhile & (lighter >= self.min_weight[nodes]) & (lighter > NOISE * total[1]), gain, 0)
+            unsplit = score(total)
+            gain = score(yes) + score(no) - unsplit
+            is_worthwhile = gain > min_gain + NOISE * unsplit
+        return np.where(is_worthwhile & (lighter >= min_weight) & (lighter > NOISE * total[1]), gain, 0)
+
+
+def _point_above(runs: Runs, run: int) -> float:
+    if run + 1 == len(runs.node) or runs.node[run + 1] != runs.node[run]:
+        return ABOVE_ALL
+    low, high = float(runs.high[run]), float(runs.low[run + 1])
+    middle = low / 2 + high / 2
+    return middle if middle > low else high

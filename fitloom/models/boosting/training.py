@@ -13,12 +13,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from fitloom.models.blocks import Blocks
-from fitloom.models.boosting.histograms import FinishedTree, Histograms, OpenTree, summarize, with_margins
+from fitloom.models.boosting.histograms import (
+    FinishedTree,
+    Histograms,
+    OpenTree,
+    in_column_sample,
+    summarize,
+    with_margins,
+)
 from fitloom.models.boosting.matrix import TrainingMatrix
 from fitloom.models.boosting.model import BoostedModel, predict_by_fold
-from fitloom.models.boosting.sampling import draw_key
 from fitloom.models.boosting.splits import Choice, SplitSearch, leaf
 from fitloom.models.boosting.trees import BoostingParams, Node, Router, Tree
+from fitloom.models.draws import draw_key
 from fitloom.operators.folds import FOLDS, NO_FOLD
 from fitloom.sources.outputs import Commits
 from fitloom.workspace import small_frame
@@ -123,13 +130,14 @@ class _GrowingTree:
         return OpenTree(
             self.number,
             self.output,
-            Router.of(self.nodes, fit.matrix.cuts),
+            Router.of(self.nodes, fit.matrix.features.names),
             self.first_open,
             fit.held_out,
             self.row_key,
             fit.params.row_share,
             self.column_key,
             fit.params.column_share,
+            fit.params.min_child_weight,
             wants_loss=fit.held_out != NO_FOLD and self.output == 0 and len(fit.errors) < fit.rounds_done,
         )
 
@@ -146,15 +154,17 @@ def _deepen(matrix: TrainingMatrix, blocks: Blocks, trees: list[_GrowingTree], n
     requests = [tree.request() for tree in trees]
     sums = blocks.aggregate(partial(summarize, matrix.layout, requests, newest), Histograms.merge)
     open_nodes = [(tree, node_id) for tree in trees for node_id in tree.open_nodes]
-    search = SplitSearch(sums, [tree.fit.params for tree, _ in open_nodes], [tree.column_key for tree, _ in open_nodes])
-    choices = search.best(matrix.layout, matrix.cuts)
+    search = SplitSearch(sums.totals, [tree.fit.params for tree, _ in open_nodes])
+    for feature, runs in sums.runs(matrix.layout).items():
+        offer = search.offer_thresholds if matrix.layout.is_numeric(feature) else search.offer_indicators
+        offer(matrix.features.names[feature], in_column_sample(matrix.layout, requests, feature, runs))
     for tree, request, losses in zip(trees, requests, sums.losses.tolist()):
         tree.first_open, tree.depth = len(tree.nodes), tree.depth + 1
         if request.wants_loss:
             error = matrix.layout.objective.error
             tree.fit.errors.append(tuple(error(loss / rows) if rows else None for loss, rows in losses))
     for index, (tree, node_id) in enumerate(open_nodes):
-        tree.settle(node_id, sums.totals[:, index], choices.get(index))
+        tree.settle(node_id, sums.totals[:, index], search.best.get(index))
 
 
 def boost(*runs: Fit | CrossValidation, after_round: Callable[[], None] = lambda: None) -> None:
@@ -168,7 +178,7 @@ def boost(*runs: Fit | CrossValidation, after_round: Callable[[], None] = lambda
         return {number: fit for number, (run, fit) in enumerate(fits) if id(run) in running}
 
     newest = [
-        FinishedTree(number, index % outputs, Router.of(tree, matrix.cuts))
+        FinishedTree(number, index % outputs, Router.of(tree, matrix.features.names))
         for number, fit in unfinished().items()
         for index, tree in enumerate(fit.trees)
     ]
@@ -187,7 +197,7 @@ def boost(*runs: Fit | CrossValidation, after_round: Callable[[], None] = lambda
                 _deepen(matrix, blocks, growing, newest)
             for tree in trees:
                 tree.fit.trees.append(tree.nodes)
-                newest.append(FinishedTree(tree.number, tree.output, Router.of(tree.nodes, matrix.cuts)))
+                newest.append(FinishedTree(tree.number, tree.output, Router.of(tree.nodes, matrix.features.names)))
             after_round()
 
 

@@ -1,15 +1,18 @@
 """Boosting parameters, trees, and how rows find their leaf."""
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+import math
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-# Rows are routed by integer codes: a number's bin from 1, or an indicator's level index from 1.
-# A missing number, and a level without an indicator, has this code.
-MISSING_CODE = 0
+# The split point that separates all numbers from the missing ones.
+ABOVE_ALL = sys.float_info.max
+
+# Near the root, testing all rows against each node is quicker than looking up each row's own node.
+SCANNED_RULES = 15
 
 
 @dataclass(frozen=True)
@@ -59,37 +62,50 @@ class Node:
 Tree = list[Node]
 
 
+def as_values(columns: Sequence) -> np.ndarray:
+    """Features as trees read them: doubles below ``ABOVE_ALL``, and NaN for a missing number or no indicator."""
+    return np.clip(np.array(columns, float), -ABOVE_ALL, math.nextafter(ABOVE_ALL, 0))
+
+
 class Router(NamedTuple):
-    """A tree restated over codes, as tasks apply it.
+    """A tree as tasks apply it to an array with one row per feature.
 
-    A rule (node, feature, low, high, yes child) sends the codes from low to high to the yes child.
+    A rule is (node, feature, is indicator, split point or level, missing is yes, yes child).
     """
 
-    rules: list[tuple[int, str, int, int, int]]
-    values: np.ndarray
+    rules: list[tuple[int, int, bool, float, bool, int]]
+    values: list[float]
 
     @classmethod
-    def of(cls, tree: Tree, cuts: Mapping[str, Sequence[float]]) -> "Router":
+    def of(cls, tree: Tree, features: Sequence[str]) -> "Router":
         rules = []
         for index, node in enumerate(tree):
-            if (split := node.split) is None:
-                continue
-            if split.level_index is None:
-                low = MISSING_CODE if split.missing_is_yes else 1
-                high = bisect_left(cuts[split.feature], split.split_point) + 1
-            else:
-                low = high = split.level_index
-            rules.append((index, split.feature, low, high, node.yes_child))
-        return cls(rules, np.array([node.value for node in tree]))
-
-    def leaves(self, codes: Mapping[str, np.ndarray], size: int) -> np.ndarray:
+            if split := node.split:
+                test = (False, split.split_point) if split.level_index is None else (True, float(split.level_index))
+                rules.append((index, features.index(split.feature), *test, split.missing_is_yes, node.yes_child))
+        return cls(rules, [node.value for node in tree])
+
+    def leaves(self, values: np.ndarray) -> np.ndarray:
         """The id of the node where each row ends."""
-        nodes = np.zeros(size, np.min_scalar_type(len(self.values)))
-        for node, feature, low, high, yes_child in self.rules:
-            code = codes[feature]
-            is_no = code != low if low == high else (code < low) | (code > high)
-            nodes += (nodes == node) * (is_no + nodes.dtype.type(yes_child - node))
+        nodes = np.zeros(values.shape[1], np.uint8)
+        for node, feature, is_indicator, point, missing_is_yes, yes_child in self.rules[:SCANNED_RULES]:
+            x = values[feature]
+            is_no = x != point if is_indicator else x >= point if missing_is_yes else ~(x < point)
+            nodes += (nodes == node) * (is_no + np.uint8(yes_child - node))
+        return self._descend(values, nodes.astype(np.intp)) if len(self.rules) > SCANNED_RULES else nodes
+
+    def _descend(self, values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move all rows down a level at a time, each by the rule of its own node."""
+        inner, feature, is_indicator, point, missing_is_yes, yes_child = map(np.array, zip(*self.rules))
+        rule_of = np.full(len(self.values), -1)
+        rule_of[inner] = np.arange(len(inner))
+        rows = np.arange(len(nodes))
+        while len(rows := rows[rule_of[nodes[rows]] >= 0]):
+            rule = rule_of[nodes[rows]]
+            x = values[feature[rule], rows]
+            is_yes = np.where(is_indicator[rule], x == point[rule], x < point[rule])
+            nodes[rows] = yes_child[rule] + ~(is_yes | (np.isnan(x) & missing_is_yes[rule]))
         return nodes
 
-    def output(self, codes: Mapping[str, np.ndarray], size: int) -> np.ndarray:
-        return self.values.take(self.leaves(codes, size))
+    def output(self, values: np.ndarray) -> np.ndarray:
+        return np.take(self.values, self.leaves(values))

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ from fitloom.models.boosting import (
     fit_resumably,
     training,
 )
-from fitloom.models.boosting.candidates import CANDIDATE, Candidates
+from fitloom.models.boosting import matrix as matrix_module
+from fitloom.models.boosting.candidates import Candidates, Runs
+from fitloom.models.boosting.splits import SplitSearch
 from tests.support import fetch
 
 FEATURES = Features(numeric=("a", "b"), indicators={"narrow": 4, "wide": 900, "wider": 5000})
@@ -77,11 +79,14 @@ def _plain_tree(splits, gradient, weight, reaches, params: BoostingParams, depth
     def score(members):
         return shrunk(members @ gradient) ** 2 / np.maximum(members @ weight + params.l2_penalty, 1e-300)
 
+    as_leaf = reaches * -params.learning_rate * shrunk(reaches @ gradient) / (reaches @ weight + params.l2_penalty)
+    if depth == params.max_depth:
+        return as_leaf
     yes, no = splits & reaches, ~splits & reaches
     is_allowed = np.minimum(yes @ weight, no @ weight) >= params.min_child_weight
     gains = (score(yes) + score(no) - score(reaches)) * is_allowed
-    if depth == params.max_depth or gains.max() <= params.min_gain + 1e-9:
-        return reaches * -params.learning_rate * shrunk(reaches @ gradient) / (reaches @ weight + params.l2_penalty)
+    if gains.max() <= params.min_gain + 1e-9:
+        return as_leaf
     return sum(_plain_tree(splits, gradient, weight, side[gains.argmax()], params, depth + 1) for side in (yes, no))
 
 
@@ -110,15 +115,66 @@ def _predictions(spark, rows: pd.DataFrame, prediction) -> np.ndarray:
         ("number", SquaredError(), replace(PARAMS, l1_penalty=4.0, min_child_weight=15.0, min_gain=60.0)),
         ("flag", Logistic(), replace(PARAMS, l2_penalty=0.0, max_depth=4)),
         ("kind", Softmax(3), replace(PARAMS, max_depth=2)),
+        ("number", SquaredError(), replace(PARAMS, rounds=2, max_depth=7, min_child_weight=8.0)),
     ],
 )
 def test_predictions_equal_exhaustive_search(spark, rows, monkeypatch, label, objective, params):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 400)
+    monkeypatch.setattr(matrix_module, "DENSE_VALUES", 40)
     with TrainingMatrix(spark.createDataFrame(rows), "id", label, FEATURES, objective) as matrix:
         model = fit_boosted(matrix, params)
     assert _predictions(spark, rows, model.predict()) == pytest.approx(_plain_boosting(rows, label, params), abs=1e-5)
 
 
+def test_every_threshold_among_thousands_of_values_is_tried(spark, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 1500)
+    draw, many = np.random.default_rng(1), pd.concat([rows] * 4, ignore_index=True)
+    many = many.assign(id=many.index, b=np.where(draw.random(len(many)) < 0.1, np.nan, draw.normal(size=len(many))))
+    many["number"] += 8 * np.sin(3 * many.b.fillna(0.5))
+    params = replace(PARAMS, rounds=1, max_depth=2, min_child_weight=30.0)
+    with TrainingMatrix(spark.createDataFrame(many), "id", "number", FEATURES, SquaredError()) as matrix:
+        model = fit_boosted(matrix, params)
+    assert many.b.nunique() > 5000 and model.trees[0][0].split.feature == "b"
+    expected = _plain_boosting(many, "number", params)
+    assert _predictions(spark, many, model.predict()) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize(("x", "point"), [("id", 19_989.5), ("1 + id * 1e-12", 1 + 19_989.5e-12)])
+def test_a_step_in_the_last_rows_is_found_however_close_the_values_are(spark, x, point):
+    rows = spark.range(20_000).selectExpr("id", f"{x} as x", "if(id >= 19990, 1000, 0) as y")
+    with TrainingMatrix(rows, "id", "y", Features(numeric=("x",)), SquaredError()) as matrix:
+        model = fit_boosted(matrix, BoostingParams(rounds=1, max_depth=1, learning_rate=1.0, l2_penalty=0.0))
+    assert model.trees[0][0].split.split_point == pytest.approx(point, rel=1e-15, abs=0)
+    assert rows.agg(F.max(F.abs(model.predict() - F.col("y")))).first()[0] < 1e-4
+
+
+def test_levels_too_light_to_split_on_do_not_hide_the_best_allowed_one(spark):
+    outcomes = dict.fromkeys(range(1, 301), (3, 3)) | {100: (3, 0), 150: (3, 1), 200: (52, 48)}
+    pairs = [(level, place < true) for level, (true, false) in outcomes.items() for place in range(true + false)]
+    rows = spark.createDataFrame(pd.DataFrame(pairs, columns=["level", "y"]).reset_index())
+    with TrainingMatrix(rows, "index", "y", Features(indicators={"level": 5000}), Logistic()) as matrix:
+        (tree,) = fit_boosted(matrix, replace(PARAMS, rounds=1, max_depth=1, l2_penalty=0.0)).trees
+    assert matrix.layout.wide and tree[0].split.level_index == 150
+
+
+def test_histograms_and_sorted_copies_give_equal_trees_on_long_tails(spark, monkeypatch):
+    draw, size = np.random.default_rng(2), 4000
+    level, count = np.minimum(draw.zipf(1.3, size), 900), np.minimum(draw.zipf(1.2, size), 900)
+    chance = 0.7 * draw.random(901)[level] + 0.3 * (count > 4)
+    table = pd.DataFrame({"level": level, "count": np.where(count == 2, np.nan, count), "y": draw.random(size) < chance})
+    params = replace(SAMPLED, rounds=3, max_depth=8, l2_penalty=0.0)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 1500)
+
+    def trees(dense_values: int):
+        monkeypatch.setattr(matrix_module, "DENSE_VALUES", dense_values)
+        rows, features = spark.createDataFrame(table.reset_index()), Features(("count",), {"level": 900})
+        with TrainingMatrix(rows, "index", "y", features, Logistic()) as matrix:
+            assert len(matrix.layout.wide) == (0 if dense_values else 2)
+            return fit_boosted(matrix, params).trees
+
+    assert trees(0) == trees(1000)
+
+
 def test_the_model_depends_on_neither_row_order_nor_blocks(spark_at_scale, rows, matrix, monkeypatch):
     expected = fit_boosted(matrix, replace(SAMPLED, rounds=3))
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 300)
@@ -136,6 +192,15 @@ def test_sampling_takes_its_share_of_a_hot_group_every_round(spark):
     assert len(set(covers)) > 1
 
 
+def test_equal_rows_are_drawn_independently(spark):
+    rows = spark.range(400).selectExpr("id", "0 as x", "1 as y")
+    with TrainingMatrix(rows, "id", "y", Features(numeric=("x",)), SquaredError()) as matrix:
+        trees = fit_boosted(matrix, replace(PARAMS, rounds=60, max_depth=1, row_share=0.5)).trees
+    covers = np.array([tree[0].cover for tree in trees])
+    assert covers.mean() == pytest.approx(400 * 0.5, abs=4)
+    assert covers.std() == pytest.approx((400 * 0.5 * 0.5) ** 0.5, rel=0.3)
+
+
 def test_cross_validation_reports_the_errors_of_its_held_out_predictions(spark, rows, matrix):
     params = replace(PARAMS, rounds=60, learning_rate=1.0)
     validation, final = CrossValidation(matrix, params, patience=2, folds=(1, 2, 3)), Fit(matrix, PARAMS)
@@ -206,17 +271,33 @@ def test_training_without_labels_fails(spark):
         TrainingMatrix(spark.range(3).selectExpr("id", "double(null) as y"), "id", "y", Features(("id",)), Logistic())
 
 
+@settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.tuples(st.integers(-9, 9), st.integers(1, 6)), min_size=1, max_size=40),
-    st.integers(-300, 300),
-    st.integers(0, 50),
+    st.lists(st.tuples(st.booleans(), st.integers(-9, 9), st.integers(1, 12)), min_size=1, max_size=60),
+    st.integers(1, 4),
+    st.booleans(),
+    st.tuples(st.integers(-30, 30), st.integers(0, 3)),
+    st.sampled_from([0.0, 0.5, 1.0, 2.5]),
+    st.sampled_from([0.0, 1.0]),
 )
-def test_pruning_keeps_a_best_indicator_for_any_node_totals(sums, total_gradient, other_weight):
-    entries = np.array([(0, 0, level, *pair) for level, pair in enumerate(sums, 1)], CANDIDATE)
-    total_weight = entries["weight"].sum() + other_weight
-
-    def best_score(some: np.ndarray) -> float:
-        gradient, weight = some["gradient"], some["weight"]
-        return (gradient**2 / (weight + 1) + (total_gradient - gradient) ** 2 / (total_weight - weight + 1)).max()
-
-    assert best_score(Candidates(entries, (0, 0), (0, 99)).pruned().entries) == pytest.approx(best_score(entries))
+def test_pruning_keeps_the_best_allowed_split(cells, block_count, is_numeric, missing, min_weight, l2_penalty):
+    is_new_value, gradient, quarters = np.array(cells, float).T
+    runs = Runs(np.zeros(len(cells), int), *[np.cumsum(is_new_value) + 1] * 2, gradient, quarters / 4)
+    totals = np.array([[gradient.sum() + missing[0] * missing[1]], [runs.weight.sum() + missing[1]]])
+
+    def best(some: Runs) -> list:
+        search = SplitSearch(totals, [replace(PARAMS, min_child_weight=min_weight, l2_penalty=l2_penalty)])
+        (search.offer_thresholds if is_numeric else search.offer_indicators)("x", some)
+        return [choice.split for choice in search.best.values()]
+
+    in_blocks = [Runs.joined([runs.take(part)]) for part in np.array_split(np.arange(len(cells)), block_count)]
+    pruned = Candidates.merge([Candidates(part, is_numeric, np.array([min_weight])).pruned() for part in in_blocks])
+    assert best(pruned.runs) == best(Runs.joined([runs]))
+
+
+@pytest.mark.parametrize("is_numeric", [False, True])
+def test_few_of_very_many_candidates_leave_a_block(is_numeric):
+    draw, size = np.random.default_rng(3), 200_000
+    values = np.arange(1.0, size + 1)
+    runs = Runs(np.zeros(size, int), values, values, draw.normal(size=size), draw.integers(1, 40, size) / 4)
+    assert len(Candidates(runs, is_numeric, np.ones(1)).pruned().runs.node) < 100
