@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import constant, top_label
 from fitloom.operators.folds import NO_FOLD
-from fitloom.operators.levels import MAX_LISTED_LEVELS
+from fitloom.operators.levels import collect_levels
 from fitloom.operators.lookup import Lookup
-from fitloom.workspace import collect_at_most, small_frame
+from fitloom.workspace import small_frame
 
 # Posteriors within this relative distance of each other differ only by rounding, and tie.
 TIE_TOLERANCE = 1e-10
@@ -47,7 +47,8 @@ class BernoulliBayes:
             .groupBy("term")
             .agg(F.collect_list(F.struct(*sizes.columns)).alias("counts"))
         )
-        return cls(collect_at_most(sizes, MAX_LISTED_LEVELS, "pairs of fold and category"), terms)
+        per_category = sizes.groupBy("category").agg(F.collect_list(F.struct(*sizes.columns)).alias("folds"))
+        return cls([size for row in collect_levels(per_category, "category") for size in row.folds], terms)
 
     def save(self, path: str) -> None:
         small_frame(self.terms.sparkSession, self.sizes, COUNT_SCHEMA).write.parquet(f"{path}/categories")

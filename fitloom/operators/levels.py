@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.codes import MISSING_LEVEL, ordinal_code
@@ -17,7 +17,8 @@ from fitloom.workspace import collect_at_most
 OTHER_LEVEL = "Other_Val"
 
 # Levels that become columns, array elements or classes cannot be arbitrarily many.
-MAX_LISTED_LEVELS = 10_000
+LISTED_LEVELS_SETTING = "spark.fitloom.listedLevels"
+DEFAULT_LISTED_LEVELS = 10_000
 
 
 def melt(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), value: str = "level") -> DataFrame:
@@ -27,8 +28,13 @@ def melt(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), value
 
 def sorted_levels(df: DataFrame, column: str) -> list:
     """The distinct non-null values of a column with few of them, in code point order."""
-    levels = df.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_at_most(levels, MAX_LISTED_LEVELS, f"values of {column}"))
+    return sorted(row[0] for row in collect_levels(df.select(column).dropna().distinct(), column))
+
+
+def collect_levels(levels: DataFrame, column: str) -> list[Row]:
+    """A table with one row per level of a column; fails if there are more than the session allows."""
+    limit = int(levels.sparkSession.conf.get(LISTED_LEVELS_SETTING, str(DEFAULT_LISTED_LEVELS)))
+    return collect_at_most(levels, limit, f"values of {column}; {LISTED_LEVELS_SETTING} raises the limit")
 
 
 def feature_lookup(levels: Lookup, feature: str, *values: Column | str) -> Lookup:

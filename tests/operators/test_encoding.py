@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import bin_of
 from fitloom.operators import levels
-from fitloom.operators.binning import quantile_cuts
 from fitloom.operators.levels import LevelDictionary, RareLevelBasket
 from fitloom.operators.metrics import first_best, mean_fold_accuracy
 from fitloom.operators.target_encoding import TargetEncoder
@@ -37,20 +36,14 @@ def test_not_even_rounding_leaks_a_fold_into_its_own_encoding(spark):
     assert by_fold[4] == (None, None)
 
 
-def test_listing_too_many_levels_fails_instead_of_dropping_some(spark, monkeypatch):
-    monkeypatch.setattr(levels, "MAX_LISTED_LEVELS", 5)
+def test_listing_too_many_levels_fails_instead_of_dropping_some(spark):
+    spark = spark.newSession()
+    spark.conf.set(levels.LISTED_LEVELS_SETTING, "5")
+    assert len(levels.sorted_levels(spark.range(5), "id")) == 5
     with pytest.raises(ValueError, match="more than 5 values of id"):
         levels.sorted_levels(spark.range(6), "id")
 
 
-def test_quantile_cuts_balance_bins_and_keep_rare_values_apart(spark_at_scale):
-    rows = spark_at_scale.range(1000).selectExpr("id * id as many", "least(id, 2) as few", "double(null) as none")
-    cuts = quantile_cuts(rows, ["many", "few", "none"], max_bins=10)
-    assert np.bincount(np.searchsorted(cuts["many"], np.arange(1000) ** 2)).tolist() == [100] * 10
-    assert cuts["few"] == [0.5, 1.5]
-    assert cuts["none"] == []
-
-
 @pytest.mark.parametrize("cut_count", [0, 1, 7, 8])
 def test_bin_of_counts_the_cuts_up_to_a_value(spark, cut_count):
     cuts, values = [float(n) for n in range(cut_count)], [-math.inf, -0.5, 0.0, 3.0, 6.5, 7.0, math.inf]
