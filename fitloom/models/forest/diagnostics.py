@@ -13,17 +13,16 @@ from fitloom.functions.vectors import constant
 from fitloom.models.forest.model import Forest
 from fitloom.models.forest.spec import ForestSpec
 from fitloom.models.forest.subtrees import LEAF, LEVEL_BITS, Subtree, feature_matrix
+from fitloom.operators.cogroup import spread
 from fitloom.operators.lookup import lookup
 from fitloom.operators.metrics import hit_ratio
 from fitloom.operators.ordering import with_position
-from fitloom.operators.salting import task_rows
 from fitloom.workspace import materialize
 
-_UNSHUFFLED = -1
-
+# Features are shuffled within random rings of about this many training rows.
+RING_ROWS = 1000
 
-def _out_of_bag(forest: Forest) -> DataFrame:
-    return forest.spec.per_tree(forest.training).where(forest.spec.times_drawn() == 0)
+_UNSHUFFLED = -1
 
 
 def _feature_name(spec: ForestSpec, number: Column) -> Column:
@@ -35,10 +34,11 @@ def out_of_bag_confusion(forest: Forest) -> DataFrame:
 
     A training row is predicted true if most of the trees whose sample lacks it vote so.
     """
-    row_id, label = forest.spec.row_id, forest.spec.label
-    votes = forest.votes(_out_of_bag(forest), [row_id, label], forest.training_rows)
-    ballots = votes.unionByName(forest.training.select(row_id, label), allowMissingColumns=True)
-    per_row = ballots.groupBy(row_id, label).agg((2 * F.count_if("vote") > F.count("vote")).alias("predicted"))
+    spec, label = forest.spec, forest.spec.label
+    voted = forest.with_tally(forest.training, "collect_list(if(vote, tree, null))", "_true_trees")
+    all_trees = F.sequence(F.lit(1), F.lit(spec.trees))
+    true_votes, votes = (F.size(F.filter(trees, spec.is_out_of_bag)) for trees in ("_true_trees", all_trees))
+    per_row = voted.select(label, (2 * true_votes > votes).alias("predicted"))
 
     def cell(truth: bool, predicted: bool) -> Column:
         in_class = F.col(label) == truth
@@ -77,11 +77,16 @@ def permutation_importance(forest: Forest) -> DataFrame:
     error, unless that is 0.
     """
     spec = forest.spec
-    variants = _shuffled_variants(forest).groupBy("tree", "variant", spec.label, *spec.features).count()
-    keep = ["tree", "variant", spec.label, "count"]
-    votes = forest.votes(variants, keep, forest.training_rows * (len(spec.features) + 1))
-    hits = F.sum(F.when(F.col("vote") == F.col(spec.label), F.col("count")).otherwise(0))
-    accuracies = votes.groupBy("tree", "variant").agg((hits / F.sum("count")).alias("accuracy"))
+
+    def count_hits(part: pa.Table, subtree: Subtree, path: str) -> pa.Table:
+        is_hit = subtree.votes(feature_matrix(part, spec)) == part[spec.label].to_numpy()
+        variants = part.select(["tree", "variant"]).append_column("hit", [is_hit]).group_by(["tree", "variant"], False)
+        return variants.aggregate([("hit", "sum"), ("hit", "count")]).rename_columns(schema.names)
+
+    schema = StructType.fromDDL("tree int, variant int, hits bigint, rows bigint")
+    variants_per_tree = math.ceil(forest.training_rows / math.e) * (len(spec.features) + 1)
+    hits = forest.in_subtrees(_shuffled_variants(forest), count_hits, schema, variants_per_tree)
+    accuracies = hits.groupBy("tree", "variant").agg((F.sum("hits") / F.sum("rows")).alias("accuracy"))
     unshuffled = F.first("accuracy").over(Window.partitionBy("tree").orderBy("variant"))
     mean, standard_error = F.avg("decrease"), F.stddev_pop("decrease") / F.sqrt(F.count("*"))
     return (
@@ -98,21 +103,24 @@ def permutation_importance(forest: Forest) -> DataFrame:
 def _shuffled_variants(forest: Forest) -> DataFrame:
     """Each out-of-bag row as it is, and once per feature with that feature taken from another such row.
 
-    A tree's rows are dealt at random into rings of bounded size, and each row takes from the next
-    one in its ring. That is a random permutation which no single task has to hold.
+    The rows are shuffled once, into random rings. Each tree orders its rows of a ring in its own way,
+    and each row takes from the next one. That is a random permutation which no single task has to hold.
     """
-    spec = forest.spec
-    draw = F.xxhash64(F.lit("ring"), F.lit(spec.seed), spec.row_id, "tree")
-    rings = math.ceil(forest.training_rows / task_rows(forest.training.sparkSession))
-    ring = Window.partitionBy("tree", F.pmod(draw, F.lit(rings))).orderBy(draw, spec.row_id)
-    own = F.struct(*spec.features)
-    rows = _out_of_bag(forest).withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
-    rows = rows.withColumn("variant", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(spec.features) - 1))))
-    return rows.withColumns(
-        {
-            name: F.when(F.col("variant") == number, F.col("_donor")[name]).otherwise(F.col(name))
-            for number, name in enumerate(spec.features)
-        }
+    spec, count = forest.spec, forest.training_rows
+    own_ring = F.pmod(F.xxhash64(F.lit("ring"), F.lit(spec.seed), spec.row_id), F.lit(math.ceil(count / RING_ROWS)))
+    in_rings = spread(forest.training.withColumn("_ring", own_ring), ["_ring"], count * spec.trees)
+    draw = F.xxhash64(F.lit("place"), F.lit(spec.seed), spec.row_id, "tree")
+    ring, own = Window.partitionBy("_ring", "tree").orderBy(draw, spec.row_id), F.struct(*spec.features)
+    features = [
+        F.when(F.col("variant") == number, F.col("_donor")[name]).otherwise(F.col(name)).alias(name)
+        for number, name in enumerate(spec.features)
+    ]
+    return (
+        spec.per_tree(in_rings)
+        .where(spec.is_out_of_bag(F.col("tree")))
+        .withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
+        .withColumn("variant", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(spec.features) - 1))))
+        .select("tree", "variant", spec.label, *features)
     )
 
 
@@ -172,11 +180,11 @@ def _tree_visits(forest: Forest, tree: int) -> DataFrame:
     """The training ``rows`` and ``positives`` that reach each node."""
     spec = forest.spec
 
-    def count_visits(part: pa.Table, subtree: Subtree) -> pa.Table:
+    def count_visits(part: pa.Table, subtree: Subtree, path: str) -> pa.Table:
         rows, nodes = map(np.concatenate, zip(*subtree.descend(feature_matrix(part, spec))))
         sums = {name: np.bincount(nodes, part[name].to_numpy()[rows]) for name in ("rows", "positives")}
         places = np.arange(nodes.max() + 1)
-        return pa.table({"path": pa.repeat(part["path"][0], len(places)), "place": places, **sums})
+        return pa.table({"path": pa.repeat(path, len(places)), "place": places, **sums})
 
     cases = forest.training.groupBy(*spec.features).agg(
         F.lit(tree).alias("tree"), F.count("*").alias("rows"), F.count_if(spec.label).alias("positives")

@@ -1,11 +1,13 @@
-"""Fitting a forest and letting it vote."""
+"""Fitting a forest, letting it vote, and storing it."""
 
+import json
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,89 +15,158 @@ from fitloom.models.forest.spec import NODE, ForestSpec
 from fitloom.models.forest.subtrees import LEAF, SUBTREE_SCHEMA, Subtree, feature_matrix, grow_subtree
 from fitloom.models.forest.trunk import TrunkLevel, descend_trunk, grow_trunk
 from fitloom.operators.cogroup import cogroup_in_parts, spread
-from fitloom.operators.lookup import lookup
-from fitloom.workspace import materialize, materialize_and_measure, ship_package
+from fitloom.operators.lookup import Lookup, lookup
+from fitloom.operators.packing import by_key, packed, unpacked
+from fitloom.operators.salting import salt_crowded_keys
+from fitloom.workspace import concurrently, materialize, materialize_and_measure
 
-# Sampled rows with equal features are merged if that leaves less than this share of them.
+# Rows with equal features are merged if that leaves less than this share of them. The trees are the same either way.
 WORTH_MERGING = 0.8
 
+# The subtrees that some consecutive trees have at one path. Rows travel once per bundle, not once per tree.
+BUNDLE = ("tree_group", "path")
+
 
 @dataclass(frozen=True)
 class Forest:
-    """The trunk levels, and one row of ``subtrees`` for every path that leaves the trunk."""
+    """The trunk levels, and one row of ``subtrees`` for every path that leaves the trunk.
+
+    A loaded forest can vote, but has no ``training`` rows for out-of-bag diagnostics.
+    """
 
     spec: ForestSpec
     trunk: list[TrunkLevel]
     subtrees: DataFrame
-    training: DataFrame
+    training: DataFrame | None
     training_rows: int
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: ForestSpec) -> "Forest":
         """Grow the forest on the rows that have a label."""
-        ship_package(rows.sparkSession)
         labelled = rows.where(F.col(spec.label).isNotNull()).select(spec.row_id, spec.label, *spec.features)
         training, (count, distinct) = materialize_and_measure(
             labelled, F.count("*"), F.approx_count_distinct(F.xxhash64(*spec.features))
         )
-        if count == 0:
+        if not count:
             raise ValueError("There are no labelled rows to train on.")
-        training = materialize(spread(training, [spec.row_id], count * spec.trees))
-        trunk, remaining = grow_trunk(_samples(training, spec, merge=distinct < WORTH_MERGING * count), spec)
+        draw = _merged_samples if distinct < WORTH_MERGING * count else _samples
+        trunk, remaining = grow_trunk(draw(training, spec, count), spec)
 
-        def grow(sample: pa.Table) -> pa.Table:
-            return grow_subtree(spec, sample)
+        def grow(batches: pa.Table) -> pa.Table:
+            path, samples = batches["path"][0].as_py(), by_key(unpacked(batches), ["tree"])
+            return pa.concat_tables(grow_subtree(spec, tree, path, sample) for (tree,), sample in samples)
 
-        grown = spread(remaining, NODE, count * spec.trees).groupBy(*NODE).applyInArrow(grow, SUBTREE_SCHEMA)
+        bundles = spread(packed(_in_bundles(remaining, spec, count), BUNDLE), BUNDLE, count * spec.trees)
+        grown = bundles.groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA)
         subtrees = reduce(DataFrame.unionByName, map(_leaves_as_subtrees, trunk), grown)
         return cls(spec, trunk, materialize(subtrees), training, count)
 
+    def save(self, folder: str) -> None:
+        """Store trunk and subtrees as tables; the settings travel as metadata of the subtrees' ``tree`` column."""
+        settings = {"spec": asdict(self.spec), "trunk_depth": len(self.trunk), "training_rows": self.training_rows}
+        tables = {"subtrees": self.subtrees.withMetadata("tree", {"forest": json.dumps(settings)})}
+        for depth, level in enumerate(self.trunk):
+            tables |= {f"nodes/{depth}": level.nodes.table, f"left_levels/{depth}": level.left_levels.table}
+        writes = (partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items())
+        concurrently(self.subtrees.sparkSession, *writes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        subtrees = spark.read.parquet(f"{folder}/subtrees")
+        settings = json.loads(subtrees.schema["tree"].metadata["forest"])
+        spec = {name: tuple(value) if isinstance(value, list) else value for name, value in settings["spec"].items()}
+        trunk = [
+            TrunkLevel(*(Lookup.of(spark.read.parquet(f"{folder}/{name}/{depth}")) for name in ("nodes", "left_levels")))
+            for depth in range(settings["trunk_depth"])
+        ]
+        return cls(ForestSpec(**spec), trunk, subtrees, None, settings["training_rows"])
+
     def in_subtrees(
         self,
         rows: DataFrame,
-        apply: Callable[[pa.Table, Subtree], pa.Table],
+        apply: Callable[[pa.Table, Subtree, str], pa.Table],
         schema: StructType,
         rows_per_tree: int,
     ) -> DataFrame:
-        """Lead rows through the trunk of their ``tree`` and call ``apply`` with the subtree they reach."""
+        """Lead rows through the trunk of their ``tree`` and call ``apply`` with the subtree they reach and its path."""
+
+        def apply_to_bundle(batches: pa.Table, subtrees: pa.Table) -> pa.Table:
+            places = {tree: place for place, tree in enumerate(subtrees["tree"].to_pylist())}
+            return pa.concat_tables(
+                apply(own, Subtree.of(subtrees, places[tree]), batches["path"][0].as_py())
+                for (tree,), own in by_key(unpacked(batches), ["tree"])
+            )
+
+        spec, bundled = self.spec, partial(_in_bundles, spec=self.spec, training_rows=self.training_rows)
+        trees = _trees_per_bundle(rows.sparkSession, spec, self.training_rows)
         return cogroup_in_parts(
-            descend_trunk(rows, self.trunk, self.spec),
-            self.subtrees,
-            NODE,
-            lambda part, subtree: apply(part, Subtree.of(subtree)),
+            packed(bundled(descend_trunk(rows, self.trunk, spec)), BUNDLE),
+            bundled(self.subtrees.withColumn("gain", F.slice("gain", 1, 0))),
+            BUNDLE,
+            apply_to_bundle,
             schema,
-            rows_per_key=rows_per_tree,
-            work_rows=rows_per_tree * self.spec.trees,
+            rows_per_key=rows_per_tree * trees,
+            work_rows=rows_per_tree * spec.trees,
+            row_size="rows",
         )
 
     def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int) -> DataFrame:
         """The ``keep`` columns of rows that name a ``tree``, with that tree's ``vote``."""
         spec = self.spec
 
-        def vote(part: pa.Table, subtree: Subtree) -> pa.Table:
+        def vote(part: pa.Table, subtree: Subtree, path: str) -> pa.Table:
             return part.select(keep).append_column("vote", pa.array(subtree.votes(feature_matrix(part, spec))))
 
         schema = StructType([rows.schema[name] for name in keep]).add("vote", "boolean")
         return self.in_subtrees(rows, vote, schema, rows_per_tree)
 
     def with_vote_share(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the share of trees that vote true; null where a feature is null. Equal rows are scored once."""
+        """Add the share of trees that vote true; null where a feature is null."""
+        return self.with_tally(rows, f"count_if(vote) / {self.spec.trees}", name)
+
+    def with_tally(self, rows: DataFrame, aggregate: str, name: str) -> DataFrame:
+        """Add a SQL aggregate over each ``tree`` and its ``vote``. Equal rows are scored once."""
         features = self.spec.features
         numbered = rows.select(*features).dropna().distinct().withColumn("_case", F.monotonically_increasing_id())
         cases, (count,) = materialize_and_measure(numbered, F.count("*"))
-        votes = self.votes(self.spec.per_tree(spread(cases, ["_case"], count * self.spec.trees)), ["_case"], count)
-        shares = votes.groupBy("_case").agg((F.count_if("vote") / self.spec.trees).alias(name))
-        return lookup(rows, cases.join(shares, "_case").drop("_case"), features)
+        ballots = self.spec.per_tree(spread(cases, ["_case"], count * self.spec.trees))
+        tallies = self.votes(ballots, ["_case", "tree"], count).groupBy("_case").agg(F.expr(aggregate).alias(name))
+        return lookup(rows, cases.join(tallies, "_case").drop("_case"), features)
+
 
+def _trees_per_bundle(spark: SparkSession, spec: ForestSpec, training_rows: int) -> int:
+    """As many as fit a task together, while every core still gets several bundles."""
+    wanted = math.ceil(spec.trees / (3 * spark.sparkContext.defaultParallelism))
+    return max(min(spec.task_rows // training_rows, wanted), 1)
 
-def _samples(training: DataFrame, spec: ForestSpec, merge: bool) -> DataFrame:
-    """The bootstrap sample of every ``tree``, as features with a ``weight`` and its ``positives``."""
+
+def _in_bundles(rows: DataFrame, spec: ForestSpec, training_rows: int) -> DataFrame:
+    trees = _trees_per_bundle(rows.sparkSession, spec, training_rows)
+    return rows.withColumn("tree_group", F.expr(f"int((tree - 1) div {trees})"))
+
+
+def _drawn(training: DataFrame, spec: ForestSpec) -> DataFrame:
     drawn = spec.per_tree(training).withColumn("weight", spec.times_drawn().cast("double")).where("weight > 0")
     positives = F.when(F.col(spec.label), F.col("weight")).otherwise(0.0)
-    if merge:
-        sums = [F.sum("weight").alias("weight"), F.sum(positives).alias("positives")]
-        return materialize(drawn.groupBy("tree", *spec.features).agg(*sums))
-    return drawn.select("tree", *spec.features, "weight", positives.alias("positives"))
+    return drawn.withColumn("positives", positives)
+
+
+def _samples(training: DataFrame, spec: ForestSpec, count: int) -> DataFrame:
+    """The bootstrap sample of every ``tree``, as features with a ``weight`` and its ``positives``.
+
+    It is drawn anew wherever it is read, and never stored.
+    """
+    drawn = _drawn(materialize(spread(training, [spec.row_id], count * spec.trees)), spec)
+    return drawn.select(*spec.features, "tree", "weight", "positives")
+
+
+def _merged_samples(training: DataFrame, spec: ForestSpec, count: int) -> DataFrame:
+    """``_samples`` with equal rows added up. They meet before they are copied for the trees, so no copy is shuffled."""
+    salted, _, keys = salt_crowded_keys(training, training, spec.features)
+    sums = [F.sum(name).alias(name) for name in ("weight", "positives")]
+    per_tree = _drawn(spread(salted, keys, count * spec.trees), spec).groupBy(*keys, "tree").agg(*sums)
+    cases = per_tree.groupBy(*keys).agg(F.collect_list(F.struct("tree", "weight", "positives")).alias("draws"))
+    return materialize(cases).select(*spec.features, F.inline("draws"))
 
 
 def _leaves_as_subtrees(level: TrunkLevel) -> DataFrame:
@@ -104,7 +175,7 @@ def _leaves_as_subtrees(level: TrunkLevel) -> DataFrame:
         f"array({LEAF}) as feature",
         "array(double('NaN')) as split_point",
         "array(0) as left_child",
-        "array(if(2 * positives = weight, hash(tree, path) > 0, 2 * positives > weight)) as vote",
+        "array(2 * positives + (tree + length(path)) % 2 > weight) as vote",
         "array(0D) as gain",
         "cast(array() as array<bigint>) as left_levels",
     )

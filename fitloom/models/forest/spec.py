@@ -4,9 +4,12 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.draws import scramble
+
 # A node is addressed by its tree and its path from the root, such as "LRL".
 NODE = ("tree", "path")
 
@@ -21,7 +24,11 @@ class ForestSpec:
     """Features are null-free numbers; those named in ``unordered`` hold non-negative level codes.
 
     A node of at most ``node_size`` sampled rows is not split. ``task_rows`` only decides where the
-    work is done: a node with more distinct rows than that is split by Spark aggregations.
+    work is done: a node with more rows than that is split by Spark aggregations.
+
+    Wherever a node is split, the same rules hold. Its features are drawn from its key. The cut lies
+    halfway between two of its values. Ties go to the feature drawn first and then to the first cut.
+    A leaf with tied votes says true if tree number and depth add up to an odd number.
     """
 
     row_id: str
@@ -42,6 +49,18 @@ class ForestSpec:
     def unordered_numbers(self) -> list[int]:
         return [self.features.index(name) for name in self.unordered]
 
+    def node_key(self, tree: int, path: str) -> np.ndarray:
+        """The random key of a node, in an array of one. It depends only on seed, tree and path."""
+        key = scramble(np.array([tree]), np.uint64(self.seed))
+        for turn in path:
+            key = child_keys(key)[["LR".index(turn)]]
+        return key
+
+    def tried_features(self, keys: np.ndarray) -> np.ndarray:
+        """For each node, the numbers of the features that it tries, in the order drawn."""
+        draws = scramble(np.arange(len(self.features)), ~keys[:, None])
+        return draws.argsort(axis=1)[:, : self.features_per_split]
+
     def feature_value(self, number: str) -> Column:
         """The value of the feature that the column ``number`` selects, counting from 0."""
         cases = " ".join(f"when {index} then double(`{name}`)" for index, name in enumerate(self.features))
@@ -51,6 +70,10 @@ class ForestSpec:
         """Every row once for each ``tree``, counted from 1."""
         return rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
 
+    def is_out_of_bag(self, tree: Column) -> Column:
+        """Whether ``times_drawn`` is 0 for the given tree."""
+        return F.xxhash64(F.lit(self.seed), self.row_id, tree) < _POISSON_LIMITS[0]
+
     def times_drawn(self) -> Column:
         """How often a row is in its tree's bootstrap sample: a Poisson(1) number fixed by a hash."""
         draw = f"xxhash64({self.seed}, `{self.row_id}`, tree)"
@@ -58,6 +81,11 @@ class ForestSpec:
         return F.expr(f"case {cases} else {len(_POISSON_LIMITS)} end")
 
 
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of each node's left and right child, side by side."""
+    return scramble(np.array([1, 2]), keys[:, None]).ravel()
+
+
 def gini_decrease(left_positives, left_weight, positives, weight):
     """The fall in rows times Gini impurity at a split. Works on columns and on arrays alike."""
     right_positives, right_weight = positives - left_positives, weight - left_weight

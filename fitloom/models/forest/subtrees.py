@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fitloom.models.forest.spec import NODE, ForestSpec, gini_decrease
+from fitloom.models.forest.spec import ForestSpec, child_keys, gini_decrease
 
 LEAF = -1
 
@@ -33,8 +33,8 @@ class Subtree(NamedTuple):
     left_levels: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "Subtree":
-        return cls(*(table[name][0].values.to_numpy(zero_copy_only=False) for name in cls._fields))
+    def of(cls, table: pa.Table, row: int) -> "Subtree":
+        return cls(*(table[name][row].values.to_numpy(zero_copy_only=False) for name in cls._fields))
 
     def goes_right(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         points = self.split_point[nodes]
@@ -65,11 +65,9 @@ def feature_matrix(rows: pa.Table, spec: ForestSpec) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in spec.features], float)
 
 
-def grow_subtree(spec: ForestSpec, sample: pa.Table) -> pa.Table:
+def grow_subtree(spec: ForestSpec, tree: int, path: str, sample: pa.Table) -> pa.Table:
     """Grow one node's sampled rows out, a whole level at a time. The order of the rows does not matter."""
-    tree, path = (sample[name][0].as_py() for name in NODE)
-    grower = _Grower(spec, sample, np.random.default_rng([spec.seed, tree, *path.encode()]))
-    levels = []
+    grower, levels = _Grower(spec, tree, path, sample), []
     while grower.width:
         levels.append(grower.split_level())
     arrays = {name: np.concatenate(parts) for name, parts in zip(Subtree._fields, zip(*levels))}
@@ -94,8 +92,8 @@ class _Cuts(NamedTuple):
 class _Grower:
     """The search of ``trunk`` on arrays. ``rows`` stand at ``nodes``, counted within the current level."""
 
-    def __init__(self, spec: ForestSpec, sample: pa.Table, random: np.random.Generator):
-        self.spec, self.random = spec, random
+    def __init__(self, spec: ForestSpec, tree: int, path: str, sample: pa.Table):
+        self.spec, self.keys, self.tied_vote = spec, spec.node_key(tree, path), (tree + len(path)) % 2
         self.sums = [sample["positives"].to_numpy(), sample["weight"].to_numpy()]
         self.values, self.ranks = np.unique(feature_matrix(sample, spec), return_inverse=True)
         self.is_unordered = np.isin(spec.features, spec.unordered)
@@ -118,13 +116,14 @@ class _Grower:
         goes_left = (cuts.feature == feature[cuts.node]) & (np.arange(len(cuts.node)) <= best[cuts.node])
         listed = goes_left & self.is_unordered[cuts.feature]
         left_levels = ((self.first_id + cuts.node[listed]) << LEVEL_BITS) + cuts.value[listed].astype(np.int64)
-        vote = 2 * positives + self.random.choice([-0.5, 0.5], self.width) > weight
+        vote = 2 * positives + self.tied_vote > weight
 
         left_child = 2 * (np.cumsum(is_split) - 1)
         goes_on = is_split[self.nodes]
         self.nodes = left_child[self.nodes] + ~goes_left[cuts.of_rows].any(axis=0)
         self._keep_rows(goes_on)
         self.first_id, self.width = self.first_id + self.width, 2 * len(chosen)
+        self.keys, self.tied_vote = child_keys(self.keys[is_split]), 1 - self.tied_vote
         child_ids = (self.first_id + left_child).astype(np.int32)
         return Subtree(feature, split_point, child_ids, vote, gain, np.sort(left_levels))
 
@@ -134,14 +133,16 @@ class _Grower:
     def _cuts(self) -> _Cuts:
         """Sum the rows per trial, which is one feature tried at one node, and value."""
         tries, span = self.spec.features_per_split, len(self.values)
-        tried = self.random.random((self.width, len(self.spec.features))).argsort(axis=1)[:, :tries].ravel()
+        tried = self.spec.tried_features(self.keys).ravel()
         row_trials = self.nodes * tries + np.arange(tries)[:, None]
         keys, entries = np.unique(row_trials * span + self.ranks[tried[row_trials], self.rows], return_inverse=True)
         trial, rank = np.divmod(keys, span)
         positives, weight = (np.bincount(entries.ravel(), np.tile(column[self.rows], tries)) for column in self.sums)
 
         # Numbers are in order already; levels go left in the order of their share of positives.
-        order = np.argsort(2 * trial + self.is_unordered[tried[trial]] * positives / weight, kind="stable")
+        # Complex numbers sort by trial and then by share in one go.
+        order, levels = np.arange(len(trial)), np.flatnonzero(self.is_unordered[tried[trial]])
+        order[levels] = levels[np.argsort(trial[levels] + 1j * (positives[levels] / weight[levels]), kind="stable")]
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         running = (_running_totals(column[order], trial) for column in (positives, weight))

@@ -1,17 +1,18 @@
 """The upper levels of all trees, split by Spark aggregations and applied by joins."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.models.forest.spec import NODE, ForestSpec, gini_decrease
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_running_totals
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize, rewritten, ship_package
 
-LEVELS_PER_CHECKPOINT = 4
 _SUMS = ("weight", "positives", "rows")
 
 
@@ -45,8 +46,8 @@ class TrunkLevel:
 def descend_trunk(rows: DataFrame, trunk: Sequence[TrunkLevel], spec: ForestSpec) -> DataFrame:
     """Add the ``path`` at which each row leaves the trunk of its ``tree``."""
     rows = rows.withColumn("path", F.lit(""))
-    for depth, level in enumerate(trunk, 1):
-        rows = _cut_lineage_if_due(level.descend(rows, spec), depth)
+    for level in trunk:
+        rows = level.descend(rows, spec)
     return rows
 
 
@@ -56,12 +57,14 @@ def grow_trunk(samples: DataFrame, spec: ForestSpec) -> tuple[list[TrunkLevel],
     Returns the levels and the sampled rows of the nodes still to be grown, with their ``path``.
     """
     roots = samples.sparkSession.range(1, spec.trees + 1, numPartitions=1).selectExpr("int(id) as tree", "'' as path")
-    large = Lookup(_with_tried_features(roots, spec), is_small=True)
+    large = Lookup(materialize(_with_tried_features(roots, spec)), is_small=True)
     samples, trunk = samples.withColumn("path", F.lit("")), []
     while True:
         level, largest_child = _split(samples, large, spec)
+        if trunk:
+            level = TrunkLevel(*(replace(part, table=rewritten(part.table)) for part in (level.nodes, level.left_levels)))
         trunk.append(level)
-        samples = _cut_lineage_if_due(level.descend(samples, spec, drop_leaves=True), len(trunk))
+        samples = level.descend(samples, spec, drop_leaves=True)
         if largest_child <= spec.task_rows:
             return trunk, samples
         children = level.nodes.table.selectExpr(
@@ -70,14 +73,25 @@ def grow_trunk(samples: DataFrame, spec: ForestSpec) -> tuple[list[TrunkLevel],
         large = Lookup.of(_with_tried_features(children.where(f"rows > {spec.task_rows}").select(*NODE), spec))
 
 
-def _cut_lineage_if_due(rows: DataFrame, depth: int) -> DataFrame:
-    return rows if depth % LEVELS_PER_CHECKPOINT else materialize(rows)
+def _with_tried_features(nodes: DataFrame, spec: ForestSpec) -> DataFrame:
+    ship_package(nodes.sparkSession)
 
+    @F.arrow_udf("array<int>")
+    def tried_features(trees: pa.Array, paths: pa.Array) -> pa.Array:
+        keys = np.array(list(map(spec.node_key, trees.to_pylist(), paths.to_pylist())), np.uint64).ravel()
+        return pa.array(spec.tried_features(keys).tolist(), pa.list_(pa.int32()))
+
+    return nodes.withColumn("_tried", tried_features(*NODE))
 
-def _with_tried_features(nodes: DataFrame, spec: ForestSpec) -> DataFrame:
-    numbers = f"sequence(0, {len(spec.features) - 1})"
-    draws = f"transform({numbers}, n -> (xxhash64({spec.seed}, tree, path, n), n as number))"
-    return nodes.selectExpr("*", f"slice(sort_array({draws}).number, 1, {spec.features_per_split}) as _tried")
+
+def _best_cut(spec: ForestSpec, left_positives: Column, left_weight: Column) -> Column:
+    """An aggregate: the entry with the best of the cuts that leave these sums on the left."""
+    positives, weight = F.col("positives_total"), F.col("weight_total")
+    is_impure = (weight > spec.node_size) & (positives > 0) & (positives < weight)
+    earlier_first = F.struct(-F.col("_trial"), -F.col("place"), -F.col("value"))
+    gain = gini_decrease(left_positives, left_weight, positives, weight).alias("gain")
+    cut = F.struct(gain, earlier_first, "feature", "place", "value", F.col("rows_so_far").alias("left_rows"))
+    return F.max(F.when(is_impure & (left_weight > 0) & (left_weight < weight), cut))
 
 
 def _split(samples: DataFrame, large: Lookup, spec: ForestSpec) -> tuple[TrunkLevel, int]:
@@ -89,22 +103,23 @@ def _split(samples: DataFrame, large: Lookup, spec: ForestSpec) -> tuple[TrunkLe
     is_unordered = F.col("feature").isin(spec.unordered_numbers)
     per_value = (
         large.attach(samples, NODE)
-        .withColumn("feature", F.explode("_tried"))
-        .groupBy(*NODE, "feature", spec.feature_value("feature").alias("value"))
+        .select("*", F.posexplode("_tried").alias("_trial", "feature"))
+        .groupBy(*NODE, "_trial", "feature", spec.feature_value("feature").alias("value"))
         .agg(*map(F.expr, ("sum(weight) as weight", "sum(positives) as positives", "count(*) as rows")))
         .withColumn("place", F.when(is_unordered, F.expr("positives / weight")).otherwise(F.col("value")))
     )
     running = with_running_totals(per_value, ["place", "value"], _SUMS, by=[*NODE, "feature"])
-    gain = gini_decrease(*map(F.col, ("positives_so_far", "weight_so_far", "positives_total", "weight_total")))
-    may_split = F.expr(
-        f"rows_so_far < rows_total and weight_total > {spec.node_size} and positives_total not in (0, weight_total)"
-    )
-    split = F.struct(gain.alias("gain"), "feature", "place", "value", F.expr("rows_so_far as left_rows"))
+
+    # Seen from its two sides, the best cut gives the last value on its left and the first on its right.
+    last_on_left = _best_cut(spec, F.col("positives_so_far"), F.col("weight_so_far"))
+    first_on_right = _best_cut(spec, F.expr("positives_so_far - positives"), F.expr("weight_so_far - weight"))
+    middle = F.expr("if(value / 2 + next_value / 2 < next_value, value / 2 + next_value / 2, value)")
     nodes, (largest_child,) = Lookup.measured(
         running.groupBy(*NODE, *(F.expr(f"{name}_total as {name}") for name in _SUMS))
-        .agg(F.max(F.when(may_split, split)).alias("best"))
-        .select(*NODE, *_SUMS, "best.*")
-        .withColumn("split_point", F.when(~is_unordered, F.col("value"))),
+        .agg(last_on_left.alias("best"), first_on_right["value"].alias("next_value"))
+        .withColumns({name: F.col("best")[name] for name in ("gain", "feature", "place", "value", "left_rows")})
+        .withColumn("split_point", F.when(~is_unordered, middle))
+        .drop("best", "next_value"),
         F.expr("max(greatest(left_rows, rows - left_rows))"),
     )
     last_left = nodes.part(lambda table: table.selectExpr(*NODE, "feature as chosen", "(place, value) as last_left"))

@@ -30,17 +30,19 @@ def cogroup_in_parts(
     schema: StructType,
     rows_per_key: int,
     work_rows: int,
+    row_size: str = "1",
 ) -> DataFrame:
     """Call ``apply`` with some of a key's ``rows`` and all of its ``side``, until all rows are covered.
 
     Keys that only one input has are skipped. The caller keeps ``side`` small per key. ``rows`` may
     crowd on one key, up to ``rows_per_key``; if that is too many for a task they are counted, and a
-    crowded key is dealt into parts that each get a copy of its side. For ``work_rows`` see ``spread``.
+    crowded key is dealt into parts that each get a copy of its side. For ``work_rows`` see ``spread``,
+    for ``row_size`` see ``salt_crowded_keys``.
     """
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
     if rows_per_key > task_rows(rows.sparkSession):
-        rows, side, keys = salt_crowded_keys(rows, side, keys)
+        rows, side, keys = salt_crowded_keys(rows, side, keys, row_size)
 
     def apply_to_part(some_rows: pa.Table, whole_side: pa.Table) -> pa.Table:
         if not len(some_rows) or not len(whole_side):

@@ -20,15 +20,18 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def salt_crowded_keys(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def salt_crowded_keys(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], row_size: str = "1"
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each crowded key's ``rows`` into task-sized parts, and copy its ``side`` to all of them.
 
     Returns both tables and the keys on which to bring them together; those end with ``_salt`` if
     any key is crowded. The salt is a hash of the row, so a retried task deals alike.
+    ``row_size`` is SQL for the number of rows that one of ``rows`` stands for.
     """
     limit = task_rows(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(side.dtypes)[key]) for key in keys))
-    parts = rows.groupBy(key_hash.alias("_key")).agg(F.expr(f"int(ceil(count(*) / {limit})) as _parts"))
+    parts = rows.groupBy(key_hash.alias("_key")).agg(F.expr(f"int(ceil(sum({row_size}) / {limit})) as _parts"))
     most_crowded = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_SALTED_KEYS)
     crowded, (count,) = materialize_and_measure(most_crowded, F.count("*"))
     if count == 0:

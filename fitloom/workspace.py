@@ -66,6 +66,17 @@ def materialize_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFra
     return stored, list(map(observation.get.get, names))
 
 
+def rewritten(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, for loops that join their own results.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those, so after some turns
+    the estimate has millions of digits and planning stalls. A written table starts from its true size.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks. A package that runs from an archive is shipped already."""
     package = resources.files(__package__)

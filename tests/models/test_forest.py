@@ -15,6 +15,8 @@ from fitloom.models.forest import (
     permutation_importance,
     tree_table,
 )
+from fitloom.models.forest import model as forest_module
+from fitloom.operators.salting import TASK_ROWS_SETTING
 from tests.support import fetch
 
 FEATURES = ("colour", "size", "noise")
@@ -117,6 +119,39 @@ def test_vote_shares_follow_the_node_tables(spark, forest, trees):
     assert fetch(scored).sort_values("id").share.to_numpy() == pytest.approx(expected, nan_ok=True)
 
 
+def test_the_trees_do_not_depend_on_where_the_work_is_done(spark, rows, pool, monkeypatch):
+    spec, rows = replace(SPEC, trees=4, features_per_split=2, node_size=2), rows[180:380]
+    between_values = _rows(300).assign(size=lambda table: table["size"] + np.linspace(-0.1, 0.1, 300))
+
+    def shares(task_rows: int) -> list[float]:
+        forest = Forest.fit(spark.createDataFrame(rows), replace(spec, task_rows=task_rows))
+        scored = forest.with_vote_share(spark.createDataFrame(between_values), "share")
+        return fetch(scored).sort_values("id").share.tolist()
+
+    results = []
+    for worth_merging in (0.0, 2.0):
+        monkeypatch.setattr(forest_module, "WORTH_MERGING", worth_merging)
+        results += pool.map(shares, (60, 500_000))
+    assert len(set(results[0])) > 3 and all(result == results[0] for result in results)
+
+
+def test_a_loaded_forest_votes_like_the_saved_one(spark, forest, rows, tmp_path):
+    forest.save(str(tmp_path))
+    loaded = Forest.load(spark, str(tmp_path))
+    both = fetch(loaded.with_vote_share(forest.with_vote_share(spark.createDataFrame(rows), "saved"), "loaded"))
+    assert loaded.spec == SPEC and (both.saved == both.loaded).all()
+
+
+def test_permutations_do_not_depend_on_task_sizes(spark, rows):
+    def importance(task_rows: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set(TASK_ROWS_SETTING, str(task_rows))
+        forest = Forest.fit(session.createDataFrame(rows), replace(SPEC, task_rows=10_000))
+        return fetch(permutation_importance(forest)).sort_values("feature").accuracy_decrease.to_numpy()
+
+    assert importance(100) == pytest.approx(importance(100_000))
+
+
 def test_only_trees_that_lack_a_row_vote_on_it(forest, trees, rows, times_drawn):
     votes, is_out = np.array([_votes(nodes, rows) for nodes in trees]), times_drawn == 0
     expected = pd.crosstab(rows.label, 2 * (votes & is_out).sum(axis=0) > is_out.sum(axis=0))
