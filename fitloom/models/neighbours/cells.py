@@ -1,6 +1,6 @@
 """Two ways to cut space into cells of similar population, learned from a bounded sample.
 
-The sample only balances the work; no search result depends on it. ``home`` gives each point's
+The sample only balances the work; no exact result depends on it. ``home`` gives each point's
 cell, and ``within`` the (point, cell) pairs, ordered by point, of all cells that a ball may touch.
 """
 
@@ -8,6 +8,10 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from fitloom.models.blocks import Block, Blocks, add_up, block_count
+from fitloom.models.neighbours.tiles import point_matrix
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -30,7 +34,11 @@ class BoxCells:
     MIN_CELLS, MAX_SAMPLED_CELLS = 16, 2**16
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int) -> "BoxCells":
+    def fit(cls, sample: DataFrame, cells: int) -> "BoxCells":
+        return cls.of(point_matrix(sample.toArrow().sort_by("_draw")["point"]), cells)
+
+    @classmethod
+    def of(cls, sample: np.ndarray, cells: int) -> "BoxCells":
         leaves = 2 ** math.ceil(math.log2(min(cells, cls.MAX_SAMPLED_CELLS)))
         axes, planes, members = np.zeros(leaves, int), np.full(leaves, np.inf), {1: sample}
         for node in range(1, leaves):
@@ -72,24 +80,36 @@ class BoxCells:
 
 @dataclass(frozen=True)
 class VoronoiCells:
-    """The regions nearest to k-means centres, for many dimensions."""
+    """The regions nearest to k-means centres, for many dimensions.
+
+    There a query visits many cells and is copied for each, so they are as large as a task allows.
+    """
 
     centres: np.ndarray
 
-    ROWS_PER_CELL = 4_000
+    ROWS_PER_CELL = 100_000
     MIN_CELLS, MAX_SAMPLED_CELLS = 16, 2**14
     LLOYD_ROUNDS = 5
     ROUNDING_MARGIN = 1e-9
     CHUNK_ROWS = 256
+    CELLS_PER_BLOCK = 1000
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int) -> "VoronoiCells":
-        fitted = cls(sample[: min(cells, cls.MAX_SAMPLED_CELLS)])
-        for _ in range(cls.LLOYD_ROUNDS):
-            _, homes, sizes = np.unique(fitted.home(sample), return_inverse=True, return_counts=True)
-            fitted = cls(np.column_stack([np.bincount(homes, column) / sizes for column in sample.T]))
+    def fit(cls, sample: DataFrame, cells: int) -> "VoronoiCells":
+        """Lloyd's algorithm. The sample stays on the executors, which return only sums per centre."""
+        cells = min(cells, cls.MAX_SAMPLED_CELLS)
+        fitted = cls(point_matrix(sample.orderBy("_draw").limit(cells).toArrow()["point"]))
+        dealt = sample.repartition(block_count(sample.sparkSession, cells, cls.CELLS_PER_BLOCK), "_draw")
+        with Blocks.of(dealt.sortWithinPartitions("_draw"), lambda rows: {"point": np.stack(rows["point"])}) as blocks:
+            for _ in range(cls.LLOYD_ROUNDS):
+                sizes, *sums = blocks.aggregate(fitted._sums_per_centre, add_up)
+                fitted = cls(np.column_stack(sums)[sizes > 0] / sizes[sizes > 0, None])
         return fitted
 
+    def _sums_per_centre(self, block: Block) -> np.ndarray:
+        homes = self.home(block["point"])
+        return np.array([np.bincount(homes, column, len(self.centres)) for column in (None, *block["point"].T)])
+
     def _squared_distances(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each point to each centre, and a generous bound on their rounding errors."""
         norms = (points**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1)

@@ -5,6 +5,7 @@ searches one tile of its own cell, which bounds the distance of its k-th neighbo
 only those other tiles that lie within that distance; in few dimensions most queries visit none.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from functools import partial
@@ -21,7 +22,9 @@ from fitloom.operators.cogroup import cogroup_in_parts
 from fitloom.operators.lookup import Lookup
 from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
-TILE_ROWS = 100_000
+log = logging.getLogger(__name__)
+
+TILE_ROWS = 125_000
 SAMPLE_ROWS_PER_CELL = 24
 CALIBRATION_QUERIES = 200
 
@@ -91,6 +94,7 @@ class NeighbourSearch:
             for place in cells.closest(np.array([point]), len(cells.centres))[0].argsort()[true_cells]
         ]
         visited = int(np.quantile(places or [0], recall, method="higher")) + 1
+        log.info("each query visits %d of %d cells for a recall of %.2f", visited, len(cells.centres), recall)
 
         @F.arrow_udf("array<int>")
         def closest_cells(points: pa.Array) -> pa.Array:
@@ -161,13 +165,13 @@ def _first_copies(examples: DataFrame, k: int) -> DataFrame:
 
 def _fit_cells(kind: type[BoxCells | VoronoiCells], examples: DataFrame, count: int) -> BoxCells | VoronoiCells:
     if count == 0:
-        return BoxCells.fit(np.zeros((1, 1)), cells=1)
+        return BoxCells.of(np.zeros((1, 1)), cells=1)
     wanted = max(math.ceil(count / kind.ROWS_PER_CELL), kind.MIN_CELLS)
     sample = _sample(examples, "id", count, min(wanted, kind.MAX_SAMPLED_CELLS) * SAMPLE_ROWS_PER_CELL)
-    return kind.fit(point_matrix(sample.toArrow().sort_by("_draw")["point"]), wanted)
+    return kind.fit(sample.select("_draw", "point"), wanted)
 
 
 def _sample(df: DataFrame, row_id: str, count: int, size: int) -> DataFrame:
-    """At most ``size`` of the ``count`` rows: those with the smallest hash, ``_draw``, of their id."""
+    """About ``size`` of the ``count`` rows: those with the smallest hash, ``_draw``, of their unique id."""
     drawn = df.withColumn("_draw", F.xxhash64(row_id) / 2.0**64 + 0.5)
-    return drawn.where(F.col("_draw") * count <= 2 * size).orderBy("_draw").limit(size)
+    return drawn.where(F.col("_draw") * count <= size)

@@ -88,7 +88,7 @@ def test_without_examples_a_query_has_no_neighbours(spark):
 def test_a_small_ball_touches_few_cells_however_many_there_are(monkeypatch):
     monkeypatch.setattr(BoxCells, "MAX_SAMPLED_CELLS", 64)
     points = np.random.default_rng(4).normal(size=(100_000, 2))
-    cells = BoxCells.fit(points[:1500], 1024)
+    cells = BoxCells.of(points[:1500], 1024)
     assert np.bincount(cells.home(points)).max() < 8 * len(points) / 1024
     assert len(cells.within(points, np.full(len(points), 0.005**2))[0]) < 1.5 * len(points)
 
