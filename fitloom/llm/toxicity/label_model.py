@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 30
+MAX_ITERATIONS, TOLERANCE = 500, 1e-5
 
 # The first guess: a text without votes is rarely toxic, and each vote is right more often than not.
 SILENT_TOXIC_SHARE, FIRST_PRECISION = 0.01, 0.7
@@ -41,10 +41,12 @@ class LabelModel:
         emphasis = max(MIN_LABELLED_SHARE * documents.sum() / max(documents[is_known].sum(), 1), 1)
         weights = documents * np.where(is_known, emphasis, 1.0)
         toxic = 1 - (1 - SILENT_TOXIC_SHARE) * (1 - FIRST_PRECISION) ** votes.sum(axis=1)
-        for _ in range(ITERATIONS):
-            toxic = np.where(is_known, labels, toxic)
-            model = cls._most_likely(votes, np.stack([1 - toxic, toxic]) * weights)
+        for _ in range(MAX_ITERATIONS):
+            guess, anchored = toxic, np.where(is_known, labels, toxic)
+            model = cls._most_likely(votes, np.stack([1 - anchored, anchored]) * weights)
             toxic = model.posterior(votes)
+            if np.abs(toxic - guess).max(initial=0) < TOLERANCE:
+                break
         return model
 
     @classmethod

@@ -39,7 +39,7 @@ ENGLISH_VOTERS = (
     LexiconVoter("contempt", "clown coward creep freak jerk loser losers pathetic useless worthless".split()),
     LexiconVoter("disgust", "disgusting filth filthy garbage parasite scum scumbag subhuman trash vermin vile".split()),
     LexiconVoter("profanity", "asshole bastard bitch bitch* bullshit dickhead fuck fuck* shit shitty wanker".split()),
-    PatternVoter("name_calling", r"(?i)\byou(?:'re| are)(?: such| just| nothing but) an? "),
+    PatternVoter("name_calling", r"(?i)\byou(?:'re| are)(?: such| just| nothing but) an?\b"),
     PatternVoter("dismissal", r"(?i)\b(?:shut up|go to hell|get lost|screw you|nobody (?:likes|wants) you)\b"),
     PatternVoter("threat", r"(?i)\b(?:(?:kill|hurt|destroy) (?:you|yourself)|(?:hope you|should|deserve to) die)\b"),
     PatternVoter("masked_swearing", r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)"),
