@@ -30,8 +30,8 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 class CollisionSearch:
     """Radii are distances between unit vectors; a window reaches ``half_width`` radii to either side.
 
-    A true neighbour is missed with at most ``miss_chance``. More ``projections`` tell near vectors
-    from far ones better, so that fewer are verified. A task holds about ``tile_vectors`` of each side.
+    A true neighbour is missed with about ``miss_chance`` at most. More ``projections`` tell near
+    vectors from far ones better, so that fewer are verified. A task holds about ``tile_vectors`` of each side.
     """
 
     projections: int = 128
@@ -42,6 +42,12 @@ class CollisionSearch:
     tile_vectors: int = 8192
     seed: int = 0
 
+    def directions(self, dimensions: int) -> np.ndarray:
+        """Gaussian directions, orthogonal in batches, so that collision counts scatter less than by pure chance."""
+        drawn = np.random.default_rng(self.seed).standard_normal((self.projections, dimensions))
+        batches = [np.linalg.qr(drawn[start : start + dimensions].T).Q.T for start in range(0, len(drawn), dimensions)]
+        return np.concatenate(batches) * np.linalg.norm(drawn, axis=1)[:, None]
+
     @cached_property
     def collision_threshold(self) -> int:
         """The number of collisions that a vector within the radius fails to reach with at most ``miss_chance``."""
@@ -56,7 +62,7 @@ class CollisionIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
         self.ids, self.vectors, self.search = ids, vectors, search
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
-        self.directions = np.random.default_rng(search.seed).standard_normal((search.projections, vectors.shape[1]))
+        self.directions = search.directions(vectors.shape[1])
         projected = self.directions @ (vectors / self.norms[:, None]).T
         self.array_starts = np.arange(search.projections) * len(ids)
         self.shifts = np.arange(search.projections) * 4 * np.linalg.norm(self.directions, axis=1).max()
