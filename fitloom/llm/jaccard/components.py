@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.lookup import lookup
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize, rewritten
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("node", "root").where("root < node").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = rewritten(_small_star(_large_star(edges)))
     return edges
 
 
