@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.batches import list_bounds, map_texts
 from fitloom.llm.bpe import BpeCodec, BpeVocabulary
-from fitloom.llm.columns import word_count
+from fitloom.llm.columns import or_empty, word_count
 from fitloom.llm.jaccard import similarity_classes
 from fitloom.llm.line_templates import RecurringLines
 from fitloom.llm.mixing import Mixture, weights_in_turn
@@ -46,14 +46,14 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 def even_shards(corpus: ShardedCorpus, output: str | None = None) -> DataFrame:
     """Reshard a corpus into eight shards of near equal bytes, and list where each document now lies.
 
-    Sizes and checksums are read back from the files. ``law`` says what the shards are balanced by;
-    ``grown_shard`` is null, since a place under one more shard is not known before that flow is solved.
+    Sizes and checksums are read back from the files; a null text has no bytes. ``law`` says what the shards
+    are balanced by. ``grown_shard`` is null, since a place under one more shard needs a flow of its own.
     """
     resharded = reshard(corpus, SHARDS, Outputs(corpus.spark, output).path("shards")).corpus
     return resharded.read().select(
         "doc_id",
         stored_size("text").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
