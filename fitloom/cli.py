@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,8 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    parser, jobs = _parser(), jobs or find_jobs()
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in jobs.items():

@@ -1,5 +1,6 @@
 """Linear support vector and logistic classifiers, fitted for whole grids of settings at once."""
 
 from fitloom.models.linear.grid import LinearGrid, Setting
+from fitloom.models.linear.model import LinearModel
 
-__all__ = ["LinearGrid", "Setting"]
+__all__ = ["LinearGrid", "LinearModel", "Setting"]

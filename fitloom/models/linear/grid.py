@@ -6,7 +6,7 @@ the whole grid needs a few dozen passes. This suits up to some tens of features.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.codes import ordinal_code
-from fitloom.functions.vectors import constant, top_label
+from fitloom.functions.vectors import constant
 from fitloom.models.blocks import Block, Blocks, add_up, block_count
 from fitloom.models.linear.losses import CRAMMER_SINGER, ONE_VERSUS_REST, LossSums, crammer_singer, one_versus_rest
+from fitloom.models.linear.model import LinearModel, top_class
 from fitloom.models.linear.newton import NewtonProblem
 from fitloom.operators.folds import NO_FOLD
 from fitloom.operators.levels import sorted_levels
@@ -103,11 +104,12 @@ class LinearGrid:
         """The top-scoring class, first by name on ties, under the model that lacks the row's fold."""
         by_fold = [weights.tolist() for (other, _), weights in self.weights.items() if other == setting]
         weights = constant(by_fold, "array<array<array<double>>>")[NO_FOLD if fold is None else fold]
+        return top_class(weights, self.features, self.classes)
 
-        def score(own: Column) -> Column:
-            return sum(own[index] * F.col(name) for index, name in enumerate(self.features)) + own[len(self.features)]
-
-        return top_label(F.array(*(score(weights[index]) for index in range(len(self.classes)))), self.classes)
+    def model(self, setting: Setting) -> LinearModel:
+        """The setting's fit on all rows."""
+        weights = dict(zip(self.classes, self.weights[setting, NO_FOLD].tolist()))
+        return LinearModel(self.features, weights, asdict(setting))
 
 
 def _minimise(

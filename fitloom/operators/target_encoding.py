@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.folds import NO_FOLD
@@ -45,6 +46,20 @@ class TargetEncoder:
         )
         return cls(tuple(features), Lookup.of(levels))
 
+    def save(self, folder: str) -> None:
+        """Store each feature's ``lookup_table``, which is all that new rows need."""
+        for feature in self.features:
+            self.lookup_table(feature).write.parquet(f"{folder}/{feature}_means")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "TargetEncoder":
+        def levels(feature: str) -> DataFrame:
+            table = spark.read.parquet(f"{folder}/{feature}_means").toDF("level", "rows", "mean")
+            arrays = F.array("rows").alias("counts"), F.array("mean").alias("means")
+            return table.select(F.lit(feature).alias("feature"), "level", *arrays)
+
+        return cls(tuple(features), Lookup.of(reduce(DataFrame.unionByName, map(levels, features))))
+
     def lookup_table(self, feature: str) -> DataFrame:
         """One feature's levels with their count and mean over all training rows."""
         return self.levels.table.where(F.col("feature") == feature).select(

@@ -27,10 +27,39 @@ def _as_points(throws: DataFrame) -> DataFrame:
     return throws.withColumns({"id": F.col("throw_id"), "point": F.array(*COORDINATES), "label": F.col("competitor")})
 
 
+def _search_among(training: DataFrame, throws: DataFrame, k: int) -> tuple[DataFrame, NeighbourSearch]:
+    queries = throws.withColumns({"id": F.col("throw_id"), "point": F.array(*COORDINATES), "fold": F.lit(NO_FOLD)})
+    return queries, NeighbourSearch(queries, _as_points(training).withColumn("fold", F.lit(NO_FOLD + 1)), k)
+
+
 def _search_for_test_throws(spark: SparkSession, source: Source) -> tuple[DataFrame, NeighbourSearch]:
-    queries = _as_points(throws_to_predict(spark, source))
-    examples = _as_points(training_throws(spark, source)).withColumn("fold", F.lit(NO_FOLD + 1))
-    return queries, NeighbourSearch(queries, examples, MAX_K)
+    return _search_among(training_throws(spark, source), throws_to_predict(spark, source), MAX_K)
+
+
+def _winner(k: int) -> Column:
+    return F.get("neighbours.label", tally(F.col("neighbours"), k)["winners"][k - 1])
+
+
+@dataclass(frozen=True)
+class KnnModel:
+    """The training throws, and how many of them vote."""
+
+    training: DataFrame
+    k: int
+
+    def save(self, path: str) -> None:
+        throws = self.training.select("throw_id", *COORDINATES, "competitor")
+        throws.withMetadata("competitor", {"voters": self.k}).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KnnModel":
+        throws = spark.read.parquet(path)
+        return cls(throws, throws.schema["competitor"].metadata["voters"])
+
+    def with_prediction(self, throws: DataFrame, name: str) -> DataFrame:
+        queries, search = _search_among(self.training, throws, self.k)
+        predictions = search.exact().select(*QUERY, _winner(self.k).alias(name))
+        return lookup(queries, predictions, QUERY).select(*throws.columns, name)
 
 
 @dataclass(frozen=True)
@@ -122,8 +151,7 @@ def classify_approximately(spark: SparkSession, source: Source) -> DataFrame:
         return tally(neighbours, MAX_K)["lead"] < SAFE_LEAD
 
     queries, search = _search_for_test_throws(spark, source)
-    winner = tally(F.col("neighbours"), MAX_K)["winners"][MAX_K - 1]
-    predictions = search.exact_where(is_close).select(*QUERY, F.col("neighbours.label")[winner].alias("prediction"))
+    predictions = search.exact_where(is_close).select(*QUERY, _winner(MAX_K).alias("prediction"))
     return lookup(queries, predictions, QUERY).select("throw_id", "competitor", "prediction")
 
 

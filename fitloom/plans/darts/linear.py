@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.linear import LinearGrid, Setting
+from fitloom.models.linear import LinearGrid, LinearModel, Setting
 from fitloom.operators.folds import FOLD_COUNT, NO_FOLD
 from fitloom.operators.metrics import first_best
 from fitloom.plans.darts.throws import FEATURES, dealt_throws, training_throws
@@ -51,6 +51,10 @@ class TunedLinear:
     def _best(self) -> int:
         return first_best([self.models.scores[setting] for _, setting in self.searched])
 
+    @property
+    def model(self) -> LinearModel:
+        return self.models.model(self.searched[self._best][1])
+
     def grid(self, spark: SparkSession, type_column: str) -> DataFrame:
         rows = [
             (index + 1, number, setting.cost, float(self.models.scores[setting]), index == self._best)

@@ -1,45 +1,89 @@
 """A logistic model stacked on tuned nearest-neighbour and support vector models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.models.linear import LinearModel
 from fitloom.operators.metrics import accuracy
-from fitloom.plans.darts.knn import TunedKnn
+from fitloom.plans.darts.knn import KnnModel, TunedKnn
 from fitloom.plans.darts.linear import LOGISTIC_COSTS, LOGISTIC_TYPES, SVM_COSTS, SVM_TYPES, TunedLinear
-from fitloom.plans.darts.throws import FEATURES, shuffled_throws, throws_to_predict
+from fitloom.plans.darts.throws import FEATURES, dealt_throws, shuffled_throws, throws_to_predict
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import Source
 from fitloom.workspace import concurrently
 
 BASE_MODELS = ("knn", "svm")
 MODELS = (*BASE_MODELS, "ensemble")
+PREDICTIONS = tuple(f"pred_{model}" for model in MODELS)
+
+
+def _meta_features(competitors: Iterable[str]) -> dict[str, Column]:
+    return {
+        f"meta_{model}_{index}": F.col(f"pred_{model}").eqNullSafe(competitor).cast("int")
+        for index, competitor in enumerate(competitors)
+        for model in BASE_MODELS
+    }
+
+
+@dataclass(frozen=True)
+class StackModel:
+    """The three winners, fitted on all training throws: all that it takes to name the throwers of new darts."""
+
+    knn: KnnModel
+    svm: LinearModel
+    ensemble: LinearModel
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.knn.save(f"{folder}/knn")
+        self.svm.save(spark, f"{folder}/svm")
+        self.ensemble.save(spark, f"{folder}/ensemble")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "StackModel":
+        linear = (LinearModel.load(spark, f"{folder}/{name}") for name in ("svm", "ensemble"))
+        return cls(KnnModel.load(spark, f"{folder}/knn"), *linear)
+
+    def with_predictions(self, throws: DataFrame) -> DataFrame:
+        """Add the ``PREDICTIONS`` to throws that have the ``FEATURES``."""
+        base = self.knn.with_prediction(throws, "pred_knn").withColumn("pred_svm", self.svm.predict())
+        stacked = base.withColumns(_meta_features(self.svm.weights))
+        return stacked.withColumn("pred_ensemble", self.ensemble.predict()).select(*throws.columns, *PREDICTIONS)
 
 
 class Stack:
     """Three searches on the same folds. The top model learns from out-of-fold predictions only."""
 
     def __init__(self, training: DataFrame, test: DataFrame | None = None):
-        self.test = test
+        self.training, self.test = training, test
         self.knn, self.svm = concurrently(
             training.sparkSession,
             lambda: TunedKnn.fit(training, test),
             lambda: TunedLinear.fit(training, FEATURES, SVM_TYPES, SVM_COSTS),
         )
-        self._meta_features = {
-            f"meta_{model}_{index}": (F.col(f"pred_{model}").eqNullSafe(competitor)).cast("int")
-            for model in BASE_MODELS
-            for index, competitor in enumerate(self.svm.models.classes)
-        }
+        self._meta_features = _meta_features(self.svm.models.classes)
         features = [*FEATURES, *self._meta_features]
         self.ensemble = TunedLinear.fit(self._with_base_predictions(training), features, LOGISTIC_TYPES, LOGISTIC_COSTS)
 
+    @property
+    def model(self) -> StackModel:
+        return StackModel(KnnModel(self.training, self.knn.best_k), self.svm.model, self.ensemble.model)
+
     def _with_base_predictions(self, throws: DataFrame) -> DataFrame:
         predicted = self.knn.with_prediction(throws, "pred_knn").withColumn("pred_svm", self.svm.predict())
         return predicted.withColumns(self._meta_features)
 
+    def _with_predictions(self, throws: DataFrame) -> DataFrame:
+        return self._with_base_predictions(throws).withColumn("pred_ensemble", self.ensemble.predict())
+
     def test_predictions(self) -> DataFrame:
-        predicted = self._with_base_predictions(self.test).withColumn("pred_ensemble", self.ensemble.predict())
-        return predicted.select("throw_id", "competitor", "dist_from_center", *(f"pred_{model}" for model in MODELS))
+        return self._with_predictions(self.test).select(*self.test.columns, *PREDICTIONS)
+
+    def out_of_fold_predictions(self) -> DataFrame:
+        base = (f"pred_{model} as meta_{model}" for model in BASE_MODELS)
+        return self._with_predictions(self.training).selectExpr("throw_id", "fold", "competitor", *base, "pred_ensemble")
 
 
 def _accuracies(predictions: DataFrame) -> DataFrame:
@@ -51,11 +95,13 @@ def _accuracies(predictions: DataFrame) -> DataFrame:
 def stacked_ensemble(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Name who threw each test dart by both base models and by the model stacked on them.
 
-    Writes ``predictions``, ``accuracies``, and ``knn_grid``, ``svm_grid`` and ``ensemble_grid`` with their winners.
+    Writes ``predictions``, ``accuracies``, ``out_of_fold_predictions``, and ``knn_grid``, ``svm_grid``
+    and ``ensemble_grid`` with their winners.
     """
     outputs, stack = Outputs(spark, output), Stack(shuffled_throws(spark, source), throws_to_predict(spark, source))
     predictions, *_ = outputs.write_all(
-        predictions=stack.test_predictions(),
+        predictions=stack.test_predictions().select("throw_id", "competitor", "dist_from_center", *PREDICTIONS),
+        out_of_fold_predictions=stack.out_of_fold_predictions(),
         knn_grid=stack.knn.grid(spark),
         svm_grid=stack.svm.grid(spark, "svm_type"),
         ensemble_grid=stack.ensemble.grid(spark, "logistic_type"),
@@ -66,7 +112,27 @@ def stacked_ensemble(spark: SparkSession, source: Source, output: str | None = N
 
 def meta_learner_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-validate 18 logistic settings on the features plus both base models' out-of-fold predictions."""
-    return Stack(shuffled_throws(spark, source)).ensemble.grid(spark, "logistic_type")
+    return Stack(dealt_throws(spark, source)).ensemble.grid(spark, "logistic_type")
+
+
+def cv_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Give every training throw the out-of-fold predictions of both base models and of the best model on top.
+
+    Folds and searches are those of ``meta_learner_grid``. Writes ``out_of_fold_predictions``.
+    """
+    stack = Stack(dealt_throws(spark, source))
+    return Outputs(spark, output).write("out_of_fold_predictions", stack.out_of_fold_predictions())
+
+
+def saved_stack_scoring(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Save the tuned stack as ``model``, load it again and predict the test darts with both. Writes ``predictions``."""
+    outputs, stack = Outputs(spark, output), Stack(shuffled_throws(spark, source), throws_to_predict(spark, source))
+    stack.model.save(spark, outputs.path("model"))
+    fitted = stack.test_predictions().selectExpr(*stack.test.columns, "pred_ensemble as pred_fitted")
+    loaded = StackModel.load(spark, outputs.path("model"))
+    predictions = loaded.with_predictions(fitted).withColumn("best_k", F.lit(loaded.knn.k))
+    columns = ["throw_id", "competitor", "best_k", "pred_knn", "pred_svm", "pred_fitted", "pred_ensemble"]
+    return outputs.write("predictions", predictions.select(columns))
 
 
-JOBS = (stacked_ensemble, meta_learner_grid)
+JOBS = (stacked_ensemble, meta_learner_grid, cv_predictions, saved_stack_scoring)

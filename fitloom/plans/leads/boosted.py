@@ -10,9 +10,9 @@ from fitloom.operators.levels import LevelDictionary
 from fitloom.operators.ranking import exact_auc
 from fitloom.plans.leads.encoding import CATEGORIES, NUMBERS, fit_dictionary
 from fitloom.plans.leads.ranking import rank_and_evaluate
-from fitloom.plans.leads.rows import SEED, distinct_leads, lead_column
+from fitloom.plans.leads.rows import SEED, distinct_leads, distinct_updates
 from fitloom.sources.outputs import Outputs
-from fitloom.sources.tables import IS_TEST, IS_TRAIN, LEAD_UPDATES, Source
+from fitloom.sources.tables import IS_TEST, IS_TRAIN, Source
 from fitloom.workspace import concurrently, materialize
 
 FEATURES = (*NUMBERS, *CATEGORIES)
@@ -101,7 +101,7 @@ def saved_model_scoring(spark: SparkSession, source: str, output: str | None = N
     fitted = BoostedLeadModel.fit(training_leads(spark, source))
     fitted.save(spark, outputs.path("model"))
     loaded = BoostedLeadModel.load(spark, outputs.path("model"))
-    updates = LEAD_UPDATES.read(spark, source).select("update_id", "lead_id", *map(lead_column, FEATURES)).distinct()
+    updates = distinct_updates(spark, source, *FEATURES)
     scored = loaded.with_probability(fitted.with_probability(updates, "prob_fitted"), "prob_sale")
     return outputs.write("scores", scored.drop(*FEATURES))
 

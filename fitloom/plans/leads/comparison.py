@@ -19,8 +19,7 @@ def compare_models(spark: SparkSession, source: Source) -> DataFrame:
     """
 
     def by_forest() -> DataFrame:
-        model, test = forest.fit(spark, source)
-        return model.with_vote_share(test, "prob_sale")
+        return forest.score_test_leads(spark, source, forest.ForestLeadModel.fit(spark, source))
 
     def by_boosting() -> DataFrame:
         model = boosted.BoostedLeadModel.fit(boosted.training_leads(spark, source))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.sources.csv_files import write_csv
-from fitloom.sources.csv_lines import infer_column_types, validate_lines
+from fitloom.sources.csv_lines import infer_column_types, read_lines, validate_lines
 from fitloom.sources.outputs import Commits, Outputs
 from fitloom.sources.tables import LEAD_CSV_LINES, LEADS, TEST, TRAIN, CsvFiles, Source
 from fitloom.workspace import concurrently, materialize
@@ -14,9 +14,10 @@ from fitloom.workspace import concurrently, materialize
 REJECT_REASONS = {"facebook_likes": "count", "twitter_followers": "count"}
 
 
-def _validated_lines(spark: SparkSession, source: str) -> DataFrame:
-    fields = list(LEADS.csv_fields().values())
-    return validate_lines(LEAD_CSV_LINES.read(spark, source), fields, ["lead_id"], REJECT_REASONS)
+def _validated(lines: DataFrame) -> DataFrame:
+    """The typed values and ``reason`` of each line. Only rejected lines keep their text."""
+    validated = validate_lines(lines, list(LEADS.csv_fields().values()), ["lead_id"], REJECT_REASONS)
+    return validated.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def _rejected(lines: DataFrame) -> DataFrame:
@@ -25,14 +26,14 @@ def _rejected(lines: DataFrame) -> DataFrame:
 
 def load_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load raw CSV lines into a typed table. Writes ``leads``, and the bad lines as ``quarantine``."""
-    lines = materialize(_validated_lines(spark, source))
+    lines = materialize(_validated(LEAD_CSV_LINES.read(spark, source)))
     good = lines.where("reason is null").select("line_id", "file_name", *LEADS.csv_names.values())
     return Outputs(spark, output).write_all(leads=good, quarantine=_rejected(lines))[0]
 
 
 def rejected_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every CSV line that cannot be loaded, with the reason. Writes ``quarantine``."""
-    return Outputs(spark, output).write("quarantine", _rejected(_validated_lines(spark, source)))
+    return Outputs(spark, output).write("quarantine", _rejected(_validated(LEAD_CSV_LINES.read(spark, source))))
 
 
 def column_types(spark: SparkSession, source: str) -> DataFrame:
@@ -40,6 +41,32 @@ def column_types(spark: SparkSession, source: str) -> DataFrame:
     return infer_column_types(LEAD_CSV_LINES.read(spark, source))
 
 
+def ingest_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Take in a folder of raw lead CSV files, and give each file's loaded lines, rejected lines and column types.
+
+    Writes ``lines``, ``column_types``, ``quarantine``, these accounts as ``files``, and the leads as
+    ``train`` and ``test``. A file is for testing if its name ends in test.csv. Empty files are passed over.
+    """
+    outputs = Outputs(spark, output)
+    lines = outputs.write("lines", read_lines(spark, source))
+    checked, is_test = materialize(_validated(lines)), F.col("file_name").endswith(f"{TEST}.csv")
+    good = checked.where("reason is null").select("file_name", "line_no", *LEADS.csv_names.values())
+    types, *_ = outputs.write_all(
+        column_types=infer_column_types(lines),
+        quarantine=_rejected(checked),
+        train=good.where(~is_test),
+        test=good.where(is_test),
+    )
+    verdicts = checked.groupBy("file_name").agg(
+        F.count_if(F.isnull("reason")).alias("loaded"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("reason"), F.col("line_no")))).alias("rejected"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("field_no", "inferred_type"))).inferred_type
+    accounts = types.groupBy("file_name").agg(in_order.alias("column_types")).join(verdicts, "file_name", "left")
+    columns = ["file_name", "nvl(loaded, 0) as loaded", "nvl(rejected, array()) as rejected_lines", "column_types"]
+    return outputs.write("files", accounts.selectExpr(*columns))
+
+
 def round_trip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the leads as one CSV folder per split, and read them back under the declared schema.
 
@@ -56,4 +83,4 @@ def round_trip(spark: SparkSession, source: Source, output: str | None = None) -
     return LEADS.read(spark, CsvFiles(f"{current}/{TRAIN}", f"{current}/{TEST}", multi_line=True))
 
 
-JOBS = (load_lines, rejected_lines, column_types, round_trip)
+JOBS = (load_lines, rejected_lines, column_types, ingest_folder, round_trip)

@@ -23,9 +23,9 @@ def fit_dictionary(leads: DataFrame) -> LevelDictionary:
     return LevelDictionary.fit(leads.where(IS_TRAIN), CATEGORIES)
 
 
-def dense_features(spark: SparkSession, source: Source, *extra_columns: str) -> DataFrame:
+def dense_features(spark: SparkSession, source: Source) -> DataFrame:
     """Null-free features: a missing count becomes -1, since having no page says more than having no fans."""
-    leads = materialize(distinct_leads(spark, source, *NUMBERS, *CATEGORIES, "sale", *extra_columns))
+    leads = materialize(distinct_leads(spark, source, *NUMBERS, *CATEGORIES, "sale"))
     filled = {name: number_or_missing(F.col(name)).alias(name) for name in NUMBERS}
     return (
         fit_type_basket(leads)
@@ -42,7 +42,6 @@ def dense_features(spark: SparkSession, source: Source, *extra_columns: str) ->
             F.col("facebook_likes").isNull().alias("likes_missing"),
             F.col("twitter_followers").isNull().alias("followers_missing"),
             "sale",
-            *extra_columns,
         )
     )
 

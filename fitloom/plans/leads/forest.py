@@ -1,15 +1,21 @@
 """A random forest on basketed business types, area codes, extensions and counts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.functions.codes import number_or_missing
 from fitloom.models.forest import Forest, ForestSpec, gini_importance
-from fitloom.operators.levels import LevelDictionary
-from fitloom.plans.leads.encoding import NUMBERS, dense_features
+from fitloom.operators.levels import LevelDictionary, RareLevelBasket
+from fitloom.plans.leads.encoding import CATEGORIES, NUMBERS, fit_type_basket
 from fitloom.plans.leads.ranking import rank_and_evaluate
-from fitloom.plans.leads.rows import SEED
+from fitloom.plans.leads.rows import SEED, distinct_leads, distinct_updates
 from fitloom.sources.outputs import Outputs
 from fitloom.sources.tables import IS_TEST, IS_TRAIN, Source
+from fitloom.workspace import materialize
 
+FEATURES = (*NUMBERS, *CATEGORIES)
 UNORDERED = ("type_category", "area_code", "extension")
 SPEC = ForestSpec(
     "lead_id", "sale", (*UNORDERED, *NUMBERS), UNORDERED, trees=200, features_per_split=2, node_size=2, seed=SEED
@@ -19,11 +25,50 @@ SPEC = ForestSpec(
 UNSEEN_CODE = 0
 
 
-def fit(spark: SparkSession, source: Source) -> tuple[Forest, DataFrame]:
-    """The forest of the training leads, and the test leads encoded for it."""
-    leads = dense_features(spark, source, "company_name")
-    coded = LevelDictionary.fit(leads.where(IS_TRAIN), UNORDERED).encode(leads).fillna(UNSEEN_CODE, UNORDERED)
-    return Forest.fit(coded.where(IS_TRAIN), SPEC), coded.where(IS_TEST)
+@dataclass(frozen=True)
+class ForestLeadModel:
+    """The forest together with the maps that turn a lead into its features."""
+
+    basket: RareLevelBasket
+    dictionary: LevelDictionary
+    forest: Forest
+
+    @classmethod
+    def fit(cls, spark: SparkSession, source: Source) -> "ForestLeadModel":
+        training = materialize(distinct_leads(spark, source, *FEATURES, "sale").where(IS_TRAIN))
+        basket = fit_type_basket(training)
+        basketed = basket.apply(training, "type_category")
+        dictionary = LevelDictionary.fit(basketed, UNORDERED)
+        return cls(basket, dictionary, Forest.fit(_coded(basketed, dictionary), SPEC))
+
+    def save(self, folder: str) -> None:
+        self.basket.save(f"{folder}/type_categories")
+        self.dictionary.save(f"{folder}/dictionaries")
+        self.forest.save(f"{folder}/forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ForestLeadModel":
+        return cls(
+            RareLevelBasket.load(spark, f"{folder}/type_categories"),
+            LevelDictionary.load(spark, f"{folder}/dictionaries", UNORDERED),
+            Forest.load(spark, f"{folder}/forest"),
+        )
+
+    def with_probability(self, leads: DataFrame, name: str) -> DataFrame:
+        """Add ``type_category`` and the share of trees voting for a sale to rows that have the ``FEATURES``."""
+        basketed = self.basket.apply(leads.drop("type_category"), "type_category").drop("train_samples")
+        coded = materialize(_coded(basketed.withColumn("_given", F.struct(*basketed.columns)), self.dictionary))
+        return self.forest.with_vote_share(coded, name).select("_given.*", name)
+
+
+def _coded(basketed: DataFrame, dictionary: LevelDictionary) -> DataFrame:
+    filled = basketed.withColumns({name: number_or_missing(F.col(name)) for name in NUMBERS})
+    return dictionary.encode(filled).fillna(UNSEEN_CODE, UNORDERED)
+
+
+def score_test_leads(spark: SparkSession, source: Source, model: ForestLeadModel) -> DataFrame:
+    test = distinct_leads(spark, source, *FEATURES, "company_name", "sale").where(IS_TEST)
+    return model.with_probability(test, "prob_sale")
 
 
 def rank_leads(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -31,15 +76,24 @@ def rank_leads(spark: SparkSession, source: Source, output: str | None = None) -
 
     Writes ``ranking``, ``roc_points``, ``auc``, ``hit_ratio`` and ``importance``.
     """
-    forest, test = fit(spark, source)
-    scored = forest.with_vote_share(test, "prob_sale")
-    return rank_and_evaluate(scored, source, Outputs(spark, output), importance=gini_importance(forest))
+    model = ForestLeadModel.fit(spark, source)
+    scored = score_test_leads(spark, source, model)
+    return rank_and_evaluate(scored, source, Outputs(spark, output), importance=gini_importance(model.forest))
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the six features by their mean impurity decrease in the forest."""
-    forest, _ = fit(spark, source)
-    return gini_importance(forest).orderBy("gini_decrease", ascending=False)
+    return gini_importance(ForestLeadModel.fit(spark, source).forest).orderBy("gini_decrease", ascending=False)
+
+
+def saved_forest_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save the fitted ``model``, load it again and score the lead updates with both copies. Writes ``scores``."""
+    outputs, fitted = Outputs(spark, output), ForestLeadModel.fit(spark, source)
+    fitted.save(outputs.path("model"))
+    loaded = ForestLeadModel.load(spark, outputs.path("model"))
+    updates = distinct_updates(spark, source, *FEATURES)
+    scored = loaded.with_probability(fitted.with_probability(updates, "prob_fitted"), "prob_sale")
+    return outputs.write("scores", scored.select("update_id", "lead_id", "type_category", "prob_fitted", "prob_sale"))
 
 
-JOBS = (rank_leads, feature_importance)
+JOBS = (rank_leads, feature_importance, saved_forest_scoring)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.codes import ordinal_code
 from fitloom.functions.text import area_code, loose_extension, strict_extension
-from fitloom.sources.tables import LEADS, Source
+from fitloom.sources.tables import LEAD_UPDATES, LEADS, Source
 
 # Who can answer a call, from the least to the most promising.
 CONTACTS = ("general line", "other", "manager", "owner")
@@ -43,3 +43,8 @@ def distinct_leads(spark: SparkSession, source: Source, *columns: str) -> DataFr
     names = ["lead_id", "split", *columns]
     raw = dict.fromkeys(_DERIVED[name][0] if name in _DERIVED else name for name in names)
     return LEADS.read(spark, source, list(raw)).select(*map(lead_column, names)).distinct()
+
+
+def distinct_updates(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """One row per update: ``update_id``, ``lead_id`` and the named raw columns or derived features."""
+    return LEAD_UPDATES.read(spark, source).select("update_id", "lead_id", *map(lead_column, columns)).distinct()

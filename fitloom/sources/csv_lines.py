@@ -5,7 +5,7 @@ Lines have ``file_name``, ``line_no`` and ``line_text``; line 1 of each file is
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -20,6 +20,25 @@ from fitloom.functions.csv_fields import (
     unquote,
 )
 from fitloom.operators.lookup import lookup
+from fitloom.workspace import materialize
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's ``.csv`` files, each with a unique ``line_id``. They may end in LF or CR LF.
+
+    A large file is read in many splits at once; each learns afterwards how many lines precede it.
+    """
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+    lines, keys = materialize(lines), ["file_name", "split"]
+    splits = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last_id")
+    shifted = lookup(lines, splits.select(*keys, shift.alias("shift")), keys)
+    return shifted.selectExpr("line_id", "file_name", "line_id + shift as line_no", "line_text")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -4,9 +4,16 @@ import pytest
 
 from fitloom.plans.darts import knn, linear, stacking, throws
 from fitloom.plans.embeddings.knn import approximate_neighbours
-from tests.support import read
+from tests.support import fetch, read
 
-JOBS = (*stacking.JOBS, *linear.JOBS, *throws.JOBS, knn.classify_approximately, approximate_neighbours)
+JOBS = (
+    *stacking.JOBS,
+    *linear.JOBS,
+    *throws.JOBS,
+    knn.knn_meta_features,
+    knn.classify_approximately,
+    approximate_neighbours,
+)
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +52,36 @@ def test_all_three_stacked_models_beat_the_commonest_competitor(runs, located, t
 def test_the_stack_stores_its_three_grids(runs):
     for table, size in (("knn_grid", 30), ("svm_grid", 35), ("ensemble_grid", 18)):
         _assert_earliest_best_is_marked(runs.stored(stacking.stacked_ensemble, table), size)
-    stored = runs.stored(stacking.stacked_ensemble, "ensemble_grid").sort_values("setting")
-    assert runs[stacking.meta_learner_grid].score.tolist() == pytest.approx(stored.score.tolist())
+    held_out = runs.stored(stacking.stacked_ensemble, "out_of_fold_predictions")
+    for table, column in (("knn_grid", "meta_knn"), ("svm_grid", "meta_svm"), ("ensemble_grid", "pred_ensemble")):
+        best_score = runs.stored(stacking.stacked_ensemble, table).score.max()
+        assert _mean_fold_accuracy(held_out, column) == pytest.approx(best_score)
+
+
+def _mean_fold_accuracy(predictions: pd.DataFrame, column: str) -> float:
+    return (predictions[column] == predictions.competitor).groupby(predictions.fold).mean().mean()
+
+
+def test_out_of_fold_predictions_have_the_best_score_of_the_meta_grid(runs, training):
+    grid, result = runs[stacking.meta_learner_grid], runs[stacking.cv_predictions].sort_values("throw_id")
+    _assert_earliest_best_is_marked(grid, 18)
+    assert _mean_fold_accuracy(result, "pred_ensemble") == pytest.approx(grid.score.max())
+    assert _mean_fold_accuracy(result, "meta_knn") == pytest.approx(grid.score.max(), abs=0.015)
+    assert _mean_fold_accuracy(result, "meta_svm") >= 0.72
+    by_neighbours = runs[knn.knn_meta_features].sort_values("throw_id")[["throw_id", "fold", "meta_knn"]]
+    assert result[by_neighbours.columns].values.tolist() == by_neighbours.values.tolist()
+    assert len(runs.stored(stacking.cv_predictions, "out_of_fold_predictions")) == len(training)
+
+
+def test_the_saved_stack_alone_repeats_the_predictions_of_the_tuned_one(runs, spark, data):
+    job, columns = stacking.saved_stack_scoring, ["throw_id", *stacking.PREDICTIONS]
+    expected = sorted(runs[stacking.stacked_ensemble][columns].values.tolist())
+    assert sorted(runs[job][columns].values.tolist()) == expected
+    assert runs[job].pred_fitted.equals(runs[job].pred_ensemble)
+    assert set(runs[job].best_k) == set(runs.stored(stacking.stacked_ensemble, "knn_grid").query("is_best").k)
+    unlabelled = throws.throws_to_predict(spark, data).drop("competitor", "fold")
+    predicted = stacking.StackModel.load(spark, runs.path(job, "model")).with_predictions(unlabelled)
+    assert sorted(fetch(predicted)[columns].values.tolist()) == expected
 
 
 def test_the_best_svm_score_is_that_of_its_stored_predictions(runs, training):

@@ -1,14 +1,16 @@
+import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from fitloom.plans.leads import baselines, boosted, comparison, encoding, forest, logistic, upsert
+from fitloom.plans.leads import baselines, boosted, comparison, csv_exchange, encoding, forest, logistic, upsert
 from fitloom.plans.leads.profile import overall_hit_ratio
-from fitloom.plans.leads.rows import CONTACTS
+from fitloom.plans.leads.rows import CONTACTS, distinct_updates
 from fitloom.sources.outputs import Commits
+from fitloom.streaming.leads import score_updates
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, assert_shares_sum_to_one, pairwise_auc, read, run
+from tests.support import assert_same_rows, assert_shares_sum_to_one, fetch, pairwise_auc, read, run
 
 RANKINGS = {"logistic": logistic.rank_leads, "forest": forest.rank_leads, "boosted": boosted.rank_leads}
 JOBS = (
@@ -20,6 +22,11 @@ JOBS = (
     baselines.approximate_rank,
     encoding.area_code_dummies,
     encoding.sparse_matrix,
+    encoding.rare_type_basket,
+    encoding.category_dictionaries,
+    csv_exchange.load_lines,
+    csv_exchange.rejected_lines,
+    score_updates,
 )
 
 
@@ -33,6 +40,23 @@ def _contact_code(table: pd.DataFrame) -> pd.Series:
     return table.contact.map({name: code for code, name in enumerate(CONTACTS, 1)}).fillna(-1)
 
 
+def _dense_logistic_scores(training: pd.DataFrame, scored: pd.DataFrame) -> pd.Series:
+    """Newton's method on the full design matrix. A code with one outcome scores it, an unseen one like the base."""
+    share = training.groupby("area_code").sale.mean().astype(float)
+    fitted = training[~training.area_code.map(share).isin([0, 1])]
+    codes = sorted(set(fitted.area_code) - {"310"})
+
+    def design(rows: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([np.ones(len(rows)), rows.contact_code, *(rows.area_code == code for code in codes)])
+
+    x, weights = design(fitted), np.zeros(len(codes) + 2)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ (fitted.sale.to_numpy(float) - p))
+    chances = pd.Series(1 / (1 + np.exp(-design(scored) @ weights)), scored.index)
+    return scored.area_code.map(share[share.isin([0, 1])]).fillna(chances).where(scored.contact_code > 0).round(12)
+
+
 @pytest.mark.parametrize(("model", "margin"), [("logistic", 0.0), ("forest", 0.04), ("boosted", 0.04)])
 def test_rankings_are_complete_beat_the_contact_code_and_store_their_evaluation(runs, leads, model, margin):
     job, test = RANKINGS[model], leads[leads.split == "test"]
@@ -66,7 +90,41 @@ def test_the_logistic_model_leaves_out_the_base_code_and_codes_with_one_outcome(
     assert runs[logistic.fit_summary][["samples", "coefficients"]].values.tolist() == [[len(fitted), len(terms)]]
     folds = runs[logistic.cross_validation].set_index("fold")
     assert folds.samples.to_dict() == (usable.index % 5 + 1).value_counts().to_dict()
-    assert folds.auc.between(0.6, 0.8).all()
+    for fold, held_out in usable.groupby(usable.index % 5 + 1):
+        scores = _dense_logistic_scores(usable.drop(held_out.index), held_out)
+        assert folds.auc[fold] == pytest.approx(pairwise_auc(scores, held_out.sale), abs=1e-5)
+
+
+def test_stream_scores_equal_those_of_a_dense_solver(runs, leads, data):
+    updates = read(data, "lead_updates").drop_duplicates("update_id").sort_values("update_id")
+    updates = updates.assign(contact_code=_contact_code(updates), area_code=updates.phone_number.str[:3])
+    usable = leads[(leads.split == "train") & leads.sale.notna() & (leads.contact_code > 0)]
+    streamed = runs[score_updates].sort_values("update_id").prob_sale.to_numpy()
+    assert streamed == pytest.approx(_dense_logistic_scores(usable, updates).to_numpy(), nan_ok=True)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "same_as"),
+    [
+        (logistic.rank_leads, "coefficients", logistic.coefficients),
+        (forest.rank_leads, "importance", forest.feature_importance),
+        (boosted.rank_leads, "importance", boosted.feature_importance),
+        (csv_exchange.load_lines, "quarantine", csv_exchange.rejected_lines),
+        (encoding.category_dictionaries, "dictionaries", encoding.category_dictionaries),
+    ],
+)
+def test_side_tables_hold_the_results_of_their_own_jobs(runs, job, table, same_as):
+    columns = list(runs[same_as].columns)
+    both = (rows[columns].sort_values(columns[:2], ignore_index=True) for rows in (runs.stored(job, table), runs[same_as]))
+    assert len(runs[same_as]) > 0
+    pd.testing.assert_frame_equal(*both, check_dtype=False)
+
+
+def test_the_stored_basket_maps_every_training_type(runs, leads):
+    counts = leads.type_of_business[leads.split == "train"].value_counts()
+    expected = {name: name if count >= 2 else "Other_Val" for name, count in counts.items()} | {None: "NA_Val"}
+    stored = runs.stored(encoding.rare_type_basket, "type_categories")
+    assert dict(zip(stored.type_of_business, stored.category)) == expected
 
 
 def test_importances_name_features_and_training_levels(runs, leads):
@@ -92,6 +150,16 @@ def test_the_saved_model_scores_updates_like_the_fitted_one(runs, data):
     assert pairwise_auc(scored.prob_sale, scored.sale) > pairwise_auc(_contact_code(scored), scored.sale)
 
 
+def test_the_saved_forest_alone_scores_updates_like_the_fitted_one(runs, spark, data):
+    job, updates = forest.saved_forest_scoring, read(data, "lead_updates").drop_duplicates("update_id")
+    model = forest.ForestLeadModel.load(spark, runs.path(job, "model"))
+    again = fetch(model.with_probability(distinct_updates(spark, data, *forest.FEATURES), "again"))
+    scored = runs[job].merge(updates, on=["update_id", "lead_id"], validate="1:1").merge(again[["update_id", "again"]])
+    assert len(scored) == len(updates) and scored.prob_sale.notna().all()
+    assert scored.prob_sale.equals(scored.prob_fitted) and scored.prob_sale.equals(scored.again)
+    assert pairwise_auc(scored.prob_sale, scored.sale) > pairwise_auc(_contact_code(scored), scored.sale) + 0.08
+
+
 def test_sketched_figures_are_close_to_the_exact_ones(runs, leads):
     for row in runs[baselines.auc_by_area_code].itertuples():
         own = leads[leads.area_code == row.area_code]

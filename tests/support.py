@@ -34,12 +34,16 @@ class Runs:
         self._outputs = {job: folder / f"{job.__module__}.{job.__name__}" for job in jobs}
         self._results = {}
         for job, output in self._outputs.items():
-            arguments = (spark, source, output)[: len(inspect.signature(job).parameters)]
+            arguments = (spark, source, output) if "output" in inspect.signature(job).parameters else (spark, source)
             self._results[job] = pool.submit(run, job, *arguments)
 
     def __getitem__(self, job: Callable) -> pd.DataFrame:
         return self._results[job].result()
 
+    def path(self, job: Callable, name: str = "") -> str:
+        self._results[job].result()
+        return str(self._outputs[job] / name)
+
     def stored(self, job: Callable, table: str) -> pd.DataFrame:
         self._results[job].result()
         return read(self._outputs[job], table)
