@@ -10,5 +10,5 @@ from importlib import resources
 
 def sql_definition(job: Callable) -> str | None:
     """The statement in ``sql/<job name>.sql``; None if SQL cannot state the job's result."""
-    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    path = resources.files(job.__module__.rpartition(".")[0] or job.__module__) / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -75,10 +75,11 @@ class Forest:
         subtrees = spark.read.parquet(f"{folder}/subtrees")
         settings = json.loads(subtrees.schema["tree"].metadata["forest"])
         spec = {name: tuple(value) if isinstance(value, list) else value for name, value in settings["spec"].items()}
-        trunk = [
-            TrunkLevel(*(Lookup.of(spark.read.parquet(f"{folder}/{name}/{depth}")) for name in ("nodes", "left_levels")))
-            for depth in range(settings["trunk_depth"])
-        ]
+
+        def per_depth(name: str) -> list[Lookup]:
+            return [Lookup.of(spark.read.parquet(f"{folder}/{name}/{n}")) for n in range(settings["trunk_depth"])]
+
+        trunk = list(map(TrunkLevel, per_depth("nodes"), per_depth("left_levels")))
         return cls(ForestSpec(**spec), trunk, subtrees, None, settings["training_rows"])
 
     def in_subtrees(

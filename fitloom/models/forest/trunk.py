@@ -62,7 +62,8 @@ def grow_trunk(samples: DataFrame, spec: ForestSpec) -> tuple[list[TrunkLevel],
     while True:
         level, largest_child = _split(samples, large, spec)
         if trunk:
-            level = TrunkLevel(*(replace(part, table=rewritten(part.table)) for part in (level.nodes, level.left_levels)))
+            parts = (level.nodes, level.left_levels)
+            level = TrunkLevel(*(replace(part, table=rewritten(part.table)) for part in parts))
         trunk.append(level)
         samples = level.descend(samples, spec, drop_leaves=True)
         if largest_child <= spec.task_rows:

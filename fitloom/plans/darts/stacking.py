@@ -83,7 +83,8 @@ class Stack:
 
     def out_of_fold_predictions(self) -> DataFrame:
         base = (f"pred_{model} as meta_{model}" for model in BASE_MODELS)
-        return self._with_predictions(self.training).selectExpr("throw_id", "fold", "competitor", *base, "pred_ensemble")
+        predicted = self._with_predictions(self.training)
+        return predicted.selectExpr("throw_id", "fold", "competitor", *base, "pred_ensemble")
 
 
 def _accuracies(predictions: DataFrame) -> DataFrame:

@@ -114,9 +114,9 @@ def test_stream_scores_equal_those_of_a_dense_solver(runs, leads, data):
     ],
 )
 def test_side_tables_hold_the_results_of_their_own_jobs(runs, job, table, same_as):
-    columns = list(runs[same_as].columns)
-    both = (rows[columns].sort_values(columns[:2], ignore_index=True) for rows in (runs.stored(job, table), runs[same_as]))
-    assert len(runs[same_as]) > 0
+    stored, expected, columns = runs.stored(job, table), runs[same_as], list(runs[same_as].columns)
+    both = (rows[columns].sort_values(columns[:2], ignore_index=True) for rows in (stored, expected))
+    assert len(expected) > 0
     pd.testing.assert_frame_equal(*both, check_dtype=False)
 
 

@@ -161,7 +161,8 @@ def test_histograms_and_sorted_copies_give_equal_trees_on_long_tails(spark, monk
     draw, size = np.random.default_rng(2), 4000
     level, count = np.minimum(draw.zipf(1.3, size), 900), np.minimum(draw.zipf(1.2, size), 900)
     chance = 0.7 * draw.random(901)[level] + 0.3 * (count > 4)
-    table = pd.DataFrame({"level": level, "count": np.where(count == 2, np.nan, count), "y": draw.random(size) < chance})
+    table = pd.DataFrame({"level": level, "count": np.where(count == 2, np.nan, count)})
+    table["y"] = draw.random(size) < chance
     params = replace(SAMPLED, rounds=3, max_depth=8, l2_penalty=0.0)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 1500)
 

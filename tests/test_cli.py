@@ -32,3 +32,10 @@ def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "leads.magic", "--data", "anywhere"])
     assert "unknown job" in capsys.readouterr().err
+
+
+def test_the_stored_bayes_accuracy_is_that_of_the_stored_confusion(spark, odd_data, tmp_path):
+    cli.main(["run", "titles.bayes.cross_validated_confusion", "--data", odd_data, "--output", str(tmp_path)])
+    confusion = read(tmp_path, "confusion")
+    titles, hits = confusion.titles.sum(), confusion.titles[confusion.category == confusion.predicted].sum()
+    assert read(tmp_path, "accuracy").values.tolist() == [pytest.approx([titles, hits / titles])]
