@@ -29,11 +29,11 @@ def library() -> Tokenizer:
     return Tokenizer.from_file(_file())
 
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\u00a0", "\x1c", "\u0301", "Σ", "İ", "ha" * 30, "!" * 70]
+TRICKY = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\u00a0", "\x1c", "\u0301", "Σ", "İ", "ha" * 30, "!" * 70]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=6) | st.text("thein", max_size=12), max_size=12))
+@given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=6) | st.text("thein", max_size=12), max_size=12))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, parts):
     text = "".join(parts)
     ids = vocabulary.encode_words(words_in(text)).flatten().to_pylist()

@@ -52,9 +52,10 @@ def test_rates_meet_the_sources_and_nearly_keep_the_languages(plan, mixture):
     by_source, by_lang = plan.groupby("source"), plan.groupby("lang")
     assert by_source.expected.sum().to_numpy() == pytest.approx(by_source.target.first().to_numpy(), rel=1e-5)
     tilts = np.array([mixture.stratum_tilts[lang] for lang in ("en", "fr", None)])
-    kept_shares = by_lang.expected.sum() / (0.9 * by_lang["size"].sum())
+    goals = 0.9 * by_lang["size"].sum()
+    kept_shares = by_lang.expected.sum() / goals
     assert kept_shares.to_numpy() == pytest.approx(1 - STRATUM_SLACK * tilts, rel=1e-5)
-    unbalanced = (plan["size"] * plan.target / plan.source_size).groupby(plan.lang).sum() / (0.9 * by_lang["size"].sum())
+    unbalanced = (plan["size"] * plan.target / plan.source_size).groupby(plan.lang).sum() / goals
     assert abs(kept_shares["fr"] - 1) < 0.02 and abs(unbalanced["fr"] - 1) > 0.2
 
 

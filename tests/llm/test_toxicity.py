@@ -35,7 +35,7 @@ def test_stems_are_whole_words_or_proper_beginnings():
 
 
 def test_each_voter_fires_on_its_own_kind(spark):
-    texts = ["Idiots.", "a loser", "vile", "bullshit", "you're just a", "Shut up", "hope you die", "sh*t", "NOW!!", "hi"]
+    texts = ["Idiots.", "a loser", "vile", "bullshit", "you're just a", "Shut up", "should die", "sh*t", "NOW!!", "hi"]
     votes = [row[0] for row in documents(spark, texts).select(cast_votes(ENGLISH_VOTERS, "text")).collect()]
     assert votes == [*(1 << bit for bit in range(len(ENGLISH_VOTERS))), 0]
 
