@@ -16,6 +16,7 @@ from typing import Self, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.workspace import shared_folder, ship_package
@@ -39,7 +40,8 @@ class Blocks:
     """One block of column arrays per non-empty partition. Use it as a context manager."""
 
     def __init__(self, rdd: RDD, owned: bool = True):
-        self._rdd, self._partitions = rdd, rdd.getNumPartitions()
+        self._fixed = self._rdd = rdd
+        self._partitions = rdd.getNumPartitions()
         self._cached = [rdd] if owned else []
         self._updates = 0
 
@@ -48,8 +50,8 @@ class Blocks:
         """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``."""
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
-        rdd = df.mapInArrow(_pack, "block binary").rdd.map(lambda row: prepare(pickle.loads(row.block)))
-        rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        rdd = _cached(df.mapInArrow(_pack, "block binary").rdd.map(lambda row: prepare(pickle.loads(row.block))))
+        rdd.checkpoint()
         return cls(rdd)
 
     def fork(self) -> "Blocks":
@@ -57,12 +59,16 @@ class Blocks:
         return Blocks(self._rdd, owned=False)
 
     def update(self, step: Callable[[Block], Block]) -> None:
-        """Replace every block by ``step`` of it; the next pass computes and caches the result."""
-        self._rdd = self._rdd.map(step).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self._rdd)
+        """Give every block the entries that ``step`` returns, in place of those from the last update.
+
+        The next pass computes them. They are cached and checkpointed apart from the entries that never change.
+        """
+        state = _cached(self._rdd.map(step))
+        self._rdd = self._fixed.zip(state).map(lambda parts: parts[0] | parts[1])
+        self._cached.append(state)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            self._rdd.checkpoint()
+            state.checkpoint()
 
     def aggregate(self, summarize: Callable[[Block], Summary], merge: Callable[[list[Summary]], Summary]) -> Summary:
         """One pass. ``merge`` always gets the summaries of adjacent blocks, in partition order."""
@@ -102,6 +108,11 @@ def add_up(summaries: list):
     return sum(summaries[1:], summaries[0])
 
 
+def _cached(blocks: RDD) -> RDD:
+    """Stored one by one, blocks can be zipped as they are; batched ones would be serialised again in every pass."""
+    return blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         table = pa.Table.from_batches(batches)

@@ -98,11 +98,15 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
 def _hull_corners(node: np.ndarray, x: np.ndarray, y: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The corners of each node's hull, among the distinct points that ``order`` lists by node, x and y.
 
-    The lower side is laid after the mirrored upper one, and all dents of both are removed at once until none is left.
+    The upper side is the lower one mirrored. A point with lower ones before and after it is no corner;
+    among the others, all dents are removed at once until none is left.
     """
-    chain = np.concatenate([2 * node[order], 2 * node[order] + 1])
-    points = np.concatenate([x[order] + 1j * y[order], x[order] - 1j * y[order]])
-    corners = np.concatenate([order, order])
+    chain, height = np.concatenate([node[order], node[order] + node[-1] + 1]), np.concatenate([y[order], -y[order]])
+    apart = chain * (4 * height.max(initial=0) + 1)
+    forward, backward = height - apart, (height + apart)[::-1]
+    kept = ((forward <= np.minimum.accumulate(forward)) | (backward <= np.minimum.accumulate(backward))[::-1]).nonzero()
+    chain, corners = chain[kept], np.concatenate([order, order])[kept]
+    points = x[corners] + 1j * height[kept]
     while len(corners) > 2:
         steps, stays = points[1:] - points[:-1], np.ones(len(corners), bool)
         stays[1:-1] = ((steps[:-1].conj() * steps[1:]).imag > 0) | (chain[:-2] != chain[2:])

@@ -79,20 +79,20 @@ def _per_open_node(trees: Sequence[OpenTree], setting: str) -> np.ndarray:
     return np.repeat([getattr(tree, setting) for tree in trees], [tree.open_nodes for tree in trees])
 
 
-def with_margins(layout: Layout, fits: Iterable[int], finished: Sequence[FinishedTree], block: Block) -> Block:
-    """The block with up-to-date margins of the given fits, and of no others."""
+def current_margins(layout: Layout, fits: Iterable[int], finished: Sequence[FinishedTree], block: Block) -> Block:
+    """The block's up-to-date ``margins`` of the given fits, and of no others."""
     values, cached = block["values"], block.get("margins", {})
     margins = {fit: np.zeros((layout.objective.outputs, values.shape[1])) + cached.get(fit, 0.0) for fit in fits}
     for tree in finished:
         if tree.fit in margins:
             margins[tree.fit][tree.output] += tree.router.output(values)
-    return {**block, "margins": margins}
+    return {"margins": margins}
 
 
 def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[FinishedTree], block: Block) -> Histograms:
     """The histograms of one block."""
     objective, labels = layout.objective, _Labels(block)
-    margins = with_margins(layout, {tree.fit for tree in trees}, finished, block)["margins"]
+    margins = current_margins(layout, {tree.fit for tree in trees}, finished, block)["margins"]
     original = slice(block["original_cells"])
 
     totals, dense, wide = [], [], []

@@ -17,9 +17,9 @@ from fitloom.models.boosting.histograms import (
     FinishedTree,
     Histograms,
     OpenTree,
+    current_margins,
     in_column_sample,
     summarize,
-    with_margins,
 )
 from fitloom.models.boosting.matrix import TrainingMatrix
 from fitloom.models.boosting.model import BoostedModel, predict_by_fold
@@ -185,7 +185,7 @@ def boost(*runs: Fit | CrossValidation, after_round: Callable[[], None] = lambda
     with matrix.blocks.fork() as blocks:
         while active := unfinished():
             if len(newest) >= ROUNDS_PER_MARGIN_UPDATE * len(active) * outputs:
-                blocks.update(partial(with_margins, matrix.layout, list(active), newest))
+                blocks.update(partial(current_margins, matrix.layout, list(active), newest))
                 newest = []
             trees = [_GrowingTree(number, fit, output) for number, fit in active.items() for output in range(outputs)]
             _deepen(matrix, blocks, trees, newest)
