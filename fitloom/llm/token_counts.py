@@ -7,7 +7,9 @@ terminal node. Nothing is shuffled.
 """
 
 import math
+from collections import deque
 from collections.abc import Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,9 @@ from fitloom.llm.batches import Words, bounds_of, code_points, concatenated, fin
 # Stands for the space before a word.
 WORD_START = "▁"
 
+# A pre-token longer than this is a lone chain in the trie, which is quicker walked letter by letter.
+LONG_PRE_TOKEN = 200
+
 _CODE_BITS = 21
 _UTF8_LIMITS = np.array([0, 0x80, 0x800, 0x10000])
 _NO_MATCH = -1
@@ -46,6 +51,7 @@ class UnigramVocabulary:
         beginnings = sorted({piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""})
         numbers = {beginning: number for number, beginning in enumerate(beginnings)}
         steps = sorted((numbers[text[:-1]] << _CODE_BITS | ord(text[-1]), numbers[text]) for text in beginnings[1:])
+        self._longest_piece = max(map(len, scores), default=1)
         self._step_keys = np.array([key for key, _ in steps], np.int64)
         self._step_targets = np.array([*(target for _, target in steps), _NO_MATCH])
         self._piece_scores = np.array([*(scores.get(beginning, -np.inf) for beginning in beginnings), -np.inf])
@@ -76,7 +82,9 @@ class UnigramVocabulary:
         letters, bounds = code_points(concatenated(pre_tokens)), bounds_of(pc.utf8_length(pre_tokens).to_numpy())
         terminal_counts = np.zeros(len(pre_tokens), np.int64)
         level = _Level(np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64))
-        unfinished = np.flatnonzero(np.diff(bounds))
+        is_long = np.diff(bounds) > LONG_PRE_TOKEN
+        terminal_counts[is_long] = list(map(self._count_alone, pre_tokens.filter(is_long).to_pylist()))
+        unfinished = np.flatnonzero(np.diff(bounds) * ~is_long)
         nodes, places = np.zeros_like(unfinished), bounds[unfinished]
         while len(unfinished):
             edges, nodes = np.unique(nodes << _CODE_BITS | letters[places], return_inverse=True)
@@ -103,6 +111,18 @@ class UnigramVocabulary:
         own = (np.zeros_like(letters), offers[best], best_tokens)
         return _Level(*(np.column_stack([new, old[:, :reach]]) for new, old in zip(own, (matches, scores, tokens))))
 
+    def _count_alone(self, pre_token: str) -> int:
+        """The same forward pass for one string, keeping the (score, tokens) of its latest prefixes."""
+        latest = deque([(0.0, 0)], maxlen=self._longest_piece)
+        for end, letter in enumerate(pre_token, 1):
+            (score, tokens), size = latest[0], len(letter.encode())
+            offers = [] if letter in self.scores else [(score + size * self.byte_score, tokens + size)]
+            for back, (score, tokens) in enumerate(latest, 1):
+                if (piece := pre_token[end - back : end]) in self.scores:
+                    offers.append((score + self.scores[piece], tokens + 1))
+            latest.appendleft(max(offers, key=itemgetter(0)))
+        return latest[0][1]
+
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text's likeliest segmentation.

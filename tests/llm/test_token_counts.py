@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
+from fitloom.llm import token_counts
 from fitloom.llm.token_counts import WORD_START, UnigramVocabulary, with_token_counts
 from tests.llm.corpora import assert_extra_columns_survive, odd_documents
 from tests.support import read
@@ -39,7 +40,11 @@ def test_counts_are_those_of_a_best_segmentation(scores, words):
                 tokens = [t for piece in pieces for t in ([piece] if piece in scores else piece.encode())]
                 yield sum(scores.get(token, -9) for token in tokens), len(tokens)
 
-    counts = UnigramVocabulary(scores, byte_score=-9).count_pre_tokens(pa.array(words, pa.string()))
+    vocabulary = UnigramVocabulary(scores, byte_score=-9)
+    counts = vocabulary.count_pre_tokens(pa.array(words, pa.string()))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "LONG_PRE_TOKEN", 2)
+        assert (vocabulary.count_pre_tokens(pa.array(words, pa.string())) == counts).all()
     for word, count in zip(words, counts):
         possible = set(outcomes(word)) or {(0, 0)}
         assert (max(possible)[0], count) in possible
