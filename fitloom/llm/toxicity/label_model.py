@@ -14,6 +14,9 @@ MAX_ITERATIONS, TOLERANCE = 500, 1e-5
 # The first guess: a text without votes is rarely toxic, and each vote is right more often than not.
 SILENT_TOXIC_SHARE, FIRST_PRECISION = 0.01, 0.7
 
+# Few voters can be explained by their correlations alone. The first guess keeps this weight as a prior against that.
+PRIOR_SHARE = 0.01
+
 # Known labels are weighted up to this share of the documents, so that a huge corpus cannot outvote them.
 MIN_LABELLED_SHARE = 0.2
 
@@ -40,12 +43,12 @@ class LabelModel:
         is_known = ~np.isnan(labels)
         emphasis = max(MIN_LABELLED_SHARE * documents.sum() / max(documents[is_known].sum(), 1), 1)
         weights = documents * np.where(is_known, emphasis, 1.0)
-        toxic = 1 - (1 - SILENT_TOXIC_SHARE) * (1 - FIRST_PRECISION) ** votes.sum(axis=1)
+        toxic = first_guess = 1 - (1 - SILENT_TOXIC_SHARE) * (1 - FIRST_PRECISION) ** votes.sum(axis=1)
         for _ in range(MAX_ITERATIONS):
-            guess, anchored = toxic, np.where(is_known, labels, toxic)
+            anchored = np.where(is_known, labels, toxic + PRIOR_SHARE * (first_guess - toxic))
             model = cls._most_likely(votes, np.stack([1 - anchored, anchored]) * weights)
-            toxic = model.posterior(votes)
-            if np.abs(toxic - guess).max(initial=0) < TOLERANCE:
+            previous, toxic = toxic, model.posterior(votes)
+            if np.abs(toxic - previous).max(initial=0) < TOLERANCE:
                 break
         return model
 
@@ -75,14 +78,18 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _correlation_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Parents in the maximum spanning forest of mutual information given the label, without links that BIC rejects."""
+    """Parents in the maximum spanning forest of mutual information given the label.
+
+    Only voters that tend to fire together are linked, and only if the information criterion (BIC) accepts it.
+    """
     voters, outcomes = votes.shape[1], np.concatenate([1 - votes, votes], axis=1).astype(float)
     information = np.zeros((voters, voters))
     for weights in mass:
         together, alone = (outcomes.T * weights) @ outcomes, weights @ outcomes
         with np.errstate(divide="ignore", invalid="ignore"):
             terms = together * np.log(together * weights.sum() / np.outer(alone, alone))
-        information += np.where(np.isfinite(terms), terms, 0).reshape(2, voters, 2, voters).sum(axis=(0, 2))
+        terms = np.where(np.isfinite(terms), terms, 0).reshape(2, voters, 2, voters)
+        information += terms.sum(axis=(0, 2)) * (terms[1, :, 1] > 0)
 
     parents, strongest = np.full(voters, -1), np.full(voters, np.log1p(mass.sum()))
     is_waiting = np.ones(voters, bool)
