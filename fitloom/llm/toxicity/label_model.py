@@ -14,9 +14,6 @@ MAX_ITERATIONS, TOLERANCE = 500, 1e-5
 # The first guess: a text without votes is rarely toxic, and each vote is right more often than not.
 SILENT_TOXIC_SHARE, FIRST_PRECISION = 0.01, 0.7
 
-# Few voters can be explained by their correlations alone. The first guess keeps this weight as a prior against that.
-PRIOR_SHARE = 0.01
-
 # Known labels are weighted up to this share of the documents, so that a huge corpus cannot outvote them.
 MIN_LABELLED_SHARE = 0.2
 
@@ -39,23 +36,36 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> "LabelModel":
-        """``votes`` has a row of 0 and 1 for each group of ``documents``; its label is 0, 1 or NaN for unknown."""
+        """``votes`` has a row of 0 and 1 for each group of ``documents``; its label is 0, 1 or NaN for unknown.
+
+        Correlations alone can explain a few voters as well as the label does. They are therefore kept
+        only if they beat the model of independent voters by the Bayesian information criterion (BIC).
+        """
         is_known = ~np.isnan(labels)
         emphasis = max(MIN_LABELLED_SHARE * documents.sum() / max(documents[is_known].sum(), 1), 1)
         weights = documents * np.where(is_known, emphasis, 1.0)
-        toxic = first_guess = 1 - (1 - SILENT_TOXIC_SHARE) * (1 - FIRST_PRECISION) ** votes.sum(axis=1)
-        for _ in range(MAX_ITERATIONS):
-            anchored = np.where(is_known, labels, toxic + PRIOR_SHARE * (first_guess - toxic))
-            model = cls._most_likely(votes, np.stack([1 - anchored, anchored]) * weights)
-            previous, toxic = toxic, model.posterior(votes)
-            if np.abs(toxic - previous).max(initial=0) < TOLERANCE:
-                break
-        return model
+
+        def converged(with_correlations: bool) -> "LabelModel":
+            toxic = 1 - (1 - SILENT_TOXIC_SHARE) * (1 - FIRST_PRECISION) ** votes.sum(axis=1)
+            for _ in range(MAX_ITERATIONS):
+                anchored = np.where(is_known, labels, toxic)
+                mass = np.stack([1 - anchored, anchored]) * weights
+                parents = _correlation_tree(votes, mass) if with_correlations else np.full(votes.shape[1], -1)
+                model = cls._most_likely(votes, mass, parents)
+                previous, toxic = toxic, model.posterior(votes)
+                if np.abs(toxic - previous).max(initial=0) < TOLERANCE:
+                    break
+            return model
+
+        def criterion(model: "LabelModel") -> float:
+            likelihoods = (model._joint(votes) * [labels != 1, labels != 0]).sum(axis=0)
+            return weights @ np.log(likelihoods) - np.count_nonzero(model.parents >= 0) * np.log1p(weights.sum())
+
+        return max(map(converged, (False, True)), key=criterion)
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray) -> "LabelModel":
+    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray, parents: np.ndarray) -> "LabelModel":
         """The model for groups of which ``mass[label]`` documents have each label."""
-        parents = _correlation_tree(votes, mass)
         given = _parent_votes(votes, parents)
         cases = np.stack([mass @ (given == value) for value in (0, 1)], axis=-1)
         fired = np.stack([mass @ ((given == value) * votes) for value in (0, 1)], axis=-1)
@@ -66,11 +76,15 @@ class LabelModel:
         accuracies = (fired[1].sum(axis=1) + toxic_share) / (fired.sum(axis=(0, 2)) + 1)
         return cls(toxic_share, parents, (fired + pooled) / (cases + 1), accuracies)
 
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each label together with each row of votes."""
+        rates = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
+        return np.where(votes, rates, 1 - rates).prod(axis=2) * [[1 - self.toxic_share], [self.toxic_share]]
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with these votes is toxic."""
-        rates = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
-        if_clean, if_toxic = np.where(votes, rates, 1 - rates).prod(axis=2)
-        return self.toxic_share * if_toxic / (self.toxic_share * if_toxic + (1 - self.toxic_share) * if_clean)
+        clean, toxic = self._joint(votes)
+        return toxic / (clean + toxic)
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
@@ -78,18 +92,14 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _correlation_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Parents in the maximum spanning forest of mutual information given the label.
-
-    Only voters that tend to fire together are linked, and only if the information criterion (BIC) accepts it.
-    """
+    """Parents in the maximum spanning forest of mutual information given the label, without links that BIC rejects."""
     voters, outcomes = votes.shape[1], np.concatenate([1 - votes, votes], axis=1).astype(float)
     information = np.zeros((voters, voters))
     for weights in mass:
         together, alone = (outcomes.T * weights) @ outcomes, weights @ outcomes
         with np.errstate(divide="ignore", invalid="ignore"):
             terms = together * np.log(together * weights.sum() / np.outer(alone, alone))
-        terms = np.where(np.isfinite(terms), terms, 0).reshape(2, voters, 2, voters)
-        information += terms.sum(axis=(0, 2)) * (terms[1, :, 1] > 0)
+        information += np.where(np.isfinite(terms), terms, 0).reshape(2, voters, 2, voters).sum(axis=(0, 2))
 
     parents, strongest = np.full(voters, -1), np.full(voters, np.log1p(mass.sum()))
     is_waiting = np.ones(voters, bool)

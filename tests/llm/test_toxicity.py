@@ -29,6 +29,12 @@ def test_the_label_model_finds_accuracies_and_does_not_count_echoes_twice():
     assert echoes < 0.2 and independent > 0.9
 
 
+def test_three_precise_voters_are_not_mistaken_for_echoes():
+    votes = np.arange(8)[:, None] >> np.arange(3) & 1
+    model = LabelModel.fit(votes, np.array([750, 10, 10, 25, 10, 30, 25, 40]), np.full(8, np.nan))
+    assert (model.parents == -1).all() and (model.posterior(votes[1:]) > 0.8).all()
+
+
 def test_stems_are_whole_words_or_proper_beginnings():
     counts = StemCounts.of(letter_words(pa.array(["Grük, GRÜKS! «grüken» agrük", ""])), pa.array(["grük*", "grük"]))
     assert np.column_stack(counts[:3]).tolist() == [[0, 0, 2], [0, 1, 1]]
