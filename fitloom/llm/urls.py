@@ -94,15 +94,16 @@ class UrlClassifier:
         margin, label = F.col("margin"), F.col("blocked")
         loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
         entries = [F.inline("features"), (sigmoid(margin) - label).alias("error"), loss.alias("loss")]
-        sums = [F.sum(F.col("error") * F.col("value")), F.sum("loss")]
+        per_bucket = [F.expr("sum(error * value) as slope"), F.expr("sum(loss) as loss")]
+        as_one_row = ["collect_list(bucket)", "collect_list(slope)", f"sum(if(bucket = {buckets}, loss, 0))"]
 
         def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
             scored = examples.withColumn("margin", _margin(F.col("features"), weights.tolist()))
-            total, gradient = penalty * (weights @ weights) / 2, penalty * weights
-            for bucket, slope, losses in scored.select(*entries).groupBy("bucket").agg(*sums).collect():
-                gradient[bucket] += slope
-                total += losses if bucket == buckets else 0.0
-            return total, gradient
+            sums = scored.select(*entries).groupBy("bucket").agg(*per_bucket)
+            used, slopes, total = sums.selectExpr(*as_one_row).first()
+            gradient = penalty * weights
+            gradient[used] += slopes
+            return (total or 0.0) + penalty * (weights @ weights) / 2, gradient
 
         return cls(minimize(loss_and_gradient, buckets + 1, passes, tolerance=0.005).tolist())
 
