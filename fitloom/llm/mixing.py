@@ -33,8 +33,8 @@ STRATUM_SLACK = 0.02
 TOLERANCE = 1e-6
 MAX_PASSES = 100
 
-# Rounding orders a source's documents in this many ranges, and only one range document by document.
-PRIORITY_RANGES = 2**14
+# Each pass of the rounding narrows a source's cutoff down to one of this many ranges.
+PRIORITY_RANGES = 256
 
 
 def weights_in_turn(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
@@ -163,7 +163,8 @@ class Mixture:
         and the others together. After rounding, a source misses its target by at most half a document.
         """
         own_stratum, size = F.col(stratum) if stratum else F.lit(0), F.coalesce(size, F.lit(0))
-        sized = materialize(docs.select("doc_id", "source", own_stratum.alias("stratum"), size.alias("size")))
+        sized = docs.select("doc_id", "source", own_stratum.alias("stratum"), size.alias("size"))
+        sized, (documents,) = materialize_and_measure(sized, F.count("*"))
         cells = sized.groupBy("source", "stratum").agg(F.sum("size").alias("size"))
         cells, (total,) = materialize_and_measure(cells, F.sum("size"))
         by_stratum = cells.groupBy("stratum").agg(F.sum("size").alias("size")).where("size > 0")
@@ -179,7 +180,7 @@ class Mixture:
 
         sources = solution.sources.select("source", "source_size", "target", "tilt")
         rates = cls(Lookup.of(sources), stratum, dict(zip(strata, solution.tilts.tolist())), max_copies, seed)
-        return replace(rates, sources=Lookup.of(lookup(sources, rates._cutoffs(sized), ["source"])))
+        return replace(rates, sources=Lookup.of(lookup(sources, rates._cutoffs(sized, documents or 0), ["source"])))
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``rate`` and whole ``copies``, and the ``source_size`` and ``target`` of its source."""
@@ -203,31 +204,32 @@ class Mixture:
         draw, fraction = uniform_draw(F.lit(self.seed), doc_id), rate % 1
         return draw * (1 - fraction) / (draw * (1 - fraction) + (1 - draw) * fraction)
 
-    def _cutoffs(self, sized: DataFrame) -> DataFrame:
-        """Per source, the priority below which rounding up brings its tokens nearest to the target."""
-        drawn = (
-            self.sources.attach(sized, ["source"])
-            .withColumn("rate", self._rate(F.col("stratum")))
-            .withColumn("priority", self._priority(F.col("doc_id"), F.col("rate")))
-            .withColumn("range", F.floor(F.col("priority") * PRIORITY_RANGES))
-        )
-        source, size = Window.partitionBy("source"), F.sum("size")
-        by_range = drawn.groupBy("source", "target", "range").agg(
-            size.alias("size"), F.sum(F.col("size") * F.floor("rate")).alias("certain")
-        )
-        earlier = F.sum("certain").over(source) + size.over(source.orderBy("range")) - F.col("size")
-        last_range = (
-            by_range.withColumn("lacking", F.col("target") - earlier)
-            .where("lacking >= 0")
-            .groupBy("source")
-            .agg(F.max("range").alias("range"), F.min("lacking").alias("lacking"))
-        )
-        undecided = lookup(drawn, last_range, ["source", "range"]).where("lacking is not null")
-        by_priority = undecided.groupBy("source", "range", "lacking", "priority").agg(size.alias("size"))
-        overshoots = size.over(source.orderBy("priority")) - F.col("size") / 2 > F.col("lacking")
-        range_end = F.least((F.col("range") + 1) / PRIORITY_RANGES, F.lit(1.0))
-        limits = by_priority.withColumn("limit", F.when(overshoots, F.col("priority")).otherwise(range_end))
-        return limits.groupBy("source").agg(F.min("limit").alias("cutoff"))
+    def _cutoffs(self, sized: DataFrame, documents: int) -> DataFrame:
+        """Per source, the priority below which rounding up brings its tokens nearest to the target.
+
+        A source is never sorted. Sums over ranges of priority show in which one the ``lacking`` tokens
+        are reached, and only the last, short range is gone through document by document.
+        """
+        drawn = self.sources.attach(sized, ["source"]).withColumn("rate", self._rate(F.col("stratum")))
+        drawn = drawn.withColumn("priority", self._priority(F.col("doc_id"), F.col("rate")))
+        after_rounding_down = F.col("target") - F.sum(F.col("size") * F.floor("rate"))
+        found = drawn.groupBy("source", "target").agg(F.lit(0).alias("range"), after_rounding_down.alias("lacking"))
+
+        def steps_within(found: DataFrame, ranges: int, step: Column) -> DataFrame:
+            """The steps of the found range, with their ``size`` and the tokens still ``lacking`` before them."""
+            placed = drawn.select("source", "size", "priority", F.floor(F.col("priority") * ranges).alias("range"))
+            undecided = lookup(placed, found, ["source", "range"]).where("lacking is not null")
+            steps = undecided.groupBy("source", "range", "lacking", step.alias("step")).agg(F.sum("size").alias("size"))
+            earlier = F.sum("size").over(Window.partitionBy("source").orderBy("step")) - F.col("size")
+            return steps.withColumn("lacking", F.col("lacking") - earlier)
+
+        ranges = 1
+        while documents > ranges * PRIORITY_RANGES:
+            steps = steps_within(found, ranges, F.floor(F.col("priority") * (ranges * PRIORITY_RANGES)))
+            last = F.max("step").alias("range"), F.min("lacking").alias("lacking")
+            found, ranges = steps.where("lacking >= 0").groupBy("source").agg(*last), ranges * PRIORITY_RANGES
+        limit = F.when(F.col("size") / 2 > F.col("lacking"), F.col("step")).otherwise((F.col("range") + 1) / ranges)
+        return steps_within(found, ranges, F.col("priority")).groupBy("source").agg(F.min(limit).alias("cutoff"))
 
 
 def _total(numbers: str) -> Column:
