@@ -4,10 +4,11 @@ Tokens that look like numbers or addresses are masked; what remains is the line'
 leads a shape by its token count and leading tokens to a leaf. There it joins an earlier shape with
 which it agrees in enough positions, and the positions where they differ become variable fields.
 
-Drain reads lines one by one. Here shapes are ranked, frequent ones first, and each token points to
-the first shape of the leaf that has it in the same position. A shape is compared only with the few
-to which many of its tokens point. No leaf is ever gathered in one place, the result is independent
-of the order of the rows, and all of it is joins, aggregations and column expressions.
+Drain reads lines one by one. Here shapes are ranked, frequent ones first, and cut into more segments
+than similar shapes can differ in. Each segment points to the first shape of the leaf that has it in
+the same place, and a shape is compared only with the few to which enough of its segments point.
+No leaf is ever gathered in one place, the result is independent of the order of the rows, and all
+of it is joins, aggregations and column expressions.
 """
 
 from dataclasses import dataclass
@@ -24,8 +25,8 @@ WILDCARD = "<*>"
 # A token with a digit, an at sign or the slashes of a URL is a field.
 _FIELD = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
 
-# A shape is compared with those to which at least one in so many of its tokens point.
-_ONE_VOTE_IN = 5
+# Segments per token in which similar shapes may differ. They then share a fifth of their segments.
+_SEGMENTS_PER_DIFFERENCE = 1.25
 
 # The hash of the text tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "version"]
@@ -54,19 +55,24 @@ class RecurringLines:
 
     @classmethod
     def find(cls, docs: DataFrame, tree: TemplateTree = TemplateTree()) -> "RecurringLines":
-        """Only hashes of lines are shuffled, and the tokens of one line per shape in leaves that could recur."""
+        """Only hashes are shuffled, and the tokens of those shapes that have to be compared."""
         texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
         lines = _lines_in_busy_leaves(texts, tree)
-        members = Lookup.of(_with_templates(_shapes(texts, lines), tree))
-        lines = members.part(lambda table: table.drop("tokens")).attach(lines, ["leaf", "shape"])
-        per_document = lines.groupBy("template_id", *_DOCUMENT).agg(F.collect_set("line_no").alias("line_nos"))
-        per_document = materialize(per_document)
+        shapes = _shapes(texts, lines)
+        joins = Lookup.of(_joins(shapes, tree))
+
+        def with_template(rows: DataFrame) -> DataFrame:
+            template_id = F.xxhash64("leaf", F.coalesce("joined_shape", "shape"))
+            return joins.attach(rows, ["leaf", "shape"]).withColumn("template_id", template_id)
+
+        line_nos = F.collect_set("line_no").alias("line_nos")
+        per_document = materialize(with_template(lines).groupBy("template_id", *_DOCUMENT).agg(line_nos))
         counts = per_document.groupBy("template_id").agg(
             F.count("*").alias("documents"), F.min(F.struct(*_DOCUMENT)).alias("first")
         )
         recurring = Lookup.of(counts.where(F.col("documents") >= tree.min_documents))
         occurrences = recurring.attach(per_document, ["template_id"]).where("documents is not null")
-        return cls(occurrences, members.table, recurring.table)
+        return cls(occurrences, with_template(shapes), recurring.table)
 
     def templates(self) -> DataFrame:
         """Each recurring ``template``, with ``<*>`` for its fields, its ``documents`` and the ``first_doc_id``."""
@@ -127,7 +133,7 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _shapes(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each shape once, with the ``tokens`` of its first line and a ``rank`` that puts frequent shapes first."""
+    """Each shape with the ``tokens`` of its first line and a ``rank`` that puts frequent shapes first."""
     rarity = 63 - F.floor(F.log2(F.count("*")))
     rank = F.shiftleft(rarity, 57) + F.shiftrightunsigned("shape", 7)
     first_line = F.min(F.struct(*_DOCUMENT, "line_no"))
@@ -142,34 +148,41 @@ def _shapes(texts: DataFrame, lines: DataFrame) -> DataFrame:
         return F.transform("shapes", lambda shape: shape.withField("line", all_lines[shape.line_no]))
 
     holders = lookup(texts, wanted, _DOCUMENT).where("shapes is not null")
-    examples = holders.select(F.inline(let(F.split("text", "\n"), with_lines))).distinct()
+    examples = holders.select(F.inline(let(F.split("text", "\n"), with_lines)))
     return materialize(examples.select("leaf", "shape", "rank", _masked_tokens(F.col("line")).alias("tokens")))
 
 
-def _with_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add ``template_id``, which names the earliest compared shape that is similar enough, or else the shape itself."""
-    trailing = F.slice("tokens", tree.leading_tokens + 1, F.size("tokens"))
-    fields = (
-        shapes.withColumn("length", F.size("tokens"))
-        .select("leaf", "rank", "length", F.posexplode(trailing))
-        .select("rank", "length", F.xxhash64("leaf", "pos", "col").alias("field"))
-    )
-    owners = fields.groupBy("field").agg(F.min("rank").alias("leader"), F.count("*").alias("holders"))
-    candidates = (
-        lookup(fields, owners.where("holders > 1").drop("holders"), ["field"])
-        .where("leader < rank")
-        .groupBy("rank", "length", "leader")
-        .count()
-        .where(F.col("count") * _ONE_VOTE_IN >= F.col("length") - tree.leading_tokens)
+def _candidates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``rank`` with every earlier ``leader`` that is the first to have as many of its segments as it must."""
+    length = F.size("tokens")
+    trailing, differences = length - tree.leading_tokens, length - F.ceil(F.round(length * tree.similarity, 9))
+    count = F.least(F.ceil(differences * _SEGMENTS_PER_DIFFERENCE) + 1, trailing)
+
+    def segment(number: Column) -> Column:
+        start, end = (tree.leading_tokens + F.floor(trailing * place / count) for place in (number - 1, number))
+        return F.xxhash64("leaf", number, F.transform(F.sequence(start, end - 1), lambda at: F.col("tokens")[at]))
+
+    segments = (
+        shapes.where((trailing > 0) & (differences > 0))
+        .withColumn("needed", count - differences)
+        .select("rank", "needed", F.explode(F.transform(F.sequence(F.lit(1), count), segment)).alias("segment"))
     )
-    leaders = shapes.select("leaf", F.col("rank").alias("leader"), F.col("tokens").alias("leader_tokens"))
+    owners = segments.groupBy("segment").agg(F.min("rank").alias("leader"), F.count("*").alias("holders"))
+    votes = lookup(segments, owners.where("holders > 1").drop("holders"), ["segment"]).where("leader < rank")
+    return votes.groupBy("rank", "needed", "leader").count().where("count >= needed").select("rank", "leader")
+
+
+def _joins(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes that are similar to one of their candidates, with the earliest such as ``joined_shape``."""
+    candidates = materialize(_candidates(shapes, tree))
+    ranks = candidates.selectExpr("explode(array(rank, leader)) as rank", "true as is_compared").distinct()
+    compared = materialize(lookup(shapes, ranks, ["rank"]).where("is_compared").distinct())
+    leaders = compared.selectExpr("leaf", "rank as leader", "shape as joined_shape", "tokens as leader_tokens")
     agreeing = F.size(F.array_remove(F.zip_with("tokens", "leader_tokens", lambda own, other: own == other), False))
-    joins = (
-        candidates.join(shapes, "rank")
+    return (
+        candidates.join(compared, "rank")
         .join(leaders, ["leaf", "leader"])
-        .where(agreeing / F.col("length") >= tree.similarity)
-        .groupBy("rank")
-        .agg(F.min("leader").alias("leader"))
+        .where(agreeing / F.size("tokens") >= tree.similarity)
+        .groupBy("leaf", "shape")
+        .agg(F.min_by("joined_shape", "leader").alias("joined_shape"))
     )
-    template_id = F.xxhash64("leaf", F.coalesce("leader", "rank"))
-    return shapes.join(joins, "rank", "left").select("leaf", "shape", "tokens", template_id.alias("template_id"))
