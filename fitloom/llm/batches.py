@@ -78,7 +78,8 @@ def code_points(text: str) -> np.ndarray:
 
 
 def null_if_empty(texts: pa.Array) -> pa.Array:
-    return pc.if_else(pc.equal(texts, ""), None, texts)
+    """Done by ``take``, since Arrow's ``if_else`` reads the wrong bytes of a slice when its other value is null."""
+    return texts.take(pa.array(np.arange(len(texts)), mask=pc.binary_length(texts).to_numpy() == 0))
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
