@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -26,6 +26,9 @@ WORTH_MERGING = 0.8
 # The subtrees that some consecutive trees have at one path. Rows travel once per bundle, not once per tree.
 BUNDLE = ("tree_group", "path")
 
+# A wave of trees brings each shuffle partition about this many task-sized nodes.
+NODES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -49,17 +52,11 @@ class Forest:
         )
         if not count:
             raise ValueError("There are no labelled rows to train on.")
-        draw = _merged_samples if distinct < WORTH_MERGING * count else _samples
-        trunk, remaining = grow_trunk(draw(training, spec, count), spec)
-
-        def grow(batches: pa.Table) -> pa.Table:
-            path, samples = batches["path"][0].as_py(), by_key(unpacked(batches), ["tree"])
-            return pa.concat_tables(grow_subtree(spec, tree, path, sample) for (tree,), sample in samples)
-
-        bundles = spread(packed(_in_bundles(remaining, spec, count), BUNDLE), BUNDLE, count * spec.trees)
-        grown = bundles.groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA)
-        subtrees = reduce(DataFrame.unionByName, map(_leaves_as_subtrees, trunk), grown)
-        return cls(spec, trunk, materialize(subtrees), training, count)
+        is_merged = distinct < WORTH_MERGING * count
+        trunk, remaining = grow_trunk((_merged_samples if is_merged else _samples)(training, spec, count), spec)
+        grown = _grow_in_waves(_in_bundles(remaining, spec, count), spec, distinct if is_merged else count)
+        subtrees = reduce(DataFrame.unionByName, [*grown, *map(_leaves_as_subtrees, trunk)])
+        return cls(spec, trunk, subtrees, training, count)
 
     def save(self, folder: str) -> None:
         """Store trunk and subtrees as tables; the settings travel as metadata of the subtrees' ``tree`` column."""
@@ -146,6 +143,21 @@ def _in_bundles(rows: DataFrame, spec: ForestSpec, training_rows: int) -> DataFr
     return rows.withColumn("tree_group", F.expr(f"int((tree - 1) div {trees})"))
 
 
+def _grow_in_waves(samples: DataFrame, spec: ForestSpec, rows_per_tree: int) -> Iterator[DataFrame]:
+    """The stored subtrees of some trees at a time, so that the shuffle never holds the samples of all trees."""
+    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_rows = rows_per_tree * spec.trees
+    waves = min(math.ceil(work_rows / (NODES_PER_PARTITION * partitions * spec.task_rows)), spec.trees)
+
+    def grow(batches: pa.Table) -> pa.Table:
+        path, per_tree = batches["path"][0].as_py(), by_key(unpacked(batches), ["tree"])
+        return pa.concat_tables(grow_subtree(spec, tree, path, sample) for (tree,), sample in per_tree)
+
+    for wave in range(waves):
+        bundles = packed(samples.where(F.col("tree_group") % waves == wave), BUNDLE)
+        yield materialize(spread(bundles, BUNDLE, work_rows).groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA))
+
+
 def _drawn(training: DataFrame, spec: ForestSpec) -> DataFrame:
     drawn = spec.per_tree(training).withColumn("weight", spec.times_drawn().cast("double")).where("weight > 0")
     positives = F.when(F.col(spec.label), F.col("weight")).otherwise(0.0)
