@@ -48,13 +48,17 @@ class ShardedCorpus:
 
     @classmethod
     def write(cls, docs: DataFrame, shard: Column, folder: str, blocks: int = DEFAULT_BLOCKS) -> "ShardedCorpus":
-        """Store documents in the given shards, null counting as 0, such that a block spans few files."""
+        """Store documents in the given shards, null counting as 0, such that a block spans few files.
+
+        Each task writes a range of blocks, and so to few shards. Very many copies of a text span several tasks.
+        """
         placed = docs.select(
             F.struct("*").dropFields("shard").alias("row"),
             F.coalesce(shard.cast("int"), F.lit(0)).alias("shard"),
             block_of("text", blocks).alias("block"),
         )
-        clustered = placed.hint("rebalance", "shard", "block").sortWithinPartitions("shard", "block", "row.doc_id")
+        order = ["shard", "block", "row.doc_id"]
+        clustered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
         paths = write_shard_files(clustered.select("row.*", "shard"), f"{folder}/files")
         return cls(docs.sparkSession, docs.drop("shard").schema, paths).save(folder)
 

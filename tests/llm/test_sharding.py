@@ -66,6 +66,12 @@ def test_only_the_surplus_moves_and_other_files_stay(spark, tmp_path):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in after.groupby("shard").slot)
 
 
+def test_many_tasks_and_shards_do_not_multiply_into_files(spark_at_scale, tmp_path):
+    docs = documents(spark_at_scale, [prose(number, 5) for number in range(400)])
+    tasks = int(spark_at_scale.conf.get("spark.sql.shuffle.partitions"))
+    assert len(ShardedCorpus.write(docs, F.col("doc_id") % 10, str(tmp_path)).paths) < 10 + tasks
+
+
 def test_copies_that_would_overfill_a_shard_are_split(spark_at_scale, tmp_path):
     docs = documents(spark_at_scale, [prose(number * (number % 3 > 0), 10) for number in range(900)])
     old = ShardedCorpus.write(docs, F.lit(None), str(tmp_path / "old"))
