@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import constant, sigmoid
@@ -20,7 +20,7 @@ from fitloom.workspace import materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
-EXAMPLES_PER_TASK = 20_000
+ENTRIES_PER_TASK = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -69,9 +69,24 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.concat(of_part("host", host), of_part("path", path), F.array(feature(F.lit(buckets), F.lit(1.0))))
 
 
-def _margin(features: Column, weights: Sequence[float]) -> Column:
-    table = constant(weights, "array<double>")
-    return F.aggregate(features, F.lit(0.0), lambda total, feature: total + table[feature.bucket] * feature.value)
+def _loss_and_gradient(entries: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """One pass over rows of ``example``, ``blocked``, ``bucket`` and ``value``.
+
+    The weights come from a one-row subquery. As a literal, they would fill the logs with every pass's plan.
+    """
+    table = constant(weights.tolist(), "array<double>").alias("weights")
+    one_row = entries.sparkSession.sql("values (0)").select(table)
+    margins = F.sum(F.get(one_row.scalar(), "bucket") * F.col("value")).over(Window.partitionBy("example"))
+    margin, label, is_intercept = F.col("margin"), F.col("blocked"), F.col("bucket") == len(weights) - 1
+    loss = F.when(is_intercept, F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin)
+    used, slopes, total = (
+        entries.withColumn("margin", margins)
+        .groupBy("bucket")
+        .agg(F.sum((sigmoid(margin) - label) * F.col("value")).alias("slope"), F.sum(loss).alias("loss"))
+        .agg(F.collect_list("bucket"), F.collect_list("slope"), F.sum("loss"))
+        .first()
+    )
+    return total or 0.0, np.bincount(np.array(used, int), slopes, len(weights))
 
 
 @dataclass(frozen=True)
@@ -87,28 +102,21 @@ class UrlClassifier:
         Rows with a null in either are left out and repeated rows count each time. Without any
         rows every URL gets the chance one half.
         """
-        features = _features(host_of("url"), path_of("url"), buckets).alias("features")
-        examples = labelled.select("url", "blocked").dropna().select(F.col("blocked").cast("double"), features)
-        examples, (count,) = materialize_and_measure(examples, F.count("*"))
-        examples = examples.coalesce(math.ceil((count or 1) / EXAMPLES_PER_TASK))
-        margin, label = F.col("margin"), F.col("blocked")
-        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
-        entries = [F.inline("features"), (sigmoid(margin) - label).alias("error"), loss.alias("loss")]
-        per_bucket = [F.expr("sum(error * value) as slope"), F.expr("sum(loss) as loss")]
-        as_one_row = ["collect_list(bucket)", "collect_list(slope)", f"sum(if(bucket = {buckets}, loss, 0))"]
-
-        def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            scored = examples.withColumn("margin", _margin(F.col("features"), weights.tolist()))
-            sums = scored.select(*entries).groupBy("bucket").agg(*per_bucket)
-            used, slopes, total = sums.selectExpr(*as_one_row).first()
-            gradient = penalty * weights
-            gradient[used] += slopes
-            return (total or 0.0) + penalty * (weights @ weights) / 2, gradient
-
-        return cls(minimize(loss_and_gradient, buckets + 1, passes, tolerance=0.005).tolist())
+        features = _features(host_of("url"), path_of("url"), buckets)
+        examples = labelled.select("url", "blocked").dropna().withColumn("example", F.monotonically_increasing_id())
+        entries = examples.select("example", F.col("blocked").cast("double"), F.inline(features))
+        entries, (count,) = materialize_and_measure(entries, F.count("*"))
+        entries = entries.coalesce(math.ceil((count or 1) / ENTRIES_PER_TASK))
+
+        def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = _loss_and_gradient(entries, weights)
+            return loss + penalty * (weights @ weights) / 2, gradient + penalty * weights
+
+        return cls(minimize(penalised, buckets + 1, passes, tolerance=0.005).tolist())
 
     def block_chance(self, host: Column, path: Column) -> Column:
-        return sigmoid(_margin(_features(host, path, len(self.weights) - 1), self.weights))
+        features, table = _features(host, path, len(self.weights) - 1), constant(self.weights, "array<double>")
+        return sigmoid(F.aggregate(features, F.lit(0.0), lambda total, item: total + table[item.bucket] * item.value))
 
 
 def judge_urls(
