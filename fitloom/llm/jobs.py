@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.batches import list_bounds, map_texts
 from fitloom.llm.bpe import BpeCodec, BpeVocabulary
-from fitloom.llm.columns import or_empty, word_count
+from fitloom.llm.columns import or_empty, word_count, words_of
 from fitloom.llm.jaccard import similarity_classes
 from fitloom.llm.line_templates import RecurringLines
 from fitloom.llm.mixing import Mixture, weights_in_turn
@@ -70,7 +70,8 @@ def token_counts(spark: SparkSession, source: str, *, tokenizers: str | None = N
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document and tell whether it fails the base rules, and whether the whole cascade keeps it."""
     text, measures = F.col("text"), Measures.stored()
-    measured = DOCUMENTS.read(spark, source, ["doc_id", "text"]).withColumns(Measures.of(text)._asdict())
+    docs = DOCUMENTS.read(spark, source, ["doc_id", "text"]).withColumn("words", words_of(text))
+    measured = docs.withColumns(Measures.of(text, F.col("words"))._asdict())
     judged = Cascade.calibrate(measured, standard_rules(text, measures)).judge(measured)
     base_failed = F.greatest(*base_rules(measures).values())
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")

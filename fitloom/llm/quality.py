@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitloom.llm.columns import WORD, let, or_empty, words_of
+from fitloom.llm.columns import WORD, let, or_empty, uniform_draw, words_of
 
 SYMBOL = r"[#*$%&|<>]"
+UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 REPEAT_WINDOW = 3
 MIN_WORDS = 50
 
@@ -30,9 +31,9 @@ class Measures(NamedTuple):
     n_repeat_words: Column
 
     @classmethod
-    def of(cls, text: Column) -> "Measures":
-        """Expressions that do their work only where a rule asks for them."""
-        text, words = or_empty(text), words_of(text)
+    def of(cls, text: Column, words: Column | None = None) -> "Measures":
+        """Expressions that do their work only where a rule asks for them. A column of ``words`` saves splitting."""
+        text, words = or_empty(text), words_of(text) if words is None else words
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = (
             F.size(words),
@@ -94,15 +95,15 @@ def standard_rules(text: Column, measures: Measures | None = None) -> dict[str,
     measures, text = measures or Measures.of(text), or_empty(text)
 
     def characters(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+        return F.regexp_count(text, F.lit(kind))
 
     return base_rules(measures) | {
         "odd_word_length": ~F.try_divide(measures.word_chars, measures.n_words).between(2, 15),
         "many_symbols": 4 * measures.n_symbols > measures.n_words,
-        "repeated_lines": 2 * measures.n_dup_lines > F.regexp_count(text, F.lit("\n")) + 1,
+        "repeated_lines": (measures.n_dup_lines > 0) & (2 * measures.n_dup_lines > characters("\n") + 1),
         "mostly_capitals": characters(r"\p{Lu}") > 0.5 * measures.word_chars,
         "few_letters": characters(r"[^\p{L}\p{M}\s]") > 0.4 * measures.word_chars,
-        "broken_encoding": characters("\N{REPLACEMENT CHARACTER}") > 0.01 * F.length(text),
+        "broken_encoding": text.contains(UNDECODABLE) & (characters(UNDECODABLE) > 0.01 * F.length(text)),
         "filler_text": text.rlike("(?i)lorem ipsum"),
     }
 
@@ -129,7 +130,8 @@ class Cascade:
         Each place goes to the rule with the most rejections per cost among the documents that get
         that far. Ties go to the cheaper rule, then to the earlier one, which also settles an empty table.
         """
-        sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+        # Unlike DataFrame.sample, a filter moves below projections, so other rows' columns are not computed.
+        sample = docs.where(uniform_draw("doc_id") * docs.count() < sample_rows)
         return cls(order_rules(rules, _trials(sample, list(rules.values())).collect()))
 
     @property
