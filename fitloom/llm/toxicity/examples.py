@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import as_lists, bounded_slices, list_bounds, map_texts
@@ -92,13 +92,13 @@ def _covers(stem: str, other: str) -> bool:
 
 def _stratified_sample(labels: DataFrame, per_class: int) -> DataFrame:
     """The first ids of each class in hash order. A generous threshold on the hash keeps the ranking small."""
-    drawn = labels.withColumns({"is_toxic": F.col("label") > 0.5, "draw": uniform_draw("doc_id")})
-    sizes = dict(drawn.groupBy("is_toxic").count().collect())
-    size = F.when(F.col("is_toxic"), sizes.get(True, 0)).otherwise(sizes.get(False, 0))
-    place = F.row_number().over(Window.partitionBy("is_toxic").orderBy("draw", "doc_id"))
-    ranked = drawn.where(F.col("draw") * size < 2 * per_class).withColumn("place", place)
-    weight = F.greatest(size / per_class, F.lit(1.0))
-    return ranked.where(F.col("place") <= per_class).select("doc_id", "label", weight.alias("weight"))
+    draw, classes = uniform_draw("doc_id"), (F.col("label") > 0.5, F.col("label") <= 0.5)
+
+    def first_of(is_member: Column, size: int) -> DataFrame:
+        ranked = labels.where(is_member & (draw * size < 2 * per_class)).orderBy(draw, "doc_id").limit(per_class)
+        return ranked.select("doc_id", "label", F.lit(max(size / per_class, 1.0)).alias("weight"))
+
+    return DataFrame.unionByName(*map(first_of, classes, labels.agg(*map(F.count_if, classes)).first()))
 
 
 def _typical_stems(sample: DataFrame, toxic_share: float) -> list[str]:
