@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from fitloom.operators.salting import salt_crowded_keys
 from fitloom.workspace import materialize_and_measure
@@ -71,6 +71,8 @@ def _bytes(value: str, data_type: DataType) -> str:
             content = f"8L * array_size({value})"
         case ArrayType(elementType=element):
             content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_bytes('item', element)})"
+        case MapType(keyType=key, valueType=item):
+            return _bytes(f"map_entries({value})", ArrayType(StructType().add("key", key).add("value", item)))
         case _:
             return f"{FIELD_BYTES}L"
     return f"coalesce({content}, 0L) + {FIELD_BYTES}L"

@@ -1,5 +1,6 @@
 """Splitting keys that hold too many rows for one task."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses to hash maps and variants, so rows that hold any count by their text."""
+    is_hashable = not re.search(r"\bmap<|\bvariant\b(?!:)", rows.schema.simpleString())
+    return F.hash("*" if is_hashable else F.struct("*").cast("string"))
+
+
 def salt_crowded_keys(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], row_size: str = "1"
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -42,6 +49,6 @@ def salt_crowded_keys(
         return joined.withColumn("_salt", salt).drop("_key", "_parts")
 
     part_count = F.coalesce("_parts", F.lit(1))
-    own_part = F.pmod(F.hash("*"), part_count)
+    own_part = F.pmod(row_hash(rows), part_count)
     every_part = F.explode(F.sequence(F.lit(0), part_count - 1))
     return salted(rows, own_part), salted(side, every_part), [*keys, "_salt"]

@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +28,20 @@ def test_a_hot_key_is_spread_over_tasks_when_the_table_is_large(spark_at_scale):
     assert max(count for _, count in per_task) < 0.6 * 4800
 
 
-def test_size_is_measured_in_bytes_including_nested_values(spark):
+@pytest.mark.parametrize("extra", ["map('id', id)", "array(struct(map('id', id)))", "parse_json(string(id))"])
+def test_rows_with_unhashable_columns_are_salted_too(spark_at_scale, extra):
+    rows = _rows_with_hot_key(spark_at_scale).where("key = 7").selectExpr("key", f"{extra} as extra")
+    joined = lookup(rows, spark_at_scale.range(100).selectExpr("id as key", "id as value"), ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()]
+    assert sum(per_task) == 4800 and max(per_task) < 0.6 * 4800
+
+
+@pytest.mark.parametrize("nested", ["array(struct({}))", "map('note', {})"])
+def test_size_is_measured_in_bytes_including_nested_values(spark, nested):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "10000")
-    assert Lookup.of(session.range(3).selectExpr("id", "array(struct('short')) as nested")).is_small
-    assert not Lookup.of(session.range(3).selectExpr("id", "array(struct(repeat('x', 5000))) as nested")).is_small
+    for text, is_small in (("'short'", True), ("repeat('x', 5000)", False)):
+        assert Lookup.of(session.range(3).selectExpr("id", f"{nested.format(text)} as nested")).is_small == is_small
 
 
 def test_part_of_a_large_table_is_measured_anew(spark):
