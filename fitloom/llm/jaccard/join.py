@@ -23,6 +23,7 @@ from fitloom.llm.jaccard.components import connected_components
 from fitloom.llm.jaccard.sketches import Similarity
 from fitloom.llm.jaccard.tiles import LINK_SCHEMA, SUSPECT_SCHEMA, map_tiles, screen, verify
 from fitloom.operators.lookup import lookup
+from fitloom.operators.salting import row_hash
 from fitloom.workspace import materialize
 
 BLOCK_TEXTS = 2000
@@ -63,15 +64,26 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class: that with the smallest id. Rows without an id all stay."""
-    surplus = similarity_classes(docs, similarity).where("class_id < doc_id")
-    identified = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return docs.where("doc_id is null").unionByName(identified.join(surplus, "doc_id", "left_anti"))
+    """One row of each class: that with the smallest id. Rows without an id all stay.
+
+    Of a repeated id, one row stays, and it has the text that was compared. Where ids are unique and
+    those of the surplus few enough to broadcast, the kept texts are never shuffled.
+    """
+    surplus = similarity_classes(docs, similarity).where("class_id < doc_id").select("doc_id", "class_id")
+    kept = lookup(docs.select("doc_id", F.struct("*").alias("row")), surplus, ["doc_id"]).where("class_id is null")
+    if docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+        return kept.select("row.*")
+    ranked = kept.where("doc_id is not null").withColumn("rank", F.struct(_fingerprint("row.text"), row_hash(kept)))
+    once_each = ranked.groupBy("doc_id").agg(F.min_by("row", "rank").alias("row"))
+    return docs.where("doc_id is null").union(once_each.select("row.*"))
+
+
+def _fingerprint(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("fingerprint")
 
 
 def _identified_texts(docs: DataFrame) -> DataFrame:
-    fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), fingerprint, "text")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), _fingerprint("text"), "text")
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:

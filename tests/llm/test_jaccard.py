@@ -1,10 +1,12 @@
 """The similarity join against comparing all pairs of shingle sets."""
 
+import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from fitloom.llm.jaccard.components import connected_components
@@ -88,5 +90,20 @@ def test_odd_rows_keep_one_row_per_id_and_all_without_one(spark):
     assert_extra_columns_survive(kept)
 
 
+def test_a_repeated_id_keeps_the_text_that_was_compared(spark):
+    texts = (prose(seed, 60) for seed in range(4))
+    compared, also_compared, *copied = sorted(texts, key=lambda text: hashlib.sha256(text.encode()).digest())
+    docs = documents(spark, [*copied, copied[0], compared, also_compared, copied[1]], [1, 2, 3, 3, 4, 4])
+    kept = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("lang"), "lang")))
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == [*copied, compared, also_compared]
+
+
+def test_kept_texts_with_unique_ids_are_not_shuffled(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [prose(seed % 3, 60) for seed in range(6)]))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
