@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.columns import annotate, let, word_count, words_of
 from fitloom.operators.lookup import Lookup, lookup
+from fitloom.operators.salting import salt_crowded_keys
 from fitloom.workspace import materialize
 
 WILDCARD = "<*>"
@@ -173,15 +174,19 @@ def _candidates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _joins(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The shapes that are similar to one of their candidates, with the earliest such as ``joined_shape``."""
+    """The shapes that are similar to one of their candidates, with the earliest such as ``joined_shape``.
+
+    All variants of a template point to one leader, so crowded leaders are salted.
+    """
     candidates = materialize(_candidates(shapes, tree))
     ranks = candidates.selectExpr("explode(array(rank, leader)) as rank", "true as is_compared").distinct()
     compared = materialize(lookup(shapes, ranks, ["rank"]).where("is_compared").distinct())
     leaders = compared.selectExpr("leaf", "rank as leader", "shape as joined_shape", "tokens as leader_tokens")
     agreeing = F.size(F.array_remove(F.zip_with("tokens", "leader_tokens", lambda own, other: own == other), False))
+    followers, leaders, leader_keys = salt_crowded_keys(candidates, leaders, ["leader"])
     return (
-        candidates.join(compared, "rank")
-        .join(leaders, ["leaf", "leader"])
+        followers.join(leaders, leader_keys)
+        .join(compared, ["leaf", "rank"])
         .where(agreeing / F.size("tokens") >= tree.similarity)
         .groupBy("leaf", "shape")
         .agg(F.min_by("joined_shape", "leader").alias("joined_shape"))
