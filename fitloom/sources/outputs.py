@@ -67,6 +67,9 @@ class Commits:
     def number(path: str) -> int:
         return int(path.rpartition("/")[2].partition("-")[0])
 
+    def by_number(self) -> dict[int, str]:
+        return {self.number(path): path for path in self.paths()}
+
     def latest(self) -> str | None:
         return max(self.paths(), default=None)
 

@@ -5,6 +5,7 @@ it carries on from its checkpoint, whether it ended or failed.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ DEFAULT_FILES_PER_BATCH = "10000"
 # In a table of aggregates, the batches with a multiple of this number hold all keys. Readers rely on it.
 BATCHES_PER_SNAPSHOT = 32
 
+# In an appended table, runs of this many batches are merged, then runs of as many runs, and so on. Readers rely on it.
+BATCHES_PER_MERGE = 32
+
 
 def read_feed(spark: SparkSession, table: Table, source: Source) -> DataFrame:
     """Stream the table under its declared schema."""
@@ -38,8 +42,13 @@ def saved_once(outputs: Outputs, name: str, fit_and_save: Callable[[str], None])
 def append_to_table(
     stream: DataFrame, outputs: Outputs, name: str, transform: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append ``transform`` of each micro-batch to a table, and return the whole table."""
+    """Append ``transform`` of each micro-batch to a table, and return the whole table.
+
+    Full runs of batches are merged beside the table. The folders that a reader opens, and the
+    times that a row is written, both grow only with the logarithm of the feed's age.
+    """
     _run(stream, outputs.path(name), "append", lambda batch, _: transform(batch))
+    _merge_full_runs(outputs.spark, outputs.path(name))
     return read_appended(outputs.spark, outputs.path(name))
 
 
@@ -62,7 +71,8 @@ def keep_table_current(totals: DataFrame, outputs: Outputs, name: str, keys: Seq
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the complete batches in a stream's table."""
-    return spark.read.parquet(*Commits(spark, folder).paths())
+    last = Commits.number(Commits(spark, folder).latest())
+    return spark.read.parquet(*_folders_holding(spark, folder, 0, last))
 
 
 def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -70,8 +80,37 @@ def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
     return _newest(spark.read.parquet(*_since_last_snapshot(spark, folder)), keys).drop("batch")
 
 
+def _merged_runs(spark: SparkSession, folder: str) -> Commits:
+    """Each run is stored under the number of its last batch."""
+    return Commits(spark, f"{folder.rstrip('/')}_merged")
+
+
+def _run_length(last: int) -> int:
+    """The batches in the longest full run that ends with this one."""
+    return 1 if last % BATCHES_PER_MERGE else BATCHES_PER_MERGE * _run_length(last // BATCHES_PER_MERGE)
+
+
+def _folders_holding(spark: SparkSession, folder: str, first: int, last: int) -> list[str]:
+    """Folders that together hold each of these batches once: merged runs where they are complete, else batches."""
+    batches, runs, paths = Commits(spark, folder).by_number(), _merged_runs(spark, folder).by_number(), []
+    while last >= max(first, min(batches)):
+        paths.append(runs.get(last) or batches[last])
+        last -= _run_length(last) if last in runs else 1
+    return paths
+
+
+def _merge_full_runs(spark: SparkSession, folder: str) -> None:
+    def merge(last: int, path: str) -> None:
+        spark.read.parquet(*_folders_holding(spark, folder, last - _run_length(last) + 1, last)).write.parquet(path)
+
+    last = Commits.number(Commits(spark, folder).latest()) // BATCHES_PER_MERGE * BATCHES_PER_MERGE
+    while last:
+        _merged_runs(spark, folder).write_once(last, partial(merge, last))
+        last -= _run_length(last)
+
+
 def _since_last_snapshot(spark: SparkSession, folder: str) -> list[str]:
-    paths = {Commits.number(path): path for path in Commits(spark, folder).paths()}
+    paths = Commits(spark, folder).by_number()
     start = max((number for number in paths if number % BATCHES_PER_SNAPSHOT == 0), default=0)
     return [path for number, path in paths.items() if number >= start]
 

@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from fitloom.definitions import sql_definition
 from fitloom.sources import files
-from fitloom.sources.outputs import Commits
+from fitloom.sources.outputs import Commits, Outputs
+from fitloom.sources.tables import INCOMES
 from fitloom.streaming import feeds, incomes, leads, titles
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_sql
@@ -80,6 +81,33 @@ def test_readers_start_from_the_last_snapshot(one_file_per_batch, odd_data, tmp_
     assert_same_rows(result.toArrow(), run_sql(sql_definition(incomes.level_means), odd_data))
 
 
+def test_appended_batches_are_merged_in_runs_even_after_a_crash(one_file_per_batch, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_MERGE", 2)
+    spark, rows, folder = one_file_per_batch, odd_tables()["incomes"], tmp_path / "incomes.parquet"
+    outputs, create = Outputs(spark, str(tmp_path / "output")), files.create
+    folder.mkdir()
+
+    def take_in(numbers: range):
+        for number in numbers:
+            pq.write_table(rows[20 * number : 20 * number + 20], folder / f"{number}.parquet")
+        return feeds.append_to_table(feeds.read_feed(spark, INCOMES, str(tmp_path)), outputs, "rows", lambda df: df)
+
+    def crash_in_merges(spark, path: str, content: bytes = b"") -> None:
+        if "/rows_merged/" in path:
+            raise ConnectionError("lost the file system")
+        create(spark, path, content)
+
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(files, "create", crash_in_merges)
+        take_in(range(2))
+    assert_same_rows(feeds.read_appended(spark, outputs.path("rows")).toArrow(), rows[:40])
+
+    for arrivals, last_batches in ((range(2, 3), {2, 3}), (range(3, 7), {4, 6, 7})):
+        table = take_in(arrivals)
+        assert {Commits.number(path.rpartition("/")[0]) for path in table.inputFiles()} == last_batches
+        assert_same_rows(table.toArrow(), rows[: 20 * arrivals.stop])
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "incomes.parquet").mkdir()
     result = incomes.level_means(spark, str(tmp_path))
