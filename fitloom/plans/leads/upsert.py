@@ -29,16 +29,24 @@ def merge_updates(leads: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _has_news(merged: DataFrame, updates: DataFrame) -> bool:
+    """Whether any update would win against a result of ``merge_updates``. Only ids and times are read."""
+    offered = updates.groupBy("lead_id").agg(F.expr("max((changed_at, update_id as last_update_id)) as latest"))
+    is_news = "last_update_id is null or latest > (changed_at, last_update_id)"
+    return not offered.join(merged, "lead_id", "left").where(is_news).isEmpty()
+
+
 def upsert_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge new and changed leads into the stored copy of the lead table, which starts as the source's.
 
-    Each run adds a complete version to ``versions``; its folder is a source for the ranking jobs.
+    A run that changes any lead adds a complete version to ``versions``; its folder is a source for the ranking jobs.
     """
     versions = Commits(spark, Outputs(spark, output).path("versions"))
-    latest = versions.latest()
-    stored = spark.read.parquet(LEADS.path(latest)) if latest else LEADS.read(spark, source)
-    merged = merge_updates(stored, LEAD_UPDATES.read(spark, source))
-    version = versions.write_next(lambda folder: merged.write.parquet(LEADS.path(folder)))
+    version, updates = versions.latest(), LEAD_UPDATES.read(spark, source)
+    stored = spark.read.parquet(LEADS.path(version)) if version else LEADS.read(spark, source)
+    merged = merge_updates(stored, updates)
+    if version is None or _has_news(stored, updates):
+        version = versions.write_next(lambda folder: merged.write.parquet(LEADS.path(folder)))
     return spark.read.schema(merged.schema).parquet(LEADS.path(version)).drop("changed_at")
 
 

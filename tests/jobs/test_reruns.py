@@ -6,6 +6,7 @@ import pytest
 
 from fitloom.plans.incomes import boosted
 from fitloom.plans.leads.csv_exchange import round_trip
+from fitloom.plans.leads.upsert import upsert_updates
 from fitloom.sources import files
 from fitloom.sources.outputs import Commits
 from tests.support import assert_same_rows
@@ -30,3 +31,9 @@ def test_a_job_can_run_again_on_its_folder(spark, odd_data, tmp_path, monkeypatc
     first, second = (job(spark, odd_data, str(tmp_path)).toArrow() for _ in range(2))
     assert len(first) > 0 and len(versions.paths()) == 2
     assert_same_rows(second, first)
+
+
+def test_updates_that_change_no_lead_add_no_version(spark, odd_data, tmp_path):
+    first, second = (upsert_updates(spark, odd_data, str(tmp_path)).toArrow() for _ in range(2))
+    assert len(Commits(spark, str(tmp_path / "versions")).paths()) == 1
+    assert_same_rows(second, first)
