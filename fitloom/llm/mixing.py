@@ -36,6 +36,9 @@ MAX_PASSES = 100
 # Each pass of the rounding narrows a source's cutoff down to one of this many ranges.
 PRIORITY_RANGES = 256
 
+# So many documents of a source may be rounded against their priority, to close the gap that a long one leaves.
+FLIPS = 4
+
 
 def weights_in_turn(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
     """Gives the sources, by code point with null last, these weights over and over."""
@@ -160,7 +163,8 @@ class Mixture:
         """Plan a mix of ``budget`` times the corpus's tokens. ``weigh`` adds a ``weight`` to a table of sources.
 
         The ``balanced_strata`` largest values of the column ``stratum`` keep their shares one by one,
-        and the others together. After rounding, a source misses its target by at most half a document.
+        and the others together. Every rate is rounded up or down. A source then misses its target by
+        at most half a document, and usually by a few tokens.
         """
         own_stratum, size = F.col(stratum) if stratum else F.lit(0), F.coalesce(size, F.lit(0))
         sized = docs.select("doc_id", "source", own_stratum.alias("stratum"), size.alias("size"))
@@ -180,13 +184,13 @@ class Mixture:
 
         sources = solution.sources.select("source", "source_size", "target", "tilt")
         rates = cls(Lookup.of(sources), stratum, dict(zip(strata, solution.tilts.tolist())), max_copies, seed)
-        return replace(rates, sources=Lookup.of(lookup(sources, rates._cutoffs(sized, documents or 0), ["source"])))
+        rounded = rates._with_per_source(rates._cutoffs(sized, documents or 0))
+        return rounded._with_per_source(rounded._flips(sized))
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``rate`` and whole ``copies``, and the ``source_size`` and ``target`` of its source."""
         rate = self._rate(F.col("row")[self.stratum] if self.stratum else F.lit(0))
-        rounds_up = self._priority(F.col("row.doc_id"), rate) < F.coalesce("cutoff", F.lit(0.0))
-        copies = F.coalesce(F.floor(rate) + rounds_up.cast("int"), F.lit(0)).cast("int")
+        copies = self._copies(F.col("row.doc_id"), rate, F.array_contains("flipped", F.xxhash64("row.doc_id")))
         results = {"source_size": F.col("source_size"), "target": F.col("target"), "rate": rate, "copies": copies}
         return annotate(docs, self.sources, {"source": F.col("source")}, results)
 
@@ -196,9 +200,16 @@ class Mixture:
         planned = self.with_copies(docs.select(*keys, F.struct("*").alias("document")))
         return planned.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
+    def _with_per_source(self, columns: DataFrame) -> "Mixture":
+        return replace(self, sources=Lookup.of(lookup(self.sources.table, columns, ["source"])))
+
     def _rate(self, stratum: Column) -> Column:
         return self.max_copies * sigmoid(F.col("tilt") + _by_stratum(stratum, self.stratum_tilts, 0.0))
 
+    def _copies(self, doc_id: Column, rate: Column, is_flipped: Column | bool) -> Column:
+        rounds_up = (self._priority(doc_id, rate) < F.coalesce("cutoff", F.lit(0.0))) != is_flipped
+        return F.coalesce(F.when(rounds_up, F.ceil(rate)).otherwise(F.floor(rate)), F.lit(0)).cast("int")
+
     def _priority(self, doc_id: Column, rate: Column) -> Column:
         """Pareto order sampling (Rosén, 1997): low values round up, the likelier the larger the rate's fraction."""
         draw, fraction = uniform_draw(F.lit(self.seed), doc_id), rate % 1
@@ -231,6 +242,31 @@ class Mixture:
         limit = F.when(F.col("size") / 2 > F.col("lacking"), F.col("step")).otherwise((F.col("range") + 1) / ranges)
         return steps_within(found, ranges, F.col("priority")).groupBy("source").agg(F.min(limit).alias("cutoff"))
 
+    def _flips(self, sized: DataFrame) -> DataFrame:
+        """Per source, the hashed ids that are ``flipped`` to their other rounding.
+
+        Each step takes the flip towards the target that lands nearest to it. That may overshoot, for the
+        next one to come back by a shorter document, so the closest state on the way is kept.
+        """
+        drawn = self.sources.attach(sized, ["source"]).withColumn("rate", self._rate(F.col("stratum")))
+        taken, other = (F.sum(drawn.size * self._copies(drawn.doc_id, drawn.rate, flip)) for flip in (False, True))
+        per_id = drawn.groupBy("source", "target", F.xxhash64("doc_id").alias("id"))
+        options = materialize(per_id.agg(taken.alias("taken"), (other - taken).alias("change")))
+
+        state = F.expr("struct(abs(gap) as miss, flipped)")
+        is_open = F.expr("change * gap > 0 and not array_contains(flipped, id)")
+        step = F.min(F.when(is_open, F.expr("struct(abs(gap - change), id, change)"))).alias("step")
+        after_step = {
+            "gap": F.expr("gap - nvl(step.change, 0)"),
+            "flipped": F.array_compact(F.array_append("flipped", F.col("step.id"))),
+        }
+        start = F.expr("max(target) - sum(taken) as gap"), F.array().cast("array<bigint>").alias("flipped")
+        found = options.groupBy("source").agg(*start).withColumn("closest", state)
+        for _ in range(FLIPS):
+            stepped = lookup(options, found, ["source"]).groupBy(*found.columns).agg(step).withColumns(after_step)
+            found = stepped.withColumn("closest", F.least("closest", state)).drop("step")
+        return found.select("source", "closest.flipped")
+
 
 def _total(numbers: str) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

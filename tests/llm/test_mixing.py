@@ -66,6 +66,15 @@ def test_rounding_misses_a_target_by_at_most_half_a_document(plan):
     assert plan.groupby("lang").taken.sum().to_numpy() == pytest.approx(plan.groupby("lang").expected.sum(), rel=0.08)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    sizes = [*[600] * 20, *range(10, 400, 10)]
+    rows = [(100 * n + place, f"s{n}", "en", size) for n in range(12) for place, size in enumerate(sizes)]
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "source", "lang", "size"]))
+    planned = _fit(docs, budget=0.7).with_copies(docs)
+    gaps = planned.groupBy("source").agg(F.expr("abs(sum(size * copies) - max(target))")).collect()
+    assert max(gap for _, gap in gaps) <= 20
+
+
 def test_a_rerun_agrees_whatever_the_partitioning(spark_at_scale, rows, plan):
     docs = spark_at_scale.createDataFrame(rows[::-1]).repartition(5)
     assert fetch(_fit(docs, budget=0.9).with_copies(docs)).sort_values("doc_id").copies.tolist() == plan.copies.tolist()
