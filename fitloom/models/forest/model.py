@@ -155,7 +155,8 @@ def _grow_in_waves(samples: DataFrame, spec: ForestSpec, rows_per_tree: int) ->
 
     for wave in range(waves):
         bundles = packed(samples.where(F.col("tree_group") % waves == wave), BUNDLE)
-        yield materialize(spread(bundles, BUNDLE, work_rows).groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA))
+        dealt = spread(bundles, BUNDLE, work_rows, tasks_per_core=4)
+        yield materialize(dealt.groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA))
 
 
 def _drawn(training: DataFrame, spec: ForestSpec) -> DataFrame:

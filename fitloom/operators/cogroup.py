@@ -5,21 +5,26 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.operators.salting import salt_crowded_keys, task_rows
+from fitloom.operators.salting import salt_crowded_keys, salt_keys, task_rows
 from fitloom.workspace import ship_package
 
+# Copying every key's side this many times costs less than computing the rows once more to count them.
+UNCOUNTED_PARTS = 4
 
-def spread(df: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
+
+def spread(df: DataFrame, keys: Sequence[str], work_rows: int, tasks_per_core: int = 1) -> DataFrame:
     """Hash-partition ahead of much work per byte, where Spark would coalesce partitions by size.
 
     ``work_rows`` estimates the rows that the next step handles; every core gets work in any case.
+    Few heavy keys hash unevenly, which several ``tasks_per_core`` make up for.
     """
     spark = df.sparkSession
     wanted = min(math.ceil(work_rows / task_rows(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(wanted, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
 def cogroup_in_parts(
@@ -35,14 +40,17 @@ def cogroup_in_parts(
     """Call ``apply`` with some of a key's ``rows`` and all of its ``side``, until all rows are covered.
 
     Keys that only one input has are skipped. The caller keeps ``side`` small per key. ``rows`` may
-    crowd on one key, up to ``rows_per_key``; if that is too many for a task they are counted, and a
-    crowded key is dealt into parts that each get a copy of its side. For ``work_rows`` see ``spread``,
-    for ``row_size`` see ``salt_crowded_keys``.
+    crowd on one key, up to ``rows_per_key``; if that is too many for a task, keys are dealt into
+    parts that each get a copy of their side: all keys if a few parts are enough, otherwise those
+    counted as crowded. For ``work_rows`` see ``spread``, for ``row_size`` see ``salt_crowded_keys``.
     """
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
-    if rows_per_key > task_rows(rows.sparkSession):
+    most_parts = math.ceil(rows_per_key / task_rows(rows.sparkSession))
+    if most_parts > UNCOUNTED_PARTS:
         rows, side, keys = salt_crowded_keys(rows, side, keys, row_size)
+    elif most_parts > 1:
+        rows, side, keys = salt_keys(rows, side, keys, F.lit(most_parts))
 
     def apply_to_part(some_rows: pa.Table, whole_side: pa.Table) -> pa.Table:
         if not len(some_rows) or not len(whole_side):

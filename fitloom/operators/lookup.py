@@ -56,7 +56,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    # Spark doubles a key to match nulls, so plain equality serves where one side cannot hold any.
+    never_null = {field.name for df in (rows, table) for field in df.schema if not field.nullable}
+    tests = (f"`{key}` {'=' if key in never_null else '<=>'} `{other}`" for key, other in renamed.items())
+    same_key = F.expr(" and ".join(tests))
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 

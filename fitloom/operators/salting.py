@@ -44,11 +44,14 @@ def salt_crowded_keys(
     if count == 0:
         return rows, side, list(keys)
 
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        joined = df.join(F.broadcast(crowded), key_hash == F.col("_key"), "left")
-        return joined.withColumn("_salt", salt).drop("_key", "_parts")
-
-    part_count = F.coalesce("_parts", F.lit(1))
-    own_part = F.pmod(row_hash(rows), part_count)
-    every_part = F.explode(F.sequence(F.lit(0), part_count - 1))
-    return salted(rows, own_part), salted(side, every_part), [*keys, "_salt"]
+    counted = (df.join(F.broadcast(crowded), key_hash == F.col("_key"), "left") for df in (rows, side))
+    rows, side, keys = salt_keys(*counted, keys, F.coalesce("_parts", F.lit(1)))
+    return rows.drop("_key", "_parts"), side.drop("_key", "_parts"), keys
+
+
+def salt_keys(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], parts: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``salt_crowded_keys`` with a given number of ``parts`` for each key."""
+    own_part, every_part = F.pmod(row_hash(rows), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return rows.withColumn("_salt", own_part), side.withColumn("_salt", every_part), [*keys, "_salt"]

@@ -52,9 +52,10 @@ def test_part_of_a_large_table_is_measured_anew(spark):
     assert whole.part(lambda table: table.where("id < 5")).is_small
 
 
-def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark):
+@pytest.mark.parametrize("task_rows", [pytest.param(1000, id="counted"), pytest.param(2000, id="uncounted")])
+def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark, task_rows):
     spark = spark.newSession()
-    spark.conf.set(TASK_ROWS_SETTING, "1000")
+    spark.conf.set(TASK_ROWS_SETTING, str(task_rows))
     side = spark.createDataFrame([(7, 1), (7, 2), (18, 3), (5, 4)], "key bigint, value int")
 
     def sizes(rows: pa.Table, whole_side: pa.Table) -> pa.Table:
@@ -64,5 +65,5 @@ def test_cogroup_deals_a_crowded_key_into_parts_that_each_see_its_side(spark):
     calls = cogroup_in_parts(_rows_with_hot_key(spark), side, ["key"], sizes, schema, 6000, 6000).collect()
     hot = [call for call in calls if call.key == 7]
     assert sum(call.rows for call in hot) == 4800
-    assert all(call.rows < 1100 and call.side == 2 for call in hot)
+    assert all(call.rows < task_rows + 100 and call.side == 2 for call in hot)
     assert [tuple(call) for call in calls if call.key != 7] == [(18, 1, 1)]
