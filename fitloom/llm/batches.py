@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.workspace import ship_package
@@ -15,6 +15,10 @@ from fitloom.workspace import ship_package
 # Working arrays take some ten times the bytes of their texts, so Spark's batches are cut further.
 PIECE_BYTES = 6 * 1024 * 1024
 
+# A batch on its way to Python is held several times outside the heap, and Spark's default lets it reach 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 3 * 1024 * 1024
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
@@ -45,16 +49,43 @@ def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, data_type: str) -> Column:
     """The column that ``function`` computes from the ``text_pieces`` of a column."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(data_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, text_pieces(texts))
+        _release_memory()
 
     return on_texts(text)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts, with the same care for memory as ``map_texts``."""
+    _prepare(rows.sparkSession)
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(on_partition, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship this package, and have the session send small batches unless their size has been chosen."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold their peak memory through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

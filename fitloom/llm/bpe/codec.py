@@ -10,11 +10,20 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.batches import PIECE_BYTES, Words, bounded_slices, joined, list_bounds, map_texts, text_pieces
+from fitloom.llm.batches import (
+    PIECE_BYTES,
+    Words,
+    bounded_slices,
+    joined,
+    list_bounds,
+    map_batches,
+    map_texts,
+    text_pieces,
+)
 from fitloom.llm.bpe.lexicon import Lexicon, compile_lexicon
 from fitloom.llm.bpe.vocabulary import BpeVocabulary
 from fitloom.sources import files
-from fitloom.workspace import materialize_and_measure, scratch_folder, ship_package
+from fitloom.workspace import materialize_and_measure, scratch_folder
 
 LONGEST_LEXICON_WORD = 64
 
@@ -71,8 +80,7 @@ class BpeCodec:
 
 
 def _frequent_words(docs: DataFrame, one_in: int) -> list[str]:
-    ship_package(docs.sparkSession)
-    partial_counts = docs.select("text").mapInArrow(_count_words, "word string, occurrences bigint")
+    partial_counts = map_batches(docs.select("text"), _count_words, "word string, occurrences bigint")
     counts = partial_counts.where(F.octet_length("word") <= LONGEST_LEXICON_WORD).groupBy("word").sum()
     counts, (total,) = materialize_and_measure(counts.toDF("word", "occurrences"), F.sum("occurrences"))
     frequent = counts.where(F.col("occurrences") >= max((total or 0) / one_in, MIN_OCCURRENCES))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fitloom.llm.batches import PIECE_BYTES, bounded_slices, ranges
+from fitloom.llm.batches import PIECE_BYTES, bounded_slices, map_batches, ranges
 from fitloom.llm.jaccard.sketches import Shingles, Similarity
 
 PAIRS_AT_ONCE = 200_000
@@ -36,7 +36,7 @@ def map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = rows.repartition(partitions, "low", "high").sortWithinPartitions("low", "high", "block")
-    return in_order.mapInArrow(on_partition, schema)
+    return map_batches(in_order, on_partition, schema)
 
 
 def screen(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordBatch:

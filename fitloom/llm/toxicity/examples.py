@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.batches import as_lists, bounded_slices, list_bounds, map_texts
+from fitloom.llm.batches import as_lists, bounded_slices, list_bounds, map_batches, map_texts
 from fitloom.llm.columns import or_empty, uniform_draw
 from fitloom.llm.toxicity.stems import StemCounts, letter_words, stems_of
-from fitloom.workspace import materialize_and_measure, ship_package
+from fitloom.workspace import materialize_and_measure
 
 # A stem is a feature if it is this many times as strong in toxic texts as in others, and among the strongest such.
 MIN_LIFT = 8
@@ -39,7 +39,6 @@ class Examples:
     @classmethod
     def draw(cls, docs: DataFrame, labels: DataFrame, per_class: int) -> "Examples":
         """Take at most ``per_class`` whole documents whose ``label`` is above one half, and as many others."""
-        ship_package(docs.sparkSession)
         texts = docs.select("doc_id", or_empty("text").alias("text"))
         sample, (toxic_share,) = materialize_and_measure(
             texts.join(F.broadcast(_stratified_sample(labels, per_class)), "doc_id")
@@ -102,7 +101,7 @@ def _stratified_sample(labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _typical_stems(sample: DataFrame, toxic_share: float) -> list[str]:
-    partial_sums = sample.mapInArrow(_sum_strengths, "stem string, toxic double, clean double, toxic_texts double")
+    partial_sums = map_batches(sample, _sum_strengths, "stem string, toxic double, clean double, toxic_texts double")
     sums = partial_sums.groupBy("stem").sum().toDF(*partial_sums.columns)
     is_typical = F.col("toxic") * (1 - toxic_share) > MIN_LIFT * F.col("clean") * toxic_share
     strongest = sums.where(is_typical & (F.col("toxic_texts") > 1)).orderBy(F.round("toxic", 6).desc(), "stem")

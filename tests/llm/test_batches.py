@@ -39,3 +39,13 @@ def test_results_do_not_depend_on_how_a_batch_is_cut(function, monkeypatch):
     (whole,) = batches.text_pieces(texts)
     monkeypatch.setattr(batches, "PIECE_BYTES", 500)
     assert [result for piece in batches.text_pieces(texts) for result in function(piece)] == function(whole)
+
+
+@pytest.mark.parametrize(("chosen", "largest"), [(None, batches.DEFAULT_BATCH_BYTES), ("8m", 8 * 2**20)])
+def test_texts_reach_python_in_small_batches_unless_a_size_was_chosen(spark, chosen, largest):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(batches.BATCH_BYTES_SETTING, chosen)
+    texts = session.range(2000, numPartitions=1).selectExpr("repeat('x', 10000) as text")
+    sizes = batches.map_batches(texts, lambda given: (pa.record_batch({"n": [b.nbytes]}) for b in given), "n bigint")
+    assert max(row.n for row in sizes.collect()) == pytest.approx(largest, rel=0.02)
