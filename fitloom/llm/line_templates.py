@@ -4,22 +4,23 @@ Tokens that look like numbers or addresses are masked; what remains is the line'
 leads a shape by its token count and leading tokens to a leaf. There it joins an earlier shape with
 which it agrees in enough positions, and the positions where they differ become variable fields.
 
-Drain reads lines one by one. Here shapes are ranked, frequent ones first, and cut into more segments
-than similar shapes can differ in. Each segment points to the first shape of the leaf that has it in
-the same place, and a shape is compared only with the few to which enough of its segments point.
+Drain reads lines one by one. Here shapes are ranked, frequent ones first. Each joins the earliest
+leader that is similar to it, or else is a leader itself, just as if all pairs had been compared.
+Two filters spare most comparisons and lose no similar pair: a shape must share enough segments
+with the rest of its leaf, and two shapes must share one of their rarest tokens.
 No leaf is ever gathered in one place, the result is independent of the order of the rows, and all
 of it is joins, aggregations and column expressions.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.columns import annotate, let, word_count, words_of
 from fitloom.operators.lookup import Lookup, lookup
 from fitloom.operators.salting import salt_crowded_keys
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize, rewritten, small_frame
 
 WILDCARD = "<*>"
 
@@ -29,9 +30,15 @@ _FIELD = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
 # Segments per token in which similar shapes may differ. They then share a fifth of their segments.
 _SEGMENTS_PER_DIFFERENCE = 1.25
 
+# Each pass looks at this many times more holders of a token. It affects the number of passes, not the result.
+_WIDENING = 4
+
 # The hash of the text tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "version"]
 
+_SHAPE = ["leaf", "rank"]
+_PAIR_SCHEMA = "leaf bigint, rank bigint, shape bigint, leader bigint, joined_shape bigint"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -153,10 +160,14 @@ def _shapes(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(examples.select("leaf", "shape", "rank", _masked_tokens(F.col("line")).alias("tokens")))
 
 
+def _differences(tree: TemplateTree) -> Column:
+    """In how many of its ``tokens`` a shape may differ from a similar one."""
+    return F.size("tokens") - F.ceil(F.round(F.size("tokens") * tree.similarity, 9))
+
+
 def _candidates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``rank`` with every earlier ``leader`` that is the first to have as many of its segments as it must."""
-    length = F.size("tokens")
-    trailing, differences = length - tree.leading_tokens, length - F.ceil(F.round(length * tree.similarity, 9))
+    """The shapes that may be similar to another. Each segment that is theirs alone takes one of their differences."""
+    trailing, differences = F.size("tokens") - tree.leading_tokens, _differences(tree)
     count = F.least(F.ceil(differences * _SEGMENTS_PER_DIFFERENCE) + 1, trailing)
 
     def segment(number: Column) -> Column:
@@ -166,28 +177,78 @@ def _candidates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     segments = (
         shapes.where((trailing > 0) & (differences > 0))
         .withColumn("needed", count - differences)
-        .select("rank", "needed", F.explode(F.transform(F.sequence(F.lit(1), count), segment)).alias("segment"))
+        .select(*_SHAPE, "needed", F.explode(F.transform(F.sequence(F.lit(1), count), segment)).alias("segment"))
+    )
+    common = segments.groupBy("segment").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = lookup(segments, common, ["segment"]).where("holders is not null or needed <= 0")
+    ranks = shared.groupBy(*_SHAPE, "needed").count().where("count >= needed").drop("needed")
+    return lookup(shapes, ranks, _SHAPE).where("count is not null").drop("count").distinct()
+
+
+def _rarest_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A ``key`` for each of a shape's rarest tokens that others have in the same place, and their number, ``n_keys``.
+
+    One token more is taken than may differ, so the rarest token that two similar shapes share is a key of both.
+    """
+    tokens = shapes.select(
+        *_SHAPE, (_differences(tree) + 1).cast("int").alias("taken"), F.posexplode("tokens").alias("position", "token")
     )
-    owners = segments.groupBy("segment").agg(F.min("rank").alias("leader"), F.count("*").alias("holders"))
-    votes = lookup(segments, owners.where("holders > 1").drop("holders"), ["segment"]).where("leader < rank")
-    return votes.groupBy("rank", "needed", "leader").count().where("count >= needed").select("rank", "leader")
+    keys = tokens.select(*_SHAPE, "taken", F.xxhash64("leaf", "position", "token").alias("key"))
+    common = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "key")))
+    rarest = F.filter(F.slice(by_rarity, 1, F.col("taken")), lambda token: token.holders > 1)
+    per_shape = lookup(keys, common, ["key"]).groupBy(*_SHAPE, "taken").agg(rarest.alias("keys"))
+    return per_shape.select(*_SHAPE, F.size("keys").alias("n_keys"), F.inline("keys"))
+
+
+def _similar_pairs(keys: DataFrame, heads: DataFrame, width: int, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape of ``keys`` with every similar ``leader`` in ``heads`` whose rank is below the shape's ``bound``.
+
+    There are up to ``width`` heads per key. All variants of a template have the same key, so crowded keys are salted.
+    """
+    heads = heads.selectExpr("leaf", "key", "rank as leader")
+    keys, heads, salted = salt_crowded_keys(keys, heads, ["leaf", "key"], f"least(holders, {width})")
+    pairs = materialize(keys.join(heads, salted).where("leader < bound").select(*_SHAPE, "leader").distinct())
+
+    def shapes_in(column: str) -> DataFrame:
+        ranks = pairs.selectExpr("leaf", f"{column} as rank", "true as is_compared").distinct()
+        return lookup(shapes, ranks, _SHAPE).where("is_compared")
+
+    followers, leaders = shapes_in("rank"), shapes_in("leader")
+    leaders = leaders.selectExpr("leaf", "rank as leader", "shape as joined_shape", "tokens as leader_tokens")
+    compared = lookup(pairs, leaders, ["leaf", "leader"]).join(followers, _SHAPE)
+    agreeing = F.filter("tokens", lambda token, position: token == F.col("leader_tokens")[position])
+    similar = compared.where(F.size(agreeing) / F.size("tokens") >= tree.similarity)
+    return similar.select(*_SHAPE, "shape", "leader", "joined_shape")
 
 
 def _joins(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The shapes that are similar to one of their candidates, with the earliest such as ``joined_shape``.
+    """The shapes that are similar to an earlier leader, with the earliest such as ``joined_shape``.
 
-    All variants of a template point to one leader, so crowded leaders are salted.
+    A pass compares the unsettled shapes with the first few unsettled holders of their keys. A shape that is
+    among those for all its keys has met every earlier rival, and leads if none is similar. Leaders and the
+    shapes similar to them are then settled, so the variants of a template are not all compared with each other.
+    The earliest shape of every leaf always settles, and the passes go on until none is left.
     """
     candidates = materialize(_candidates(shapes, tree))
-    ranks = candidates.selectExpr("explode(array(rank, leader)) as rank", "true as is_compared").distinct()
-    compared = materialize(lookup(shapes, ranks, ["rank"]).where("is_compared").distinct())
-    leaders = compared.selectExpr("leaf", "rank as leader", "shape as joined_shape", "tokens as leader_tokens")
-    agreeing = F.size(F.array_remove(F.zip_with("tokens", "leader_tokens", lambda own, other: own == other), False))
-    followers, leaders, leader_keys = salt_crowded_keys(candidates, leaders, ["leader"])
-    return (
-        followers.join(leaders, leader_keys)
-        .join(compared, ["leaf", "rank"])
-        .where(agreeing / F.size("tokens") >= tree.similarity)
-        .groupBy("leaf", "shape")
-        .agg(F.min_by("joined_shape", "leader").alias("joined_shape"))
-    )
+    keys = unsettled = rewritten(_rarest_tokens(candidates, tree))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("rank"))
+    joined, width = small_frame(shapes.sparkSession, [], _PAIR_SCHEMA), 1
+    while remaining := unsettled.count():
+        heads = materialize(unsettled.withColumn("place", place).where(F.col("place") <= width))
+        pairs = materialize(_similar_pairs(unsettled.selectExpr("*", "rank as bound"), heads, width, candidates, tree))
+        in_front = heads.groupBy(*_SHAPE, "n_keys").count().where("count = n_keys")
+        unrivalled = in_front.join(pairs, _SHAPE, "left_anti")
+        elected = Lookup.of(unrivalled.selectExpr("leaf", "rank as leader", "true as is_elected"))
+        followers = rewritten(elected.attach(pairs, ["leaf", "leader"]).where("is_elected").drop("is_elected"))
+        settled = followers.select(*_SHAPE).union(elected.table.select("leaf", "leader"))
+        unsettled = rewritten(unsettled.join(settled, _SHAPE, "left_anti"))
+        joined = joined.unionByName(followers)
+        if width < remaining:
+            width *= _WIDENING
+
+    # A shape's earliest leader may have been elected after the one that settled it.
+    bounds = joined.groupBy(*_SHAPE).agg(F.min("leader").alias("bound"))
+    following, leading = (keys.join(bounds, _SHAPE, how) for how in ("inner", "left_anti"))
+    joined = joined.unionByName(_similar_pairs(following, leading, width, candidates, tree))
+    return joined.groupBy("leaf", "shape").agg(F.min_by("joined_shape", "leader").alias("joined_shape"))

@@ -70,6 +70,34 @@ def test_one_leaf_can_hold_many_templates(spark):
     assert {(row.template, row.documents) for row in templates} == {(f"Note that {text} <*>", 6) for text in wordings}
 
 
+def test_an_earlier_dissimilar_line_does_not_hide_a_template(spark):
+    decoys = ["Posted by staff in the hope you enjoy this site"] * 2
+    docs = documents(spark, [_page(number)[1][0] for number in range(1000)] + decoys)
+    cleaned = RecurringLines.find(docs).remove(docs).orderBy("doc_id").collect()
+    assert sum(row.n_removed for row in cleaned) == 999
+    assert [row.text for row in cleaned if row.text] == [_page(0)[1][0], *decoys]
+
+
+@pytest.mark.parametrize(("session", "similarity"), [("spark", 0.7), ("spark_at_scale", 0.7), ("spark", 0.2)])
+def test_a_crowded_leaf_is_grouped_as_by_comparing_all_pairs(request, session, similarity):
+    draw = np.random.default_rng(0)
+    wordings = draw.choice(list("abcde"), (12, 8))
+    variants = np.where(draw.random((10, 12, 8)) < 0.25, draw.choice(list("abcdefgh"), (10, 12, 8)), wordings)
+    decoys = draw.choice(list("abcde"), (20, 8))
+    lines = [f"Note that {' '.join(words)}" for words in (*variants.reshape(-1, 8), *decoys, *decoys)]
+    docs = documents(request.getfixturevalue(session), lines)
+    shapes = RecurringLines.find(docs, TemplateTree(similarity=similarity)).members.orderBy("rank").collect()
+
+    expected, found = defaultdict(list), defaultdict(list)
+    for shape in shapes:
+        similar = (leader for leader in expected if np.mean(np.array(leader) == shape.tokens) >= similarity)
+        expected[next(similar, tuple(shape.tokens))].append(shape.tokens)
+        found[shape.template_id].append(shape.tokens)
+    assert len(shapes) == len(set(lines))
+    assert len(found) == len(expected)
+    assert list(found.values()) == list(expected.values())
+
+
 @pytest.mark.parametrize("condition", ["true", "false"])
 def test_odd_rows_and_empty_tables_stay_as_they_are(spark, condition):
     docs = odd_documents(spark).where(condition)
