@@ -53,8 +53,9 @@ class TemplateTree:
 class RecurringLines:
     """The recurring templates of a corpus and where they occur.
 
-    Lines end at a line feed. Those without a word are never templates, and a line of more fields than
-    other tokens is taken literally. A repeated row is one document; a null id is an id like any other.
+    Lines end at a line feed. Those without a word are never templates, and a line made wholly of fields
+    is taken literally. Lines that agree in nothing but the places of their fields are not similar.
+    A repeated row is one document; a null id is an id like any other.
     """
 
     occurrences: DataFrame
@@ -123,7 +124,7 @@ class RecurringLines:
 
 def _masked_tokens(line: Column) -> Column:
     might_have_field = line.rlike("[0-9@/]")
-    is_maskable = might_have_field & (2 * F.regexp_count(line, F.lit(_FIELD)) <= word_count(line))
+    is_maskable = might_have_field & (F.regexp_count(line, F.lit(_FIELD)) < word_count(line))
     return words_of(F.when(is_maskable, F.regexp_replace(line, _FIELD, WILDCARD)).otherwise(line))
 
 
@@ -189,10 +190,11 @@ def _rarest_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """A ``key`` for each of a shape's rarest tokens that others have in the same place, and their number, ``n_keys``.
 
     One token more is taken than may differ, so the rarest token that two similar shapes share is a key of both.
+    Fields are no keys, since similar shapes must share a constant token.
     """
     tokens = shapes.select(
         *_SHAPE, (_differences(tree) + 1).cast("int").alias("taken"), F.posexplode("tokens").alias("position", "token")
-    )
+    ).where(F.col("token") != WILDCARD)
     keys = tokens.select(*_SHAPE, "taken", F.xxhash64("leaf", "position", "token").alias("key"))
     common = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "key")))

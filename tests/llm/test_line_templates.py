@@ -98,6 +98,24 @@ def test_a_crowded_leaf_is_grouped_as_by_comparing_all_pairs(request, session, s
     assert list(found.values()) == list(expected.values())
 
 
+def test_one_constant_word_is_enough_for_a_template(spark):
+    times = [f"{np.datetime64('2024-05-01') + day} {day % 24:02}:{day % 60:02}" for day in range(1000)]
+    docs = documents(spark, [f"Updated {time}\n{time}" for time in times])
+    recurring = RecurringLines.find(docs)
+    cleaned = recurring.remove(docs).orderBy("doc_id").collect()
+    assert sum(row.n_removed for row in cleaned) == 999
+    assert [row.text for row in cleaned[1:]] == times[1:]
+    assert [row[1:] for row in recurring.templates().collect()] == [("Updated <*> <*>", 1000, 0)]
+
+
+def test_lines_that_agree_only_in_their_fields_form_no_template(spark):
+    names = "apples pears plums figs dates limes".split()
+    unrelated = [f"{number} 17 3.5 {name}" for number, name in enumerate(names)]
+    docs = documents(spark, [f"{line}\nSold {line}" for line in unrelated])
+    cleaned = RecurringLines.find(docs).remove(docs, keep_first=False)
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == unrelated
+
+
 @pytest.mark.parametrize("condition", ["true", "false"])
 def test_odd_rows_and_empty_tables_stay_as_they_are(spark, condition):
     docs = odd_documents(spark).where(condition)
