@@ -38,21 +38,23 @@ class Subtree(NamedTuple):
 
     def goes_right(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         points = self.split_point[nodes]
-        is_right, by_level = values > points, np.isnan(points)
+        is_right, by_level = values > points, np.flatnonzero(np.isnan(points))
         keys = (nodes[by_level] << LEVEL_BITS) + values[by_level].astype(np.int64)
         is_right[by_level] = self.left_levels.take(self.left_levels.searchsorted(keys), mode="clip") != keys
         return is_right
 
     def descend(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, the rows that get that far and their nodes."""
-        rows = np.arange(values.shape[1])
-        nodes = np.zeros_like(rows)
+        """For each depth, the rows that get that far and their nodes. A node's rows stay together, for the cache."""
+        count, flat = values.shape[1], values.T.ravel()
+        rows, nodes = np.arange(count), np.zeros(count, np.int64)
         while len(rows):
             yield rows, nodes
-            is_inner = self.feature[nodes] != LEAF
-            rows, nodes = rows[is_inner], nodes[is_inner]
-            is_right = self.goes_right(nodes, values[self.feature[nodes], rows])
-            nodes = self.left_child[nodes] + is_right.astype(np.int64)
+            feature = self.feature[nodes]
+            if len(inner := np.flatnonzero(feature != LEAF)) < len(rows):
+                rows, nodes, feature = rows[inner], nodes[inner], feature[inner]
+            is_right = self.goes_right(nodes, flat[rows * len(values) + feature])
+            order = np.concatenate([np.flatnonzero(~is_right), np.flatnonzero(is_right)])
+            rows, nodes = rows[order], (self.left_child[nodes] + is_right)[order].astype(np.int64)
 
     def votes(self, values: np.ndarray) -> np.ndarray:
         leaves = np.zeros(values.shape[1], np.int64)
@@ -65,10 +67,17 @@ def feature_matrix(rows: pa.Table, spec: ForestSpec) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in spec.features], float)
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them. Hashing leaves only those to be sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.take(encoded.indices.to_numpy())
+
+
 def grow_subtree(spec: ForestSpec, tree: int, path: str, sample: pa.Table) -> pa.Table:
     """Grow one node's sampled rows out, a whole level at a time. The order of the rows does not matter."""
     grower, levels = _Grower(spec, tree, path, sample), []
-    while grower.width:
+    while len(grower.totals):
         levels.append(grower.split_level())
     arrays = {name: np.concatenate(parts) for name, parts in zip(Subtree._fields, zip(*levels))}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
@@ -76,95 +85,139 @@ def grow_subtree(spec: ForestSpec, tree: int, path: str, sample: pa.Table) -> pa
 
 
 class _Cuts(NamedTuple):
-    """One entry per node, feature tried there, and value, in the order in which values go left.
+    """One entry per trial, which is one feature tried at one node, and value, in the order in which values go left.
 
-    ``of_rows`` has each row's entry under each of its node's tried features.
+    ``left`` sums the trial up to the entry. The entry's own rows are the ``size`` ones that end at ``last``.
     """
 
-    node: np.ndarray
-    feature: np.ndarray
-    value: np.ndarray
-    left_positives: np.ndarray
-    left_weight: np.ndarray
-    of_rows: np.ndarray
+    trial: np.ndarray
+    left: np.ndarray
+    last: np.ndarray
+    size: np.ndarray
+    rows: np.ndarray
 
 
 class _Grower:
-    """The search of ``trunk`` on arrays. ``rows`` stand at ``nodes``, counted within the current level."""
+    """The search of ``trunk`` on arrays. Sums are complex: weight is the real part, positives the imaginary one.
+
+    ``totals`` covers the current level's nodes. ``rows`` lists, node by node, the rows of those that may be split.
+    """
 
     def __init__(self, spec: ForestSpec, tree: int, path: str, sample: pa.Table):
         self.spec, self.keys, self.tied_vote = spec, spec.node_key(tree, path), (tree + len(path)) % 2
-        self.sums = [sample["positives"].to_numpy(), sample["weight"].to_numpy()]
-        self.values, self.ranks = np.unique(feature_matrix(sample, spec), return_inverse=True)
-        self.is_unordered = np.isin(spec.features, spec.unordered)
-        self.rows, self.nodes = np.arange(len(sample)), np.zeros(len(sample), np.int64)
-        self.first_id, self.width = 0, 1
+        self.sums = sample["weight"].to_numpy() + 1j * sample["positives"].to_numpy()
+        self.values, self.is_unordered = feature_matrix(sample, spec), np.isin(spec.features, spec.unordered)
+        ranks = np.column_stack([ranked(column)[1] for column in self.values]).ravel()
+        self.ranks, self.rank_bits = ranks.astype(np.min_scalar_type(ranks.max())), int(ranks.max()).bit_length()
+        self.rows, self.sizes = np.arange(len(sample)), np.array([len(sample)])
+        self.totals, self.first_id = self.sums.sum(keepdims=True), 0
+
+    def _may_split(self, totals: np.ndarray) -> np.ndarray:
+        return (totals.real > self.spec.node_size) & (totals.imag > 0) & (totals.imag < totals.real)
 
     def split_level(self) -> Subtree:
         """Split the current level's nodes, and move on to their children."""
-        positives, weight = (np.bincount(self.nodes, column[self.rows], self.width) for column in self.sums)
-        self._keep_rows(((weight > self.spec.node_size) & (positives > 0) & (positives < weight))[self.nodes])
-        cuts = self._cuts()
-        gain, best = _best_cuts(cuts, positives, weight)
-        is_split = best >= 0
-        chosen = best[is_split]
-
-        feature, split_point = np.full(self.width, LEAF, np.int32), np.full(self.width, np.nan)
-        feature[is_split] = cuts.feature[chosen]
-        middle = _between(cuts.value[chosen], cuts.value[chosen + 1])
-        split_point[is_split] = np.where(self.is_unordered[cuts.feature[chosen]], np.nan, middle)
-        goes_left = (cuts.feature == feature[cuts.node]) & (np.arange(len(cuts.node)) <= best[cuts.node])
-        listed = goes_left & self.is_unordered[cuts.feature]
-        left_levels = ((self.first_id + cuts.node[listed]) << LEVEL_BITS) + cuts.value[listed].astype(np.int64)
-        vote = 2 * positives + self.tied_vote > weight
-
-        left_child = 2 * (np.cumsum(is_split) - 1)
-        goes_on = is_split[self.nodes]
-        self.nodes = left_child[self.nodes] + ~goes_left[cuts.of_rows].any(axis=0)
-        self._keep_rows(goes_on)
-        self.first_id, self.width = self.first_id + self.width, 2 * len(chosen)
-        self.keys, self.tied_vote = child_keys(self.keys[is_split]), 1 - self.tied_vote
-        child_ids = (self.first_id + left_child).astype(np.int32)
-        return Subtree(feature, split_point, child_ids, vote, gain, np.sort(left_levels))
-
-    def _keep_rows(self, is_kept: np.ndarray) -> None:
-        self.rows, self.nodes = self.rows[is_kept], self.nodes[is_kept]
-
-    def _cuts(self) -> _Cuts:
-        """Sum the rows per trial, which is one feature tried at one node, and value."""
-        tries, span = self.spec.features_per_split, len(self.values)
-        tried = self.spec.tried_features(self.keys).ravel()
-        row_trials = self.nodes * tries + np.arange(tries)[:, None]
-        keys, entries = np.unique(row_trials * span + self.ranks[tried[row_trials], self.rows], return_inverse=True)
-        trial, rank = np.divmod(keys, span)
-        positives, weight = (np.bincount(entries.ravel(), np.tile(column[self.rows], tries)) for column in self.sums)
+        width, vote = len(self.totals), 2 * self.totals.imag + self.tied_vote > self.totals.real
+        feature, split_point, gain = np.full(width, LEAF, np.int32), np.full(width, np.nan), np.zeros(width)
+        if len(nodes := np.flatnonzero(self._may_split(self.totals))):
+            nodes, features, points, gains, left_levels = self._split(nodes)
+            feature[nodes], split_point[nodes], gain[nodes] = features, points, gains
+        else:
+            self.totals, left_levels = self.totals[:0], np.zeros(0, np.int64)
+        self.first_id, self.tied_vote = self.first_id + width, 1 - self.tied_vote
+        left_child = (self.first_id + 2 * (np.cumsum(feature != LEAF) - 1)).astype(np.int32)
+        return Subtree(feature, split_point, left_child, vote, gain, left_levels)
+
+    def _split(self, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those of the nodes that have a cut, with feature, split point and gain, and all their left levels."""
+        tries, totals = self.spec.features_per_split, self.totals[nodes]
+        tried = self.spec.tried_features(self.keys[nodes])
+        cuts, bounds = self._cuts(tried, self.sizes[nodes], totals)
+        best, gain = _best_cuts(cuts.left, bounds[::tries], totals)
+        trial = cuts.trial[best]
+        nodes, feature = nodes[trial // tries], tried.ravel()[trial]
+        low, high = (self.values[feature, cuts.rows[cuts.last[entry]]] for entry in (best, best + 1))
+        by_level = self.is_unordered[feature]
+
+        # The entries of the winning trial up to the best one make the left child, the others the right one.
+        firsts = _in_turn(bounds[trial], best + 1)
+        counts = _in_turn(best + 1, bounds[trial + 1]) - firsts
+        listed = counts[::2] * by_level
+        codes = self.values[feature.repeat(listed), cuts.rows[cuts.last[_ranges(firsts[::2], listed)]]]
+        left_levels = np.sort(((self.first_id + nodes) << LEVEL_BITS).repeat(listed) + codes.astype(np.int64))
+
+        self.totals = _in_turn(cuts.left[best], self.totals[nodes] - cuts.left[best])
+        counts *= self._may_split(self.totals)
+        entries = _ranges(firsts, counts)
+        sizes = cuts.size[entries]
+        self.rows, self.keys = cuts.rows[_ranges(cuts.last[entries] + 1 - sizes, sizes)], child_keys(self.keys[nodes])
+        self.sizes = np.diff(_bounds(sizes)[_bounds(counts)])
+        return nodes, feature, np.where(by_level, np.nan, _between(low, high)), gain, left_levels
+
+    def _cuts(self, tried: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> tuple[_Cuts, np.ndarray]:
+        """Sum the rows per trial and value. Also returns the bounds of each trial's entries."""
+        trials = np.arange(tried.size).reshape(tried.shape)
+        keys = (trials.T << self.rank_bits).repeat(sizes, axis=1)
+        keys |= self.ranks[tried.T.repeat(sizes, axis=1) + self.rows * len(self.values)]
+        keys, rows = _sorted_pairs(keys, self.rows, tried.size << self.rank_bits, len(self.sums))
+        last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        trial, running, size = keys[last] >> self.rank_bits, self.sums[rows].cumsum()[last], _steps(last + 1)
+        counts, before = np.bincount(trial), _bounds(totals.repeat(tried.shape[1]))[:-1]
+        left = running - before.repeat(counts)
 
         # Numbers are in order already; levels go left in the order of their share of positives.
-        # Complex numbers sort by trial and then by share in one go.
-        order, levels = np.arange(len(trial)), np.flatnonzero(self.is_unordered[tried[trial]])
-        order[levels] = levels[np.argsort(trial[levels] + 1j * (positives[levels] / weight[levels]), kind="stable")]
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        running = (_running_totals(column[order], trial) for column in (positives, weight))
-        return _Cuts(trial // tries, tried[trial], self.values[rank[order]], *running, places[entries])
+        by_level = self.is_unordered[tried.ravel()] & (counts > 1)
+        if len(levels := np.flatnonzero(by_level.repeat(counts))):
+            own = running[levels] - running[levels - 1] * (levels > 0)
+            places = trial[levels] * len(levels) + ranked(own.imag / own.real)[1]
+            _, order = _sorted_pairs(places, np.arange(len(levels)), tried.size * len(levels), len(levels))
+            before = _bounds(totals.repeat(tried.shape[1])[by_level])[:-1]
+            left[levels], moved = own[order].cumsum() - before.repeat(counts[by_level]), levels[order]
+            last[levels], size[levels] = last[moved], size[moved]
+        return _Cuts(trial, left, last, size, rows), _bounds(counts)
+
+
+def _best_cuts(left: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first cut with the highest gain, and that gain, of each node where a cut leaves rows on the right."""
+    counts, left_sums = np.diff(bounds), (left.imag.copy(), left.real.copy())
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = gini_decrease(*left_sums, totals.imag.repeat(counts), totals.real.repeat(counts))
+    highest = np.fmax.reduceat(gains, bounds[:-1])
+    winners, has_cut = np.flatnonzero(gains == highest.repeat(counts)), ~np.isnan(highest)
+    return winners[winners.searchsorted(bounds[:-1][has_cut])], highest[has_cut]
 
 
-def _best_cuts(cuts: _Cuts, positives: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's highest gain and the first cut that has it; -1 if no cut leaves rows on the right."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gains = gini_decrease(cuts.left_positives, cuts.left_weight, positives[cuts.node], weight[cuts.node])
-    highest, best = np.zeros(len(weight)), np.full(len(weight), -1)
-    np.fmax.at(highest, cuts.node, gains)
-    winners = np.flatnonzero(gains == highest[cuts.node])
-    nodes, firsts = np.unique(cuts.node[winners], return_index=True)
-    best[nodes] = winners[firsts]
-    return highest, best
-
-
-def _running_totals(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Running totals of non-negative values that start anew with each run."""
-    totals = np.cumsum(values)
-    return totals - np.maximum.accumulate((totals - values) * (np.diff(runs, prepend=-1) != 0))
+def _sorted_pairs(keys: np.ndarray, items: np.ndarray, key_limit: int, item_limit: int) -> tuple[np.ndarray, ...]:
+    """Sort pairs of numbers below these limits, using up ``keys``. That is far quicker if a pair fits one integer."""
+    bits = item_limit.bit_length()
+    if key_limit << bits >= 2**63:
+        keys, items = (column.ravel() for column in np.broadcast_arrays(keys, items))
+        order = np.lexsort((items, keys))
+        return keys[order], items[order]
+    keys <<= bits
+    keys |= items
+    pairs = keys.ravel()
+    pairs.sort()
+    return pairs >> bits, pairs & (2**bits - 1)
+
+
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    """Running totals from 0 on."""
+    return np.concatenate([[0], sizes.cumsum()])
+
+
+def _steps(totals: np.ndarray) -> np.ndarray:
+    return np.concatenate([totals[:1], totals[1:] - totals[:-1]])
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The members of all the ranges, one range after the other."""
+    bounds = _bounds(sizes)
+    return (firsts - bounds[:-1]).repeat(sizes) + np.arange(bounds[-1])
+
+
+def _in_turn(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.array([left, right]).T.ravel()
 
 
 def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
