@@ -5,6 +5,9 @@ import numpy as np
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# The primes of XXH64 that an input of four bytes meets.
+_PRIME_1, _PRIME_2, _PRIME_3, _PRIME_5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
 
 def draw_key(*numbers: int) -> np.uint64:
     """A well-mixed key for one draw, such as that of a seed and a round."""
@@ -20,6 +23,16 @@ def scramble(values: np.ndarray, key: np.ndarray | np.uint64) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
+def xxhash64(seeds: np.ndarray, number: int) -> np.ndarray:
+    """The signed XXH64 of a non-negative 32-bit number under each signed seed."""
+    bits = (seeds.view(np.uint64) + (_PRIME_5 + 4)) ^ (number * _PRIME_1 % 2**64)
+    bits = (bits << 23 | bits >> 41) * _PRIME_2 + _PRIME_3
+    for shift, factor in ((33, _PRIME_2), (29, _PRIME_3)):
+        bits ^= bits >> shift
+        bits *= factor
+    return (bits ^ (bits >> 32)).view(np.int64)
+
+
 def is_drawn(values: np.ndarray, key: np.ndarray | np.uint64, share: np.ndarray | float) -> np.ndarray:
     """Draw each number independently with probability ``share``."""
     return scramble(values, key) >> 11 < np.uint64(share * 2**53)

@@ -2,23 +2,26 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.models.forest.samples import Cases, in_feature_order
 from fitloom.models.forest.spec import NODE, ForestSpec
 from fitloom.models.forest.subtrees import LEAF, SUBTREE_SCHEMA, Subtree, feature_matrix, grow_subtree
 from fitloom.models.forest.trunk import TrunkLevel, descend_trunk, grow_trunk
 from fitloom.operators.cogroup import cogroup_in_parts, spread
 from fitloom.operators.lookup import Lookup, lookup
-from fitloom.operators.packing import by_key, packed, unpacked
-from fitloom.operators.salting import salt_crowded_keys
-from fitloom.workspace import concurrently, materialize, materialize_and_measure
+from fitloom.operators.packing import as_batch, by_key, in_chunks, unpacked
+from fitloom.operators.salting import task_rows
+from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
 # Rows with equal features are merged if that leaves less than this share of them. The trees are the same either way.
 WORTH_MERGING = 0.8
@@ -29,6 +32,9 @@ BUNDLE = ("tree_group", "path")
 # A wave of trees brings each shuffle partition about this many task-sized nodes.
 NODES_PER_PARTITION = 4
 
+# Turns a chunk of a table into (tree, rows, their feature matrix, the positions that take part), in order of tree.
+PerTree = Callable[[pa.Table], Iterator[tuple[int, pa.Table, np.ndarray, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -53,8 +59,9 @@ class Forest:
         if not count:
             raise ValueError("There are no labelled rows to train on.")
         is_merged = distinct < WORTH_MERGING * count
-        trunk, remaining = grow_trunk((_merged_samples if is_merged else _samples)(training, spec, count), spec)
-        grown = _grow_in_waves(_in_bundles(remaining, spec, count), spec, distinct if is_merged else count)
+        ordered, cases_of = in_feature_order(training, spec, count), partial(Cases, spec, is_merged)
+        trunk = grow_trunk(ordered, cases_of, spec)
+        grown = _grow_in_waves(ordered, cases_of, trunk, spec, count, distinct if is_merged else count)
         subtrees = reduce(DataFrame.unionByName, [*grown, *map(_leaves_as_subtrees, trunk)])
         return cls(spec, trunk, subtrees, training, count)
 
@@ -76,7 +83,7 @@ class Forest:
         def per_depth(name: str) -> list[Lookup]:
             return [Lookup.of(spark.read.parquet(f"{folder}/{name}/{n}")) for n in range(settings["trunk_depth"])]
 
-        trunk = list(map(TrunkLevel, per_depth("nodes"), per_depth("left_levels")))
+        trunk = list(map(TrunkLevel.of, per_depth("nodes"), per_depth("left_levels")))
         return cls(ForestSpec(**spec), trunk, subtrees, None, settings["training_rows"])
 
     def in_subtrees(
@@ -85,8 +92,13 @@ class Forest:
         apply: Callable[[pa.Table, Subtree, str], pa.Table],
         schema: StructType,
         rows_per_tree: int,
+        per_tree: PerTree | None = None,
+        row_size: int = 1,
     ) -> DataFrame:
-        """Lead rows through the trunk of their ``tree`` and call ``apply`` with the subtree they reach and its path."""
+        """Lead rows through the trunk of their ``tree`` and call ``apply`` with the subtree they reach and its path.
+
+        With ``per_tree``, tasks make each tree's rows from those given, each of which stands for ``row_size`` rows.
+        """
 
         def apply_to_bundle(batches: pa.Table, subtrees: pa.Table) -> pa.Table:
             places = {tree: place for place, tree in enumerate(subtrees["tree"].to_pylist())}
@@ -95,11 +107,11 @@ class Forest:
                 for (tree,), own in by_key(unpacked(batches), ["tree"])
             )
 
-        spec, bundled = self.spec, partial(_in_bundles, spec=self.spec, training_rows=self.training_rows)
-        trees = _trees_per_bundle(rows.sparkSession, spec, self.training_rows)
+        spec, trees = self.spec, _trees_per_bundle(rows.sparkSession, self.spec, self.training_rows)
+        bundled = {"gain": F.slice("gain", 1, 0), "tree_group": F.expr(f"int((tree - 1) div {trees})")}
         return cogroup_in_parts(
-            packed(bundled(descend_trunk(rows, self.trunk, spec)), BUNDLE),
-            bundled(self.subtrees.withColumn("gain", F.slice("gain", 1, 0))),
+            _in_bundles(rows, per_tree or partial(_for_named_trees, spec), self.trunk, trees, row_size),
+            self.subtrees.withColumns(bundled),
             BUNDLE,
             apply_to_bundle,
             schema,
@@ -108,15 +120,15 @@ class Forest:
             row_size="rows",
         )
 
-    def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int) -> DataFrame:
-        """The ``keep`` columns of rows that name a ``tree``, with that tree's ``vote``."""
+    def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int, per_tree: PerTree | None = None) -> DataFrame:
+        """The ``keep`` columns of rows that name a ``tree`` or get one from ``per_tree``, with that tree's ``vote``."""
         spec = self.spec
 
         def vote(part: pa.Table, subtree: Subtree, path: str) -> pa.Table:
             return part.select(keep).append_column("vote", pa.array(subtree.votes(feature_matrix(part, spec))))
 
-        schema = StructType([rows.schema[name] for name in keep]).add("vote", "boolean")
-        return self.in_subtrees(rows, vote, schema, rows_per_tree)
+        schema = rows.withColumn("tree", F.lit(0)).select(keep).schema.toNullable().add("vote", "boolean")
+        return self.in_subtrees(rows, vote, schema, rows_per_tree, per_tree)
 
     def with_vote_share(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the share of trees that vote true; null where a feature is null."""
@@ -127,8 +139,9 @@ class Forest:
         features = self.spec.features
         numbered = rows.select(*features).dropna().distinct().withColumn("_case", F.monotonically_increasing_id())
         cases, (count,) = materialize_and_measure(numbered, F.count("*"))
-        ballots = self.spec.per_tree(spread(cases, ["_case"], count * self.spec.trees))
-        tallies = self.votes(ballots, ["_case", "tree"], count).groupBy("_case").agg(F.expr(aggregate).alias(name))
+        dealt = spread(cases, ["_case"], count).sortWithinPartitions(*features)
+        votes = self.votes(dealt, ["_case", "tree"], count, partial(_for_all_trees, self.spec))
+        tallies = votes.groupBy("_case").agg(F.expr(aggregate).alias(name))
         return lookup(rows, cases.join(tallies, "_case").drop("_case"), features)
 
 
@@ -138,51 +151,78 @@ def _trees_per_bundle(spark: SparkSession, spec: ForestSpec, training_rows: int)
     return max(min(spec.task_rows // training_rows, wanted), 1)
 
 
-def _in_bundles(rows: DataFrame, spec: ForestSpec, training_rows: int) -> DataFrame:
-    trees = _trees_per_bundle(rows.sparkSession, spec, training_rows)
-    return rows.withColumn("tree_group", F.expr(f"int((tree - 1) div {trees})"))
-
-
-def _grow_in_waves(samples: DataFrame, spec: ForestSpec, rows_per_tree: int) -> Iterator[DataFrame]:
+def _for_named_trees(spec: ForestSpec, rows: pa.Table) -> Iterator[tuple]:
+    for (tree,), own in by_key(rows.sort_by("tree"), ["tree"]):
+        yield tree, own.drop_columns("tree"), feature_matrix(own, spec), np.arange(len(own))
+
+
+def _for_all_trees(spec: ForestSpec, rows: pa.Table) -> Iterator[tuple]:
+    shared = rows.combine_chunks(), feature_matrix(rows, spec), np.arange(len(rows))
+    return ((tree, *shared) for tree in range(1, spec.trees + 1))
+
+
+def _samples(cases_of: Callable[[pa.Table], Cases], trees: Sequence[int], rows: pa.Table) -> Iterator[tuple]:
+    """The bootstrap sample of each tree, as features with a ``weight`` and its ``positives``."""
+    cases = cases_of(rows)
+    features = cases.features.combine_chunks()
+    for tree in trees:
+        drawn, weight, positives = cases.sample(tree)
+        weighted = features.append_column("weight", [weight]).append_column("positives", [positives])
+        yield tree, weighted, cases.values, drawn
+
+
+def _in_bundles(
+    rows: DataFrame,
+    per_tree: PerTree,
+    trunk: Sequence[TrunkLevel],
+    trees_per_bundle: int,
+    row_size: int = 1,
+    drop_leaves: bool = False,
+) -> DataFrame:
+    """Each tree's rows, packed by the bundle that they reach. Spark never handles a single row per tree."""
+    ship_package(rows.sparkSession)
+    rules, limit = [level.rules for level in trunk], math.ceil(task_rows(rows.sparkSession) / row_size)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, limit):
+            for group, members in groupby(per_tree(chunk), lambda member: (member[0] - 1) // trees_per_bundle):
+                parts = {}
+                for tree, table, values, positions in members:
+                    for path, own in descend_trunk(rules, tree, values, positions, drop_leaves):
+                        part = table.take(own).append_column("tree", [np.full(len(own), tree, np.int32)])
+                        parts.setdefault(path, []).append(part)
+                for path, part in zip(parts, map(pa.concat_tables, parts.values())):
+                    bundle = {"tree_group": pa.array([group], pa.int32()), "path": [path]}
+                    yield pa.record_batch({**bundle, "rows": [len(part)], "batch": [as_batch(part)]})
+
+    return rows.mapInArrow(pack, "tree_group int, path string, rows long, batch binary")
+
+
+def _grow_in_waves(
+    rows: DataFrame,
+    cases_of: Callable[[pa.Table], Cases],
+    trunk: Sequence[TrunkLevel],
+    spec: ForestSpec,
+    training_rows: int,
+    rows_per_tree: int,
+) -> Iterator[DataFrame]:
     """The stored subtrees of some trees at a time, so that the shuffle never holds the samples of all trees."""
-    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    work_rows = rows_per_tree * spec.trees
-    waves = min(math.ceil(work_rows / (NODES_PER_PARTITION * partitions * spec.task_rows)), spec.trees)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_rows, per_bundle = rows_per_tree * spec.trees, _trees_per_bundle(rows.sparkSession, spec, training_rows)
+    waves = math.ceil(work_rows / (NODES_PER_PARTITION * partitions * spec.task_rows))
+    waves = min(waves, math.ceil(spec.trees / per_bundle))
 
     def grow(batches: pa.Table) -> pa.Table:
         path, per_tree = batches["path"][0].as_py(), by_key(unpacked(batches), ["tree"])
         return pa.concat_tables(grow_subtree(spec, tree, path, sample) for (tree,), sample in per_tree)
 
     for wave in range(waves):
-        bundles = packed(samples.where(F.col("tree_group") % waves == wave), BUNDLE)
+        trees = [tree for tree in range(1, spec.trees + 1) if (tree - 1) // per_bundle % waves == wave]
+        bundles = _in_bundles(rows, partial(_samples, cases_of, trees), trunk, per_bundle, drop_leaves=True)
         dealt = spread(bundles, BUNDLE, work_rows, tasks_per_core=4)
         yield materialize(dealt.groupBy(*BUNDLE).applyInArrow(grow, SUBTREE_SCHEMA))
 
 
-def _drawn(training: DataFrame, spec: ForestSpec) -> DataFrame:
-    drawn = spec.per_tree(training).withColumn("weight", spec.times_drawn().cast("double")).where("weight > 0")
-    positives = F.when(F.col(spec.label), F.col("weight")).otherwise(0.0)
-    return drawn.withColumn("positives", positives)
-
-
-def _samples(training: DataFrame, spec: ForestSpec, count: int) -> DataFrame:
-    """The bootstrap sample of every ``tree``, as features with a ``weight`` and its ``positives``.
-
-    It is drawn anew wherever it is read, and never stored.
-    """
-    drawn = _drawn(materialize(spread(training, [spec.row_id], count * spec.trees)), spec)
-    return drawn.select(*spec.features, "tree", "weight", "positives")
-
-
-def _merged_samples(training: DataFrame, spec: ForestSpec, count: int) -> DataFrame:
-    """``_samples`` with equal rows added up. They meet before they are copied for the trees, so no copy is shuffled."""
-    salted, _, keys = salt_crowded_keys(training, training, spec.features)
-    sums = [F.sum(name).alias(name) for name in ("weight", "positives")]
-    per_tree = _drawn(spread(salted, keys, count * spec.trees), spec).groupBy(*keys, "tree").agg(*sums)
-    cases = per_tree.groupBy(*keys).agg(F.collect_list(F.struct("tree", "weight", "positives")).alias("draws"))
-    return materialize(cases).select(*spec.features, F.inline("draws"))
-
-
 def _leaves_as_subtrees(level: TrunkLevel) -> DataFrame:
     return level.nodes.table.where("feature is null").selectExpr(
         *NODE,

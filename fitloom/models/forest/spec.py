@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.models.draws import scramble
+from fitloom.models.draws import scramble, xxhash64
 
 # A node is addressed by its tree and its path from the root, such as "LRL".
 NODE = ("tree", "path")
@@ -61,11 +61,6 @@ class ForestSpec:
         draws = scramble(np.arange(len(self.features)), ~keys[:, None])
         return draws.argsort(axis=1)[:, : self.features_per_split]
 
-    def feature_value(self, number: str) -> Column:
-        """The value of the feature that the column ``number`` selects, counting from 0."""
-        cases = " ".join(f"when {index} then double(`{name}`)" for index, name in enumerate(self.features))
-        return F.expr(f"case {number} {cases} end")
-
     def per_tree(self, rows: DataFrame) -> DataFrame:
         """Every row once for each ``tree``, counted from 1."""
         return rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
@@ -80,6 +75,19 @@ class ForestSpec:
         cases = " ".join(f"when {draw} < {limit} then {times}" for times, limit in enumerate(_POISSON_LIMITS))
         return F.expr(f"case {cases} else {len(_POISSON_LIMITS)} end")
 
+    def row_key(self, *purpose: str) -> Column:
+        """The hash of seed and row that tasks combine with a tree's number."""
+        return F.xxhash64(*map(F.lit, purpose), F.lit(self.seed), self.row_id)
+
+
+def bootstrap_weights(row_keys: np.ndarray, tree: int) -> np.ndarray:
+    """``times_drawn`` for an array of ``row_key`` values."""
+    draws = xxhash64(row_keys, tree)
+    times = sum((draws >= limit).view(np.uint8) for limit in _POISSON_LIMITS[:4])
+    often = np.flatnonzero(times == 4)
+    times[often] = np.searchsorted(_POISSON_LIMITS, draws[often], "right")
+    return times
+
 
 def child_keys(keys: np.ndarray) -> np.ndarray:
     """The keys of each node's left and right child, side by side."""

@@ -1,19 +1,42 @@
-"""The upper levels of all trees, split by Spark aggregations and applied by joins."""
+"""The upper levels of all trees, split by Spark aggregations. Their rules travel to the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.forest.samples import Cases
 from fitloom.models.forest.spec import NODE, ForestSpec, gini_decrease
+from fitloom.models.forest.subtrees import ranked
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_running_totals
-from fitloom.workspace import materialize, rewritten, ship_package
+from fitloom.operators.packing import in_chunks
+from fitloom.operators.salting import task_rows
+from fitloom.workspace import ship_package
 
 _SUMS = ("weight", "positives", "rows")
+_PER_VALUE = "tree int, path string, _trial int, feature int, value double, weight double, positives double, rows long"
+
+
+class Rule(NamedTuple):
+    """The test of a trunk node; a leaf has no ``feature``. Left levels are kept as their compressed gaps."""
+
+    feature: int | None
+    split_point: float | None
+    left_levels: bytes | None
+    rows: int
+    left_rows: int | None
+
+    def goes_left(self, values: np.ndarray) -> np.ndarray:
+        if self.left_levels is None:
+            return values <= self.split_point
+        return np.isin(values.astype(np.int64), np.frombuffer(zlib.decompress(self.left_levels), np.int64).cumsum())
 
 
 @dataclass(frozen=True)
@@ -23,66 +46,89 @@ class TrunkLevel:
     ``nodes`` has each node's ``weight``, ``positives`` and ``rows`` and, unless it is a leaf, its
     ``feature`` number, ``split_point``, ``gain`` and ``left_rows``. Splits on unordered features
     have no split point; ``left_levels`` holds one row per ``value`` that goes left.
+    ``rules`` is the compact form of both tables: a ``Rule`` for each (tree, path).
     """
 
     nodes: Lookup
     left_levels: Lookup
-
-    def descend(self, rows: DataFrame, spec: ForestSpec, drop_leaves: bool = False) -> DataFrame:
-        """Move the rows that stand at a split of this level to its children."""
-        splits = self.nodes.part(
-            lambda nodes: nodes.selectExpr(
-                *NODE, "feature as _feature", "split_point as _split_point", "feature is null as _is_leaf"
-            )
-        )
-        left = self.left_levels.part(lambda levels: levels.selectExpr(*NODE, "value as _value", "true as _is_left"))
-        at_split = splits.attach(rows, NODE).withColumn("_value", spec.feature_value("_feature"))
-        if drop_leaves:
-            at_split = at_split.where("_is_leaf is not true")
-        turn = F.expr("if(_feature is null, '', if(_is_left or _value <= _split_point, 'L', 'R'))")
-        return left.attach(at_split, [*NODE, "_value"]).withColumn("path", F.concat("path", turn)).select(rows.columns)
-
-
-def descend_trunk(rows: DataFrame, trunk: Sequence[TrunkLevel], spec: ForestSpec) -> DataFrame:
-    """Add the ``path`` at which each row leaves the trunk of its ``tree``."""
-    rows = rows.withColumn("path", F.lit(""))
-    for level in trunk:
-        rows = level.descend(rows, spec)
-    return rows
-
-
-def grow_trunk(samples: DataFrame, spec: ForestSpec) -> tuple[list[TrunkLevel], DataFrame]:
-    """Split level by level until every node is a leaf or fits in a task.
-
-    Returns the levels and the sampled rows of the nodes still to be grown, with their ``path``.
-    """
-    roots = samples.sparkSession.range(1, spec.trees + 1, numPartitions=1).selectExpr("int(id) as tree", "'' as path")
-    large = Lookup(materialize(_with_tried_features(roots, spec)), is_small=True)
-    samples, trunk = samples.withColumn("path", F.lit("")), []
-    while True:
-        level, largest_child = _split(samples, large, spec)
-        if trunk:
-            parts = (level.nodes, level.left_levels)
-            level = TrunkLevel(*(replace(part, table=rewritten(part.table)) for part in parts))
-        trunk.append(level)
-        samples = level.descend(samples, spec, drop_leaves=True)
-        if largest_child <= spec.task_rows:
-            return trunk, samples
-        children = level.nodes.table.selectExpr(
-            "tree", "stack(2, path || 'L', left_rows, path || 'R', rows - left_rows) as (path, rows)"
-        )
-        large = Lookup.of(_with_tried_features(children.where(f"rows > {spec.task_rows}").select(*NODE), spec))
-
-
-def _with_tried_features(nodes: DataFrame, spec: ForestSpec) -> DataFrame:
-    ship_package(nodes.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def tried_features(trees: pa.Array, paths: pa.Array) -> pa.Array:
-        keys = np.array(list(map(spec.node_key, trees.to_pylist(), paths.to_pylist())), np.uint64).ravel()
-        return pa.array(spec.tried_features(keys).tolist(), pa.list_(pa.int32()))
-
-    return nodes.withColumn("_tried", tried_features(*NODE))
+    rules: Broadcast
+
+    @classmethod
+    def of(cls, nodes: Lookup, left_levels: Lookup) -> "TrunkLevel":
+        spark = nodes.table.sparkSession
+        ship_package(spark)
+
+        def compress(levels: pa.Table) -> pa.Table:
+            gaps = np.diff(np.sort(levels["value"].to_numpy().astype(np.int64)), prepend=0)
+            return levels.select(NODE)[:1].append_column("left_levels", [[zlib.compress(gaps.tobytes())]])
+
+        listed = left_levels.table.groupBy(*NODE).applyInArrow(compress, "tree int, path string, left_levels binary")
+        rows = nodes.table.join(listed, list(NODE), "left").select(*NODE, *Rule._fields).collect()
+        return cls(nodes, left_levels, spark.sparkContext.broadcast({row[:2]: Rule(*row[2:]) for row in rows}))
+
+
+def descend_trunk(
+    rules: Sequence[Broadcast], tree: int, values: np.ndarray, rows: np.ndarray, drop_leaves: bool = False
+) -> Iterator[tuple[str, np.ndarray]]:
+    """Each path at which some of the ``rows`` of a feature matrix leave the tree's trunk, with those rows."""
+    waiting = [("", rows)]
+    while waiting:
+        path, rows = waiting.pop()
+        if not len(rows):
+            continue
+        rule = rules[len(path)].value.get((tree, path)) if len(path) < len(rules) else None
+        if rule and rule.feature is not None:
+            goes_left = rule.goes_left(values[rule.feature][rows])
+            waiting += [(path + "R", rows.compress(~goes_left)), (path + "L", rows.compress(goes_left))]
+        elif not (rule and drop_leaves):
+            yield path, rows
+
+
+def grow_trunk(rows: DataFrame, cases_of: Callable[[pa.Table], Cases], spec: ForestSpec) -> list[TrunkLevel]:
+    """Split level by level until every node is a leaf or fits in a task."""
+    trunk, large = [], {(tree, "") for tree in range(1, spec.trees + 1)}
+    while large:
+        trunk.append(_split(_sums_per_value(rows, cases_of, trunk, large, spec), spec))
+        large = {
+            (tree, path + turn)
+            for (tree, path), rule in trunk[-1].rules.value.items()
+            if rule.feature is not None
+            for turn, size in zip("LR", (rule.left_rows, rule.rows - rule.left_rows))
+            if size > spec.task_rows
+        }
+    return trunk
+
+
+def _sums_per_value(
+    rows: DataFrame,
+    cases_of: Callable[[pa.Table], Cases],
+    trunk: Sequence[TrunkLevel],
+    large: set[tuple[int, str]],
+    spec: ForestSpec,
+) -> DataFrame:
+    """The sums per large node, feature tried there, and value. Tasks add up their own rows for one tree at a time."""
+    ship_package(rows.sparkSession)
+    rules, limit = [level.rules for level in trunk], task_rows(rows.sparkSession)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cases in map(cases_of, in_chunks(batches, limit)):
+            distinct, places = zip(*map(ranked, cases.values))
+            for tree in sorted({tree for tree, _ in large}):
+                drawn, weight, positives = cases.sample(tree)
+                for path, own in descend_trunk(rules, tree, cases.values, drawn):
+                    if (tree, path) not in large:
+                        continue
+                    for trial, feature in enumerate(spec.tried_features(spec.node_key(tree, path))[0]):
+                        values, ranks = distinct[feature], places[feature][own]
+                        sums = [np.bincount(ranks, column) for column in (weight[own], positives[own], None)]
+                        seen = np.flatnonzero(sums[-1])
+                        keys = {"tree": tree, "_trial": trial, "feature": feature}
+                        columns = {name: np.full(len(seen), key, np.int32) for name, key in keys.items()}
+                        columns |= {name: column[seen] for name, column in zip(("value", *_SUMS), (values, *sums))}
+                        yield pa.record_batch(columns).add_column(1, "path", pa.repeat(path, len(seen)))
+
+    per_value = rows.mapInArrow(add_up, _PER_VALUE).groupBy(*NODE, "_trial", "feature", "value")
+    return per_value.agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _best_cut(spec: ForestSpec, left_positives: Column, left_weight: Column) -> Column:
@@ -95,35 +141,28 @@ def _best_cut(spec: ForestSpec, left_positives: Column, left_weight: Column) ->
     return F.max(F.when(is_impure & (left_weight > 0) & (left_weight < weight), cut))
 
 
-def _split(samples: DataFrame, large: Lookup, spec: ForestSpec) -> tuple[TrunkLevel, int]:
-    """Find the exact best split of each large node; also returns the rows of the largest child.
+def _split(per_value: DataFrame, spec: ForestSpec) -> TrunkLevel:
+    """Find the exact best split of each large node.
 
     With two classes, the best subset of unordered levels is a prefix of the levels sorted by their
     share of positives (Breiman et al., 1984), so both kinds of feature need only running totals.
     """
     is_unordered = F.col("feature").isin(spec.unordered_numbers)
-    per_value = (
-        large.attach(samples, NODE)
-        .select("*", F.posexplode("_tried").alias("_trial", "feature"))
-        .groupBy(*NODE, "_trial", "feature", spec.feature_value("feature").alias("value"))
-        .agg(*map(F.expr, ("sum(weight) as weight", "sum(positives) as positives", "count(*) as rows")))
-        .withColumn("place", F.when(is_unordered, F.expr("positives / weight")).otherwise(F.col("value")))
-    )
-    running = with_running_totals(per_value, ["place", "value"], _SUMS, by=[*NODE, "feature"])
+    placed = per_value.withColumn("place", F.when(is_unordered, F.expr("positives / weight")).otherwise(F.col("value")))
+    running = with_running_totals(placed, ["place", "value"], _SUMS, by=[*NODE, "feature"])
 
     # Seen from its two sides, the best cut gives the last value on its left and the first on its right.
     last_on_left = _best_cut(spec, F.col("positives_so_far"), F.col("weight_so_far"))
     first_on_right = _best_cut(spec, F.expr("positives_so_far - positives"), F.expr("weight_so_far - weight"))
     middle = F.expr("if(value / 2 + next_value / 2 < next_value, value / 2 + next_value / 2, value)")
-    nodes, (largest_child,) = Lookup.measured(
+    nodes = Lookup.of(
         running.groupBy(*NODE, *(F.expr(f"{name}_total as {name}") for name in _SUMS))
         .agg(last_on_left.alias("best"), first_on_right["value"].alias("next_value"))
         .withColumns({name: F.col("best")[name] for name in ("gain", "feature", "place", "value", "left_rows")})
         .withColumn("split_point", F.when(~is_unordered, middle))
-        .drop("best", "next_value"),
-        F.expr("max(greatest(left_rows, rows - left_rows))"),
+        .drop("best", "next_value")
     )
     last_left = nodes.part(lambda table: table.selectExpr(*NODE, "feature as chosen", "(place, value) as last_left"))
     left_levels = last_left.attach(running.where(is_unordered), NODE)
     left_levels = left_levels.where("feature = chosen and (place, value) <= last_left").select(*NODE, "value")
-    return TrunkLevel(nodes, Lookup.of(left_levels)), largest_child or 0
+    return TrunkLevel.of(nodes, Lookup.of(left_levels))

@@ -4,7 +4,8 @@ Rows that are copied for many trees are nearly equal. Packed, the copies cost al
 Spark sorts and moves one record per batch and key instead of one per row.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,21 @@ from fitloom.operators.salting import task_rows
 from fitloom.workspace import ship_package
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: float = math.inf) -> Iterator[pa.Table]:
+    """All rows in their order, as tables that end at ``max_rows`` or with the batch that reaches ``max_bytes``."""
+    waiting, rows, size = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            part, batch = batch[: max_rows - rows], batch[max_rows - rows :]
+            waiting.append(part)
+            rows, size = rows + len(part), size + part.nbytes
+            if rows == max_rows or size >= max_bytes:
+                yield pa.Table.from_batches(waiting)
+                waiting, rows, size = [], 0, 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Null-free ``keys`` with a ``batch`` of their other columns and its number of ``rows``. Nothing is shuffled."""
     ship_package(rows.sparkSession)
@@ -33,6 +49,14 @@ def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(pack, rows.select(keys).schema.toNullable().add("rows", "long").add("batch", "binary"))
 
 
+def as_batch(rows: pa.Table) -> bytes:
+    """The rows as one compressed ``batch``."""
+    content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(content, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return content.getvalue().to_pybytes()
+
+
 def unpacked(batches: pa.Table) -> pa.Table:
     """The rows of some packed batches, without their keys."""
     tables = (pa.ipc.open_stream(batch.as_buffer()).read_all() for batch in batches["batch"])
@@ -52,11 +76,6 @@ def by_key(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Tabl
 
 
 def _pack_by_key(rows: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
-    records, options = [], pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for key, own in by_key(pa.table(rows), keys):
-        content, own = pa.BufferOutputStream(), own.drop_columns(keys)
-        with pa.ipc.new_stream(content, own.schema, options=options) as writer:
-            writer.write_table(own)
-        records.append((*key, len(own), content.getvalue().to_pybytes()))
+    records = [(*key, len(own), as_batch(own.drop_columns(keys))) for key, own in by_key(pa.table(rows), keys)]
     fields = [*((key, rows[key].type) for key in keys), ("rows", pa.int64()), ("batch", pa.binary())]
     return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(fields)))
