@@ -8,8 +8,9 @@ again. Like Spark ML's own optimisers, the passes run as tree aggregations over
 import gc
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 from operator import itemgetter
 from typing import Self, TypeVar
 
@@ -19,6 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.packing import in_chunks
 from fitloom.workspace import shared_folder, ship_package
 
 Block = dict[str, np.ndarray]
@@ -26,18 +28,25 @@ Summary = TypeVar("Summary")
 
 MIN_BLOCK_ROWS = 32_000
 MAX_BLOCK_ROWS = 500_000
+MAX_BLOCK_BYTES = 16 * 1024 * 1024
+FULL_BLOCKS_PER_TASK = 32
 MERGE_FAN_IN = 64
+WAITING_SUMMARIES = 8
 UPDATES_PER_CHECKPOINT = 5
 
 
 def block_count(spark: SparkSession, rows: int, min_rows: int = MIN_BLOCK_ROWS) -> int:
-    """Enough blocks for each to fit in a task, and more if that keeps idle cores usefully busy."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
-    return max(2, worthwhile, math.ceil(rows / MAX_BLOCK_ROWS))
+    """The partitions to deal rows into: one per core that they keep usefully busy, each with one or more blocks.
+
+    Every partition costs a task and a summary in every pass, so cores get several only if they would be very large.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * FULL_BLOCKS_PER_TASK * MAX_BLOCK_ROWS))
+    return max(2, min(cores * waves, math.ceil(rows / min(min_rows, MAX_BLOCK_ROWS))))
 
 
 class Blocks:
-    """One block of column arrays per non-empty partition. Use it as a context manager."""
+    """The rows of each partition, in order, as bounded blocks of column arrays. Use it as a context manager."""
 
     def __init__(self, rdd: RDD, owned: bool = True):
         self._fixed = self._rdd = rdd
@@ -50,7 +59,8 @@ class Blocks:
         """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``."""
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
-        rdd = _cached(df.mapInArrow(_pack, "block binary").rdd.map(lambda row: prepare(pickle.loads(row.block))))
+        packed = df.mapInArrow(partial(_pack, prepare, MAX_BLOCK_ROWS), "block binary")
+        rdd = _cached(packed.rdd.map(lambda row: pickle.loads(row.block)))
         rdd.checkpoint()
         return cls(rdd)
 
@@ -73,19 +83,24 @@ class Blocks:
     def aggregate(self, summarize: Callable[[Block], Summary], merge: Callable[[list[Summary]], Summary]) -> Summary:
         """One pass. ``merge`` always gets the summaries of adjacent blocks, in partition order."""
 
-        def summarize_partition(index: int, blocks: Iterator[Block]) -> list[tuple[int, Summary]]:
+        def summarize_partition(index: int, blocks: Iterator[Block]) -> list[tuple[int, bytes]]:
             _freeze_imported_objects()
-            return [(index, summarize(block)) for block in blocks]
+            waiting = []
+            for block in blocks:
+                waiting.append(summarize(block))
+                if len(waiting) > WAITING_SUMMARIES:
+                    waiting = [merge(waiting)]
+            return [(index, _deflated(merge(waiting) if len(waiting) > 1 else waiting[0]))] if waiting else []
 
         def merge_in_order(indexed) -> Summary:
-            return merge([summary for _, summary in sorted(indexed, key=itemgetter(0))])
+            return merge([pickle.loads(zlib.decompress(summary)) for _, summary in sorted(indexed, key=itemgetter(0))])
 
         summaries = self._rdd.mapPartitionsWithIndex(summarize_partition)
         partitions = self._partitions
         while partitions > MERGE_FAN_IN:
             partitions = math.ceil(partitions / MERGE_FAN_IN)
             adjacent = summaries.groupBy(lambda pair, run=MERGE_FAN_IN: pair[0] // run, partitions)
-            summaries = adjacent.mapValues(merge_in_order)
+            summaries = adjacent.mapValues(merge_in_order).mapValues(_deflated)
         result = merge_in_order(summaries.collect())
         self._release(keep=1)
         return result
@@ -113,11 +128,19 @@ def _cached(blocks: RDD) -> RDD:
     return blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        table = pa.Table.from_batches(batches)
-        block = {name: table[name].to_numpy() for name in table.column_names}
+def _deflated(summary: Summary) -> bytes:
+    """Histograms are largely zeros, since a node holds only some of a feature's values."""
+    return zlib.compress(pickle.dumps(summary), level=1)
+
+
+def _pack(
+    prepare: Callable[[Block], Block], max_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Prepare one block at a time where its rows arrive, so that no worker holds a partition's raw rows."""
+    for table in in_chunks(batches, max_rows, MAX_BLOCK_BYTES):
+        block = prepare({name: table[name].to_numpy() for name in table.column_names})
         yield pa.record_batch({"block": [pickle.dumps(block)]})
+        pa.default_memory_pool().release_unused()
 
 
 @cache
