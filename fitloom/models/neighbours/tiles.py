@@ -9,6 +9,12 @@ import pyarrow.compute as pc
 QUERIES_PER_STEP = 96
 ROUNDING_MARGIN = 1e-12
 
+# In more dimensions, the box around some queries excludes next to nothing and costs more than the search.
+BOXED_DIMENSIONS = 8
+
+# The k-th distance is bounded by the nearest examples of this many groups per neighbour, which spares a selection.
+GROUPS_PER_NEIGHBOUR = 8
+
 
 def point_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
@@ -30,8 +36,8 @@ def search_tile(k: int, queries: pa.Table, examples: pa.Table) -> pa.Table:
         for fold in np.unique(folds):
             asking, eligible = np.flatnonzero(folds == fold), np.flatnonzero(example_folds != fold)
             for some, near in _narrow_down(points, radii, example_points, asking, eligible, k):
-                query, example, squared = _nearest(points[some], radii[some], example_points[near], k)
-                found.append((some[query], near[example], squared))
+                for query, example in _shortlists(points[some], radii[some], example_points[near], k):
+                    found.append(_nearest(points, radii, example_points, some[query], near[example], k))
     query, example, squared = map(np.concatenate, zip(*found))
     order = np.argsort(query, kind="stable")
     chosen = examples.select(["id", "label", "cell"]).take(example[order])
@@ -45,6 +51,9 @@ def _narrow_down(
     points: np.ndarray, radii: np.ndarray, examples: np.ndarray, some: np.ndarray, near: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Halve the queries again and again, keeping only the examples that can matter to each half."""
+    if points.shape[1] > BOXED_DIMENSIONS:
+        yield some, near
+        return
     low, high = points[some].min(axis=0), points[some].max(axis=0)
     if len(near) > k:
         below, above = low - examples[near], examples[near] - high
@@ -59,18 +68,33 @@ def _narrow_down(
         yield from _narrow_down(points, radii, examples, half, near, k)
 
 
-def _nearest(points: np.ndarray, radii: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Shortlist by a matrix product, then settle the order by distances summed term by term."""
-    shortlisted = np.ones((len(points), len(examples)), bool)
-    if len(examples) > k:
-        shifted, shifted_examples = points - points[0], examples - points[0]
-        norms = (shifted**2).sum(axis=1)[:, None] + (shifted_examples**2).sum(axis=1)
-        rough = norms - 2 * shifted @ shifted_examples.T
-        reach = np.fmin(np.partition(rough, k - 1, axis=1)[:, k - 1], radii)
-        shortlisted = ~(rough > (reach + ROUNDING_MARGIN * norms.max(axis=1))[:, None])
-    query, example = np.nonzero(shortlisted)
+def _shortlists(points: np.ndarray, radii: np.ndarray, examples: np.ndarray, k: int) -> Iterator[tuple]:
+    """The (query, example) pairs that a matrix product cannot rule out, for a few queries at a time."""
+    centre = np.sort(points, axis=0)[len(points) // 2]
+    points, examples = points - centre, examples - centre
+    norms, example_norms = (points**2).sum(axis=1), (examples**2).sum(axis=1)
+    points, examples = np.column_stack([-2 * points, np.ones(len(points))]), np.column_stack([examples, example_norms])
+    margins = ROUNDING_MARGIN * (norms + example_norms.max(initial=0))
+    group_size = max(len(examples) // (GROUPS_PER_NEIGHBOUR * k), 1)
+    in_groups = len(examples) - len(examples) % group_size
+    for start in range(0, len(points), QUERIES_PER_STEP):
+        some = slice(start, start + QUERIES_PER_STEP)
+
+        # These are squared distances less the query's own norm.
+        rough, reach = points[some] @ examples.T, radii[some] - norms[some]
+        if len(examples) > k:
+            closest = rough[:, :in_groups].reshape(len(rough), group_size, -1).min(axis=1)
+            reach = np.fmin(np.partition(closest, k - 1, axis=1)[:, k - 1], reach)
+        query, example = np.divmod(np.flatnonzero(~(rough > (reach + margins[some])[:, None])), len(examples))
+        yield start + query, example
+
+
+def _nearest(
+    points: np.ndarray, radii: np.ndarray, examples: np.ndarray, query: np.ndarray, example: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Settle the order of shortlisted pairs by distances summed term by term."""
     squared = np.cumsum((points[query] - examples[example]) ** 2, axis=1)[:, -1]
     order = np.lexsort((squared, query))
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    order = order[(rank < k) & (squared[order] <= radii[query])]
-    return query[order], example[order], squared[order]
+    query, example, squared = query[order], example[order], squared[order]
+    is_kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (squared <= radii[query])
+    return query[is_kept], example[is_kept], squared[is_kept]
