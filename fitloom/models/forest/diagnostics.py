@@ -1,7 +1,8 @@
 """What a forest can tell about itself: out-of-bag error, feature importance and single trees."""
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.functions.vectors import constant
+from fitloom.models.draws import xxhash64
 from fitloom.models.forest.model import Forest
-from fitloom.models.forest.spec import ForestSpec
-from fitloom.models.forest.subtrees import LEAF, LEVEL_BITS, Subtree, feature_matrix
+from fitloom.models.forest.spec import ForestSpec, bootstrap_weights
+from fitloom.models.forest.subtrees import LEAF, LEVEL_BITS, Subtree, feature_matrix, ranked
 from fitloom.operators.cogroup import spread
 from fitloom.operators.lookup import lookup
 from fitloom.operators.metrics import hit_ratio
@@ -80,12 +82,14 @@ def permutation_importance(forest: Forest) -> DataFrame:
 
     def count_hits(part: pa.Table, subtree: Subtree, path: str) -> pa.Table:
         is_hit = subtree.votes(feature_matrix(part, spec)) == part[spec.label].to_numpy()
-        variants = part.select(["tree", "variant"]).append_column("hit", [is_hit]).group_by(["tree", "variant"], False)
-        return variants.aggregate([("hit", "sum"), ("hit", "count")]).rename_columns(schema.names)
+        counts = part.select(["tree", "variant", "_rows"]).append_column("hits", [is_hit * part["_rows"].to_numpy()])
+        sums = counts.group_by(["tree", "variant"], False).aggregate([("hits", "sum"), ("_rows", "sum")])
+        return sums.rename_columns(schema.names)
 
     schema = StructType.fromDDL("tree int, variant int, hits bigint, rows bigint")
     variants_per_tree = math.ceil(forest.training_rows / math.e) * (len(spec.features) + 1)
-    hits = forest.in_subtrees(_shuffled_variants(forest), count_hits, schema, variants_per_tree)
+    variants = partial(_shuffled_variants, spec)
+    hits = forest.in_subtrees(_rings(forest), count_hits, schema, variants_per_tree, variants, RING_ROWS)
     accuracies = hits.groupBy("tree", "variant").agg((F.sum("hits") / F.sum("rows")).alias("accuracy"))
     unshuffled = F.first("accuracy").over(Window.partitionBy("tree").orderBy("variant"))
     mean, standard_error = F.avg("decrease"), F.stddev_pop("decrease") / F.sqrt(F.count("*"))
@@ -100,28 +104,55 @@ def permutation_importance(forest: Forest) -> DataFrame:
     )
 
 
-def _shuffled_variants(forest: Forest) -> DataFrame:
-    """Each out-of-bag row as it is, and once per feature with that feature taken from another such row.
+def _rings(forest: Forest) -> DataFrame:
+    """The training rows as the ``members`` of random rings."""
+    spec, count = forest.spec, forest.training_rows
+    own_ring = F.pmod(spec.row_key("ring"), F.lit(math.ceil(count / RING_ROWS)))
+    member = F.struct(spec.row_key("place").alias("_place"), spec.row_key().alias("_key"), spec.label, *spec.features)
+    in_rings = spread(forest.training.withColumn("_ring", own_ring), ["_ring"], count)
+    return in_rings.groupBy("_ring").agg(F.sort_array(F.collect_list(member)).alias("members"))
+
 
-    The rows are shuffled once, into random rings. Each tree orders its rows of a ring in its own way,
-    and each row takes from the next one. That is a random permutation which no single task has to hold.
+def _shuffled_variants(spec: ForestSpec, rings: pa.Table) -> Iterator[tuple]:
+    """Each tree's out-of-bag rows as they are, and once per feature with that feature taken from another such row.
+
+    Each tree orders its rows of a ring in its own way, and each row takes from the next one. That is a random
+    permutation which no single task has to hold. Equal results travel once, with their number of ``_rows``.
     """
-    spec, count = forest.spec, forest.training_rows
-    own_ring = F.pmod(F.xxhash64(F.lit("ring"), F.lit(spec.seed), spec.row_id), F.lit(math.ceil(count / RING_ROWS)))
-    in_rings = spread(forest.training.withColumn("_ring", own_ring), ["_ring"], count * spec.trees)
-    draw = F.xxhash64(F.lit("place"), F.lit(spec.seed), spec.row_id, "tree")
-    ring, own = Window.partitionBy("_ring", "tree").orderBy(draw, spec.row_id), F.struct(*spec.features)
-    features = [
-        F.when(F.col("variant") == number, F.col("_donor")[name]).otherwise(F.col(name)).alias(name)
-        for number, name in enumerate(spec.features)
-    ]
-    return (
-        spec.per_tree(in_rings)
-        .where(spec.is_out_of_bag(F.col("tree")))
-        .withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
-        .withColumn("variant", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(spec.features) - 1))))
-        .select("tree", "variant", spec.label, *features)
-    )
+    members = rings["members"].combine_chunks()
+    rows, ring = pa.Table.from_struct_array(members.flatten()), members.value_parent_indices().to_numpy()
+    ring, keys, places = ring.astype(np.min_scalar_type(len(rings))), rows["_key"].to_numpy(), rows["_place"].to_numpy()
+    values, labels = feature_matrix(rows, spec), rows[spec.label].to_numpy()
+    features = list(map(ranked, values))
+
+    def cases_without(left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """One row per combination of label and other features, and each row's combination."""
+        _, firsts, case = np.unique(labels, return_index=True, return_inverse=True)
+        for number, (distinct, ranks) in enumerate(features):
+            if number != left_out:
+                _, firsts, case = np.unique(case * len(distinct) + ranks, return_index=True, return_inverse=True)
+        return firsts, case
+
+    merged = {variant: cases_without(variant) for variant in range(_UNSHUFFLED, len(features))}
+    for tree in range(1, spec.trees + 1):
+        out = np.flatnonzero(bootstrap_weights(keys, tree) == 0)
+        out = out[np.argsort(xxhash64(places[out], tree), kind="stable")]
+        out = out[np.argsort(ring[out], kind="stable")]
+        starts, donors = np.flatnonzero(np.diff(ring[out], prepend=-1)), np.roll(out, -1)
+        donors[np.roll(starts, -1) - 1] = out[starts]
+        firsts, case = merged[_UNSHUFFLED]
+        cases, counts = np.unique(case[out], return_counts=True)
+        parts = [(np.full(len(cases), _UNSHUFFLED), firsts[cases], counts, values[:, firsts[cases]])]
+        for number, (distinct, ranks) in enumerate(features):
+            firsts, case = merged[number]
+            pairs, counts = np.unique(case[out] * len(distinct) + ranks[donors], return_counts=True)
+            sources = firsts[pairs // len(distinct)]
+            shuffled = values.take(sources, axis=1)
+            shuffled[number] = distinct[pairs % len(distinct)]
+            parts.append((np.full(len(pairs), number), sources, counts, shuffled))
+        variant, sources, counts, shuffled = (np.concatenate(part, axis=-1) for part in zip(*parts))
+        columns = {"variant": variant, "_rows": counts, spec.label: labels[sources]}
+        yield tree, pa.table(columns | dict(zip(spec.features, shuffled))), shuffled, np.arange(len(variant))
 
 
 def tree_table(forest: Forest, tree: int) -> DataFrame:
