@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitloom.models.neighbours.cells import BoxCells, VoronoiCells
-from fitloom.models.neighbours.tiles import grouped, point_matrix, search_tile
+from fitloom.models.neighbours.tiles import BOXED_DIMENSIONS, grouped, point_matrix, search_tile
 from fitloom.operators.cogroup import cogroup_in_parts
 from fitloom.operators.lookup import Lookup
+from fitloom.operators.salting import task_rows
 from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ TILE_ROWS = 125_000
 SAMPLE_ROWS_PER_CELL = 24
 CALIBRATION_QUERIES = 200
 
+# In many dimensions a query meets every example of a tile, so a tile's queries are dealt into parts of this work.
+PAIRS_PER_PART = 200_000_000
+
 
 class NeighbourSearch:
     """Finds the ``k`` nearest examples of other folds by Euclidean distance, ties by smaller id.
@@ -48,7 +52,8 @@ class NeighbourSearch:
     ):
         spark, self.k = examples.sparkSession, k
         ship_package(spark)
-        examples, (count,) = materialize_and_measure(_first_copies(examples, k), F.count("*"))
+        sizes = F.count("*"), F.max(F.size("point"))
+        examples, (count, dimensions) = materialize_and_measure(_first_copies(examples, k), *sizes)
         self.cells = fitted = _fit_cells(cells, examples, count)
 
         @F.arrow_udf("int")
@@ -65,6 +70,10 @@ class NeighbourSearch:
         )
         tiles = examples.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) as tiles"))
         self._crowded_cells = Lookup.of(tiles.where("tiles > 1")) if count > tile_rows else None
+        self._query_weight = 1
+        if count and dimensions > BOXED_DIMENSIONS:
+            largest_tile = min(examples.groupBy("cell").count().agg(F.max("count")).first()[0], tile_rows)
+            self._query_weight = math.ceil(task_rows(spark) * largest_tile / PAIRS_PER_PART)
         self._examples = self._with_tile(examples, "pmod(hash(id), tiles)")
         self._queries = self._with_tile(queries, "pmod(hash(query), tiles)")
 
@@ -114,8 +123,9 @@ class NeighbourSearch:
     def _search(self, visits: DataFrame) -> DataFrame:
         fields = self._examples.selectExpr("0D as squared_distance", "id", "label", "cell").schema.toNullable()
         schema = visits.select("query").schema.add("neighbours", ArrayType(fields))
-        search, queries = partial(search_tile, self.k), self._query_count
-        return cogroup_in_parts(visits, self._examples, ["cell", "tile"], search, schema, queries, queries * self.k)
+        search, queries, weight = partial(search_tile, self.k), self._query_count, self._query_weight
+        sizes = {"rows_per_key": queries * weight, "work_rows": queries * weight * self.k, "row_size": str(weight)}
+        return cogroup_in_parts(visits, self._examples, ["cell", "tile"], search, schema, **sizes)
 
     def _at_home(self, queries: DataFrame) -> DataFrame:
         """The queries with their ``neighbours`` in their own tile and the ``squared_radius`` that these leave."""
