@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.models.forest.samples import Cases, in_feature_order
+from fitloom.models.forest.samples import Cases, in_feature_order, sorted_by_features
 from fitloom.models.forest.spec import NODE, ForestSpec
 from fitloom.models.forest.subtrees import LEAF, SUBTREE_SCHEMA, Subtree, feature_matrix, grow_subtree
 from fitloom.models.forest.trunk import TrunkLevel, descend_trunk, grow_trunk
 from fitloom.operators.cogroup import cogroup_in_parts, spread
 from fitloom.operators.lookup import Lookup, lookup
-from fitloom.operators.packing import as_batch, by_key, in_chunks, unpacked
+from fitloom.operators.packing import as_batch, by_key, in_chunks, narrowed, unpacked
 from fitloom.operators.salting import task_rows
 from fitloom.workspace import concurrently, materialize, materialize_and_measure, ship_package
 
@@ -32,6 +32,9 @@ BUNDLE = ("tree_group", "path")
 # A wave of trees brings each shuffle partition about this many task-sized nodes.
 NODES_PER_PARTITION = 4
 
+# Votes are counted for this many consecutive cases at a time, so that each takes two bytes.
+CASES_PER_TALLY = 2**16
+
 # Turns a chunk of a table into (tree, rows, their feature matrix, the positions that take part), in order of tree.
 PerTree = Callable[[pa.Table], Iterator[tuple[int, pa.Table, np.ndarray, np.ndarray]]]
 
@@ -132,17 +135,42 @@ class Forest:
 
     def with_vote_share(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the share of trees that vote true; null where a feature is null."""
-        return self.with_tally(rows, f"count_if(vote) / {self.spec.trees}", name)
+        spec, (cases, count) = self.spec, self._cases(rows)
+        schema = StructType.fromDDL("tally bigint, places binary")
+        votes = self.in_subtrees(cases, partial(_true_votes, spec), schema, count, partial(_for_all_trees, spec))
+        tallies = spread(votes, ["tally"], count).groupBy("tally").applyInArrow(_count_votes, "_case long, _votes long")
+        share = F.coalesce("_votes", F.lit(0)) / spec.trees
+        shares = cases.join(tallies, "_case", "left").select(*spec.features, share.alias(name))
+        return lookup(rows, shares, spec.features)
 
     def with_tally(self, rows: DataFrame, aggregate: str, name: str) -> DataFrame:
-        """Add a SQL aggregate over each ``tree`` and its ``vote``. Equal rows are scored once."""
-        features = self.spec.features
-        numbered = rows.select(*features).dropna().distinct().withColumn("_case", F.monotonically_increasing_id())
-        cases, (count,) = materialize_and_measure(numbered, F.count("*"))
-        dealt = spread(cases, ["_case"], count).sortWithinPartitions(*features)
-        votes = self.votes(dealt, ["_case", "tree"], count, partial(_for_all_trees, self.spec))
+        """Add a SQL aggregate over each ``tree`` and its ``vote``."""
+        cases, count = self._cases(rows)
+        votes = self.votes(cases, ["_case", "tree"], count, partial(_for_all_trees, self.spec))
         tallies = votes.groupBy("_case").agg(F.expr(aggregate).alias(name))
-        return lookup(rows, cases.join(tallies, "_case").drop("_case"), features)
+        return lookup(rows, cases.join(tallies, "_case").drop("_case"), self.spec.features)
+
+    def _cases(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The distinct rows of features, each with a ``_case`` number, and their count. Equal rows are scored once."""
+        distinct, (count,) = materialize_and_measure(rows.select(*self.spec.features).dropna().distinct(), F.count("*"))
+        ordered = sorted_by_features(distinct, self.spec, count)
+        return materialize(ordered.withColumn("_case", F.monotonically_increasing_id())), count
+
+
+def _true_votes(spec: ForestSpec, cases: pa.Table, subtree: Subtree, path: str) -> pa.Table:
+    """The cases that the subtree votes true on, as their ``places`` in each ``tally``."""
+    chosen = np.sort(cases["_case"].to_numpy()[subtree.votes(feature_matrix(cases, spec))]).astype(np.int64)
+    tallies, starts = np.unique(chosen // CASES_PER_TALLY, return_index=True)
+    places = np.split((chosen % CASES_PER_TALLY).astype(np.uint16), starts)[1:]
+    return pa.table({"tally": tallies, "places": pa.array([own.tobytes() for own in places], pa.binary())})
+
+
+def _count_votes(tally: pa.Table) -> pa.Table:
+    votes = np.zeros(CASES_PER_TALLY, np.int64)
+    for places in tally["places"]:
+        votes[np.frombuffer(places.as_buffer(), np.uint16)] += 1
+    voted = np.flatnonzero(votes)
+    return pa.table({"_case": tally["tally"][0].as_py() * CASES_PER_TALLY + voted, "_votes": votes[voted]})
 
 
 def _trees_per_bundle(spark: SparkSession, spec: ForestSpec, training_rows: int) -> int:
@@ -157,7 +185,7 @@ def _for_named_trees(spec: ForestSpec, rows: pa.Table) -> Iterator[tuple]:
 
 
 def _for_all_trees(spec: ForestSpec, rows: pa.Table) -> Iterator[tuple]:
-    shared = rows.combine_chunks(), feature_matrix(rows, spec), np.arange(len(rows))
+    shared = narrowed(rows), feature_matrix(rows, spec), np.arange(len(rows))
     return ((tree, *shared) for tree in range(1, spec.trees + 1))
 
 

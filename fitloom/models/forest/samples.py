@@ -1,10 +1,12 @@
 """Bootstrap samples, drawn inside the tasks that read the training rows and never stored."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.models.blocks import block_count
+from fitloom.models.blocks import MIN_BLOCK_ROWS, block_count
 from fitloom.models.forest.spec import ForestSpec, bootstrap_weights
 from fitloom.models.forest.subtrees import feature_matrix
 from fitloom.workspace import materialize
@@ -12,9 +14,14 @@ from fitloom.workspace import materialize
 
 def in_feature_order(training: DataFrame, spec: ForestSpec, count: int) -> DataFrame:
     """Features, label and ``_key``. Equal rows lie side by side, but a hot group of them spans several partitions."""
-    rows, order = training.select(*spec.features, spec.label, spec.row_key().alias("_key")), [*spec.features, "_key"]
-    partitions = block_count(training.sparkSession, count * spec.trees)
-    return materialize(rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    rows = training.select(*spec.features, spec.label, spec.row_key().alias("_key"))
+    return materialize(sorted_by_features(rows, spec, count, "_key"))
+
+
+def sorted_by_features(rows: DataFrame, spec: ForestSpec, count: int, *then: str) -> DataFrame:
+    """Similar rows together, in few partitions: every chunk of a partition costs something at every tree."""
+    partitions = block_count(rows.sparkSession, count, math.ceil(MIN_BLOCK_ROWS / spec.trees))
+    return rows.repartitionByRange(partitions, *spec.features, *then).sortWithinPartitions(*spec.features, *then)
 
 
 class Cases:

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fitloom.operators.salting import task_rows
@@ -49,6 +50,18 @@ def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(pack, rows.select(keys).schema.toNullable().add("rows", "long").add("batch", "binary"))
 
 
+def narrowed(rows: pa.Table) -> pa.Table:
+    """The rows with each whole-number column in the shortest type that holds it, which is quicker to copy and pack."""
+
+    def narrow(column: pa.ChunkedArray) -> pa.ChunkedArray:
+        if not pa.types.is_signed_integer(column.type):
+            return column
+        low, high = (bound or 0 for bound in pc.min_max(column).as_py().values())
+        return column.cast(pa.from_numpy_dtype(np.min_scalar_type(min(low, ~high))))
+
+    return pa.table(list(map(narrow, rows.columns)), rows.column_names).combine_chunks()
+
+
 def as_batch(rows: pa.Table) -> bytes:
     """The rows as one compressed ``batch``."""
     content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -60,7 +73,7 @@ def as_batch(rows: pa.Table) -> bytes:
 def unpacked(batches: pa.Table) -> pa.Table:
     """The rows of some packed batches, without their keys."""
     tables = (pa.ipc.open_stream(batch.as_buffer()).read_all() for batch in batches["batch"])
-    return pa.concat_tables(tables).combine_chunks()
+    return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
 
 
 def by_key(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:

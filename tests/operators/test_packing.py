@@ -1,4 +1,6 @@
-from fitloom.operators.packing import by_key, packed, unpacked
+import pyarrow as pa
+
+from fitloom.operators.packing import as_batch, by_key, narrowed, packed, unpacked
 
 
 def test_packed_rows_come_back_whole_under_their_keys(spark):
@@ -12,3 +14,10 @@ def test_packed_rows_come_back_whole_under_their_keys(spark):
 
 def test_no_rows_give_no_batches(spark):
     assert packed(spark.range(0).selectExpr("id", "1 as key"), ["key"]).count() == 0
+
+
+def test_batches_narrowed_to_different_types_come_back_with_their_values():
+    parts = [[-128, 127], [128], [-129, None], [None], [], [2**31], [-(2**63), 2**63 - 1]]
+    tables = [narrowed(pa.table({"x": pa.array(part, pa.int64())})) for part in parts]
+    assert [table["x"].type.bit_width for table in tables] == [8, 16, 16, 8, 8, 64, 64]
+    assert unpacked(pa.table({"batch": list(map(as_batch, tables))}))["x"].to_pylist() == sum(parts, [])
