@@ -63,8 +63,9 @@ class Forest:
             raise ValueError("There are no labelled rows to train on.")
         is_merged = distinct < WORTH_MERGING * count
         ordered, cases_of = in_feature_order(training, spec, count), partial(Cases, spec, is_merged)
-        trunk = grow_trunk(ordered, cases_of, spec)
-        grown = _grow_in_waves(ordered, cases_of, trunk, spec, count, distinct if is_merged else count)
+        case_count = distinct if is_merged else count
+        trunk = grow_trunk(ordered, cases_of, spec, case_count)
+        grown = _grow_in_waves(ordered, cases_of, trunk, spec, count, case_count)
         subtrees = reduce(DataFrame.unionByName, [*grown, *map(_leaves_as_subtrees, trunk)])
         return cls(spec, trunk, subtrees, training, count)
 
@@ -192,9 +193,10 @@ def _for_all_trees(spec: ForestSpec, rows: pa.Table) -> Iterator[tuple]:
 def _samples(cases_of: Callable[[pa.Table], Cases], trees: Sequence[int], rows: pa.Table) -> Iterator[tuple]:
     """The bootstrap sample of each tree, as features with a ``weight`` and its ``positives``."""
     cases = cases_of(rows)
-    features = cases.features.combine_chunks()
+    features = narrowed(cases.features)
     for tree in trees:
-        drawn, weight, positives = cases.sample(tree)
+        drawn, *sums = cases.sample(tree)
+        weight, positives = (column.astype(np.min_scalar_type(int(column.max()))) for column in sums)
         weighted = features.append_column("weight", [weight]).append_column("positives", [positives])
         yield tree, weighted, cases.values, drawn
 

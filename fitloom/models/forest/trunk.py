@@ -1,5 +1,6 @@
 """The upper levels of all trees, split by Spark aggregations. Their rules travel to the rows."""
 
+import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -11,17 +12,27 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.draws import scramble
 from fitloom.models.forest.samples import Cases
 from fitloom.models.forest.spec import NODE, ForestSpec, gini_decrease
 from fitloom.models.forest.subtrees import ranked
+from fitloom.operators.cogroup import spread
 from fitloom.operators.lookup import Lookup
 from fitloom.operators.ordering import with_running_totals
 from fitloom.operators.packing import in_chunks
 from fitloom.operators.salting import task_rows
-from fitloom.workspace import ship_package
+from fitloom.workspace import materialize, ship_package
 
 _SUMS = ("weight", "positives", "rows")
+_TRIAL = (*NODE, "_trial", "feature")
 _PER_VALUE = "tree int, path string, _trial int, feature int, value double, weight double, positives double, rows long"
+_PACKED = "tree long, path string, _trial long, feature long, part long, entries binary"
+
+# The sums over one chunk's rows of a value.
+_ENTRY = np.dtype([("value", float), *((name, np.uint32) for name in _SUMS)])
+
+# A node's values are dealt into parts whose entries stand for at most about this many task-sized nodes.
+NODES_PER_PART = 4
 
 
 class Rule(NamedTuple):
@@ -84,13 +95,15 @@ def descend_trunk(
             yield path, rows
 
 
-def grow_trunk(rows: DataFrame, cases_of: Callable[[pa.Table], Cases], spec: ForestSpec) -> list[TrunkLevel]:
+def grow_trunk(
+    rows: DataFrame, cases_of: Callable[[pa.Table], Cases], spec: ForestSpec, case_count: int
+) -> list[TrunkLevel]:
     """Split level by level until every node is a leaf or fits in a task."""
-    trunk, large = [], {(tree, "") for tree in range(1, spec.trees + 1)}
+    trunk, large = [], {(tree, ""): case_count for tree in range(1, spec.trees + 1)}
     while large:
         trunk.append(_split(_sums_per_value(rows, cases_of, trunk, large, spec), spec))
         large = {
-            (tree, path + turn)
+            (tree, path + turn): size
             for (tree, path), rule in trunk[-1].rules.value.items()
             if rule.feature is not None
             for turn, size in zip("LR", (rule.left_rows, rule.rows - rule.left_rows))
@@ -103,32 +116,71 @@ def _sums_per_value(
     rows: DataFrame,
     cases_of: Callable[[pa.Table], Cases],
     trunk: Sequence[TrunkLevel],
-    large: set[tuple[int, str]],
+    large: dict[tuple[int, str], int],
     spec: ForestSpec,
 ) -> DataFrame:
-    """The sums per large node, feature tried there, and value. Tasks add up their own rows for one tree at a time."""
+    """The sums per ``large`` node, given with its size, feature tried there, and value.
+
+    Tasks add up their own rows for one tree at a time, and their sums are shuffled packed. Where one
+    task gets all numbers of a node, only the two sides of their best cut go on.
+    """
     ship_package(rows.sparkSession)
     rules, limit = [level.rules for level in trunk], task_rows(rows.sparkSession)
+    tried = {node: spec.tried_features(spec.node_key(*node))[0].tolist() for node in large}
+    parts = {node: math.ceil(size / (NODES_PER_PART * spec.task_rows)) for node, size in large.items()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cases in map(cases_of, in_chunks(batches, limit)):
             distinct, places = zip(*map(ranked, cases.values))
-            for tree in sorted({tree for tree, _ in large}):
-                drawn, weight, positives = cases.sample(tree)
+            for tree in sorted({tree for tree, _ in tried}):
+                (drawn, weight, positives), records = cases.sample(tree), []
                 for path, own in descend_trunk(rules, tree, cases.values, drawn):
-                    if (tree, path) not in large:
+                    if (tree, path) not in tried:
                         continue
-                    for trial, feature in enumerate(spec.tried_features(spec.node_key(tree, path))[0]):
-                        values, ranks = distinct[feature], places[feature][own]
-                        sums = [np.bincount(ranks, column) for column in (weight[own], positives[own], None)]
-                        seen = np.flatnonzero(sums[-1])
-                        keys = {"tree": tree, "_trial": trial, "feature": feature}
-                        columns = {name: np.full(len(seen), key, np.int32) for name, key in keys.items()}
-                        columns |= {name: column[seen] for name, column in zip(("value", *_SUMS), (values, *sums))}
-                        yield pa.record_batch(columns).add_column(1, "path", pa.repeat(path, len(seen)))
-
-    per_value = rows.mapInArrow(add_up, _PER_VALUE).groupBy(*NODE, "_trial", "feature", "value")
-    return per_value.agg(*(F.sum(name).alias(name) for name in _SUMS))
+                    columns = weight[own], positives[own], None
+                    for trial, feature in enumerate(tried[tree, path]):
+                        entries = _entries(distinct[feature], places[feature][own], columns)
+                        records += [(tree, path, trial, feature, *part) for part in _dealt(entries, parts[tree, path])]
+                if records:
+                    yield pa.record_batch(list(map(list, zip(*records))), [*_TRIAL, "part", "entries"])
+
+    def merge(packed: pa.Table) -> pa.Table:
+        tree, path, _, feature = trial = [packed[name][0].as_py() for name in _TRIAL]
+        entries = np.frombuffer(b"".join(packed["entries"].to_pylist()), _ENTRY)
+        values, ranks = ranked(entries["value"])
+        sums = np.array([np.bincount(ranks, entries[name]) for name in _SUMS])
+        if parts[tree, path] == 1 and feature not in spec.unordered_numbers and len(values) > 2:
+            values, sums = _sides_of_best_cut(values, sums)
+        keys = (pa.repeat(key if key is path else np.int32(key), len(values)) for key in trial)
+        return pa.table([*keys, values, *sums[:2], sums[2].astype(np.int64)], [*_TRIAL, "value", *_SUMS])
+
+    dealt = spread(rows.mapInArrow(add_up, _PACKED), [*_TRIAL, "part"], sum(large.values()) // spec.trees)
+    return materialize(dealt.groupBy(*_TRIAL, "part").applyInArrow(merge, _PER_VALUE))
+
+
+def _entries(values: np.ndarray, ranks: np.ndarray, columns: Sequence[np.ndarray | None]) -> np.ndarray:
+    """The sums of the columns for each value that occurs. Adding zero makes -0.0 and 0.0 one value."""
+    sums = [np.bincount(ranks, column) for column in columns]
+    seen = np.flatnonzero(sums[-1])
+    return np.rec.fromarrays([values[seen] + 0.0, *(column[seen] for column in sums)], _ENTRY).view(np.ndarray)
+
+
+def _dealt(entries: np.ndarray, parts: int) -> list[tuple[int, bytes]]:
+    """The packed entries of each part that has any, by a hash of their value."""
+    if parts == 1:
+        return [(0, entries.tobytes())]
+    part = scramble(entries["value"].view(np.uint64), np.uint64(0)) % parts
+    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+    numbers, starts = np.unique(part[order], return_index=True)
+    return [(int(number), own.tobytes()) for number, own in zip(numbers, np.split(entries.take(order), starts[1:]))]
+
+
+def _sides_of_best_cut(values: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values next to the first best cut among ascending ones, each with the sums of its whole side."""
+    running = sums.cumsum(axis=1)
+    weight, positives, _ = running
+    best = gini_decrease(positives[:-1], weight[:-1], positives[-1], weight[-1]).argmax()
+    return values[best : best + 2], np.column_stack([running[:, best], running[:, -1] - running[:, best]])
 
 
 def _best_cut(spec: ForestSpec, left_positives: Column, left_weight: Column) -> Column:
