@@ -72,12 +72,23 @@ class Ranked(NamedTuple):
 
     ranks: np.ndarray
     distinct: list[np.ndarray]
+    has_missing: list[bool]
 
     @classmethod
     def of(cls, values: np.ndarray) -> "Ranked":
         distinct = [np.unique(column[~np.isnan(column)]) for column in values]
         ranks = [listed.searchsorted(column) for listed, column in zip(distinct, values)]
-        return cls(np.array(ranks, np.min_scalar_type(max(map(len, distinct)))), distinct)
+        has_missing = np.isnan(values).any(axis=1).tolist()
+        return cls(np.array(ranks, np.min_scalar_type(max(map(len, distinct)))), distinct, has_missing)
+
+    def sides(self, feature: int, is_indicator: bool, point: float, missing_is_yes: bool) -> tuple[bool, bool]:
+        """Whether any row says yes to a test, and whether any says no. The distinct values alone tell."""
+        listed, has_missing = self.distinct[feature], self.has_missing[feature]
+        below = int(listed.searchsorted(point))
+        if is_indicator:
+            is_listed = below < len(listed) and bool(listed[below] == point)
+            return is_listed, len(listed) > is_listed or has_missing
+        return below > 0 or has_missing and missing_is_yes, below < len(listed) or has_missing and not missing_is_yes
 
     def is_no(self, feature: int, is_indicator: bool, point: float, missing_is_yes: bool) -> np.ndarray:
         ranks, listed = self.ranks[feature], self.distinct[feature]
@@ -107,9 +118,33 @@ class Router(NamedTuple):
 
     def leaves(self, rows: Ranked) -> np.ndarray:
         """The id of the node where each row ends."""
-        nodes = np.zeros(rows.ranks.shape[1], np.uint8)
-        for node, *test, yes_child in self.rules[:SCANNED_RULES]:
-            nodes += (nodes == node).view(np.uint8) * (rows.is_no(*test).view(np.uint8) + np.uint8(yes_child - node))
+        return self._route(rows, *self._shortened(rows))
+
+    def _shortened(self, rows: Ranked) -> tuple[int, list[tuple[int, list, int, int]]]:
+        """The last node that all rows share, and the (node, test, yes node, no node) of the rules that part them.
+
+        A sorted block spans few values of its feature, so most tests send all of its rows the same way.
+        """
+        scanned, parting = {node: rule for node, *rule in self.rules[:SCANNED_RULES]}, []
+
+        def skip_from(node: int) -> int:
+            if node not in scanned:
+                return node
+            *test, yes_child = scanned[node]
+            any_yes, any_no = rows.sides(*test)
+            if not (any_yes and any_no):
+                return skip_from(yes_child + any_no)
+            parting.append((node, test, skip_from(yes_child), skip_from(yes_child + 1)))
+            return node
+
+        return skip_from(0), parting[::-1]
+
+    def _route(self, rows: Ranked, start: int, parting: list[tuple[int, list, int, int]]) -> np.ndarray:
+        nodes = np.full(rows.ranks.shape[1], start, np.uint8)
+        for node, test, yes, no in parting:
+            is_no = rows.is_no(*test)
+            steps = (is_no if no > yes else ~is_no).view(np.uint8) * abs(no - yes) + (min(yes, no) - node)
+            nodes += steps if node == start else (nodes == node).view(np.uint8) * steps
         return self._descend(rows, nodes.astype(np.intp)) if len(self.rules) > SCANNED_RULES else nodes
 
     def _descend(self, ranked: Ranked, nodes: np.ndarray) -> np.ndarray:
@@ -129,4 +164,7 @@ class Router(NamedTuple):
         return nodes
 
     def output(self, rows: Ranked) -> np.ndarray:
-        return np.array(self.values)[self.leaves(rows).astype(np.intp, copy=False)]
+        start, parting = self._shortened(rows)
+        if not parting and len(self.rules) <= SCANNED_RULES:
+            return np.broadcast_to(self.values[start], rows.ranks.shape[1])
+        return np.array(self.values).take(self._route(rows, start, parting).astype(np.intp, copy=False), mode="clip")

@@ -6,7 +6,7 @@ import pytest
 from fitloom.models.boosting import BoostingParams
 from fitloom.models.boosting.candidates import Candidates, Runs, threshold_runs
 from fitloom.models.boosting.splits import SplitSearch
-from fitloom.models.boosting.trees import Ranked
+from fitloom.models.boosting.trees import Node, Ranked, Router, Split
 
 
 def _best(runs: Runs, totals: np.ndarray, min_weight: float, is_numeric: bool) -> dict:
@@ -48,3 +48,34 @@ def test_ranks_answer_splits_like_their_values(distinct):
         assert (rows.is_no(0, True, point, False) == (x != point)).all()
         assert (rows.is_no(0, False, point, True) == (x >= point)).all()
         assert (rows.is_no(0, False, point, False) == ~(x < point)).all()
+
+
+@pytest.mark.parametrize("inner", [0, 1, 7, 15, 40])
+def test_skipping_tests_leads_rows_to_the_leaves_of_a_plain_walk(inner):
+    for draw in map(np.random.default_rng, range(60)):
+        choices = [draw.choice([0, 1, 2, 3, np.nan], draw.integers(1, 5)) for _ in "ab"]
+        values = np.array([draw.choice(some, 30) for some in choices])
+        splits = [
+            Split("a", 1, point / 2, missing_is_yes=kind == 1) if kind else Split("b", 1, level_index=point % 4)
+            for kind, point in draw.integers(0, (3, 8), (inner, 2)).tolist()
+        ]
+        tree = [Node(split=split, yes_child=2 * node + 1) for node, split in enumerate(splits)]
+        tree += [Node(value=float(node)) for node in range(inner, 2 * inner + 1)]
+
+        def walk(a: float, b: float, node: int = 0) -> int:
+            while split := tree[node].split:
+                if split.feature == "a":
+                    is_yes = split.missing_is_yes if np.isnan(a) else a < split.split_point
+                else:
+                    is_yes = b == split.level_index
+                node = tree[node].yes_child + (not is_yes)
+            return node
+
+        router, rows = Router.of(tree, ["a", "b"]), Ranked.of(values)
+        assert router.leaves(rows).tolist() == router.output(rows).tolist() == list(map(walk, *values))
+
+
+def test_a_test_that_all_rows_answer_alike_reads_no_row(monkeypatch):
+    monkeypatch.delattr(Ranked, "is_no")
+    tree = [Node(split=Split("x", 1, 0.5), yes_child=1), Node(value=-1.0), Node(value=1.0)]
+    assert Router.of(tree, ["x"]).output(Ranked.of(np.array([[1.0, 2.0]]))).tolist() == [1.0, 1.0]
