@@ -154,34 +154,37 @@ class _Labels:
 
     def __init__(self, block: Block):
         self.block, self._by_sample = block, {}
-        self.folds, filled = np.arange(len(block["squares_by_fold"])), block["filled_sums"]
-        by_fold = np.zeros((len(filled), len(self.folds), block["cells"].ranks.shape[1]))
-        for table, sums in zip(by_fold, filled):
-            table.put(block["filled_places"], sums)
-        self._whole = by_fold, by_fold.sum(axis=1)
-
-    def _by_fold(self, key: np.uint64, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """The sums over all rows, less those over the few that the sample leaves out: per fold and in all."""
-        block = self.block
-        if share < 1 and (key, share) not in self._by_sample:
-            by_fold, out = self._whole[0].copy(), np.flatnonzero(~is_drawn(block["row_hashes"], key, share))
-            places = block["row_places"].take(out)
-            for table, left_out in zip(by_fold, (1.0, *block["row_targets"].take(out, axis=1))):
-                np.subtract.at(table.ravel(), places, left_out)
-            self._by_sample[key, share] = by_fold, by_fold.sum(axis=1)
-        return self._by_sample.get((key, share), self._whole)
+        self.folds, self._cells = np.arange(len(block["squares_by_fold"])), block["group_cells"].astype(np.intp)
+
+    def _per_cell(self, per_group: np.ndarray, groups: slice = slice(None)) -> np.ndarray:
+        return _sums(self._cells[groups], self.block["cells"].ranks.shape[1], *per_group[:, groups])
+
+    def _drawn(self, key: np.uint64, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """The sums over all rows, less those over the few that the sample leaves out: per group and per cell."""
+        block, sample = self.block, (key, share) if share < 1 else None
+        if sample not in self._by_sample:
+            sums = block["group_sums"]
+            if sample:
+                out = np.flatnonzero(~is_drawn(block["row_hashes"], key, share))
+                targets = block["row_targets"].take(out, axis=1)
+                sums = sums - _sums(block["row_groups"].take(out).astype(np.intp), sums.shape[1], None, *targets)
+            self._by_sample[sample] = sums, self._per_cell(sums)
+        return self._by_sample[sample]
 
     def sampled(self, key: np.uint64, share: float, held_out: int) -> np.ndarray:
         """The sums over the drawn rows of all other folds."""
-        by_fold, total = self._by_fold(key, share)
-        return total - by_fold[:, held_out] if 0 <= held_out < len(self.folds) else total
+        per_group, total = self._drawn(key, share)
+        bounds = self.block["fold_bounds"]
+        if not 0 <= held_out < len(self.folds) or bounds[held_out] == bounds[held_out + 1]:
+            return total
+        return total - self._per_cell(per_group, slice(bounds[held_out], bounds[held_out + 1]))
 
     def losses(self, objective: Objective, margins: np.ndarray, held_out: int) -> list[tuple[float, float]]:
         """The (loss, rows) of all fitted rows and of all held-out rows."""
         original, results = slice(self.block["original_cells"]), []
         fitted = self.sampled(np.uint64(0), 1.0, held_out)[:, original]
-        sides = (self.folds != held_out, fitted), (self.folds == held_out, self._whole[1][:, original] - fitted)
-        for folds, sums in sides:
+        whole = self._drawn(np.uint64(0), 1.0)[1][:, original]
+        for folds, sums in (self.folds != held_out, fitted), (self.folds == held_out, whole - fitted):
             squares = folds @ self.block["squares_by_fold"]
             results.append((objective.loss(margins[:, original], sums[0], sums[1:], squares), sums[0].sum()))
         return results

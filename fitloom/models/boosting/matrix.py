@@ -161,7 +161,8 @@ def _patterns(codes: dict[int, np.ndarray], cells: int) -> list[Patterns]:
 def _by_cell(layout: Layout, rows: Block) -> Block:
     """Keep each distinct row of features, a cell, once: routing and histograms need nothing finer.
 
-    The ``row`` arrays serve sampling: they hold each row's hash, targets and place in a table of folds by cells.
+    A group is the rows of one fold in one cell; groups are in order of fold.
+    The ``row`` arrays serve sampling: they hold each row's hash, group and targets.
     Only the first copy's cells, the original ones, count towards totals and dense histograms.
     """
     values = as_values([rows[f"x{number}"] for number in range(len(layout.dense) + len(layout.wide))])
@@ -184,10 +185,11 @@ def _by_cell(layout: Layout, rows: Block) -> Block:
         "original_cells": originals,
         "patterns": _patterns(codes, originals),
         "sorted_copies": [sorted_copy(*pair) for pair in enumerate(layout.wide)],
-        "filled_places": filled.astype(np.int32),
-        "filled_sums": np.array([np.bincount(groups, column) for column in (None, *targets)]),
+        "fold_bounds": filled.searchsorted(np.arange(len(squares) + 1) * len(copies)),
+        "group_cells": (filled % len(copies)).astype(np.min_scalar_type(len(copies))),
+        "group_sums": np.array([np.bincount(groups, column) for column in (None, *targets)]),
         "squares_by_fold": squares,
         "row_hashes": rows["row_hash"].view(np.uint64),
-        "row_places": places.astype(np.int32),
+        "row_groups": groups.astype(np.min_scalar_type(len(filled))),
         "row_targets": targets,
     }
