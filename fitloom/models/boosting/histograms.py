@@ -10,7 +10,7 @@ from fitloom.models.boosting.candidates import Candidates, Runs, threshold_runs
 from fitloom.models.boosting.matrix import GRID, Layout
 from fitloom.models.boosting.objectives import Objective
 from fitloom.models.boosting.trees import Router
-from fitloom.models.draws import is_drawn, scramble
+from fitloom.models.draws import is_drawn, scramble, undrawn
 
 
 class FinishedTree(NamedTuple):
@@ -90,6 +90,21 @@ def current_margins(layout: Layout, fits: Iterable[int], finished: Sequence[Fini
     return {"margins": margins}
 
 
+def prepare_rounds(
+    layout: Layout,
+    fits: Iterable[int],
+    finished: Sequence[FinishedTree],
+    samples: Iterable[tuple[np.uint64, float]],
+    block: Block,
+) -> Block:
+    """The ``current_margins`` and, for each (key, share) of a coming sample, the ``left_out`` groups and targets."""
+    left_out = {}
+    for key, share in samples:
+        out = undrawn(block["row_hashes"], key, share)
+        left_out[key, share] = block["row_groups"].take(out), block["row_targets"].take(out, axis=1)
+    return current_margins(layout, fits, finished, block) | {"left_out": left_out}
+
+
 def summarize(layout: Layout, trees: Sequence[OpenTree], finished: Sequence[FinishedTree], block: Block) -> Histograms:
     """The histograms of one block. Each tree's cells are boiled down before the next tree begins."""
     objective, labels, cells = layout.objective, _Labels(block), block["cells"]
@@ -165,9 +180,8 @@ class _Labels:
         if sample not in self._by_sample:
             sums = block["group_sums"]
             if sample:
-                out = np.flatnonzero(~is_drawn(block["row_hashes"], key, share))
-                targets = block["row_targets"].take(out, axis=1)
-                sums = sums - _sums(block["row_groups"].take(out).astype(np.intp), sums.shape[1], None, *targets)
+                groups, targets = block["left_out"][sample]
+                sums = sums - _sums(groups.astype(np.intp), sums.shape[1], None, *targets)
             self._by_sample[sample] = sums, self._per_cell(sums)
         return self._by_sample[sample]
 

@@ -17,8 +17,8 @@ from fitloom.models.boosting.histograms import (
     FinishedTree,
     Histograms,
     OpenTree,
-    current_margins,
     in_column_sample,
+    prepare_rounds,
     summarize,
 )
 from fitloom.models.boosting.matrix import TrainingMatrix
@@ -31,6 +31,7 @@ from fitloom.sources.outputs import Commits
 from fitloom.workspace import small_frame
 
 # Passes apply the newest trees on the fly; the cached margins catch up after this many rounds.
+# The samples of as many rounds are drawn then, so that no pass reads single rows.
 ROUNDS_PER_MARGIN_UPDATE = 5
 
 CURVE_SCHEMA = (
@@ -61,6 +62,11 @@ class Fit:
     def is_finished(self) -> bool:
         return self.rounds_done >= self.params.rounds
 
+    def next_samples(self, rounds: int) -> list[tuple]:
+        """The (key, share) by which each of the coming rounds draws its rows; none if they take all rows."""
+        seed, share = self.params.seed, self.params.row_share
+        return [(draw_key(seed, self.rounds_done + ahead), share) for ahead in range(rounds) if share < 1]
+
     @property
     def model(self) -> BoostedModel:
         matrix = self.matrix
@@ -182,11 +188,14 @@ def boost(*runs: Fit | CrossValidation, after_round: Callable[[], None] = lambda
         for number, fit in unfinished().items()
         for index, tree in enumerate(fit.trees)
     ]
+    prepared_rounds = 0
     with matrix.blocks.fork() as blocks:
         while active := unfinished():
-            if len(newest) >= ROUNDS_PER_MARGIN_UPDATE * len(active) * outputs:
-                blocks.update(partial(current_margins, matrix.layout, list(active), newest))
-                newest = []
+            if not prepared_rounds:
+                samples = {sample for fit in active.values() for sample in fit.next_samples(ROUNDS_PER_MARGIN_UPDATE)}
+                blocks.update(partial(prepare_rounds, matrix.layout, list(active), newest, samples))
+                newest, prepared_rounds = [], ROUNDS_PER_MARGIN_UPDATE
+            prepared_rounds -= 1
             trees = [_GrowingTree(number, fit, output) for number, fit in active.items() for output in range(outputs)]
             _deepen(matrix, blocks, trees, newest)
 

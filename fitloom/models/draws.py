@@ -8,6 +8,9 @@ _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1331
 # The primes of XXH64 that an input of four bytes meets.
 _PRIME_1, _PRIME_2, _PRIME_3, _PRIME_5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
 
+# So many numbers are drawn at a time, which keeps all intermediate arrays in the processor's cache.
+DRAWS_PER_STEP = 12_000
+
 
 def draw_key(*numbers: int) -> np.uint64:
     """A well-mixed key for one draw, such as that of a seed and a round."""
@@ -36,3 +39,9 @@ def xxhash64(seeds: np.ndarray, number: int) -> np.ndarray:
 def is_drawn(values: np.ndarray, key: np.ndarray | np.uint64, share: np.ndarray | float) -> np.ndarray:
     """Draw each number independently with probability ``share``."""
     return scramble(values, key) >> 11 < np.uint64(share * 2**53)
+
+
+def undrawn(values: np.ndarray, key: np.uint64, share: float) -> np.ndarray:
+    """The positions at which ``is_drawn`` is false."""
+    steps = np.array_split(values, len(values) // DRAWS_PER_STEP + 1)
+    return np.flatnonzero(~np.concatenate([is_drawn(some, key, share) for some in steps]))

@@ -1,12 +1,13 @@
-"""Label sums without a held-out fold, against adding up the rows."""
+"""Label sums of samples and folds, against adding up the rows."""
 
 import tracemalloc
 
 import numpy as np
 
 from fitloom.models.boosting import SquaredError
-from fitloom.models.boosting.histograms import _Labels
+from fitloom.models.boosting.histograms import _Labels, prepare_rounds
 from fitloom.models.boosting.matrix import GRID, Layout, _by_cell
+from fitloom.models.draws import draw_key, is_drawn
 
 
 def test_sums_without_a_fold_need_no_table_of_folds_by_cells():
@@ -24,3 +25,15 @@ def test_sums_without_a_fold_need_no_table_of_folds_by_cells():
     finally:
         tracemalloc.stop()
     assert peak < 4 * folds * cells
+
+
+def test_samples_drawn_ahead_are_summed_without_the_rows():
+    row = np.arange(30_000)
+    cell, fold, y = row // 7, (row % 5 + 1).astype(np.int8), row % 11 / 4
+    layout, samples = Layout(SquaredError(), 1, {}, (0,), GRID), [(draw_key(1), 0.9), (draw_key(2), 0.3)]
+    block = _by_cell(layout, {"x0": cell, "y0": y, "fold": fold, "copy": 0 * row, "row_hash": row})
+    block |= prepare_rounds(layout, [0], [], samples, block)
+    labels = _Labels({name: entry for name, entry in block.items() if not name.startswith("row_")})
+    for key, share in samples:
+        expected = [np.bincount(cell, column * (is_drawn(row, key, share) & (fold != 2))) for column in (1, y)]
+        assert np.array_equal(labels.sampled(key, share, 2), expected)
