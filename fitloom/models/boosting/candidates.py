@@ -145,11 +145,12 @@ def _possible_indicators(runs: Runs, min_weight: np.ndarray) -> Runs:
 def _is_enclosed(node: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Whether a point has higher and lower ones of its node on both sides, going by bands of x to spare a sort.
 
-    A node's last band encloses nothing, since it holds the heaviest level.
+    A node's last band encloses nothing, since it holds the heaviest level. The first band has only the points of
+    the least x, which are the bulk of a long tail; its own highest and lowest enclose the others.
     """
     if len(x) <= MANY_CUTS:
         return np.zeros(len(x), bool)
-    band = np.frexp(x * x)[1]
+    band = np.frexp(x * x)[1] + (x > x.min())
     band -= band.min()
     shape = node.max() + 1, band.max() + 3
     place, is_enclosed = node * shape[1] + band + 1, np.ones(len(x), bool)
@@ -160,7 +161,9 @@ def _is_enclosed(node: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         np.maximum.at(highest.ravel(), place, side)
         highest.ravel()[last] = -np.inf
         before, after = np.maximum.accumulate(highest, 1), np.maximum.accumulate(highest[:, ::-1], 1)[:, ::-1]
-        is_enclosed &= side < np.minimum(np.roll(before, 1, 1), np.roll(after, -1, 1)).take(place)
+        limits = np.minimum(np.roll(before, 1, 1), np.roll(after, -1, 1))
+        limits[:, 1] = highest[:, 1]
+        is_enclosed &= side < limits.take(place)
     return is_enclosed
 
 

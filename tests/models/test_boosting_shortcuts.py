@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.models.boosting import BoostingParams
-from fitloom.models.boosting.candidates import Candidates, Runs, threshold_runs
+from fitloom.models.boosting.candidates import Candidates, Runs, _is_enclosed, threshold_runs
 from fitloom.models.boosting.splits import SplitSearch
 from fitloom.models.boosting.trees import Node, Ranked, Router, Split
 
@@ -79,3 +79,8 @@ def test_a_test_that_all_rows_answer_alike_reads_no_row(monkeypatch):
     monkeypatch.delattr(Ranked, "is_no")
     tree = [Node(split=Split("x", 1, 0.5), yes_child=1), Node(value=-1.0), Node(value=1.0)]
     assert Router.of(tree, ["x"]).output(Ranked.of(np.array([[1.0, 2.0]]))).tolist() == [1.0, 1.0]
+
+
+def test_of_the_lightest_levels_only_the_extremes_are_sorted():
+    weight, gradient = np.append(np.ones(1000), 1.25), np.arange(1001.0)
+    assert np.flatnonzero(~_is_enclosed(np.zeros(1001, int), weight, gradient)).tolist() == [0, 999, 1000]
