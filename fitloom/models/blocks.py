@@ -9,7 +9,7 @@ import gc
 import math
 import pickle
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from operator import itemgetter
 from typing import Self, TypeVar
@@ -48,37 +48,48 @@ def block_count(spark: SparkSession, rows: int, min_rows: int = MIN_BLOCK_ROWS)
 class Blocks:
     """The rows of each partition, in order, as bounded blocks of column arrays. Use it as a context manager."""
 
-    def __init__(self, rdd: RDD, owned: bool = True):
+    def __init__(self, rdd: RDD, for_updates: RDD | None = None, owned: bool = True):
         self._fixed = self._rdd = rdd
+        self._for_updates, self._state = for_updates or rdd, None
         self._partitions = rdd.getNumPartitions()
-        self._cached = [rdd] if owned else []
+        self._owned = {rdd, self._for_updates} if owned else set()
+        self._cached = []
         self._updates = 0
 
     @classmethod
-    def of(cls, df: DataFrame, prepare: Callable[[Block], Block] = dict) -> "Blocks":
-        """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``."""
+    def of(cls, df: DataFrame, prepare: Callable[[Block], Block] = dict, for_updates: Sequence[str] = ()) -> "Blocks":
+        """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``.
+
+        Only updates read the entries named in ``for_updates``; passes are spared them.
+        """
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
         packed = df.mapInArrow(partial(_pack, prepare, MAX_BLOCK_ROWS), "block binary")
         rdd = _cached(packed.rdd.map(lambda row: pickle.loads(row.block)))
         rdd.checkpoint()
-        return cls(rdd)
+        if not for_updates:
+            return cls(rdd)
+        rest = rdd.map(lambda block: {name: entry for name, entry in block.items() if name not in for_updates})
+        return cls(_cached(rest), rdd)
 
     def fork(self) -> "Blocks":
-        """The same blocks, to be updated without affecting these."""
-        return Blocks(self._rdd, owned=False)
+        """The same blocks as they were before any update, to be updated without affecting these."""
+        return Blocks(self._fixed, self._for_updates, owned=False)
 
     def update(self, step: Callable[[Block], Block]) -> None:
         """Give every block the entries that ``step`` returns, in place of those from the last update.
 
         The next pass computes them. They are cached and checkpointed apart from the entries that never change.
         """
-        state = _cached(self._rdd.map(step))
-        self._rdd = self._fixed.zip(state).map(lambda parts: parts[0] | parts[1])
-        self._cached.append(state)
+        self._state = _cached(self._with_state(self._for_updates).map(step))
+        self._rdd = self._with_state(self._fixed)
+        self._cached.append(self._state)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            state.checkpoint()
+            self._state.checkpoint()
+
+    def _with_state(self, blocks: RDD) -> RDD:
+        return blocks.zip(self._state).map(lambda parts: parts[0] | parts[1]) if self._state else blocks
 
     def aggregate(self, summarize: Callable[[Block], Summary], merge: Callable[[list[Summary]], Summary]) -> Summary:
         """One pass. ``merge`` always gets the summaries of adjacent blocks, in partition order."""
@@ -114,6 +125,8 @@ class Blocks:
 
     def __exit__(self, *_) -> None:
         self._release(keep=0)
+        for rdd in self._owned:
+            rdd.unpersist()
 
 
 def add_up(summaries: list):

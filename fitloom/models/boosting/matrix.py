@@ -25,6 +25,9 @@ MAX_PATTERNS = 1024
 # Sums of up to a hundred million of them are exact, so models depend on neither partitioning nor task order.
 GRID = 2.0**-26
 
+# The entries of a block that have an element per row. They are read only to draw the samples of some rounds ahead.
+ROW_ARRAYS = ("row_hashes", "row_groups", "row_targets")
+
 
 @dataclass(frozen=True)
 class Features:
@@ -101,7 +104,7 @@ class TrainingMatrix:
                 dense[number] = np.arange(1.0, levels + 1)
         wide = tuple(number for number in range(len(columns)) if number not in dense)
         self.layout = Layout(objective, len(features.numeric), dense, wide, GRID * scale)
-        self.blocks = Blocks.of(self._sorted_copies(rows, columns, count), partial(_by_cell, self.layout))
+        self.blocks = Blocks.of(self._sorted_copies(rows, columns, count), partial(_by_cell, self.layout), ROW_ARRAYS)
         self.blocks.aggregate(len, sum)
 
     def _sorted_copies(self, rows: DataFrame, columns: list[str], count: int) -> DataFrame:

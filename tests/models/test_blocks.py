@@ -32,3 +32,15 @@ def test_wide_rows_make_shorter_blocks(spark):
         largest = cached.aggregate(lambda block: sum(column.nbytes for column in block.values()), max)
         assert cached.aggregate(lambda block: len(block["x0"]), sum) == 100_000
     assert largest < 20_000_000
+
+
+def test_passes_are_spared_the_entries_that_only_updates_read(spark):
+    def add_bulk(block):
+        return {"total": block.get("total", 0) + block["bulk"].sum()}
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "2 * id as bulk")
+    with Blocks.of(rows, for_updates=["bulk"]) as cached, cached.fork() as forked:
+        for turn in (1, 2):
+            forked.update(add_bulk)
+            assert forked.aggregate(set, lambda names: set.union(*names)) == {"id", "total"}
+            assert forked.aggregate(lambda block: block["total"], sum) == turn * 9900
