@@ -19,6 +19,7 @@ from fitloom.operators.cogroup import spread
 from fitloom.operators.lookup import lookup
 from fitloom.operators.metrics import hit_ratio
 from fitloom.operators.ordering import with_position
+from fitloom.operators.packing import narrowed
 from fitloom.workspace import materialize
 
 # Features are shuffled within random rings of about this many training rows.
@@ -122,8 +123,8 @@ def _shuffled_variants(spec: ForestSpec, rings: pa.Table) -> Iterator[tuple]:
     members = rings["members"].combine_chunks()
     rows, ring = pa.Table.from_struct_array(members.flatten()), members.value_parent_indices().to_numpy()
     ring, keys, places = ring.astype(np.min_scalar_type(len(rings))), rows["_key"].to_numpy(), rows["_place"].to_numpy()
-    values, labels = feature_matrix(rows, spec), rows[spec.label].to_numpy()
-    features = list(map(ranked, values))
+    values = np.array([column.to_numpy() for column in narrowed(rows.select(spec.features)).columns])
+    features, labels = list(map(ranked, feature_matrix(rows, spec))), rows[spec.label].to_numpy()
 
     def cases_without(left_out: int) -> tuple[np.ndarray, np.ndarray]:
         """One row per combination of label and other features, and each row's combination."""
@@ -152,7 +153,8 @@ def _shuffled_variants(spec: ForestSpec, rings: pa.Table) -> Iterator[tuple]:
             parts.append((np.full(len(pairs), number), sources, counts, shuffled))
         variant, sources, counts, shuffled = (np.concatenate(part, axis=-1) for part in zip(*parts))
         columns = {"variant": variant, "_rows": counts, spec.label: labels[sources]}
-        yield tree, pa.table(columns | dict(zip(spec.features, shuffled))), shuffled, np.arange(len(variant))
+        table = narrowed(pa.table(columns | dict(zip(spec.features, shuffled))))
+        yield tree, table, shuffled.astype(float), np.arange(len(variant))
 
 
 def tree_table(forest: Forest, tree: int) -> DataFrame:

@@ -122,6 +122,7 @@ class Forest:
             rows_per_key=rows_per_tree * trees,
             work_rows=rows_per_tree * spec.trees,
             row_size="rows",
+            is_costly=True,
         )
 
     def votes(self, rows: DataFrame, keep: list[str], rows_per_tree: int, per_tree: PerTree | None = None) -> DataFrame:

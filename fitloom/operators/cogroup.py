@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitloom.operators.salting import salt_crowded_keys, salt_keys, task_rows
-from fitloom.workspace import ship_package
+from fitloom.workspace import materialize, ship_package
 
 # Copying every key's side this many times costs less than computing the rows once more to count them.
 UNCOUNTED_PARTS = 4
@@ -36,6 +36,7 @@ def cogroup_in_parts(
     rows_per_key: int,
     work_rows: int,
     row_size: str = "1",
+    is_costly: bool = False,
 ) -> DataFrame:
     """Call ``apply`` with some of a key's ``rows`` and all of its ``side``, until all rows are covered.
 
@@ -43,12 +44,13 @@ def cogroup_in_parts(
     crowd on one key, up to ``rows_per_key``; if that is too many for a task, keys are dealt into
     parts that each get a copy of their side: all keys if a few parts are enough, otherwise those
     counted as crowded. For ``work_rows`` see ``spread``, for ``row_size`` see ``salt_crowded_keys``.
+    If making the rows ``is_costly``, they are stored before they are counted instead of being made twice.
     """
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
     most_parts = math.ceil(rows_per_key / task_rows(rows.sparkSession))
     if most_parts > UNCOUNTED_PARTS:
-        rows, side, keys = salt_crowded_keys(rows, side, keys, row_size)
+        rows, side, keys = salt_crowded_keys(materialize(rows) if is_costly else rows, side, keys, row_size)
     elif most_parts > 1:
         rows, side, keys = salt_keys(rows, side, keys, F.lit(most_parts))
 

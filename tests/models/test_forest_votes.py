@@ -1,8 +1,10 @@
 """Vote shares from packed tallies against counting the single votes."""
 
+import numpy as np
 import pytest
 
 from fitloom.models.forest import Forest, ForestSpec
+from fitloom.models.forest.subtrees import feature_matrix
 
 SPEC = ForestSpec("id", "label", ("kind", "size"), ("kind",), trees=4, features_per_split=1, seed=3)
 
@@ -30,3 +32,15 @@ def test_votes_leave_their_tasks_packed_and_all_are_counted(spark, forest, monke
 def test_rows_that_all_lack_a_feature_get_no_share(spark, forest):
     rows = spark.range(3).selectExpr("id as kind", "double(null) as size")
     assert [row.share for row in forest.with_vote_share(rows, "share").collect()] == [None] * 3
+
+
+def test_the_rows_of_each_tree_are_made_once_even_if_crowded_subtrees_are_counted(spark_at_scale):
+    rows = spark_at_scale.range(300).selectExpr("id", "id % 9 as kind", "id as size", "id % 4 = 0 as label")
+    made, spec = spark_at_scale.sparkContext.accumulator(0), SPEC
+
+    def for_first_tree(chunk):
+        made.add(len(chunk))
+        yield 1, chunk, feature_matrix(chunk, spec), np.arange(len(chunk))
+
+    votes = Forest.fit(rows, spec).votes(rows, ["id"], 300, for_first_tree).collect()
+    assert sorted(row.id for row in votes) == list(range(300)) and made.value == 300
