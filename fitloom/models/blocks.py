@@ -57,14 +57,20 @@ class Blocks:
         self._updates = 0
 
     @classmethod
-    def of(cls, df: DataFrame, prepare: Callable[[Block], Block] = dict, for_updates: Sequence[str] = ()) -> "Blocks":
+    def of(
+        cls,
+        df: DataFrame,
+        prepare: Callable[[Block], Block] = dict,
+        for_updates: Sequence[str] = (),
+        max_bytes: int = MAX_BLOCK_BYTES,
+    ) -> "Blocks":
         """Cache numeric columns, null as NaN, partitioned by the caller with the help of ``block_count``.
 
         Only updates read the entries named in ``for_updates``; passes are spared them.
         """
         shared_folder(df.sparkSession)
         ship_package(df.sparkSession)
-        packed = df.mapInArrow(partial(_pack, prepare, MAX_BLOCK_ROWS), "block binary")
+        packed = df.mapInArrow(partial(_pack, prepare, MAX_BLOCK_ROWS, max_bytes), "block binary")
         rdd = _cached(packed.rdd.map(lambda row: pickle.loads(row.block)))
         rdd.checkpoint()
         if not for_updates:
@@ -147,10 +153,10 @@ def _deflated(summary: Summary) -> bytes:
 
 
 def _pack(
-    prepare: Callable[[Block], Block], max_rows: int, batches: Iterator[pa.RecordBatch]
+    prepare: Callable[[Block], Block], max_rows: int, max_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Prepare one block at a time where its rows arrive, so that no worker holds a partition's raw rows."""
-    for table in in_chunks(batches, max_rows, MAX_BLOCK_BYTES):
+    for table in in_chunks(batches, max_rows, max_bytes):
         block = prepare({name: table[name].to_numpy() for name in table.column_names})
         yield pa.record_batch({"block": [pickle.dumps(block)]})
         pa.default_memory_pool().release_unused()

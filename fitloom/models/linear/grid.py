@@ -32,6 +32,9 @@ MIN_BLOCK_ROWS = 500
 # Rows are evaluated in slices whose row-by-problem arrays stay in the processor's cache.
 CELLS_PER_SLICE = 32_000
 
+# Slices gain nothing from larger blocks, while workers hold several copies of a block as they cache it.
+BLOCK_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -90,7 +93,7 @@ class LinearGrid:
         coded = coded.repartition(block_count(rows.sparkSession, size, MIN_BLOCK_ROWS), *coded.columns)
 
         models = [(setting, held_out) for setting in dict.fromkeys(settings) for held_out in range(folds + 1)]
-        with Blocks.of(coded.sortWithinPartitions("fold", "label", *coded.columns)) as blocks:
+        with Blocks.of(coded.sortWithinPartitions("fold", "label", *coded.columns), max_bytes=BLOCK_BYTES) as blocks:
             problems = _minimise(blocks, models, len(classes), len(features) + 1)
             weights = {
                 model: np.reshape([problem.weights for problem in problems[model]], (len(classes), -1))
