@@ -222,7 +222,8 @@ def _in_bundles(
                     for path, own in descend_trunk(rules, tree, values, positions, drop_leaves):
                         part = table.take(own).append_column("tree", [np.full(len(own), tree, np.int32)])
                         parts.setdefault(path, []).append(part)
-                for path, part in zip(parts, map(pa.concat_tables, parts.values())):
+                for path, of_trees in parts.items():
+                    part = pa.concat_tables(of_trees, promote_options="permissive")
                     bundle = {"tree_group": pa.array([group], pa.int32()), "path": [path]}
                     yield pa.record_batch({**bundle, "rows": [len(part)], "batch": [as_batch(part)]})
 

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from fitloom.models.forest import Forest, ForestSpec, trunk
+from fitloom.models.forest import Forest, ForestSpec, model, trunk
 
 SPEC = ForestSpec("id", "label", ("kind", "size"), ("kind",), trees=3, features_per_split=2, seed=11)
 
@@ -25,3 +25,11 @@ def test_only_the_sides_of_the_best_cut_are_sorted_and_the_split_stays_the_same(
     in_parts = Forest.fit(rows, replace(SPEC, task_rows=3000)).trunk[0]
     assert sorted_rows[1] > 4000
     assert sorted(in_parts.nodes.table.collect()) == sorted(whole.nodes.table.collect())
+
+
+def test_trees_whose_weights_need_different_types_share_a_bundle(spark, monkeypatch):
+    monkeypatch.setattr(model, "_trees_per_bundle", lambda *_: 20)
+    monkeypatch.setattr("fitloom.models.forest.samples.block_count", lambda *_: 1)
+    rows = spark.range(500).selectExpr("id", "id % 2 as kind", "0 as size", "id % 2 = 0 as label")
+    shares = Forest.fit(rows, replace(SPEC, trees=20)).with_vote_share(rows, "share")
+    assert sorted(shares.select("label", "share").distinct().collect()) == [(False, 0.0), (True, 1.0)]
